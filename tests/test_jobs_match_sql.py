@@ -1,0 +1,20 @@
+"""Every job that has equivalent SQL must give the same columns and rows as DuckDB."""
+
+import pytest
+
+from flintmill.plans import all_jobs, equivalent_sql
+from tests.support import assert_same_rows, run_sql
+
+JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
+
+
+def assert_matches_sql(spark, folder, name):
+    result = JOBS_WITH_SQL[name](spark, folder)
+    columns, rows = run_sql(folder, equivalent_sql(JOBS_WITH_SQL[name]))
+    assert result.columns == columns
+    assert_same_rows(result, rows)
+
+
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_on_typical_tables(spark, data_dir, name):
+    assert_matches_sql(spark, data_dir, name)
