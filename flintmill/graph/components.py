@@ -1,14 +1,16 @@
 """Connected components, strong components and communities, each named by one of its vertices."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintmill.functions.columns import record
-from flintmill.graph.iteration import adjacency, iterations, store_counted
+from flintmill.graph.iteration import adjacency, iterations
 from flintmill.graph.paths import keep_best
 from flintmill.graph.structure import both_ways, is_loop, reverse, undirected, vertices_of
 from flintmill.operators.joins import Lookup, join_lookup, with_group_totals
-from flintmill.workspace import materialize
+from flintmill.workspace import materialize, materialize_counted
 
 # Most graphs settle within this many steps; only longer chains are worth an extra join per step.
 _STEPS_BEFORE_SHORTCUTS = 12
@@ -39,7 +41,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     links remain. The graph shrinks by a constant share each time, however long its chains
     (Bögeholz, Brand and Todor, 2020).
     """
-    links, n_links = store_counted(undirected(edges))
+    links, n_links = materialize_counted(undirected(edges))
     levels = [vertices_of(edges).withColumn("leader", F.col("id"))]
     for level in iterations(max_iterations, "connected components"):
         if n_links == 0:
@@ -48,7 +50,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
         merges = Lookup(both_ways(links).groupBy(F.col("src").alias("id")).agg(first.alias("leader")))
         levels.append(merges.table)
         merged = _with_leaders(links, merges).select("src_leader", "dst_leader").toDF("src", "dst")
-        links, n_links = store_counted(undirected(merged))
+        links, n_links = materialize_counted(undirected(merged))
 
     # Resolving from the last, smallest level backwards joins each large table only once.
     resolved = levels.pop()
@@ -71,7 +73,7 @@ def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
         F.lit(True).alias("improved"),
     )
     with adjacency(two_way.withColumnRenamed("forward", "runs_forward")) as neighbours:
-        for step in iterations(None, "the search for relatives"):
+        for step in count(1):
             offers = (
                 neighbours.follow(state.where("improved"))
                 .where(F.col("forward") == F.col("runs_forward"))
@@ -83,7 +85,7 @@ def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
                 theirs = state.select(F.col("id").alias("relative"), "forward", "best")
                 shortcuts = join_lookup(pointers, theirs, ["relative", "forward"], "inner")
                 offers = offers.unionByName(shortcuts.drop("relative"))
-            state, n_improved = store_counted(keep_best(state, offers, keys), F.col("improved"))
+            state, n_improved = materialize_counted(keep_best(state, offers, keys), F.col("improved"))
             if n_improved == 0:
                 break
     ancestor, descendant = (
@@ -99,7 +101,7 @@ def strong_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     Members of any component agree on both, so links between vertices that don't are cut, and
     the search repeats on what is left.
     """
-    links, n_links = store_counted(edges.where(~is_loop()).select("src", "dst").distinct())
+    links, n_links = materialize_counted(edges.where(~is_loop()).select("src", "dst").distinct())
     found = vertices_of(edges).withColumn("leader", F.lit(None).cast(edges.schema["src"].dataType))
     for level in iterations(max_iterations, "strong components"):
         if n_links == 0:
@@ -111,7 +113,7 @@ def strong_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
         remaining = _with_leaders(links, relatives).where(
             is_open & (F.col("src_leader") == F.col("dst_leader"))
         )
-        links, n_links = store_counted(remaining.select("src", "dst"))
+        links, n_links = materialize_counted(remaining.select("src", "dst"))
     leader = F.coalesce(F.max("leader"), "id").alias("leader")
     return _name_by_smallest(found.groupBy("id").agg(leader))
 

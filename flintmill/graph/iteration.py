@@ -1,71 +1,62 @@
-"""What iterative algorithms share: stored intermediate states and edges prepared for many joins."""
+"""What iterative algorithms share: a bounded loop, and edges prepared for many joins."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flintmill.operators.joins import SALT, replicate, scatter
 from flintmill.operators.skew import hot_keys
-from flintmill.session import HOT_KEY_MIN_ROWS, shuffle_partitions
-from flintmill.workspace import materialize_measured
+from flintmill.session import HOT_KEY_MIN_ROWS, ROWS_PER_BLOCK, overridden, shuffle_partitions
+from flintmill.workspace import materialize_counted
 
 
 class NotConvergedError(RuntimeError):
     """An algorithm used up its iterations. It raises this rather than return a partial result."""
 
 
-def iterations(limit: int | None, what: str) -> Iterator[int]:
-    """Count from 1 for a loop that should break by itself; fail once `limit` is passed."""
-    done = 0
-    while limit is None or done < limit:
-        done += 1
-        yield done
+def iterations(limit: int, what: str) -> Iterator[int]:
+    """Count from 1 for a loop that should break by itself; fail if it hasn't after `limit`."""
+    yield from range(1, limit + 1)
     raise NotConvergedError(f"{what} did not finish in {limit} iterations")
 
 
-def store_counted(state: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint a state, and count its rows or just those that meet `condition`."""
-    count = F.count("*") if condition is None else F.count_if(condition)
-    stored, measured = materialize_measured(state, n=count)
-    return stored, measured["n"]
-
-
 @dataclass(frozen=True)
 class Adjacency:
     """Edges that stay partitioned by source, so that each step shuffles only vertex rows."""
 
     edges: DataFrame
     hubs: DataFrame | None
-    keys: Sequence[str]
-    n_tasks: int
 
     def follow(self, vertices: DataFrame) -> DataFrame:
         """Pair each vertex row with the edges that leave its `id`, which becomes `src`."""
         sources = vertices.withColumnRenamed("id", "src")
-        if self.hubs is not None:
-            sources = replicate(sources, self.hubs, ["src"])
-        return self.edges.join(sources.repartition(self.n_tasks, *self.keys).hint("merge"), self.keys)
+        if self.hubs is None:
+            return self.edges.join(sources.hint("merge"), "src")
+        return self.edges.join(replicate(sources, self.hubs, ["src"]).hint("merge"), ["src", SALT])
 
 
 @contextmanager
 def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
     """Prepare `edges` for the length of a `with` block. A hub's edges are spread over many tasks.
 
-    They are cached on top of a checkpoint, so a lost executor costs one shuffle at most.
+    They are cached on top of a checkpoint, so a lost executor costs one shuffle at most. Inside
+    the block all shuffles have the same fixed width. A state grouped by vertex then keeps its
+    partitioning through checkpoints, and meets the edges without moving again.
     """
     spark = edges.sparkSession
-    stored, n_edges = store_counted(edges)
-    rows_per_task = max(HOT_KEY_MIN_ROWS.get(spark), 1)
-    hubs = hot_keys(stored, ["src"]) if n_edges > rows_per_task else None
+    stored, n_edges = materialize_counted(edges)
+    hubs = hot_keys(stored, ["src"]) if n_edges > HOT_KEY_MIN_ROWS.get(spark) else None
     keys = ["src"] if hubs is None else ["src", SALT]
     salted = stored if hubs is None else scatter(stored, hubs, ["src"])
-    n_tasks = min(math.ceil((n_edges + 1) / rows_per_task), shuffle_partitions(spark))
-    placed = salted.repartition(n_tasks, *keys).sortWithinPartitions(*keys).persist()
-    try:
-        yield Adjacency(placed, hubs, keys, n_tasks)
-    finally:
-        placed.unpersist()
+
+    n_tasks = min(math.ceil((n_edges + 1) / ROWS_PER_BLOCK.get(spark)), shuffle_partitions(spark))
+    fixed_width = {"spark.sql.shuffle.partitions": n_tasks, "spark.sql.adaptive.enabled": False}
+    with overridden(spark, fixed_width):
+        placed = salted.repartition(n_tasks, *keys).sortWithinPartitions(*keys).persist()
+        try:
+            yield Adjacency(placed, hubs)
+        finally:
+            placed.unpersist()

@@ -81,7 +81,7 @@ def timed_cycles(edges: DataFrame, by: Sequence[str], time: str, edge_id: str) -
     def where_present(count: str, value: Column) -> Column:
         return F.when(F.col(count) > 0, value)
 
-    moments = materialize(
+    moments = (
         join_lookup(edges, _cycle_legs(edges, by), [*by, "src", "dst"], "inner")
         .groupBy(*walk, epoch_micros(time).alias("moment"))
         .agg(
@@ -90,7 +90,7 @@ def timed_cycles(edges: DataFrame, by: Sequence[str], time: str, edge_id: str) -
         )
     )
     completed = (
-        OrderedGroups.of(moments, walk, [F.desc("moment")])
+        OrderedGroups.of_derived(moments, walk, [F.desc("moment")])
         .running(
             inclusive=False,
             thirds_after=("sum", "n3"),

@@ -1,14 +1,16 @@
 """Shortest and cheapest paths. Each step expands only the vertices that have just improved."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from flintmill.functions.columns import record
-from flintmill.graph.iteration import adjacency, iterations, store_counted
+from flintmill.graph.iteration import adjacency
 from flintmill.graph.structure import is_loop, reverse
+from flintmill.workspace import materialize_counted
 
 
 def keep_best(state: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,16 +33,16 @@ def _relax(
     that an edge offers to its target.
     """
     other_keys = [name for name in start.columns if name not in ("id", "best")]
-    state, n_improved = store_counted(start.withColumn("improved", F.lit(True)))
+    state, n_improved = materialize_counted(start.withColumn("improved", F.lit(True)))
     with adjacency(edges) as links:
-        for hop in iterations(None, "the path search"):
+        for hop in count(1):
             if n_improved == 0 or (max_hops is not None and hop > max_hops):
                 break
             offers = links.follow(state.where("improved")).select(
                 F.col("dst").alias("id"), *other_keys, extend.alias("best")
             )
             improved = keep_best(state, offers, ["id", *other_keys])
-            state, n_improved = store_counted(improved, F.col("improved"))
+            state, n_improved = materialize_counted(improved, F.col("improved"))
     return state.drop("improved")
 
 

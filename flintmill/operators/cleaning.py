@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from flintmill.functions.columns import named
-from flintmill.functions.numbers import finite
 from flintmill.functions.text import sql_name
-from flintmill.operators.joins import Lookup, with_group_totals
+from flintmill.operators.joins import Lookup
 
 
 def snake_case(name: str) -> str:
@@ -41,6 +40,13 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: cast(name, target) for name, target in types.items()})
 
 
+def parse_delimited(df: DataFrame, line: str, separator: str, types: Mapping[str, str]) -> DataFrame:
+    """Replace a column of delimited lines by their leading fields; unreadable ones are null."""
+    pieces = F.split(line, re.escape(separator))
+    fields = {name: F.get(pieces, position) for position, name in enumerate(types)}
+    return cast_columns(df.withColumns(fields).drop(line), types)
+
+
 def flatten_structs(df: DataFrame, separator: str = "_") -> DataFrame:
     """Replace each struct column, at any depth, by one `parent_child` column per field."""
 
@@ -82,13 +88,3 @@ def impute_means(
 
     joined = groups.join(df, by, null_safe=True)
     return joined.withColumns({name: filled(name) for name in columns}).drop(*sums, *counts)
-
-
-def rescale_by_group(
-    df: DataFrame, by: Sequence[str], value: str, name: str, top: float = 100.0
-) -> DataFrame:
-    """Add `value` scaled to run from 0 to `top` in its group; null in a constant group."""
-    number = finite(value)
-    bounded = with_group_totals(df, by, _low=F.min(number), _high=F.max(number))
-    scaled = F.try_divide(top * (number - F.col("_low")), F.col("_high") - F.col("_low"))
-    return bounded.withColumn(name, scaled).drop("_low", "_high")

@@ -10,7 +10,6 @@ from flintmill.functions.columns import classify, named
 from flintmill.operators.profiling import require_unique
 from flintmill.operators.ranking import latest_per_key
 from flintmill.operators.windows import OrderedGroups
-from flintmill.workspace import materialize
 
 OPEN_END = datetime.date(9999, 12, 31)
 
@@ -112,5 +111,5 @@ def change_history(
             F.count_if(F.col("before") == F.col("state")).alias("n_unchanged"),
         )
     )
-    timeline = OrderedGroups.of(materialize(per_version), [], [version])
+    timeline = OrderedGroups.of_derived(per_version, [], [version])
     return timeline.running(table_rows=("sum", "n_inserted")).rows()

@@ -10,7 +10,6 @@ from flintmill.functions.columns import ColumnOrName, as_column, record
 from flintmill.functions.numbers import finite, or_zero, whole_number
 from flintmill.functions.statistics import varies
 from flintmill.operators.quantiles import accumulate_counts, interpolated_quantile
-from flintmill.workspace import materialize
 
 
 def cell_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,7 +43,7 @@ def describe_cells(counts: DataFrame) -> DataFrame:
     """Gaps, distinct values, exact quartiles and moments of each column in `cell_counts`."""
     value, n = F.col("value"), F.col("n")
     cells = (
-        accumulate_counts(materialize(counts), "value", ["column_name"])
+        accumulate_counts(counts, "value", ["column_name"])
         .totals(total=F.sum(value * n))
         .derive(mean=F.try_divide("total", "n_total"))
         .rows()

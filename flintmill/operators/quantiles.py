@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType
 from flintmill.functions.columns import ColumnOrName, as_column, classify, named
 from flintmill.functions.numbers import floor_divide, or_zero
 from flintmill.operators.windows import OrderedGroups
-from flintmill.workspace import materialize, materialize_measured
+from flintmill.workspace import materialize_measured
 
 # Scales a median absolute deviation so that it is comparable to a standard deviation.
 MAD_TO_Z_SCORE = 0.6745
@@ -28,7 +28,7 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 
 def accumulate_counts(counts: DataFrame, value: str, by: Sequence[str] = ()) -> OrderedGroups:
     """Add to `value_counts` the rows up to and including each value, `n_through`, and `n_total`."""
-    groups = OrderedGroups.of(counts, by, [value])
+    groups = OrderedGroups.of_derived(counts, by, [value])
     return groups.totals(n_total=F.sum("n")).running(n_through=("sum", "n"))
 
 
@@ -45,18 +45,18 @@ def interpolated_quantile(value: str, share: float) -> Column:
     return below + F.max(position % 1).cast("double") * (above - below)
 
 
-def _quantiles_of_counts(
-    counts: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()
+def _quantiles(
+    accumulated: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     quantiles = {name: interpolated_quantile(value, share) for name, share in shares.items()}
-    return accumulate_counts(counts, value, by).rows().groupBy(*by).agg(*named(quantiles))
+    return accumulated.groupBy(*by).agg(*named(quantiles))
 
 
 def exact_quantiles(
     df: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """One column per entry of `shares`, such as `{"median": 0.5}`, for each group."""
-    return _quantiles_of_counts(materialize(value_counts(df, value, by)), value, shares, by)
+    return _quantiles(accumulate_counts(value_counts(df, value, by), value, by).rows(), value, shares, by)
 
 
 def with_outlier_scores(df: DataFrame, value: str, upper_share: float) -> DataFrame:
@@ -65,11 +65,12 @@ def with_outlier_scores(df: DataFrame, value: str, upper_share: float) -> DataFr
     The score measures distance from the median in median absolute deviations, and is null if
     that deviation is 0.
     """
-    counts = materialize(value_counts(df, value))
-    found = _quantiles_of_counts(counts, value, {"median": 0.5, "upper": upper_share}).first()
+    counts = accumulate_counts(value_counts(df, value), value).rows()
+    found = _quantiles(counts, value, {"median": 0.5, "upper": upper_share}).first()
     deviation = F.abs(F.col(value) - F.lit(found["median"]).cast("double"))
     deviations = counts.groupBy(deviation.alias("deviation")).agg(F.sum("n").alias("n"))
-    typical = _quantiles_of_counts(deviations, "deviation", {"median": 0.5}).first()["median"]
+    deviations = accumulate_counts(deviations, "deviation").rows()
+    typical = _quantiles(deviations, "deviation", {"median": 0.5}).first()["median"]
     return df.withColumns(
         {
             "z_score": F.try_divide(MAD_TO_Z_SCORE * deviation, F.lit(typical).cast("double")),
@@ -83,14 +84,13 @@ def with_quantile_bucket(counts: DataFrame, value: str, n_buckets: int, name: st
 
     Cuts that fall on the same value count once, which leaves fewer buckets.
     """
-    cuts = [
-        _value_at(value, floor_divide(F.col("n_total") * cut - 1, n_buckets))
-        for cut in range(1, n_buckets)
-    ]
-    distinct_cuts = accumulate_counts(counts, value).rows().agg(F.array_distinct(F.array(*cuts)))
-    passed = F.filter("_cuts", lambda cut: cut <= F.col(value))
-    with_cuts = counts.withColumn("_cuts", distinct_cuts.scalar())
-    return with_cuts.withColumn(name, F.size(passed)).drop("_cuts")
+
+    def cuts_within(n_rows: Column) -> Column:
+        return F.least(floor_divide(n_rows * n_buckets, F.col("n_total")), F.lit(n_buckets - 1))
+
+    is_cut = cuts_within(F.col("n_through")) > cuts_within(F.col("n_through") - F.col("n"))
+    buckets = accumulate_counts(counts, value).running(_bucket=("sum", is_cut.cast("int"))).rows()
+    return buckets.select(*counts.columns, F.col("_bucket").cast("int").alias(name))
 
 
 def fixed_bucket(value: ColumnOrName, borders: Sequence[float]) -> Column:

@@ -59,13 +59,13 @@ def join_asof(
     probes = left.select(*by, left_on).dropna().distinct()
     merged = offers.unionByName(probes, allowMissingColumns=True)
     matches = (
-        OrderedGroups.of(merged, by, [left_on, F.col("_offer").isNull()])
-        .running(_matched=("max", F.col("_offer")[right_on]))
+        OrderedGroups.of_derived(merged, by, [left_on, F.col("_offer").isNull()])
+        .running(_matched=("max", "_offer"))
         .rows()
         .where(F.col("_offer").isNull())
-        .select(*by, left_on, F.col("_matched").alias(right_on))
+        .select(*by, left_on, "_matched.*")
     )
-    return join_lookup(left, join_lookup(matches, right, [*by, right_on], "inner"), [*by, left_on])
+    return join_lookup(left, matches, [*by, left_on])
 
 
 def join_valid_at(

@@ -19,22 +19,17 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     `_shares` says how many such shares a key fills. There are fewer hot keys than shuffle
     partitions, whatever the data, so the result is always safe to broadcast.
     """
-    spark = df.sparkSession
-    is_candidate = F.col("_rows") > HOT_KEY_MIN_ROWS.get(spark)
-    # All keys below the minimum collapse into one row, which is kept only for the total.
-    sizes, found = materialize_measured(
-        df.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .groupBy(F.when(is_candidate, F.struct(*keys)).alias("_key"))
-        .agg(F.sum("_rows").alias("_rows")),
-        total=F.sum("_rows"),
-        largest=F.max(F.when(F.col("_key").isNotNull(), F.col("_rows"))),
+    spark, rows = df.sparkSession, F.col("_rows")
+    min_rows = HOT_KEY_MIN_ROWS.get(spark)
+    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large, sizes = materialize_measured(
+        counts, keep=rows > min_rows, total=F.sum(rows), largest=F.max(rows)
     )
-    fair_share = (found["total"] or 0) / shuffle_partitions(spark)
-    if (found["largest"] or 0) <= fair_share:
+    fair_share = (sizes["total"] or 0) / shuffle_partitions(spark)
+    if (sizes["largest"] or 0) <= max(min_rows, fair_share):
         return None
-    hot = sizes.where(F.col("_key").isNotNull() & (F.col("_rows") > fair_share))
-    return hot.select("_key.*", F.ceil(F.col("_rows") / fair_share).cast("int").alias("_shares"))
+    shares = F.ceil(rows / fair_share).cast("int").alias("_shares")
+    return large.where(rows > fair_share).select(*keys, shares)
 
 
 def join_null_safe(

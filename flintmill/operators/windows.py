@@ -1,26 +1,26 @@
 """Ordered calculations within groups of any size.
 
 A window function sends each group to one task. `OrderedGroups` does that only for groups that
-fit. Hot groups, and whole tables, are sorted by range into blocks; each block is worked on by
-its own task, and the little that crosses a border is carried over.
+are measured to fit. Hot groups are sorted by range into blocks; each block is worked on by its
+own task, and the little that crosses a border is carried over.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import ColumnOrName, as_column, named
+from flintmill.functions.columns import ColumnOrName, named
 from flintmill.functions.numbers import floor_divide
 from flintmill.operators.joins import join_lookup, with_group_totals
 from flintmill.operators.skew import hot_keys, join_null_safe
-from flintmill.session import ROWS_PER_BLOCK
-from flintmill.workspace import materialize
+from flintmill.session import HOT_KEY_MIN_ROWS, ROWS_PER_BLOCK
+from flintmill.workspace import materialize, materialize_counted
 
 _WHOLE_TABLE = "_whole_table"
-_BLOCK_COLUMNS = ("_block", "_position", "_size", _WHOLE_TABLE)
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -31,38 +31,22 @@ def _add(left: Column, right: Column) -> Column:
 _RUNNING = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
 
 
-def _sort_into_blocks(
-    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
-) -> DataFrame:
-    """Range-sort the rows and add `_block`, `_position` in the group and the group's `_size`."""
+def _keyed(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """Treat a table without groups as a single group."""
+    return (df, by) if by else (df.withColumn(_WHOLE_TABLE, F.lit(0)), [_WHOLE_TABLE])
+
+
+def _sort_into_blocks(df: DataFrame, sort_key: Sequence[ColumnOrName]) -> DataFrame:
+    """Range-sort the rows, adding their `_block` and a `_row` that counts up within it."""
     # The input partition breaks ties, so that even a mass of exact copies is cut into blocks.
-    sort_key = [*by, *order, "_origin"]
     # Range borders are sampled, so the placement is stored before anything is derived from it.
-    blocks = materialize(
+    return materialize(
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*sort_key)
+        .repartitionByRange(*sort_key, "_origin")
         .sortWithinPartitions(*sort_key)
         .drop("_origin")
         .withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    group = Window.partitionBy(*by)
-    rows_before = F.sum("_rows").over(group.orderBy("_block")) - F.col("_rows")
-    # One row per block and hot key in it: at most twice the number of shuffle partitions.
-    shifts = (
-        blocks.groupBy(*by, "_block")
-        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first_row"))
-        .select(
-            *by,
-            "_block",
-            (rows_before - F.col("_first_row") + 1).alias("_shift"),
-            F.sum("_rows").over(group).alias("_size"),
-        )
-    )
-    return (
-        join_null_safe(blocks, F.broadcast(shifts), [*by, "_block"])
-        .withColumn("_position", F.col("_row") + F.col("_shift"))
-        .drop("_row", "_shift")
-    )
 
 
 @dataclass(frozen=True)
@@ -78,55 +62,70 @@ class OrderedGroups:
     blocked: DataFrame | None
 
     @classmethod
-    def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> "OrderedGroups":
-        """Measure the groups and choose a layout. An empty `by` orders the whole table."""
-        if not by:
-            whole = df.withColumn(_WHOLE_TABLE, F.lit(0))
-            return cls([_WHOLE_TABLE], order, None, _sort_into_blocks(whole, [_WHOLE_TABLE], order))
+    def of(cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> Self:
+        """Measure the groups and lay out the hot ones. An empty `by` orders the whole table."""
+        df, by = _keyed(df, by)
+        if by == [_WHOLE_TABLE]:
+            return cls(by, order, None, _sort_into_blocks(df, order))
         hot = hot_keys(df, by)
         if hot is None:
             return cls(by, order, df, None)
         small = join_null_safe(df, F.broadcast(hot), by, "left_anti")
         large = join_null_safe(df, F.broadcast(hot), by, "left_semi")
-        return cls(by, order, small, _sort_into_blocks(large, by, order))
+        return cls(by, order, small, _sort_into_blocks(large, [*by, *order]))
+
+    @classmethod
+    def of_derived(cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> Self:
+        """Like `of`, for rows that are costly to compute and often few, such as an aggregate."""
+        df, by = _keyed(df, by)
+        stored, n_rows = materialize_counted(df)
+        if n_rows <= HOT_KEY_MIN_ROWS.get(df.sparkSession):
+            return cls(by, order, stored, None)
+        return cls.of(stored, by, order)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        blocked = None if self.blocked is None else self.blocked.drop(*_BLOCK_COLUMNS)
-        parts = [part for part in (self.small, blocked) if part is not None]
-        return reduce(DataFrame.unionByName, parts)
+        parts = (part for part in (self.small, self.blocked) if part is not None)
+        helpers = ("_block", "_row", "_position", _WHOLE_TABLE)
+        return reduce(DataFrame.unionByName, (part.drop(*helpers) for part in parts))
 
-    def derive(self, **columns: Column) -> "OrderedGroups":
+    def derive(self, **columns: Column) -> Self:
         """Add columns that depend on their own row only."""
         return self._add_columns(columns, lambda blocked: blocked.withColumns(columns))
 
-    def number(self, position: str, size: str | None = None) -> "OrderedGroups":
+    def number(self, position: str, size: str | None = None) -> Self:
         """Add the row's position in its group, from 1, and optionally the group's size."""
+
+        def across_blocks(blocked: DataFrame) -> DataFrame:
+            rows_through = F.sum("_rows").over(self._group.orderBy("_block"))
+            per_block = {position: rows_through - F.col("_last_row")}
+            if size is not None:
+                per_block[size] = F.sum("_rows").over(self._group)
+            counts = {"_rows": F.count("*"), "_last_row": F.max("_row")}
+            shifted = self._with_block_figures(blocked, counts, per_block)
+            return shifted.withColumn(position, F.col(position) + F.col("_row"))
+
         windowed = {position: F.row_number().over(self._sorted).cast("long")}
-        stored = {position: F.col("_position")}
         if size is not None:
-            windowed[size], stored[size] = F.count("*").over(self._group), F.col("_size")
-        return self._add_columns(windowed, lambda blocked: blocked.withColumns(stored))
+            windowed[size] = F.count("*").over(self._group)
+        return self._add_columns(windowed, across_blocks)
 
-    def rank(self, tied_on: Sequence[str], first: str, last: str, dense: str) -> "OrderedGroups":
+    def rank(self, tied_on: Sequence[str], first: str, last: str, dense: str) -> Self:
         """Rank runs of rows that agree on `tied_on`, the leading columns of the order.
 
         Adds the `first` and `last` position of the row's run, and the run's own number, `dense`.
         """
-        numbered = self.number("_number")
-        spanned = numbered.totals(tied_on, **{first: F.min("_number"), last: F.max("_number")})
-        starts_run = (F.col("_number") == F.col(first)).cast("long")
-        return spanned.running(**{dense: ("sum", starts_run)})._drop("_number")
+        span = {first: F.min("_position"), last: F.max("_position")}
+        starts_run = (F.col("_position") == F.col(first)).cast("long")
+        return self.number("_position").totals(tied_on, **span).running(**{dense: ("sum", starts_run)})
 
-    def totals(self, within: Sequence[str] = (), **totals: Column) -> "OrderedGroups":
+    def totals(self, within: Sequence[str] = (), **totals: Column) -> Self:
         """Add aggregates over the group, or over its rows that agree on the `within` columns."""
         keys = [*self.by, *within]
         windowed = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
         return self._add_columns(windowed, lambda rows: with_group_totals(rows, keys, **totals))
 
-    def running(
-        self, inclusive: bool = True, **aggregates: tuple[str, ColumnOrName]
-    ) -> "OrderedGroups":
+    def running(self, inclusive: bool = True, **aggregates: tuple[str, ColumnOrName]) -> Self:
         """Add a cumulative `sum`, `min` or `max`, given as `name=("sum", column)`.
 
         It covers the rows before this one and, if `inclusive`, the row itself. Nulls are skipped.
@@ -135,20 +134,14 @@ class OrderedGroups:
         so_far = (Window.unboundedPreceding, 0 if inclusive else -1)
 
         def across_blocks(blocked: DataFrame) -> DataFrame:
-            block = [*self.by, "_block"]
             earlier = self._group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-            inside = Window.partitionBy(*block).orderBy("_position").rowsBetween(*so_far)
-            block_totals = blocked.groupBy(*block).agg(*named(partials))
+            inside = Window.partitionBy(*self.by, "_block").orderBy("_row").rowsBetween(*so_far)
             carries, combined = {}, {}
             for name, (kind, _) in aggregates.items():
                 aggregate, combine = _RUNNING[kind]
-                carries[f"_carry_{name}"] = aggregate(name).over(earlier)
-                total = combine(F.col(f"_carry_{name}"), partials[name].over(inside))
-                combined[name] = total.cast(block_totals.schema[name].dataType)
-            carried = join_lookup(
-                blocked, block_totals.select(*block, *named(carries)), block, null_safe=True
-            )
-            return carried.withColumns(combined).drop(*carries)
+                carries[name] = aggregate(name).over(earlier)
+                combined[name] = combine(F.col(name), partials[name].over(inside))
+            return self._with_block_figures(blocked, partials, carries).withColumns(combined)
 
         frame = self._sorted.rowsBetween(*so_far)
         windowed = {name: partial.over(frame) for name, partial in partials.items()}
@@ -156,7 +149,7 @@ class OrderedGroups:
 
     def nearby(
         self, before: int, after: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
-    ) -> "OrderedGroups":
+    ) -> Self:
         """Add window columns that look at most `before` rows back and `after` rows ahead."""
 
         def with_margins(blocked: DataFrame) -> DataFrame:
@@ -166,20 +159,21 @@ class OrderedGroups:
                 floor_divide(position - after, length), floor_divide(position + before, length)
             )
             return (
-                blocked.withColumn("_run", F.explode(needed_by))
+                self.number("_position")
+                .blocked.withColumn("_run", F.explode(needed_by))
                 .withColumns(columns(Window.partitionBy(*self.by, "_run").orderBy(position)))
                 .where(F.col("_run") == floor_divide(position, length))
-                .drop("_run")
+                .drop("_run", "_position")
             )
 
         return self._add_columns(columns(self._sorted), with_margins)
 
-    def trailing_sum(self, name: str, value: str, along: str, width: int) -> "OrderedGroups":
+    def trailing_sum(self, name: str, value: str, along: str, width: int) -> Self:
         """Add the sum of `value` over the rows whose `along` is 0 to `width` below this row's.
 
         `along` is a non-null whole number.
         """
-        step = as_column(along).cast("long")
+        step = F.col(along).cast("long")
 
         def trailing(window: WindowSpec, term: str) -> Column:
             return F.sum(term).over(window.orderBy(step).rangeBetween(-width, 0))
@@ -206,13 +200,18 @@ class OrderedGroups:
     def _sorted(self) -> WindowSpec:
         return self._group.orderBy(*self.order)
 
-    def _drop(self, name: str) -> "OrderedGroups":
-        small, blocked = (None if df is None else df.drop(name) for df in (self.small, self.blocked))
-        return replace(self, small=small, blocked=blocked)
+    def _with_block_figures(
+        self, blocked: DataFrame, totals: Mapping[str, Column], figures: Mapping[str, Column]
+    ) -> DataFrame:
+        """Total each block of each group, derive `figures` from that, and put them on its rows."""
+        block = [*self.by, "_block"]
+        summary = blocked.groupBy(*block).agg(*named(totals)).select(*block, *named(figures))
+        # Blocks and hot keys are each fewer than the shuffle partitions, which bounds the summary.
+        return join_null_safe(blocked.drop(*figures), F.broadcast(summary), block)
 
     def _add_columns(
         self, windowed: Mapping[str, Column], to_blocked: Callable[[DataFrame], DataFrame]
-    ) -> "OrderedGroups":
+    ) -> Self:
         return replace(
             self,
             small=None if self.small is None else self.small.withColumns(dict(windowed)),

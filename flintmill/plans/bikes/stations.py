@@ -7,7 +7,7 @@ from flintmill.functions.columns import record
 from flintmill.graph import components
 from flintmill.graph.motifs import triangles
 from flintmill.graph.pagerank import converged_pagerank, pagerank
-from flintmill.graph.structure import is_loop, vertices_of
+from flintmill.graph.structure import aggregate_messages, is_loop, triplets, vertices_of
 from flintmill.plans import job
 from flintmill.plans.bikes.inputs import SUBSCRIBER, by_station, trip_edges
 from flintmill.sources.files import write_and_reopen
@@ -47,6 +47,23 @@ def station_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def busy_station_neighbours(spark: SparkSession, data_dir: str, *, min_trips: int = 10) -> DataFrame:
+    """Within the subgraph of busy stations, each one's routes and its busiest neighbour's traffic."""
+    edges = trip_edges(spark, data_dir)
+    traffic = aggregate_messages(edges, F.lit(1), F.lit(1), trips=F.sum("message"))
+    routes = edges.where(~is_loop()).select("src", "dst").distinct()
+    return by_station(
+        aggregate_messages(
+            triplets(routes, traffic.where(F.col("trips") >= min_trips)),
+            to_src=F.col("target.trips"),
+            to_dst=F.col("source.trips"),
+            n_routes=F.count("*"),
+            busiest_neighbour_trips=F.max("message"),
+        )
+    )
+
+
 @job
 def station_triangles(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from flintmill.functions.numbers import tile_of
 from flintmill.functions.statistics import pearson
+from flintmill.operators.joins import lookup_replace
 from flintmill.operators.windows import OrderedGroups
 from flintmill.plans import job
 from flintmill.plans.flights.inputs import DELAYS, delay_pairs, distinct_flights, was_flown
+from flintmill.sources.tables import read_table
 
 AIRPORT_DAY = ("fl_date", "origin")
 _HHMM_HOUR = 100
@@ -32,6 +34,23 @@ def daily_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumn("dep_delayed_week_before", week_before)
 
 
+@job
+def weekend_airborne_delays(
+    spark: SparkSession, data_dir: str, *, origins_like: str = "%", minutes: tuple[int, int] = (15, 60)
+) -> DataFrame:
+    """Weekend flights that didn't leave late yet arrived moderately late, with the city they left."""
+    lost_time_in_the_air = (
+        F.dayname("fl_date").isin("Sat", "Sun")
+        & F.col("origin").like(origins_like)
+        & ~F.col("is_dep_delayed").eqNullSafe("YES")
+        & F.col("arr_delay").between(*minutes)
+    )
+    columns = ["fl_date", F.col("origin").alias("place"), "arr_delay"]
+    flights = distinct_flights(spark, data_dir, *columns, where=lost_time_in_the_air)
+    cities = read_table(spark, data_dir, "airports").groupBy("iata").agg(F.min("city").alias("city"))
+    return lookup_replace(flights, "place", cities, key="iata", value="city")
+
+
 @job
 def flight_delay_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delayed departure ranked within its airport's day, and compared with that day."""

@@ -8,6 +8,7 @@ from flintmill.functions.numbers import whole_number
 from flintmill.sources.tables import read_table
 
 DELAYS = ("dep_delay", "arr_delay")
+DELAY_FEATURES = ("dep_delay", "carrier", "taxi_out", "distance")
 
 
 def was_flown() -> Column:
@@ -15,6 +16,10 @@ def was_flown() -> Column:
     return F.col("cancelled") == 0
 
 
+def _with_numeric_delays(flights: DataFrame) -> DataFrame:
+    return flights.withColumns({name: whole_number(name) for name in DELAYS})
+
+
 def distinct_flights(
     spark: SparkSession, data_dir: str, *columns: ColumnOrName, where: Column | None = None
 ) -> DataFrame:
@@ -22,13 +27,18 @@ def distinct_flights(
 
     Rows that share an id are copies, so it is enough to compare the few columns asked for.
     """
-    flights = read_table(spark, data_dir, "flights")
-    flights = flights.withColumns({name: whole_number(name) for name in DELAYS})
+    flights = _with_numeric_delays(read_table(spark, data_dir, "flights"))
     if where is not None:
         flights = flights.where(where)
     return flights.select("flight_id", *columns).distinct()
 
 
+def predictable_flights(flights: DataFrame) -> DataFrame:
+    """Each flown flight that has all `DELAY_FEATURES`, with them and its `arr_delay`, if known."""
+    flown = _with_numeric_delays(flights).where(was_flown()).dropna(subset=list(DELAY_FEATURES))
+    return flown.select("flight_id", *DELAY_FEATURES, "arr_delay").distinct()
+
+
 def delay_pairs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The flights whose departure and arrival delays are both known."""
     return distinct_flights(spark, data_dir, *columns, *DELAYS).dropna(subset=list(DELAYS))

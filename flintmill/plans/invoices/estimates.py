@@ -1,4 +1,4 @@
-"""Quick summaries in bounded memory: sketches and heavy hitters."""
+"""Summaries in bounded memory: sketches, their exact counterpart, and heavy hitters."""
 
 import math
 from collections.abc import Sequence
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.operators.profiling import heavy_hitters
+from flintmill.operators.quantiles import exact_quantiles
 from flintmill.plans import job
 from flintmill.plans.invoices.inputs import invoice_lines
 
@@ -51,6 +52,13 @@ def approx_price_quantiles(
     )
 
 
+@job
+def exact_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact, interpolated quartiles and 90th percentile of each country's prices."""
+    shares = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p90": 0.9}
+    return exact_quantiles(invoice_lines(spark, data_dir), "unit_price", shares, by=["country"])
+
+
 @job
 def frequent_items(spark: SparkSession, data_dir: str, *, one_in: int = 100) -> DataFrame:
     """The values and composite keys found on more than one line in a hundred, as a guide to skew."""

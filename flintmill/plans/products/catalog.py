@@ -2,11 +2,10 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.operators import history
-from flintmill.operators.cleaning import rescale_by_group
 from flintmill.operators.range_joins import join_valid_at
 from flintmill.operators.ranking import latest_per_key
 from flintmill.plans import job
@@ -75,13 +74,12 @@ def product_merge_upsert(
         update_columns=["description"],
         update_when=lambda old, new: old["description"] != new["description"],
     )
-    outcome = Observation()
+    stored = save_version(merged, f"{folder}/products", 1)
     counts = [
         F.count_if(F.col("merge_action") == action).alias(action)
         for action in ("updated", "inserted", "kept")
     ]
-    stored = save_version(merged.observe(outcome, *counts), f"{folder}/products", 1)
-    write_report(spark, folder, operation="merge", version=1, **outcome.get)
+    write_report(spark, folder, operation="merge", version=1, **stored.agg(*counts).first().asDict())
     return stored
 
 
@@ -126,15 +124,3 @@ def product_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of deliveries: what each one inserted, updated and left unchanged."""
     changes = _changes(spark, data_dir)
     return history.change_history(changes, PRODUCT, "load_no", *BY_EFFECT, ATTRIBUTES)
-
-
-@job
-def price_rescale_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's price on a scale from 0 to 100 within its brand.
-
-    To run a calculation of your own over groups or batches of rows, see
-    `flintmill.operators.custom`; `brand_price_scores` is an example.
-    """
-    products = read_table(spark, data_dir, "part").select("p_partkey", "p_brand", "p_retailprice")
-    scaled = rescale_by_group(products, ["p_brand"], "p_retailprice", "scaled_price")
-    return scaled.drop("p_retailprice")

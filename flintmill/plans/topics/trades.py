@@ -2,12 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.functions.columns import record
 from flintmill.functions.dates import epoch_seconds
 from flintmill.functions.numbers import MONEY, money_sum, or_zero
+from flintmill.operators.cleaning import parse_delimited
 from flintmill.operators.ranking import top_k
 from flintmill.plans import job
 from flintmill.plans.topics.inputs import topic_lines, topic_stream, valid_only
@@ -28,25 +29,29 @@ def trade_checked_load(
 ) -> DataFrame:
     """Raw stock orders as typed columns, which are null for malformed lines.
 
-    One pass writes accepted orders and, in a folder of their own, rejected lines with their raw
-    text, and counts both.
+    One pass writes the accepted orders and, in a folder of their own, the rejected lines with
+    their raw text. Both are counted in the report.
     """
     folder = job_folder(spark, "trade-load", output_dir)
-    valid, counts = F.col("is_valid"), Observation()
+    valid = F.col("is_valid")
     checked = (
         parse_trades(topic_lines(spark, data_dir, "trades"))
         .withColumn("raw_line", F.when(~valid, F.col("raw_line")))
         .withColumn("outcome", F.when(valid, "accepted").otherwise("rejected"))
-        .observe(
-            counts,
-            F.count("*").alias("read"),
-            F.count_if(valid).alias("accepted"),
-            F.count_if(~valid).alias("rejected"),
-        )
     )
     write_files(checked, f"{folder}/trades", partition_by=["outcome"])
-    write_report(spark, folder, **counts.get)
-    return read_files(spark, f"{folder}/trades", schema=checked.schema).drop("raw_line", "outcome")
+    loaded = read_files(spark, f"{folder}/trades", schema=checked.schema)
+    n_read, n_accepted = loaded.agg(F.count("*"), F.count_if(valid)).first()
+    write_report(spark, folder, read=n_read, accepted=n_accepted, rejected=n_read - n_accepted)
+    return loaded.drop("raw_line", "outcome")
+
+
+@job
+def trade_reject_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whatever can still be read of each malformed stock order, to help trace who sent it."""
+    rejected = parse_trades(topic_lines(spark, data_dir, "trades")).where(~F.col("is_valid"))
+    fields = {"time_text": "string", "order_id": "bigint", "client_id": "bigint", "symbol": "string"}
+    return parse_delimited(rejected.select("line_id", "raw_line"), "raw_line", ",", fields)
 
 
 def _running_totals(trades: DataFrame) -> DataFrame:

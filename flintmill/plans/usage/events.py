@@ -1,4 +1,4 @@
-"""Calendar fields and weekly bills from usage events."""
+"""Calendar fields, user summaries and weekly bills from usage events."""
 
 from decimal import Decimal
 
@@ -45,6 +45,26 @@ def event_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def user_event_summary(spark: SparkSession, data_dir: str, *, min_events: int = 2) -> DataFrame:
+    """For each returning user: their first and last kind of event, and the codes in their JSON."""
+    code = F.get_json_object("props", "$.k").try_cast("int")
+    in_order = F.struct("ts", "event_id", "event_type")
+    return (
+        read_table(spark, data_dir, "events")
+        .dropna(subset=["user_id", "ts", "event_type"])
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.min(in_order)["event_type"].alias("first_event"),
+            F.max(in_order)["event_type"].alias("last_event"),
+            F.count_distinct(code).alias("n_codes"),
+            F.sum_distinct(code).alias("code_sum"),
+        )
+        .where(F.col("n_events") >= min_events)
+    )
+
+
 @job
 def tiered_usage_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's weekly usage billed at one rate, in exact decimals with four kinds of rounding."""

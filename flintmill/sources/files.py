@@ -12,11 +12,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from flintmill.operators.joins import join_lookup
 from flintmill.operators.skew import row_salt
-from flintmill.session import shuffle_partitions
+from flintmill.session import overridden, shuffle_partitions
 
 Paths = str | Sequence[str]
 Schema = StructType | str
 
+_MIN_BYTES_PER_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Spark's defaults trim CSV text, escape quotes with a backslash and drop microseconds.
@@ -132,7 +133,10 @@ def write_partitioned(
     Null and empty text share a folder and are both read back as null.
     """
     options["maxRecordsPerFile"] = max_rows_per_file
-    write_files(gather_by(df, partition_by), path, file_format, "overwrite", partition_by, **options)
+    gathered = gather_by(df, partition_by)
+    # Opening files costs more than filling small ones, so even little data is worth many tasks.
+    with overridden(df.sparkSession, {_MIN_BYTES_PER_TASK: 1024}):
+        write_files(gathered, path, file_format, partition_by=partition_by, **options)
     return read_files(df.sparkSession, path, file_format, df.schema, **options)
 
 

@@ -15,18 +15,30 @@ log = logging.getLogger(__name__)
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 5
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+# On a cluster, state is kept off the heap.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider"
+}
+# On a local disk, the default way of writing checkpoints starts several processes per file.
+_SINGLE_PROCESS_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
+}
 
 
 def _state_settings(spark: SparkSession) -> dict[str, object]:
     """Defaults for stream state, wherever the session hasn't chosen for itself.
 
     Every state partition commits a file per batch and they can't be merged later, so there is one
-    per core. On a cluster, state is kept off the heap.
+    per core.
     """
-    defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    if not is_single_process(spark):
-        defaults["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        **(_SINGLE_PROCESS_SETTINGS if is_single_process(spark) else _CLUSTER_SETTINGS),
+    }
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 

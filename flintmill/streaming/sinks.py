@@ -6,20 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from flintmill.operators.ranking import latest_per_key
 from flintmill.sources.files import read_files, write_files
+from flintmill.sources.literals import from_records
 from flintmill.streaming.runs import BatchHandler, StreamRun
 from flintmill.streaming.sources import Endpoint
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
-
-
 @dataclass(frozen=True)
 class BatchFolders:
     """The rows that each micro-batch put out, as Parquet folders `batch=N` under `path`."""
@@ -37,12 +32,12 @@ class BatchFolders:
         schema = StructType([*self.schema, StructField("batch", LongType())])
         paths = self.path if batch_ids is None else [f"{self.path}/batch={n}" for n in batch_ids]
         if not paths:
-            return _no_rows(self.spark, schema)
+            return from_records(self.spark, [], schema)
         try:
             return read_files(self.spark, paths, schema=schema, basePath=self.path)
         except AnalysisException as error:
             if batch_ids is None and error.getCondition() == "PATH_NOT_FOUND":
-                return _no_rows(self.spark, schema)
+                return from_records(self.spark, [], schema)
             raise
 
     def last_batch_id(self) -> int:

@@ -4,7 +4,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flintmill.session import is_single_process
 
@@ -42,9 +43,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and evaluate aggregate `measures` over the rows in the same pass."""
-    observation = Observation()
-    columns = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(df.observe(observation, *columns))
-    return stored, observation.get
+def materialize_measured(
+    df: DataFrame, keep: Column | None = None, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and evaluate aggregate `measures`, numbers or flags, in the same pass.
+
+    All rows are measured, even if only those that meet `keep` are stored.
+    """
+    # The metrics are named because, in Spark 4.1, using an `Observation` object leaves the whole
+    # session unable to apply binary classification models.
+    observed = df.observe("measures", *(value.alias(name) for name, value in measures.items()))
+    kept = observed if keep is None else observed.where(keep)
+    stored = materialize(kept)
+    row = kept._jdf.queryExecution().observedMetrics().apply("measures")
+    return stored, {name: row.get(n) for n, name in enumerate(measures)}
+
+
+def materialize_counted(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count the rows, or just those that meet `condition`."""
+    count = F.count("*") if condition is None else F.count_if(condition)
+    stored, measured = materialize_measured(df, n=count)
+    return stored, measured["n"]
