@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flintmill.functions.columns import classify
 from flintmill.functions.numbers import or_zero
 from flintmill.operators.ranking import top_k_per_group
+from flintmill.operators.sampling import estimate_counts
 from flintmill.operators.skew import join_null_safe
 from flintmill.plans import job
 from flintmill.plans.flights.inputs import distinct_flights, route_counts
@@ -56,6 +57,18 @@ def airport_departures(spark: SparkSession, data_dir: str, *, country: str = "US
     )
 
 
+@job
+def sampled_count_estimates(
+    spark: SparkSession, data_dir: str, *, fraction: float = 0.1, seed: int = 7
+) -> DataFrame:
+    """Rows per origin as estimated from a sample, with a 95% confidence interval."""
+    # A row is known by its place in its file, so that copies are drawn independently.
+    row_key = ["_metadata.file_name", "_metadata.row_index"]
+    flights = read_table(spark, data_dir, "flights")
+    estimates = estimate_counts(flights, ["origin"], row_key, fraction, seed)
+    return estimates.withColumn("estimate", F.round("estimate").cast("long"))
+
+
 @job
 def route_subqueries(spark: SparkSession, data_dir: str, *, n_top: int = 5) -> DataFrame:
     """Per route, in SQL: has it a return, a top or an unlisted destination, and what is the record."""

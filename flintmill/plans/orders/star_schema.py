@@ -65,7 +65,7 @@ def _sales_facts(lines: DataFrame, stores: DataFrame, products: DataFrame) -> Da
 def _calendar_of(facts: DataFrame) -> DataFrame:
     keys = facts.agg(F.min("date_id"), F.max("date_id")).first()
     if keys[0] is None:
-        return date_dimension(facts.sparkSession, datetime.date.min, 0)
+        return date_dimension(facts.sparkSession, datetime.date.today(), n_days=0)
     first, last = (datetime.date(key // 10_000, key // 100 % 100, key % 100) for key in keys)
     return date_dimension(facts.sparkSession, first, (last - first).days + 1)
 

@@ -9,7 +9,7 @@ WITH events AS (
 SELECT line_id, commit_no::INT AS commit_no,
        if(json_type(event, '$.actor.login') = 'VARCHAR', event ->> '$.actor.login', NULL) AS login,
        if(json_type(event, '$.repo.name') = 'VARCHAR', event ->> '$.repo.name', NULL) AS repo_name,
-       if((event ->> '$.created_at') ~ '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ',
+       if((event ->> '$.created_at') ~ '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ$',
           try_strptime(event ->> '$.created_at', '%Y-%m-%dT%H:%M:%SZ'), NULL) AS created_at,
        if(json_type(element, '$.message') = 'VARCHAR', element ->> '$.message', NULL) AS message,
        if(json_type(element, '$.distinct') = 'BOOLEAN', (element ->> '$.distinct') = 'true', NULL)

@@ -4,9 +4,9 @@ WITH trades AS (
            try_cast(f[5] AS DECIMAL(19, 0)) AS amount, try_cast(f[6] AS DECIMAL(10, 2)) AS price,
            f[7] AS side
     FROM (SELECT string_split(raw_line, ',') AS f FROM topic_lines WHERE topic = 'trades')
-    WHERE len(f) = 7 AND f[1] ~ '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d' AND year(trade_time) > 0
-      AND f[2] ~ '\d{1,18}' AND f[3] ~ '\d{1,18}' AND f[4] <> '' AND f[5] ~ '\d{1,9}'
-      AND f[6] ~ '\d{1,8}(\.\d{1,2})?' AND f[7] IN ('B', 'S')
+    WHERE len(f) = 7 AND f[1] ~ '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$' AND year(trade_time) > 0
+      AND f[2] ~ '^\d{1,18}$' AND f[3] ~ '^\d{1,18}$' AND f[4] <> '' AND f[5] ~ '^\d{1,9}$'
+      AND f[6] ~ '^\d{1,8}(\.\d{1,2})?$' AND f[7] IN ('B', 'S')
 ), panels AS (
     SELECT 'TOP5CLIENTS' AS metric,
            row_number() OVER (ORDER BY sum(amount * price) DESC, client_id)::INT AS place,

@@ -2,8 +2,8 @@ WITH requests AS (
     SELECT try_strptime(f[1] || ' ' || f[2], '%Y-%m-%d %H:%M:%S.%g') AS request_time,
            f[5] AS url, try_cast(f[7] AS INT) AS status
     FROM (SELECT string_split(raw_line, ' ') AS f FROM topic_lines WHERE topic = 'weblogs')
-    WHERE f[1] ~ '\d{4}-\d\d-\d\d' AND f[2] ~ '\d\d:\d\d:\d\d\.\d{3}' AND year(request_time) > 0
-      AND NOT list_contains(f[:8], '') AND f[7] ~ '\d{1,9}' AND f[8] ~ '\d{1,9}'
+    WHERE f[1] ~ '^\d{4}-\d\d-\d\d$' AND f[2] ~ '^\d\d:\d\d:\d\d\.\d{3}$' AND year(request_time) > 0
+      AND NOT list_contains(f[:8], '') AND f[7] ~ '^\d{1,9}$' AND f[8] ~ '^\d{1,9}$'
 ), metrics AS (
     SELECT date_trunc('second', request_time) AS event_second,
            unnest(['REQ', if(status BETWEEN 400 AND 599, 'ERR', NULL),

@@ -1,52 +1,65 @@
-"""The Spark session and the data folders that all tests share."""
+"""The Spark session, the data folders and the job runs that tests share."""
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from flintmill.session import (
-    BROADCAST_MAX_BYTES,
-    HOT_KEY_MIN_ROWS,
-    ROWS_PER_BLOCK,
-    overridden,
-    start_session,
-)
+from flintmill.session import overridden, start_session
+from tests.job_runs import AS_IF_LARGE, Outcome, Run
+from tests.odd_tables import write_empty_tables, write_odd_tables
+
+JOBS_AT_ONCE = 4
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
     settings = {
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = start_session("flintmill-tests", "local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """Data folders by kind: typical tables, small ones full of odd rows, and empty ones."""
+    smallest = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return {
+        "typical": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "odd": write_odd_tables(smallest, tmp_path_factory.mktemp("odd")),
+        "empty": write_empty_tables(smallest, tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def started_runs(request, spark, data_dirs, tmp_path_factory) -> Iterator[dict[Run, Future]]:
+    """Start the job runs of all selected tests. Small jobs mostly wait, so several run at once."""
+    specs = (getattr(item, "callspec", None) for item in request.session.items)
+    runs = dict.fromkeys(spec.params["outcome"] for spec in specs if spec and "outcome" in spec.params)
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {
+        run: pool.submit(run.execute, spark, data_dirs[run.tables], tmp_path_factory.mktemp("run"))
+        for run in runs
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request: pytest.FixtureRequest, started_runs: dict[Run, Future]) -> Outcome:
+    """What came of the run that the test named with `tests.job_runs.runs`."""
+    return started_runs[request.param].result()
 
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths meant for large ones: salting, blocks, no broadcasts."""
-    settings = {
-        HOT_KEY_MIN_ROWS.key: 3,
-        BROADCAST_MAX_BYTES.key: 0,
-        ROWS_PER_BLOCK.key: 5,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with overridden(spark, settings):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

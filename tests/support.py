@@ -28,6 +28,21 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 
 
+def files_as_rows(path: Path) -> list[tuple]:
+    """The rows of a Parquet file or folder, read without Spark."""
+    return [tuple(row.values()) for row in pq.read_table(path).to_pylist()]
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of the files that Spark wrote to a folder, in order."""
+    return [line for path in sorted(folder.glob("part-*")) for line in path.read_text().splitlines()]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text. Unlike `explain`, this doesn't print."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())
