@@ -10,7 +10,7 @@ from flintmill.graph.iteration import adjacency, iterations
 from flintmill.graph.paths import keep_best
 from flintmill.graph.structure import both_ways, is_loop, reverse, undirected, vertices_of
 from flintmill.operators.joins import Lookup, join_lookup, with_group_totals
-from flintmill.workspace import materialize, materialize_counted
+from flintmill.workspace import materialize, materialize_counted, store_table
 
 # Most graphs settle within this many steps; only longer chains are worth an extra join per step.
 _STEPS_BEFORE_SHORTCUTS = 12
@@ -41,16 +41,16 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     links remain. The graph shrinks by a constant share each time, however long its chains
     (Bögeholz, Brand and Todor, 2020).
     """
-    links, n_links = materialize_counted(undirected(edges))
+    links = store_table(undirected(edges))
     levels = [vertices_of(edges).withColumn("leader", F.col("id"))]
     for level in iterations(max_iterations, "connected components"):
-        if n_links == 0:
-            break
         first = F.min(F.least(_priority("src", level), _priority("dst", level)))["id"]
         merges = Lookup(both_ways(links).groupBy(F.col("src").alias("id")).agg(first.alias("leader")))
+        if merges.n_rows == 0:
+            break
         levels.append(merges.table)
         merged = _with_leaders(links, merges).select("src_leader", "dst_leader").toDF("src", "dst")
-        links, n_links = materialize_counted(undirected(merged))
+        links = store_table(undirected(merged))
 
     # Resolving from the last, smallest level backwards joins each large table only once.
     resolved = levels.pop()
@@ -82,7 +82,7 @@ def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
             if step > _STEPS_BEFORE_SHORTCUTS:
                 # A relative's relative is a relative too, so reach doubles along a long chain.
                 pointers = state.select(*keys, F.col("best.id").alias("relative"))
-                theirs = state.select(F.col("id").alias("relative"), "forward", "best")
+                theirs = store_table(state.select(F.col("id").alias("relative"), "forward", "best"))
                 shortcuts = join_lookup(pointers, theirs, ["relative", "forward"], "inner")
                 offers = offers.unionByName(shortcuts.drop("relative"))
             state, n_improved = materialize_counted(keep_best(state, offers, keys), F.col("improved"))
@@ -101,10 +101,10 @@ def strong_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     Members of any component agree on both, so links between vertices that don't are cut, and
     the search repeats on what is left.
     """
-    links, n_links = materialize_counted(edges.where(~is_loop()).select("src", "dst").distinct())
+    links = store_table(edges.where(~is_loop()).select("src", "dst").distinct())
     found = vertices_of(edges).withColumn("leader", F.lit(None).cast(edges.schema["src"].dataType))
     for level in iterations(max_iterations, "strong components"):
-        if n_links == 0:
+        if links.isEmpty():
             break
         relatives = Lookup(_first_relatives(links, level))
         settled = relatives.table.where(F.col("leader.ancestor") == F.col("leader.descendant"))
@@ -113,7 +113,7 @@ def strong_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
         remaining = _with_leaders(links, relatives).where(
             is_open & (F.col("src_leader") == F.col("dst_leader"))
         )
-        links, n_links = materialize_counted(remaining.select("src", "dst"))
+        links = store_table(remaining.select("src", "dst"))
     leader = F.coalesce(F.max("leader"), "id").alias("leader")
     return _name_by_smallest(found.groupBy("id").agg(leader))
 

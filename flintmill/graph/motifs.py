@@ -1,7 +1,7 @@
 """Triangles, and three-edge cycles in time order."""
 
 from collections.abc import Sequence
-from itertools import permutations
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from flintmill.operators.windows import OrderedGroups
 from flintmill.workspace import materialize
 
 _CORNERS = ("a", "b", "c")
+_SIDES = ("ab", "bc", "ca")
 
 
 def triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -48,20 +49,27 @@ def triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _cycle_legs(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The three legs of every closed walk a, b, c that the graph's links might allow."""
-    routes = materialize(edges.select(*by, "src", "dst").distinct())
-    orders = (record(a=a, b=b, c=c) for a, b, c in permutations(_CORNERS))
-    around_triangles = triangles(routes, by).select(*by, F.inline(F.array(*orders)))
-    there_back_and_loop = (
-        routes.where(~is_loop())
-        .join(routes.where(is_loop()), [*by, "src"], "left_semi")
-        .select(*by, "src", "dst", "src")
-    )
-    legs = (
-        record(leg=F.lit(n), src=start, dst=end)
-        for n, (start, end) in enumerate(("ab", "bc", "ca"), 1)
-    )
-    return around_triangles.union(there_back_and_loop).select("*", F.inline(F.array(*legs)))
+    """The three legs of each closed walk a, b, c whose routes were in use at suitable times."""
+    span = record(first=F.min("moment"), last=F.max("moment"))
+    routes = Lookup(edges.groupBy(*by, "src", "dst").agg(span.alias("span")))
+    loops, others = routes.table.where(is_loop()), routes.table.where(~is_loop())
+    both_directions = F.array(record(a="a", b="b", c="c"), record(a="a", b="c", c="b"))
+    rings = triangles(others, by).select(*by, F.inline(both_directions))
+    rings = rings.union(others.join(loops, [*by, "src"], "left_semi").select(*by, "src", "dst", "src"))
+    for side in _SIDES:
+        names = {"src": side[0], "dst": side[1], "span": side}
+        rings = routes.join(rings, [*by, *side], "inner", renamed=names)
+
+    def walk_along(sides: Sequence[str]) -> Column:
+        a, b, c = (F.col(side[0]) for side in sides)
+        possible = (a != b) & (b != c)
+        for earlier, later in combinations(sides, 2):
+            possible &= F.col(earlier)["first"] < F.col(later)["last"]
+        return F.when(possible, record(a=a, b=b, c=c))
+
+    walks = F.array(*(walk_along(_SIDES[start:] + _SIDES[:start]) for start in range(3)))
+    legs = (record(leg=F.lit(n), src=start, dst=end) for n, (start, end) in enumerate(_SIDES, 1))
+    return rings.select(*by, F.inline(walks)).dropna().select("*", F.inline(F.array(*legs)))
 
 
 def timed_cycles(edges: DataFrame, by: Sequence[str], time: str, edge_id: str) -> DataFrame:
@@ -74,6 +82,7 @@ def timed_cycles(edges: DataFrame, by: Sequence[str], time: str, edge_id: str) -
     in how many ways, and how soon, every second and then every first leg can be completed.
     """
     walk = [*by, *_CORNERS]
+    edges = edges.select(*by, "src", "dst", edge_id, epoch_micros(time).alias("moment"))
 
     def on_leg(n: int, value: str) -> Column:
         return F.when(F.col("leg") == n, F.col(value))
@@ -83,7 +92,7 @@ def timed_cycles(edges: DataFrame, by: Sequence[str], time: str, edge_id: str) -
 
     moments = (
         join_lookup(edges, _cycle_legs(edges, by), [*by, "src", "dst"], "inner")
-        .groupBy(*walk, epoch_micros(time).alias("moment"))
+        .groupBy(*walk, "moment")
         .agg(
             *(F.count(on_leg(n, "leg")).alias(f"n{n}") for n in (1, 2, 3)),
             *(F.min(on_leg(n, edge_id)).alias(f"id{n}") for n in (1, 2)),

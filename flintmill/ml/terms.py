@@ -1,5 +1,7 @@
 """Turning tokenised documents into vectors. Frames have a unique document key and `tokens`."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from flintmill.ml.training import SEED
 from flintmill.operators.joins import join_lookup
 from flintmill.operators.ranking import top_k
+from flintmill.workspace import store_table
 
 
 def _smoothed_idf(documents: DataFrame, doc_count: Column) -> Column:
@@ -31,9 +34,15 @@ def vocabulary(counts: DataFrame, size: int, min_documents: int = 1) -> DataFram
     return best.select((F.col("place") - 1).alias("term_index"), "term", "doc_count")
 
 
-def term_vectors(documents: DataFrame, key: str, size: int, min_documents: int = 1) -> DataFrame:
+def term_vectors(
+    documents: DataFrame,
+    key: str,
+    size: int,
+    min_documents: int = 1,
+    stop_words: Sequence[str] = (),
+) -> DataFrame:
     """Sparse vectors in long form: per document and vocabulary term, its count and TF-IDF weight."""
-    counts = term_counts(documents, key)
+    counts = store_table(term_counts(documents, key).where(~F.col("term").isin(list(stop_words))))
     terms = vocabulary(counts, size, min_documents)
     terms = terms.withColumn("idf", _smoothed_idf(documents, F.col("doc_count")))
     return join_lookup(counts, terms, ["term"], "inner").select(
@@ -49,7 +58,7 @@ def hashed_vectors(documents: DataFrame, key: str, n_slots: int, min_documents:
     """
     slot = F.when(F.isnotnull("token"), F.pmod(F.xxhash64("token"), F.lit(n_slots)).cast("int"))
     # A document without tokens passes through as one row with a null slot.
-    counts = (
+    counts = store_table(
         documents.select(key, F.explode_outer("tokens").alias("token"))
         .groupBy(key, slot.alias("slot"))
         .agg(F.count("token").alias("n"))

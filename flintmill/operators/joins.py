@@ -4,13 +4,11 @@ Adaptive execution splits a skewed join of two plain scans, so those need nothin
 cannot do so when one side is an aggregate, which is the usual way of enriching rows.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from flintmill.functions.columns import named
 from flintmill.functions.numbers import or_zero
@@ -29,20 +27,26 @@ _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
 
 
-def _field_bytes(field: StructField) -> Column:
-    column = F.col(sql_name(field.name))
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return or_zero(F.octet_length(column)) + _FIELD_BYTES
-    if isinstance(field.dataType, AtomicType):
-        return F.lit(_FIELD_BYTES)
-    # A nested number takes at least two characters as JSON and eight bytes in a row.
-    return or_zero(F.octet_length(F.to_json(column))) * 4 + _FIELD_BYTES
+def _value_bytes(value: Column, data_type: DataType) -> Column | int:
+    match data_type:
+        case StructType():
+            content = sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+        case StringType() | BinaryType():
+            content = or_zero(F.octet_length(value))
+        case ArrayType(elementType=NumericType()):
+            content = or_zero(F.array_size(value)) * _FIELD_BYTES
+        case ArrayType() | MapType():
+            # An element takes at least two characters as JSON, and eight bytes in a row.
+            content = or_zero(F.octet_length(F.to_json(value))) * 4
+        case _:
+            content = 0
+    return content + _FIELD_BYTES
 
 
 def size_in_bytes(df: DataFrame) -> Column:
     """Aggregate: roughly how much memory the rows of `df` take in a hash table."""
-    overhead = F.lit(_ROW_OVERHEAD_BYTES).cast("long")
-    return or_zero(F.sum(reduce(operator.add, map(_field_bytes, df.schema), overhead)))
+    fields = sum(_value_bytes(F.col(sql_name(field.name)), field.dataType) for field in df.schema)
+    return or_zero(F.sum(F.lit(fields + _ROW_OVERHEAD_BYTES)))
 
 
 def _equi_join(

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flintmill.operators.joins import join_lookup
+from flintmill.functions.numbers import floor_divide, or_zero
+from flintmill.operators.joins import Lookup, join_lookup
 from flintmill.operators.windows import OrderedGroups
 
 # Each grid's cells are 2**3 times as wide as those of the grid before it.
 _GRID_STEP_BITS = 3
+# A fact is compared with up to this many versions of its key. Longer histories are cut into eras.
+_MAX_VERSIONS_COMPARED = 32
 
 
 def _cell(value: str) -> Column:
@@ -72,10 +75,32 @@ def join_valid_at(
     facts: DataFrame,
     versions: DataFrame,
     keys: Sequence[str],
-    at: Column,
+    day: Column,
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
 ) -> DataFrame:
-    """Inner-join each fact to its key's version with `valid_from <= at < valid_to`."""
-    joined = join_lookup(facts, versions, keys, "inner")
-    return joined.where((F.col(valid_from) <= at) & (at < F.col(valid_to)))
+    """Inner-join each fact to its key's version with `valid_from <= day < valid_to`.
+
+    A key with a long history is joined on equal stretches of time too, about one per version.
+    """
+    history = Lookup(versions)
+    long_histories = Lookup(
+        history.table.groupBy(*keys)
+        .agg(F.min(valid_from), F.max(valid_from), F.count("*"))
+        .toDF(*keys, "_first", "_last", "_versions")
+        .where(F.col("_versions") > _MAX_VERSIONS_COMPARED)
+    )
+    is_valid = (F.col(valid_from) <= day) & (day < F.col(valid_to))
+    if long_histories.n_rows == 0:
+        return history.join(facts, keys, "inner").where(is_valid)
+
+    def era(date: Column) -> Column:
+        length = floor_divide(F.datediff("_last", "_first"), F.col("_versions")) + 1
+        return or_zero(floor_divide(F.datediff(F.least(date, "_last"), "_first"), length))
+
+    def with_era(rows: DataFrame, value: Column) -> DataFrame:
+        return long_histories.join(rows, keys).select(*rows.columns, value.alias("_era"))
+
+    eras_covered = F.explode(F.sequence(era(F.col(valid_from)), era(F.date_sub(valid_to, 1))))
+    sides = with_era(facts, era(day)), with_era(history.table, eras_covered)
+    return join_lookup(*sides, [*keys, "_era"], "inner").where(is_valid).drop("_era")

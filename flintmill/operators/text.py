@@ -91,14 +91,15 @@ def group_anagrams(df: DataFrame, text: str) -> DataFrame:
 
     Words are the lower-cased runs of ASCII letters and digits.
     """
-    # Spellings are counted first, so that only the vocabulary is lower-cased and sorted.
-    spellings = df.select(F.explode(tokens(text, "[^A-Za-z0-9]+")).alias("word")).groupBy("word")
+    # Space-separated pieces are counted first, so that the costly steps see only distinct ones.
+    runs = F.explode(tokens("word", "[^A-Za-z0-9]+"))
     word = F.lower("word")
     signature = F.array_join(F.sort_array(F.split(word, "")), "")
     return (
-        spellings.count()
+        count_words(df, text)
+        .select(runs.alias("word"), "occurrences")
         .groupBy(signature.alias("signature"), word.alias("word"))
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("occurrences").alias("count"))
         .groupBy("signature")
         .agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("members"))
         .where(F.size("members") > 1)

@@ -34,9 +34,9 @@ def document_term_vectors(
     vocabulary_size: int = 500,
 ) -> DataFrame:
     """Sparse count and weight vectors of documents over a learned vocabulary without stop words."""
-    kept = F.filter("tokens", lambda token: ~token.isin(list(stop_words)))
-    tokenised = _tokenised(spark, data_dir).withColumn("tokens", kept)
-    return terms.term_vectors(tokenised, "doc_id", vocabulary_size, min_documents=2)
+    return terms.term_vectors(
+        _tokenised(spark, data_dir), "doc_id", vocabulary_size, 2, stop_words=stop_words
+    )
 
 
 @job

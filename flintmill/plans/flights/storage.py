@@ -109,8 +109,11 @@ def flight_monthly_compaction(
     files.stage_files(flights, f"{folder}/raw", "csv", n_raw_files)
     raw = _with_month(files.read_files(spark, f"{folder}/raw", "csv", flights.schema, multiLine=True))
 
-    before = materialize(raw.groupBy("flightmonth").agg(F.count("*").alias("rows_in")))
-    compacted = files.compact(raw.distinct(), f"{folder}/monthly", ["flightmonth"], before)
+    sizes = [F.count("*").alias("rows_in"), F.approx_count_distinct("flight_id").alias("expected")]
+    before = materialize(raw.groupBy("flightmonth").agg(*sizes))
+    compacted = files.compact(
+        raw.distinct(), f"{folder}/monthly", ["flightmonth"], before.drop("rows_in")
+    )
     after = (
         files.with_file_path(compacted)
         .groupBy("flightmonth")
@@ -120,7 +123,7 @@ def flight_monthly_compaction(
             F.count_distinct("file_path").alias("n_files"),
         )
     )
-    return join_null_safe(before, after, ["flightmonth"], "left")
+    return join_null_safe(before.drop("expected"), after, ["flightmonth"], "left")
 
 
 @job

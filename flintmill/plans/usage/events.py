@@ -53,13 +53,14 @@ def user_event_summary(spark: SparkSession, data_dir: str, *, min_events: int =
     return (
         read_table(spark, data_dir, "events")
         .dropna(subset=["user_id", "ts", "event_type"])
+        .withColumn("code", code)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_events"),
             F.min(in_order)["event_type"].alias("first_event"),
             F.max(in_order)["event_type"].alias("last_event"),
-            F.count_distinct(code).alias("n_codes"),
-            F.sum_distinct(code).alias("code_sum"),
+            F.count_distinct("code").alias("n_codes"),
+            F.sum_distinct("code").alias("code_sum"),
         )
         .where(F.col("n_events") >= min_events)
     )

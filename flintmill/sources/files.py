@@ -17,6 +17,7 @@ from flintmill.session import overridden, shuffle_partitions
 Paths = str | Sequence[str]
 Schema = StructType | str
 
+_MIN_ROWS_TO_SPLIT = 200_000
 _MIN_BYTES_PER_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -145,7 +146,7 @@ def compact(
     path: str,
     partition_by: Sequence[str],
     row_counts: DataFrame,
-    rows_per_file: int = 5_000_000,
+    max_rows_per_file: int = 5_000_000,
     compression: str = "zstd",
 ) -> DataFrame:
     """Rewrite rows as few compressed Parquet files per folder, and return a scan of them.
@@ -153,11 +154,15 @@ def compact(
     `row_counts` holds the `partition_by` columns and then about how many rows each folder gets.
     A folder is written by as many tasks as it needs files, so a small one is a single file.
     """
-    n_files = F.ceil(F.col(row_counts.columns[-1]) / rows_per_file).alias("_files")
+    n_rows, n_tasks = F.col(row_counts.columns[-1]), shuffle_partitions(df.sparkSession)
+    fair_share = (row_counts.agg(F.sum(n_rows)).first()[0] or 0) / n_tasks
+    rows_per_file = min(max(fair_share, _MIN_ROWS_TO_SPLIT), max_rows_per_file)
+    n_files = F.greatest(F.ceil(n_rows / rows_per_file), F.lit(1)).alias("_files")
     planned = join_lookup(df, row_counts.select(*partition_by, n_files), partition_by, null_safe=True)
-    placed = planned.withColumn("_file", F.pmod(row_salt(df), "_files")).repartition(
-        shuffle_partitions(df.sparkSession), *partition_by, "_file"
-    )
+    # A folder's files go to consecutive tasks, so no two of them land on the same one.
+    task = F.hash(*partition_by).cast("long") + F.pmod(row_salt(df), "_files")
+    planned = planned.withColumn("_task", F.pmod(task, F.lit(n_tasks)).cast("int"))
+    placed = planned.repartitionById(n_tasks, "_task")
     write_files(placed.select(df.columns), path, partition_by=partition_by, compression=compression)
     return read_files(df.sparkSession, path, schema=df.schema)
 

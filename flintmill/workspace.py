@@ -43,6 +43,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store_table(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: compact, and planned with its true size.
+
+    A checkpoint inherits Spark's size estimate, which a loop of self-joins squares again and
+    again, until planning stalls on arithmetic with millions of digits.
+    """
+    path = job_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize_measured(
     df: DataFrame, keep: Column | None = None, **measures: Column
 ) -> tuple[DataFrame, dict]:

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from flintmill.operators.history import daily_versions
 from flintmill.operators.joins import SALT, join_lookup, join_natural, join_salted, scatter
-from flintmill.operators.range_joins import join_asof, join_range
+from flintmill.operators.range_joins import join_asof, join_range, join_valid_at
 from flintmill.operators.skew import hot_keys
 from flintmill.sources.literals import from_records
 from tests.support import assert_same_rows, plan_of
@@ -71,6 +72,23 @@ def test_range_join_with_widths_of_every_magnitude(spark):
     assert_same_rows(joined, [(None, None, None), *matches])
 
 
+def test_facts_find_their_version_in_long_and_short_histories(spark):
+    def day(offset):
+        return F.date_from_unix_date(F.col(offset).cast("int"))
+
+    starts = {"long": [n * n for n in range(2, 42)], "short": [10, 500]}
+    changes = [(key, start) for key in starts for start in starts[key]]
+    feed = from_records(spark, changes, "key string, start int").withColumn("at", day("start"))
+    facts = spark.range(1800).withColumn("key", F.explode(F.lit(list(starts))))
+    joined = join_valid_at(facts, daily_versions(feed, ["key"], "at", "start"), ["key"], day("id"))
+    expected = [
+        (key, offset, max(start for start in starts[key] if start <= offset))
+        for key in starts
+        for offset in range(starts[key][0], 1800)
+    ]
+    assert_same_rows(joined.select("key", "id", "start"), expected)
+
+
 def test_asof_join_within_groups(spark):
     quotes = [("a", 1, 10), ("a", 5, 50), ("b", 3, 30), (None, 0, 0)]
     expected = [
