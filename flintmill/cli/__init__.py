@@ -1,4 +1,4 @@
-"""The command line: run any job on a data folder, or single jobs on files and streams of your own."""
+"""The command line: run any job on a data folder, or single jobs on your own files and streams."""
 
 import argparse
 import logging
@@ -32,6 +32,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     result = options.handler(start_session(f"flintmill {options.command}"), options)
     if result is not None and options.output:
-        write_files(result, options.output, options.format)
+        write_files(result, options.output, options.format, options.mode)
     elif result is not None:
         result.show(_ROWS_SHOWN, truncate=60)

@@ -10,6 +10,9 @@ Handler = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 Argument = tuple[str, dict]
 
 FILE_FORMATS = ("parquet", "csv", "json", "orc")
+SAVE_MODES = ("error", "append", "ignore")
+
+_MODE_HELP = "what to do if the output exists; it is never replaced"
 
 
 def argument(name: str, description: str, **settings: object) -> Argument:
@@ -54,6 +57,9 @@ class Commands:
             parser.set_defaults(handler=handler)
             for flag, settings in arguments:
                 parser.add_argument(flag, **settings)
+            parser.add_argument(
+                "--mode", choices=SAVE_MODES, default=SAVE_MODES[0], help=_MODE_HELP
+            )
             if "output" not in dict(arguments):
                 parser.add_argument("--output", type=path, help="write the result here")
                 parser.add_argument("--format", choices=FILE_FORMATS, default=FILE_FORMATS[0])

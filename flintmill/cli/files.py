@@ -26,12 +26,12 @@ commands = Commands()
 
 @commands.command(
     argument("employees", "employee records as Parquet", type=path),
-    argument("report", "the folder of the CSV report", type=path),
+    argument("folder", "where to keep the CSV report", type=path),
     argument("--config", "a JSON file that holds steps_per_floor"),
 )
 def desk_report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Report each employee's name and steps to the desk."""
-    return write_desk_report(spark, options.employees, options.report, options.config)
+    return write_desk_report(spark, options.employees, options.folder, options.config)
 
 
 @commands.command(argument("input", "CSV files whose header names age and country", type=path))
@@ -81,7 +81,9 @@ def colour_totals(spark: SparkSession, options: Namespace) -> DataFrame:
 def top_movies(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the movies that were rated most often."""
     ratings = snake_case_columns(read_files(spark, options.input, options.input_format))
-    return rank_by_ratings(ratings.withColumn("movie_id", ratings["movie_id"].cast("long")), options.n)
+    return rank_by_ratings(
+        ratings.withColumn("movie_id", ratings["movie_id"].cast("long")), options.n
+    )
 
 
 @commands.command(
@@ -130,11 +132,11 @@ def top_kmers(spark: SparkSession, options: Namespace) -> DataFrame:
 
 @commands.command(
     argument("input", "a folder with one gene,value text file per study", type=path),
-    argument("result", "the folder of the resulting text", type=path),
+    argument("folder", "where to keep the resulting text", type=path),
 )
 def rank_product(spark: SparkSession, options: Namespace) -> DataFrame:
     """Combine the gene rankings of several studies."""
-    return write_rank_products(read_study_files(spark, options.input), options.result)
+    return write_rank_products(read_study_files(spark, options.input), options.folder)
 
 
 @commands.command(

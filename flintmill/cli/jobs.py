@@ -19,7 +19,9 @@ def describe_jobs() -> str:
     """Each job's name, summary and parameters."""
 
     def describe(name: str, job: Job) -> str:
-        parameters = ", ".join(f"{key}={value!r}" for key, value in (job.__kwdefaults__ or {}).items())
+        parameters = ", ".join(
+            f"{key}={value!r}" for key, value in (job.__kwdefaults__ or {}).items()
+        )
         return f"{name}({parameters})\n    {inspect.getdoc(job).splitlines()[0]}"
 
     return "\n".join(describe(name, job) for name, job in all_jobs().items())
@@ -44,14 +46,18 @@ def _parameter(text: str) -> tuple[str, object]:
 @commands.command(
     argument("job", "the job's name", type=_job),
     argument("data_dir", "a folder with one NAME.parquet per table", type=path),
-    argument("parameters", "NAME=VALUE, the value as JSON or plain text", type=_parameter, nargs="*"),
+    argument(
+        "parameters", "NAME=VALUE, the value as JSON or plain text", type=_parameter, nargs="*"
+    ),
 )
 def run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run any job on a data folder."""
     return options.job(spark, options.data_dir, **dict(options.parameters))
 
 
-@commands.command(argument("config", "JSON with `schema`, `from`, `to` and maybe `mode`", type=Path))
+@commands.command(
+    argument("config", "JSON with `schema`, `from`, `to` and maybe `mode`", type=Path)
+)
 def transfer(spark: SparkSession, options: Namespace) -> None:
     """Copy records from one folder, bucket, collection, key space or index to another."""
     config = json.loads(options.config.read_text("utf-8"))

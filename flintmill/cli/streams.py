@@ -42,7 +42,9 @@ def _run(options: Namespace) -> StreamRun:
     _SOURCE,
     _FOLDER,
     *_HOW_TO_RUN,
-    argument("--publish-to", "a folder or kafka://HOST:PORT/TOPIC for the messages", type=_endpoint),
+    argument(
+        "--publish-to", "a folder or kafka://HOST:PORT/TOPIC for the messages", type=_endpoint
+    ),
 )
 def web_metrics(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count and publish requests, errors and ad clicks per second."""
@@ -81,7 +83,9 @@ def activity_counts(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
-@commands.command(argument("model", "a saved activity model", type=path), _INBOX, _FOLDER, *_HOW_TO_RUN)
+@commands.command(
+    argument("model", "a saved activity model", type=path), _INBOX, _FOLDER, *_HOW_TO_RUN
+)
 def score_activities(spark: SparkSession, options: Namespace) -> DataFrame:
     """Predict the activity of each sensor reading."""
     readings = stream_files(spark, options.inbox, "json", READING_SCHEMA)

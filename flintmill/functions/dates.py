@@ -61,13 +61,8 @@ def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     return from_epoch_micros(as_column(seconds).cast("long") * MICROS_PER_SECOND)
 
 
-def to_instant(time: ColumnOrName) -> Column:
-    """A UTC time as a zoned `timestamp`, the only type that watermarks accept."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def from_instant(instant: ColumnOrName) -> Column:
-    """A zoned `timestamp` as the UTC time it stands for."""
+    """A zoned `timestamp`, the only type that watermarks accept, as the UTC time it stands for."""
     return from_epoch_micros(F.unix_micros(instant))
 
 

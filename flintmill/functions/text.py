@@ -104,7 +104,7 @@ class TextCategories:
         return classify(rules, self.default)
 
     def register(self, spark: SparkSession, function_name: str) -> None:
-        """Make the rule callable from SQL. It is a SQL function, so no row passes through Python."""
+        """Make the rule callable from SQL, as a SQL function that needs no Python."""
         branches = " ".join(
             f"WHEN lower(answer) RLIKE {sql_string(pattern)} THEN {sql_string(name)}"
             for name, pattern in self.patterns.items()

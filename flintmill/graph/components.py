@@ -45,7 +45,9 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     levels = [vertices_of(edges).withColumn("leader", F.col("id"))]
     for level in iterations(max_iterations, "connected components"):
         first = F.min(F.least(_priority("src", level), _priority("dst", level)))["id"]
-        merges = Lookup(both_ways(links).groupBy(F.col("src").alias("id")).agg(first.alias("leader")))
+        merges = Lookup(
+            both_ways(links).groupBy(F.col("src").alias("id")).agg(first.alias("leader"))
+        )
         if merges.n_rows == 0:
             break
         levels.append(merges.table)
@@ -85,7 +87,9 @@ def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
                 theirs = store_table(state.select(F.col("id").alias("relative"), "forward", "best"))
                 shortcuts = join_lookup(pointers, theirs, ["relative", "forward"], "inner")
                 offers = offers.unionByName(shortcuts.drop("relative"))
-            state, n_improved = materialize_counted(keep_best(state, offers, keys), F.col("improved"))
+            state, n_improved = materialize_counted(
+                keep_best(state, offers, keys), F.col("improved")
+            )
             if n_improved == 0:
                 break
     ancestor, descendant = (
@@ -126,6 +130,7 @@ def label_propagation(edges: DataFrame, steps: int = 5) -> DataFrame:
     ballots = both_ways(edges.select("src", "dst").where(~is_loop())).groupBy("src", "dst").count()
     # A ballot without weight lets a vertex that gets no votes keep its label.
     ballots = ballots.union(vertices_of(edges).select("id", "id", F.lit(0)))
+    winner = F.min_by("community", F.struct(-F.col("votes"), "community"))
     with adjacency(ballots) as links:
         labels = links.edges.where(is_loop()).select("src", "dst").toDF("id", "community")
         for _ in range(steps):
@@ -134,6 +139,6 @@ def label_propagation(edges: DataFrame, steps: int = 5) -> DataFrame:
                 .groupBy(F.col("dst").alias("id"), "community")
                 .agg(F.sum("count").alias("votes"))
                 .groupBy("id")
-                .agg(F.min_by("community", F.struct(-F.col("votes"), "community")).alias("community"))
+                .agg(winner.alias("community"))
             )
         return with_group_totals(labels, ["community"], community_size=F.count("*"))

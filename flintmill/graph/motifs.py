@@ -55,7 +55,9 @@ def _cycle_legs(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     loops, others = routes.table.where(is_loop()), routes.table.where(~is_loop())
     both_directions = F.array(record(a="a", b="b", c="c"), record(a="a", b="c", c="b"))
     rings = triangles(others, by).select(*by, F.inline(both_directions))
-    rings = rings.union(others.join(loops, [*by, "src"], "left_semi").select(*by, "src", "dst", "src"))
+    rings = rings.union(
+        others.join(loops, [*by, "src"], "left_semi").select(*by, "src", "dst", "src")
+    )
     for side in _SIDES:
         names = {"src": side[0], "dst": side[1], "span": side}
         rings = routes.join(rings, [*by, *side], "inner", renamed=names)
@@ -115,7 +117,9 @@ def timed_cycles(edges: DataFrame, by: Sequence[str], time: str, edge_id: str) -
         .rows()
     )
     seconds = floor_divide(F.col("next_ending.next_third") - F.col("moment"), MICROS_PER_SECOND)
-    candidate = record(seconds=seconds, first_edge="id1", second="next_ending.id2", a="a", b="b", c="c")
+    candidate = record(
+        seconds=seconds, first_edge="id1", second="next_ending.id2", a="a", b="b", c="c"
+    )
     return (
         completed.where(F.col("cycles") > 0)
         .groupBy(*by)

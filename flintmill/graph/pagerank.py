@@ -1,6 +1,8 @@
-"""PageRank. Values start at 1 and aren't rescaled; a vertex without leaving edges passes nothing on."""
+"""PageRank. Values start at 1 and aren't rescaled; a dead end passes nothing on."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintmill.graph.iteration import Adjacency, adjacency, iterations
@@ -10,6 +12,7 @@ from flintmill.workspace import materialize, materialize_measured
 
 # Each step reads the one before only once, so several can run as one query between checkpoints.
 _STEPS_PER_CHECKPOINT = 5
+_MOST_VERTICES = 2**63
 
 
 def _shares(edges: DataFrame, count_parallel_edges: bool) -> DataFrame:
@@ -57,6 +60,19 @@ def pagerank(
         return ranks
 
 
+def _relative_error_bound(reset: float) -> Column:
+    """Aggregate: a certain bound on every vertex's relative error, from the last step's changes.
+
+    The error is the changes spread along all paths, just as the fixed point is `reset` spread
+    along them. So changes of at most c * reset leave a relative error of at most c. Changes of at
+    most c * value leave c times the mean length of those paths, which damping limits. Allowing
+    for both kinds spares hubs from having to settle to more digits than a double has.
+    """
+    mean_path_length = (math.log(_MOST_VERTICES / reset) + 1) / reset
+    allowance = reset + F.col("previous") / mean_path_length
+    return 2 * F.max(F.abs(F.col("pagerank") - F.col("previous")) / allowance)
+
+
 def converged_pagerank(
     edges: DataFrame,
     tolerance: float = 0.001,
@@ -64,11 +80,7 @@ def converged_pagerank(
     count_parallel_edges: bool = True,
     max_steps: int = 500,
 ) -> DataFrame:
-    """Each vertex's `pagerank`, within a relative `tolerance` of the exact fixed point.
-
-    The remaining error relates to the last change as the fixed point relates to the constant
-    `reset` term. So once no value moves by more than `tolerance * reset`, the bound is certain.
-    """
+    """Each vertex's `pagerank`, within a relative `tolerance` of the exact fixed point."""
     if not 0 < reset <= 1:
         raise ValueError("PageRank is only sure to settle with a reset above 0 and at most 1")
     with adjacency(_shares(edges, count_parallel_edges)) as links:
@@ -76,8 +88,8 @@ def converged_pagerank(
         for _ in iterations(max_steps // _STEPS_PER_CHECKPOINT, "PageRank"):
             ranks, measured = materialize_measured(
                 _advance(links, ranks, _STEPS_PER_CHECKPOINT, reset),
-                change=F.max(F.abs(F.col("pagerank") - F.col("previous"))),
+                error=_relative_error_bound(reset),
             )
-            if (measured["change"] or 0) <= tolerance * reset:
+            if (measured["error"] or 0) <= tolerance / (1 + tolerance):
                 break
         return ranks.select("id", "pagerank")

@@ -82,4 +82,5 @@ def cheapest_paths(edges: DataFrame, sources: DataFrame, weight: str) -> DataFra
     nowhere = F.lit(None).cast(edges.schema["src"].dataType)
     at_source = record(cost=F.lit(0).cast(cost_type), previous=nowhere)
     further = record(cost=F.col("best.cost") + F.col("weight"), previous="src")
-    return _relax(routes, sources.select("id", at_source.alias("best")), further).select("id", "best.*")
+    start = sources.select("id", at_source.alias("best"))
+    return _relax(routes, start, further).select("id", "best.*")

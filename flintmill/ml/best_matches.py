@@ -52,7 +52,9 @@ class _Cells:
     def best_possible(self, queries: np.ndarray) -> np.ndarray:
         """For each query and cell, a score that no member of the cell exceeds."""
         lengths, directions = _polar(queries)
-        cosine = np.cos(np.maximum(_angles(directions, self.axis) - self.spread, 0)) + _ROUNDING_SLACK
+        cosine = (
+            np.cos(np.maximum(_angles(directions, self.axis) - self.spread, 0)) + _ROUNDING_SLACK
+        )
         return lengths[:, None] * np.maximum(cosine * self.longest, cosine * self.shortest)
 
 
@@ -60,9 +62,8 @@ def _first_vectors(df: DataFrame, order: list, n: int) -> np.ndarray:
     return np.array([row[0] for row in df.orderBy(*order).limit(n).select("features").collect()])
 
 
-def _file_into_cells(
-    candidates: DataFrame, size: int, longest: float
-) -> tuple[DataFrame, _Cells]:
+def _file_into_cells(candidates: DataFrame, size: int, longest: float) -> tuple[DataFrame, _Cells]:
+    """Give each candidate the `cell` of its nearest sampled direction and its band of length."""
     n_axes = min(math.ceil(math.sqrt(candidates.count()) / 8), _MAX_DIRECTIONS)
     _, axes = _polar(_first_vectors(candidates, [F.xxhash64("id")], n_axes))
 
@@ -73,9 +74,9 @@ def _file_into_cells(
             band = np.digitize(lengths, longest / _BAND_RATIO ** np.arange(1, _LENGTH_BANDS))
             cell = angles.argmin(axis=1) * _LENGTH_BANDS + band
             added = [cell, angles.min(axis=1), lengths]
-            yield pa.record_batch([*batch.columns, *added], [*batch.column_names, *place])
+            names = [*batch.column_names, "cell", "angle", "length"]
+            yield pa.record_batch([*batch.columns, *added], names)
 
-    place = ["cell", "angle", "length"]
     schema = "id long, features array<float>, cell long, angle double, length double"
     filed = materialize(candidates.mapInArrow(assign, schema))
     n_tiles = F.ceil(F.count("*") / ROWS_PER_BLOCK.get(candidates.sparkSession))
@@ -115,7 +116,8 @@ def _best_in_tile(queries: pa.Table, candidates: pa.Table, size: int, k: int) ->
     # Unlike a matrix product, this gives a pair the same score whichever side is the query.
     scores = (left[query] * right[candidate]).sum(axis=1)
     matches = {"id": queries["id"].take(query), "match": candidates["id"].take(candidate)}
-    return pa.table({**matches, "score": scores}).filter(scores >= queries["floor"].to_numpy()[query])
+    reaches_floor = scores >= queries["floor"].to_numpy()[query]
+    return pa.table({**matches, "score": scores}).filter(reaches_floor)
 
 
 def best_matches(queries: DataFrame, candidates: DataFrame, size: int, k: int) -> DataFrame:

@@ -23,7 +23,7 @@ def category_index(df: DataFrame, category: str, index: str) -> DataFrame:
 
 
 def chi_square_tests(df: DataFrame, label: str, features: Mapping[str, ColumnOrName]) -> DataFrame:
-    """Pearson's test of independence of each `feature` and the label: `chi_square`, `dof`, `p_value`.
+    """Pearson's test of each `feature` against the label: `chi_square`, `dof` and `p_value`.
 
     All values are non-null. Empty cells are never listed: together they add what is expected of
     them, which follows from the cells that are filled.
@@ -41,7 +41,9 @@ def chi_square_tests(df: DataFrame, label: str, features: Mapping[str, ColumnOrN
     label_totals = (
         cells.groupBy("feature", "label")
         .agg(F.sum("observed").alias("with_label"))
-        .withColumns({"n": F.sum("with_label").over(feature), "n_labels": F.count("*").over(feature)})
+        .withColumns(
+            {"n": F.sum("with_label").over(feature), "n_labels": F.count("*").over(feature)}
+        )
     )
     with_value = F.sum("observed").over(Window.partitionBy("feature", "value"))
     in_filled_cells = F.sum(F.pow(F.col("observed") - F.col("expected"), 2) / F.col("expected"))

@@ -43,7 +43,7 @@ def fit_one_vs_rest(
 def most_confident_class(
     models: Mapping[str, LogisticRegressionModel], features: Sequence[str]
 ) -> Column:
-    """The class whose model gives the greatest margin, as one expression over the feature columns."""
+    """The class whose model gives the greatest margin, as one expression over the features."""
 
     def margin(model: LogisticRegressionModel) -> Column:
         weights = map(float, model.coefficients.toArray())

@@ -1,17 +1,25 @@
 """Applying fitted clusterings to points."""
 
-from pyspark.ml.clustering import BisectingKMeansModel, KMeansModel
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.clustering import BisectingKMeansModel, GaussianMixtureModel, KMeansModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import evaluated_once
 from flintmill.functions.vectors import squared_distance
 from flintmill.sources.literals import from_records
 
+# Keeps the density finite along an axis on which a component's points all agree.
+_LEAST_VARIANCE = 1e-12
+
 
 def assign_to_clusters(
     points: DataFrame, models: list[KMeansModel | BisectingKMeansModel], point: str
 ) -> DataFrame:
-    """Each point once per model, with `model_no`, `cluster_no`, its `centre` and squared `distance`.
+    """Each point once per model, with `model_no`, `cluster_no`, `centre` and squared `distance`.
 
     `points` has the models' `features` vector, and the same coordinates as the array `point`.
     """
@@ -27,6 +35,56 @@ def assign_to_clusters(
     clusters = F.array(*(f"_cluster_{n}" for n in range(len(models))))
     return (
         assigned.select(*points.columns, F.posexplode(clusters).alias("model_no", "cluster_no"))
-        .join(F.broadcast(from_records(points.sparkSession, centres, schema)), ["model_no", "cluster_no"])
+        .join(
+            F.broadcast(from_records(points.sparkSession, centres, schema)),
+            ["model_no", "cluster_no"],
+        )
         .withColumn("distance", squared_distance(point, "centre", len(centres[0][2])))
     )
+
+
+@dataclass(frozen=True)
+class Gaussian:
+    """One component of a mixture."""
+
+    weight: float
+    mean: np.ndarray
+    covariance: np.ndarray
+
+    def log_score(self, coordinates: Sequence[str]) -> Column:
+        """The logarithm of weight times density, up to a constant that all components share."""
+        variances, axes = np.linalg.eigh(self.covariance)
+        variances = np.maximum(variances, _LEAST_VARIANCE)
+        gaps = [F.col(name) - centre for name, centre in zip(coordinates, self.mean.tolist())]
+        whitened = (
+            sum(gap * factor for gap, factor in zip(gaps, axis))
+            for axis in (axes / np.sqrt(variances)).T.tolist()
+        )
+        at_mean = float(np.log(self.weight) - np.log(variances).sum() / 2)
+        return at_mean - sum(offset**2 for offset in whitened) / 2
+
+
+def components_of(model: GaussianMixtureModel) -> list[Gaussian]:
+    """A fitted mixture's components, in order."""
+    return [
+        Gaussian(weight, mean.toArray(), covariance.toArray())
+        for weight, (mean, covariance) in zip(model.weights, model.gaussiansDF.collect())
+    ]
+
+
+def with_memberships(
+    points: DataFrame, components: Sequence[Gaussian], coordinates: Sequence[str]
+) -> DataFrame:
+    """Add each point's most probable `component`, and the `probabilities` of all.
+
+    This works with logarithms. The model's own `transform` doesn't, and so takes all components
+    to be equally likely for a point that lies far from every one.
+    """
+    top = F.array_max("_scores")
+    odds = [F.exp(F.col("_scores")[n] - top) for n in range(len(components))]
+    scores = F.array(*(component.log_score(coordinates) for component in components))
+    return points.withColumn("_scores", evaluated_once(scores)).select(
+        *points.columns,
+        (F.array_position("_scores", top) - 1).cast("int").alias("component"),
+        F.array(*(share / sum(odds) for share in odds)).alias("probabilities"),
+    )

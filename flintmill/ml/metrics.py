@@ -19,8 +19,10 @@ def accuracy(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
     return F.avg((as_column(actual) == as_column(predicted)).cast("int"))
 
 
-def regression_metrics(df: DataFrame, truth: str, forecast: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, over rows with both values: `n`, `mse`, `rmse`, `mae`, `r2`, `explained_variance`."""
+def regression_metrics(
+    df: DataFrame, truth: str, forecast: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """`n`, `mse`, `rmse`, `mae`, `r2` and `explained_variance` of each group's complete rows."""
     error = F.col(forecast).cast("double") - F.col(truth)
     mse = F.avg(error * error)
     return (
@@ -89,7 +91,9 @@ def confusion_matrix(
     correct = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")))
     cells, overall = materialize_measured(counts, accuracy=F.try_divide(correct, F.sum("n")))
     called = cells.groupBy(F.col("predicted").alias("actual")).agg(F.sum("n").alias("n_called"))
-    n_correct, n_actual = (total.over(Window.partitionBy("actual")) for total in (correct, F.sum("n")))
+    n_correct, n_actual = (
+        total.over(Window.partitionBy("actual")) for total in (correct, F.sum("n"))
+    )
     return cells.join(called, "actual", "left").select(
         *cells.columns,
         or_zero(F.try_divide(n_correct, "n_called")).alias("precision"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flintmill.ml.training import SEED
 from flintmill.operators.joins import join_lookup
+from flintmill.operators.quantiles import accumulate_counts, value_counts
 from flintmill.operators.ranking import top_k
 from flintmill.workspace import store_table
 
@@ -41,16 +42,18 @@ def term_vectors(
     min_documents: int = 1,
     stop_words: Sequence[str] = (),
 ) -> DataFrame:
-    """Sparse vectors in long form: per document and vocabulary term, its count and TF-IDF weight."""
+    """Sparse vectors in long form: the count and TF-IDF weight of each document's known terms."""
     counts = store_table(term_counts(documents, key).where(~F.col("term").isin(list(stop_words))))
     terms = vocabulary(counts, size, min_documents)
     terms = terms.withColumn("idf", _smoothed_idf(documents, F.col("doc_count")))
-    return join_lookup(counts, terms, ["term"], "inner").select(
-        key, "term_index", "term", "term_count", (F.col("term_count") * F.col("idf")).alias("weight")
-    )
+    weight = (F.col("term_count") * F.col("idf")).alias("weight")
+    known = join_lookup(counts, terms, ["term"], "inner")
+    return known.select(key, "term_index", "term", "term_count", weight)
 
 
-def hashed_vectors(documents: DataFrame, key: str, n_slots: int, min_documents: int = 1) -> DataFrame:
+def hashed_vectors(
+    documents: DataFrame, key: str, n_slots: int, min_documents: int = 1
+) -> DataFrame:
     """Per document, `n_tokens`, its used `slots` and their `counts` and TF-IDF `weights`.
 
     A token's slot is a hash of its text, so no vocabulary is built. Slots used by fewer than
@@ -86,13 +89,16 @@ def mean_word_vectors(documents: DataFrame, size: int, max_words: int = 1_000_00
     ones count as zero vectors.
     """
     counts = documents.select(F.explode("tokens").alias("term")).groupBy("term").count()
-    first_left_out = counts.orderBy(F.desc("count")).select("count").offset(max_words).first()
+    frequencies = accumulate_counts(value_counts(counts, "count"), "count").rows()
+    at_least_as_common = F.col("n_total") - F.col("n_through") + F.col("n")
+    too_rare = frequencies.where(at_least_as_common > max_words).agg(F.max("count")).first()[0]
     embedder = Word2Vec(
         inputCol="tokens",
         outputCol="vector",
         vectorSize=size,
-        minCount=0 if first_left_out is None else first_left_out["count"] + 1,
+        minCount=(too_rare or 0) + 1,
         numPartitions=documents.sparkSession.sparkContext.defaultParallelism,
         seed=SEED,
     )
-    return embedder.fit(documents).transform(documents).withColumn("vector", vector_to_array("vector"))
+    embedded = embedder.fit(documents).transform(documents)
+    return embedded.withColumn("vector", vector_to_array("vector"))

@@ -6,10 +6,15 @@ from typing import Self
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.ml.tuning import CrossValidator, TrainValidationSplit
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from flintmill.functions.columns import ColumnOrName
@@ -39,9 +44,25 @@ def save_and_reload(model: Model, path: str) -> Model:
     return type(model).load(path)
 
 
+def _category_stages(texts: Sequence[str], one_hot: bool) -> tuple[list, dict[str, str]]:
+    """The stages that encode text columns, and the column that then stands in for each."""
+    tagged = [f"{name}_tagged" for name in texts]
+    indexed = [f"{name}_index" for name in texts]
+    flagged = [f"{name}_flags" for name in texts]
+    # The tag keeps an empty category from becoming an empty, and thus invalid, slot name.
+    tags = (f"concat('=', {sql_name(old)}) AS {sql_name(new)}" for old, new in zip(texts, tagged))
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {', '.join(tags)} FROM __THIS__"),
+        StringIndexer(inputCols=tagged, outputCols=indexed, handleInvalid="keep"),
+    ]
+    if one_hot:
+        stages.append(OneHotEncoder(inputCols=indexed, outputCols=flagged))
+    return stages, dict(zip(texts, flagged if one_hot else indexed))
+
+
 @dataclass(frozen=True)
 class Encoding:
-    """Turns columns into a `features` vector by their type: text is a category, the rest numbers."""
+    """Turns columns into a `features` vector by type: text is a category, the rest are numbers."""
 
     model: PipelineModel
     slot_names: list[str]
@@ -54,20 +75,13 @@ class Encoding:
         A category that fitting didn't see gets an index of its own, or no indicator.
         """
         texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
-        tagged, indexed, encoded = ([f"{name}{end}" for name in texts] for end in ("_text", "_no", "_is"))
-        # The tag keeps an empty category from becoming an empty, and thus invalid, slot name.
-        tags = (f"concat('=', {sql_name(old)}) AS {sql_name(new)}" for old, new in zip(texts, tagged))
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {', '.join(tags)} FROM __THIS__"),
-            StringIndexer(inputCols=tagged, outputCols=indexed, handleInvalid="keep"),
-            *([OneHotEncoder(inputCols=indexed, outputCols=encoded)] if one_hot else []),
-        ]
-        stand_ins = dict(zip(texts, encoded if one_hot else indexed))
+        stages, stand_ins = _category_stages(texts, one_hot) if texts else ([], {})
         inputs = [stand_ins.get(name, name) for name in columns]
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        model = Pipeline(stages=[*(stages if texts else []), assembler]).fit(rows)
+        model = Pipeline(stages=[*stages, assembler]).fit(rows)
 
-        labels = dict(zip(texts, model.stages[1].labelsArray)) if texts else {}
+        indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
+        labels = dict(zip(texts, indexers[0].labelsArray)) if indexers else {}
         slots = (labels.get(name, [""]) if one_hot else [""] for name in columns)
         slot_names = [name + label for name, each in zip(columns, slots) for label in each]
         return cls(model, slot_names, max(map(len, labels.values()), default=0) + 1)

@@ -40,7 +40,9 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: cast(name, target) for name, target in types.items()})
 
 
-def parse_delimited(df: DataFrame, line: str, separator: str, types: Mapping[str, str]) -> DataFrame:
+def parse_delimited(
+    df: DataFrame, line: str, separator: str, types: Mapping[str, str]
+) -> DataFrame:
     """Replace a column of delimited lines by their leading fields; unreadable ones are null."""
     pieces = F.split(line, re.escape(separator))
     fields = {name: F.get(pieces, position) for position, name in enumerate(types)}

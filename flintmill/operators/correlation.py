@@ -32,11 +32,13 @@ def rank_product(df: DataFrame, study: str, member: str, value: str) -> DataFram
     Each study ranks its members by the magnitude of their mean, greatest first (Breitling et
     al., 2004). Averaging logarithms keeps the result finite for any number of studies.
     """
-    scores = df.dropna(subset=[member, value]).groupBy(study, member)
-    rank = F.row_number().over(Window.partitionBy(study).orderBy(F.desc("score"), member))
+    # Dividing a decimal sum keeps far more digits than `avg`, so close means don't become ties.
+    score = F.abs(F.sum(value) / F.count("*")).alias("score")
+    scores = df.dropna(subset=[member, value]).groupBy(study, member).agg(score)
     return (
-        scores.agg(F.abs(F.sum(value) / F.count("*")).alias("score"))
-        .withColumn("rank", rank)
+        OrderedGroups.of_derived(scores, [study], [F.desc("score"), member])
+        .number("rank")
+        .rows()
         .groupBy(member)
         .agg(F.count("*").alias("n_studies"), F.exp(F.avg(F.log("rank"))).alias("rank_product"))
     )

@@ -38,14 +38,14 @@ def daily_versions(
 def snapshot_as_of(
     changes: DataFrame, keys: Sequence[str], order: Sequence[str], limit: Column | int
 ) -> DataFrame:
-    """Each key's last change by `order`, among those whose first `order` column is at most `limit`."""
+    """Each key's last change by `order`, up to a `limit` on the first of those columns."""
     return latest_per_key(changes.where(F.col(order[0]) <= limit), keys, order)
 
 
 def update_where(
     df: DataFrame, condition: Column, assignments: Mapping[str, Column], flag: str = "was_updated"
 ) -> DataFrame:
-    """Assign new values, in the columns' own types, where `condition` holds, and flag those rows."""
+    """Assign new values, cast to the columns' types, where `condition` holds; flag those rows."""
     holds = F.coalesce(condition, F.lit(False))
     updates = {
         name: F.when(holds, value.cast(df.schema[name].dataType)).otherwise(F.col(name))

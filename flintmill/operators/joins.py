@@ -8,7 +8,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from flintmill.functions.columns import named
 from flintmill.functions.numbers import or_zero
@@ -49,14 +57,6 @@ def size_in_bytes(df: DataFrame) -> Column:
     return or_zero(F.sum(F.lit(fields + _ROW_OVERHEAD_BYTES)))
 
 
-def _equi_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool
-) -> DataFrame:
-    if how not in _LEFT_DRIVEN:
-        raise ValueError(f"join type must be one of {_LEFT_DRIVEN}, not {how!r}")
-    return join_null_safe(left, right, on, how) if null_safe else left.join(right, list(on), how)
-
-
 def _with_salt_count(df: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
     marked = join_null_safe(df, F.broadcast(hot), on, "left")
     n_salts = F.coalesce(F.col("_shares") * _SALTS_PER_SHARE, F.lit(1))
@@ -75,6 +75,22 @@ def replicate(df: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
     return _with_salt_count(df, hot, on).withColumn(SALT, every_salt)
 
 
+def _equi_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    null_safe: bool,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    if how not in _LEFT_DRIVEN:
+        raise ValueError(f"join type must be one of {_LEFT_DRIVEN}, not {how!r}")
+    if hot is not None:
+        left, right, on = scatter(left, hot, on), replicate(right, hot, on), [*on, SALT]
+    joined = join_null_safe(left, right, on, how) if null_safe else left.join(right, list(on), how)
+    return joined.drop(SALT)
+
+
 def join_salted(
     left: DataFrame,
     right: DataFrame,
@@ -86,11 +102,7 @@ def join_salted(
 
     Only the right rows of hot keys are replicated. The result equals that of a plain join.
     """
-    hot = hot_keys(left, on)
-    if hot is None:
-        return _equi_join(left, right, on, how, null_safe)
-    salted_sides = scatter(left, hot, on), replicate(right, hot, on)
-    return _equi_join(*salted_sides, [*on, SALT], how, null_safe).drop(SALT)
+    return _equi_join(left, right, on, how, null_safe, hot_keys(left, on))
 
 
 class Lookup:
@@ -129,8 +141,13 @@ def join_lookup(
 
 
 def with_group_totals(df: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
-    """Put aggregates of each row's group on the row. Unlike a window, no task sees a whole group."""
-    return join_lookup(df, df.groupBy(*by).agg(*named(totals)), by, "inner", null_safe=True)
+    """Put aggregates of each row's group on the row. Unlike a window, this gathers no group."""
+    groups = Lookup(df.groupBy(*by).agg(*named(totals), F.count("*").alias("_rows")))
+    figures = groups.table.drop("_rows")
+    if groups.is_small:
+        return join_null_safe(df, F.broadcast(figures), by)
+    hot = hot_keys(groups.table, by, weight="_rows")
+    return _equi_join(df, figures, by, "inner", null_safe=True, hot=hot)
 
 
 def join_array(left: DataFrame, right: DataFrame, array: str, key: str) -> DataFrame:

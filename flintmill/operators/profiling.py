@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from flintmill.functions.columns import ColumnOrName, as_column, record
 from flintmill.functions.numbers import finite, or_zero, whole_number
 from flintmill.functions.statistics import varies
+from flintmill.functions.text import sql_name
 from flintmill.operators.quantiles import accumulate_counts, interpolated_quantile
 
 
@@ -75,6 +76,20 @@ def describe_cells(counts: DataFrame) -> DataFrame:
     )
 
 
+def describe_gaps(df: DataFrame) -> DataFrame:
+    """Per column of any type: `column_name`, `data_type`, `n_rows` and `n_null`, in one pass."""
+    columns = (
+        record(
+            column_name=F.lit(name),
+            data_type=F.lit(data_type),
+            n_rows=F.count("*"),
+            n_null=F.count_if(F.isnull(sql_name(name))),
+        )
+        for name, data_type in df.dtypes
+    )
+    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def heavy_hitters(df: DataFrame, fields: Mapping[str, ColumnOrName], one_in: int) -> DataFrame:
     """Each `item` of each `field` found in more than one in `one_in` rows, with its exact count."""
     items = [

@@ -56,7 +56,8 @@ def exact_quantiles(
     df: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """One column per entry of `shares`, such as `{"median": 0.5}`, for each group."""
-    return _quantiles(accumulate_counts(value_counts(df, value, by), value, by).rows(), value, shares, by)
+    accumulated = accumulate_counts(value_counts(df, value, by), value, by).rows()
+    return _quantiles(accumulated, value, shares, by)
 
 
 def with_outlier_scores(df: DataFrame, value: str, upper_share: float) -> DataFrame:
@@ -96,7 +97,9 @@ def with_quantile_bucket(counts: DataFrame, value: str, n_buckets: int, name: st
 def fixed_bucket(value: ColumnOrName, borders: Sequence[float]) -> Column:
     """The interval between `borders`, from 0, that holds the value; only the last is closed."""
     value = as_column(value)
-    rules = [((value >= low) & (value < high), n) for n, (low, high) in enumerate(pairwise(borders))]
+    rules = [
+        ((value >= low) & (value < high), n) for n, (low, high) in enumerate(pairwise(borders))
+    ]
     return classify([*rules, (value == borders[-1], len(borders) - 2)])
 
 

@@ -26,9 +26,13 @@ def zip_rows(
     right: DataFrame,
     right_order: Sequence[ColumnOrName],
     pad: bool = False,
+    left_size: str | None = None,
 ) -> DataFrame:
-    """Pair two sorted tables by `position`. With `pad`, the shorter one is filled with nulls."""
-    numbered = number_rows(left, left_order)
+    """Pair two sorted tables by `position`. With `pad`, the shorter one is filled with nulls.
+
+    `left_size` names a further column, which holds the number of left rows.
+    """
+    numbered = number_rows(left, left_order, size=left_size)
     return numbered.join(number_rows(right, right_order), "position", "full" if pad else "inner")
 
 

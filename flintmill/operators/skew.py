@@ -13,15 +13,16 @@ from flintmill.session import HOT_KEY_MIN_ROWS, shuffle_partitions
 from flintmill.workspace import materialize_measured
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame | None:
     """The keys that hold more than one task's fair share of the rows, or None if no key does.
 
     `_shares` says how many such shares a key fills. There are fewer hot keys than shuffle
-    partitions, whatever the data, so the result is always safe to broadcast.
+    partitions, whatever the data, so the result is always safe to broadcast. If the rows have
+    been counted already, `weight` names the column that holds the counts.
     """
     spark, rows = df.sparkSession, F.col("_rows")
     min_rows = HOT_KEY_MIN_ROWS.get(spark)
-    counts = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counts = df.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
     large, sizes = materialize_measured(
         counts, keep=rows > min_rows, total=F.sum(rows), largest=F.max(rows)
     )

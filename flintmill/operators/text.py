@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from flintmill.functions.columns import ColumnOrName, as_column
 from flintmill.functions.text import SPACE, UNICODE_WHITE_SPACE, ngrams, tokens
-from flintmill.operators.joins import join_lookup
+from flintmill.operators.joins import with_group_totals
+from flintmill.workspace import store_table
 
 
 def _replace_line_breaks(text: ColumnOrName, replacement: str) -> Column:
@@ -116,22 +117,13 @@ def weigh_words(df: DataFrame, document: str, text: str, min_length: int = 1) ->
 
     `document` identifies the rows of `df`. Words are separated by Unicode white space.
     """
-    pieces = F.split(text, UNICODE_WHITE_SPACE)
-    is_word = F.length("word") >= max(min_length, 1)
-    n_documents = df.agg(F.count("*")).scalar()
-    rarity = (
-        df.select(F.explode(F.array_distinct(pieces)).alias("word"))
-        .where(is_word)
-        .groupBy("word")
-        .count()
-        .select("word", F.log10(n_documents / F.col("count")).alias("idf"))
-    )
-    frequencies = (
-        df.select(document, F.explode(pieces).alias("word"))
-        .where(is_word)
+    frequencies = store_table(
+        df.select(document, F.explode(F.split(text, UNICODE_WHITE_SPACE)).alias("word"))
+        .where(F.length("word") >= max(min_length, 1))
         .groupBy(document, "word")
         .agg(F.count("*").alias("tf"))
     )
-    return join_lookup(frequencies, rarity, ["word"], "inner").select(
-        document, "word", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tf_idf")
+    idf = F.log10(df.agg(F.count("*")).scalar() / F.col("holders"))
+    return with_group_totals(frequencies, ["word"], holders=F.count("*")).select(
+        document, "word", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("tf_idf")
     )

@@ -117,7 +117,8 @@ class OrderedGroups:
         """
         span = {first: F.min("_position"), last: F.max("_position")}
         starts_run = (F.col("_position") == F.col(first)).cast("long")
-        return self.number("_position").totals(tied_on, **span).running(**{dense: ("sum", starts_run)})
+        spanned = self.number("_position").totals(tied_on, **span)
+        return spanned.running(**{dense: ("sum", starts_run)})
 
     def totals(self, within: Sequence[str] = (), **totals: Column) -> Self:
         """Add aggregates over the group, or over its rows that agree on the `within` columns."""

@@ -48,8 +48,10 @@ def station_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def busy_station_neighbours(spark: SparkSession, data_dir: str, *, min_trips: int = 10) -> DataFrame:
-    """Within the subgraph of busy stations, each one's routes and its busiest neighbour's traffic."""
+def busy_station_neighbours(
+    spark: SparkSession, data_dir: str, *, min_trips: int = 10
+) -> DataFrame:
+    """In the subgraph of busy stations, each one's routes and its busiest neighbour's traffic."""
     edges = trip_edges(spark, data_dir)
     traffic = aggregate_messages(edges, F.lit(1), F.lit(1), trips=F.sum("message"))
     routes = edges.where(~is_loop()).select("src", "dst").distinct()

@@ -16,7 +16,7 @@ from flintmill.sources.reports import write_report
 from flintmill.workspace import job_folder, materialize
 
 # English words too common to tell documents apart.
-STOP_WORDS = ("a", "an", "and", "as", "at", "by", "for", "in", "is", "it", "of", "on", "the", "to", "with")
+STOP_WORDS = tuple("a an and as at by for in is it of on the to with".split())
 
 _MIN_DOCUMENTS_PER_UPDATE = 1000
 
@@ -34,8 +34,9 @@ def document_term_vectors(
     vocabulary_size: int = 500,
 ) -> DataFrame:
     """Sparse count and weight vectors of documents over a learned vocabulary without stop words."""
+    tokenised = _tokenised(spark, data_dir)
     return terms.term_vectors(
-        _tokenised(spark, data_dir), "doc_id", vocabulary_size, 2, stop_words=stop_words
+        tokenised, "doc_id", vocabulary_size, min_documents=2, stop_words=stop_words
     )
 
 
@@ -67,16 +68,22 @@ def document_topics(
         _tokenised(spark, data_dir).withColumn("tokens", F.array_distinct("tokens")),
         fitted_on=F.size("tokens") > 0,
     )
-    vocabulary = materialize(terms.vocabulary(terms.term_counts(term_sets, "doc_id"), vocabulary_size))
+    vocabulary = materialize(
+        terms.vocabulary(terms.term_counts(term_sets, "doc_id"), vocabulary_size)
+    )
     in_order = [row["term"] for row in sorted(vocabulary.collect())]
-    vectors = CountVectorizerModel.from_vocabulary(in_order, "tokens", "features").transform(term_sets)
+    vectorizer = CountVectorizerModel.from_vocabulary(in_order, "tokens", "features")
 
     # The updates together draw at least as many documents as there are.
     share_per_update = min(max(1 / iterations, _MIN_DOCUMENTS_PER_UPDATE / n_documents), 1.0)
     learner = LDA(
-        k=n_topics, maxIter=iterations, subsamplingRate=share_per_update, learningOffset=1, seed=SEED
+        k=n_topics,
+        maxIter=iterations,
+        subsamplingRate=share_per_update,
+        learningOffset=1,
+        seed=SEED,
     )
-    topics = learner.fit(vectors).describeTopics(len(in_order))
+    topics = learner.fit(vectorizer.transform(term_sets)).describeTopics(len(in_order))
     by_weight = Window.partitionBy("topic").orderBy(F.desc("weight"), "term")
     ranked = (
         topics.select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))

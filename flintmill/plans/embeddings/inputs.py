@@ -10,4 +10,5 @@ DIMENSIONS = 64
 
 def usable_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embeddings that have all their elements, and only finite ones."""
-    return read_table(spark, data_dir, "embeddings").where(is_complete_vector("embedding", DIMENSIONS))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return embeddings.where(is_complete_vector("embedding", DIMENSIONS))

@@ -56,7 +56,9 @@ def embedding_classifier(
 ) -> DataFrame:
     """Labels predicted from embeddings by a linear model, with held-out rows ranked worst first."""
     labelled = _as_vectors(spark, data_dir).where(F.isnotnull("label"))
-    rows, _ = store_examples(labelled.withColumn("is_test", held_out(["vec_id"], 0.4)), ~F.col("is_test"))
+    rows, _ = store_examples(
+        labelled.withColumn("is_test", held_out(["vec_id"], 0.4)), ~F.col("is_test")
+    )
     classes = classes_of(rows.where("NOT is_test"), "label")
     rows = rows.withColumn("class", class_index(classes, "label"))
     learner = LogisticRegression(

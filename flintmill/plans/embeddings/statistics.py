@@ -20,7 +20,7 @@ def vector_column_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_scaling(
     spark: SparkSession, data_dir: str, *, low: float = 5.0, high: float = 10.0
 ) -> DataFrame:
-    """Every element scaled by its dimension's deviation, to a range, and by its greatest magnitude."""
+    """Every element scaled by its dimension's deviation, range and greatest magnitude."""
     return scale_columns(usable_embeddings(spark, data_dir), "vec_id", "embedding", low, high)
 
 

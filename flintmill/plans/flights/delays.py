@@ -36,9 +36,13 @@ def daily_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def weekend_airborne_delays(
-    spark: SparkSession, data_dir: str, *, origins_like: str = "%", minutes: tuple[int, int] = (15, 60)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    origins_like: str = "%",
+    minutes: tuple[int, int] = (15, 60),
 ) -> DataFrame:
-    """Weekend flights that didn't leave late yet arrived moderately late, with the city they left."""
+    """Weekend flights that didn't leave late yet arrived late, with the city they left."""
     lost_time_in_the_air = (
         F.dayname("fl_date").isin("Sat", "Sun")
         & F.col("origin").like(origins_like)
@@ -47,7 +51,8 @@ def weekend_airborne_delays(
     )
     columns = ["fl_date", F.col("origin").alias("place"), "arr_delay"]
     flights = distinct_flights(spark, data_dir, *columns, where=lost_time_in_the_air)
-    cities = read_table(spark, data_dir, "airports").groupBy("iata").agg(F.min("city").alias("city"))
+    airports = read_table(spark, data_dir, "airports")
+    cities = airports.groupBy("iata").agg(F.min("city").alias("city"))
     return lookup_replace(flights, "place", cities, key="iata", value="city")
 
 
@@ -58,7 +63,7 @@ def flight_delay_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = F.col("dep_delay").alias("delay")
     flights = distinct_flights(spark, data_dir, *AIRPORT_DAY, delay, where=is_delayed)
     ranked = (
-        OrderedGroups.of(flights, AIRPORT_DAY, [F.desc("delay"), "flight_id"])
+        OrderedGroups.of_derived(flights, AIRPORT_DAY, [F.desc("delay"), "flight_id"])
         .number("position", size="n")
         .rank(["delay"], first="first_tie", last="last_tie", dense="tight_rank")
         .totals(group_max=F.max("delay"), group_sum=F.sum("delay"))
@@ -97,7 +102,7 @@ def flight_running_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         }
 
     followed = (
-        OrderedGroups.of(flights, AIRPORT_DAY, schedule)
+        OrderedGroups.of_derived(flights, AIRPORT_DAY, schedule)
         .totals(
             first_delay=F.min_by("delay", F.struct(*schedule)),
             last_delay=F.max_by("delay", F.struct(*schedule)),

@@ -35,7 +35,6 @@ def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         rules = ((F.col(delay) <= longest, name) for name, longest in DELAY_BANDS.items())
         return classify(rules, WORST_BAND)
 
-    matrix = metrics.confusion_matrix(
-        delay_pairs(spark, data_dir), band("arr_delay"), band("dep_delay"), [*DELAY_BANDS, WORST_BAND]
-    )
+    flights, bands = delay_pairs(spark, data_dir), [*DELAY_BANDS, WORST_BAND]
+    matrix = metrics.confusion_matrix(flights, band("arr_delay"), band("dep_delay"), bands)
     return matrix.withColumnRenamed("n", "n_flights")

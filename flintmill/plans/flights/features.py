@@ -56,7 +56,9 @@ def flight_formula_features(
     formula: str = "arr_delay ~ dep_delay + distance + taxi_out:distance",
 ) -> DataFrame:
     """The label and features that an R-style formula asks for, for each flight that has them."""
-    flights, _ = store_examples(predictable_flights(read_table(spark, data_dir, "flights")).dropna())
+    flights, _ = store_examples(
+        predictable_flights(read_table(spark, data_dir, "flights")).dropna()
+    )
     encoded = RFormula(formula=formula).fit(flights).transform(flights)
     return encoded.select("flight_id", "label", vector_to_array("features").alias("features"))
 

@@ -71,7 +71,7 @@ def sampled_count_estimates(
 
 @job
 def route_subqueries(spark: SparkSession, data_dir: str, *, n_top: int = 5) -> DataFrame:
-    """Per route, in SQL: has it a return, a top or an unlisted destination, and what is the record."""
+    """Each route's return service, kind of destination and busiest rival, asked in nested SQL."""
     return spark.sql(
         _ROUTE_QUESTIONS,
         routes=materialize(route_counts(spark, data_dir).dropna()),

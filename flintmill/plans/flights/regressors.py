@@ -33,7 +33,7 @@ def _with_known_outcome(flights: DataFrame) -> DataFrame:
 
 
 def _prepare_for_trees(flights: DataFrame) -> tuple[DataFrame, Encoding, dict]:
-    """Flights with `is_test`, an encoding learned without those, and settings that all trees share."""
+    """Flights with `is_test`, an encoding learned from the others, and shared tree settings."""
     split = _with_known_outcome(flights).withColumn("is_test", held_out(["flight_id"], 0.2))
     rows, _ = store_examples(split, ~F.col("is_test"))
     encoding = Encoding.fit(rows.where("NOT is_test"), DELAY_FEATURES, one_hot=False)
@@ -98,7 +98,9 @@ def air_time_glm_tuning(
 
     strengths = sorted(strengths)
     errors, _ = tune(rows, "flight_id", learner, "regParam", strengths, evaluator, n_folds)
-    refitted = map_concurrently(spark, lambda s: learner.fit(rows, {learner.regParam: s}), strengths)
+    refitted = map_concurrently(
+        spark, lambda s: learner.fit(rows, {learner.regParam: s}), strengths
+    )
     best = strengths[errors.index(min(errors))]
     return from_records(
         spark,
@@ -112,11 +114,13 @@ def air_time_glm_tuning(
 
 
 def train_delay_forest(flights: DataFrame, n_trees: int, max_depth: int, folder: str) -> DataFrame:
-    """Fit and save a random forest, score with the loaded copy, and export metrics and importances."""
+    """Fit and save a random forest, score with the loaded copy, and export its figures."""
     spark = flights.sparkSession
     rows, encoding, settings = _prepare_for_trees(flights)
     learner = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, **settings)
-    model = save_and_reload(encoding.then_fit(learner, rows.where("NOT is_test")), f"{folder}/model")
+    model = save_and_reload(
+        encoding.then_fit(learner, rows.where("NOT is_test")), f"{folder}/model"
+    )
     scored = model.transform(rows).select("flight_id", "arr_delay", "is_test", "prediction")
 
     test = regression_metrics(scored.where("is_test"), "arr_delay", "prediction").first()

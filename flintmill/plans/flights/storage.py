@@ -41,7 +41,12 @@ def flight_schema_ingest(
         options, path = _DELIVERY_FORMATS[file_format], f"{folder}/{file_format}"
         files.write_files(flights, path, file_format, **options)
         copy = files.read_files(
-            spark, f"{path}/*.{file_format}", file_format, flights.schema, mode="FAILFAST", **options
+            spark,
+            f"{path}/*.{file_format}",
+            file_format,
+            flights.schema,
+            mode="FAILFAST",
+            **options,
         )
         return copy.select(
             F.lit(file_format).alias("file_format"),
@@ -107,7 +112,9 @@ def flight_monthly_compaction(
     folder = job_folder(spark, "flight-compaction", output_dir)
     flights = read_table(spark, data_dir, "flights")
     files.stage_files(flights, f"{folder}/raw", "csv", n_raw_files)
-    raw = _with_month(files.read_files(spark, f"{folder}/raw", "csv", flights.schema, multiLine=True))
+    raw = _with_month(
+        files.read_files(spark, f"{folder}/raw", "csv", flights.schema, multiLine=True)
+    )
 
     sizes = [F.count("*").alias("rows_in"), F.approx_count_distinct("flight_id").alias("expected")]
     before = materialize(raw.groupBy("flightmonth").agg(*sizes))

@@ -30,10 +30,10 @@ def read_study_files(spark: SparkSession, paths: Paths) -> DataFrame:
     return with_file_path(read_files(spark, paths, "csv", schema, **delimited(",")), "study")
 
 
-def write_rank_products(values: DataFrame, path: str) -> DataFrame:
-    """Write each gene's rank product as comma-separated text, and return what was written."""
+def write_rank_products(values: DataFrame, folder: str) -> DataFrame:
+    """Write each gene's rank product as text to `genes` in `folder`, and read it back."""
     products = rank_product(values, "study", "gene_id", "biomarker_value")
-    return write_and_reopen(products, path, "csv", multiLine=True, **delimited(","))
+    return write_and_reopen(products, f"{folder}/genes", "csv", multiLine=True, **delimited(","))
 
 
 @job
@@ -41,5 +41,5 @@ def gene_rank_product(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """The gene rankings of many studies combined into one geometric mean rank per gene."""
-    path = job_folder(spark, "rank-products", output_dir) + "/genes"
-    return write_rank_products(read_table(spark, data_dir, "gene_values"), path)
+    folder = job_folder(spark, "rank-products", output_dir)
+    return write_rank_products(read_table(spark, data_dir, "gene_values"), folder)

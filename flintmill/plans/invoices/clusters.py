@@ -9,6 +9,7 @@ from flintmill.functions.numbers import or_zero
 from flintmill.functions.vectors import one_hot
 from flintmill.ml.clustering import assign_to_clusters
 from flintmill.ml.training import store_examples
+from flintmill.operators.ranking import top_k
 from flintmill.plans import job
 from flintmill.plans.invoices.inputs import invoice_lines
 
@@ -35,11 +36,13 @@ def purchase_clusters(
         .count()
         .select(is_train, "count", F.concat(numbers, one_hot("weekday", 7)).alias("point"))
     )
-    points, _ = store_examples(distinct_points.withColumn("features", array_to_vector("point")), is_train)
+    points, _ = store_examples(
+        distinct_points.withColumn("features", array_to_vector("point")), is_train
+    )
     model = KMeans(k=k, seed=seed, weightCol="count").fit(points.where(is_train))
 
     lines, cost = F.col("count"), F.col("count") * F.col("distance")
-    return (
+    clusters = (
         assign_to_clusters(points, [model], "point")
         .groupBy("cluster_no", "centre")
         .agg(
@@ -49,3 +52,6 @@ def purchase_clusters(
             or_zero(F.sum(F.when(~is_train, cost))).alias("test_cost"),
         )
     )
+    # Numbering afresh closes the gap that a cluster without lines would leave.
+    numbered = top_k(clusters, ["cluster_no"], k)
+    return numbered.withColumn("cluster_no", F.col("place") - 1).drop("place")

@@ -99,13 +99,14 @@ def customer_spend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     customer = Window.partitionBy("customer_id")
     so_far = customer.orderBy("spend_month")
     this_year = Window.partitionBy("customer_id", F.year("spend_month")).orderBy("spend_month")
+    month_with_lines = F.when(F.isnotnull("spend"), F.col("spend_month"))
     spend = or_zero("spend")
     running_spend = F.sum(spend).over(so_far)
     return series.select(
         "customer_id",
         "spend_month",
         spend.alias("spend"),
-        F.min(F.when(F.isnotnull("spend"), F.col("spend_month"))).over(customer).alias("first_seen"),
+        F.min(month_with_lines).over(customer).alias("first_seen"),
         running_spend.alias("running_spend"),
         (running_spend.cast("double") / F.row_number().over(so_far)).alias("running_mean"),
         F.sum(spend).over(this_year).alias("year_to_date"),

@@ -61,7 +61,7 @@ def exact_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def frequent_items(spark: SparkSession, data_dir: str, *, one_in: int = 100) -> DataFrame:
-    """The values and composite keys found on more than one line in a hundred, as a guide to skew."""
+    """The values and composite keys found on over one line in a hundred, as a guide to skew."""
     fields = {
         "stock_code": "stock_code",
         "quantity": "quantity",

@@ -17,12 +17,14 @@ from flintmill.workspace import job_folder
 def stream_customer_daily_spend(
     spark: SparkSession, data_dir: str, *, files_per_batch: int = 1, output_dir: str | None = None
 ) -> DataFrame:
-    """Spending per customer and day from arriving CSV files, live in the view `customer_daily_spend`.
+    """Spending per customer and day as CSV files arrive, live in the view `customer_daily_spend`.
 
     Raise `files_per_batch` to catch up on a large backlog.
     """
     folder = job_folder(spark, "daily-spend", output_dir)
-    lines = invoice_lines(spark, data_dir).select("customer_id", "invoice_date", "quantity", "unit_price")
+    lines = invoice_lines(spark, data_dir).select(
+        "customer_id", "invoice_date", "quantity", "unit_price"
+    )
     stage_files(lines, f"{folder}/inbox", "csv", at_least=3, mode="ignore")
     totals = (
         stream_files(spark, f"{folder}/inbox", "csv", lines.schema, files_per_batch)
@@ -36,7 +38,7 @@ def stream_customer_daily_spend(
 
 
 def watch_mean_spend(lines: DataFrame, threshold: int, folder: str, run: StreamRun) -> DataFrame:
-    """Keep each country's mean spend, and record in `alerts` those at the threshold after each batch."""
+    """Keep each country's mean spend; after each batch, list those at the threshold in `alerts`."""
     spark, n_lines, spent = lines.sparkSession, F.count("*"), F.sum(line_value())
     means = (
         lines.where(line_value().isNotNull())

@@ -38,7 +38,7 @@ def country_colour_totals(
 
 @job
 def product_price_summary(spark: SparkSession, data_dir: str, *, level: int = 80) -> DataFrame:
-    """Each product's daily price series per year: peak, mean, days above a level, link to volume."""
+    """Each product's daily prices per year: peak, mean, days above a level and link to volume."""
     days = (
         invoice_lines(spark, data_dir)
         .dropna(subset=["stock_code", "invoice_date", "quantity", "unit_price"])
@@ -91,7 +91,7 @@ def price_buckets(
     borders: Sequence[float] = PRICE_BORDERS,
     n_quantiles: int = 5,
 ) -> DataFrame:
-    """Each distinct price with its bin between fixed borders and its bin between exact quantiles."""
+    """Each distinct price with its bins between fixed borders and between exact quantiles."""
     counts = materialize(value_counts(invoice_lines(spark, data_dir), "unit_price"))
     return with_quantile_bucket(counts, "unit_price", n_quantiles, "quantile_bucket").select(
         "unit_price",

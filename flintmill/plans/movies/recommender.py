@@ -25,7 +25,9 @@ def rating_predictions(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each rating beside its prediction by a factor model that didn't see a fifth of them."""
-    ratings = materialize(current_ratings(spark, data_dir).withColumn("is_test", held_out(PAIR, 0.2)))
+    ratings = materialize(
+        current_ratings(spark, data_dir).withColumn("is_test", held_out(PAIR, 0.2))
+    )
     model = FactorModel.fit(
         ratings.where("NOT is_test"),
         *PAIR,

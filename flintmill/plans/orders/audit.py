@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flintmill.functions.numbers import cents, money_sum, or_zero, tile_of
 from flintmill.functions.randomness import poisson
 from flintmill.operators import sampling
-from flintmill.operators.ranking import number_rows
+from flintmill.operators.ranking import zip_rows
 from flintmill.plans import job
 from flintmill.plans.orders.inputs import order_lines
 from flintmill.sources.files import with_file_path, write_and_reopen, write_files
@@ -22,7 +22,7 @@ STATUS_FRACTIONS = MappingProxyType({"F": 0.1, "O": 0.2, "P": 0.5})
 
 @job
 def order_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order key and rule that it breaks: repeated, orphaned or no lines, wrong total."""
+    """One row per order key and broken rule: repeated, orphaned or no lines, or a wrong total."""
     lines = (
         order_lines(spark, data_dir)
         .groupBy("o_orderkey", "l_linenumber")
@@ -66,21 +66,17 @@ def orders_sorted_numbering(
     They are written as sorted files with disjoint position ranges, which `files` then lists.
     """
     orders = read_table(spark, data_dir, "orders")
-    by_price = number_rows(
+    paired = zip_rows(
         orders.select("o_orderkey", "o_totalprice"),
         [F.desc_nulls_last("o_totalprice"), "o_orderkey"],
-        "price_position",
-        size="n_orders",
-    )
-    by_date = number_rows(
         orders.select(F.col("o_orderkey").alias("paired_orderkey"), "o_orderdate"),
         [F.asc_nulls_last("o_orderdate"), "paired_orderkey"],
-        "price_position",
+        left_size="n_orders",
     )
-    numbered = by_price.join(by_date, "price_position").select(
+    numbered = paired.select(
         "o_orderkey",
-        "price_position",
-        tile_of("price_position", "n_orders", 4).alias("quartile"),
+        F.col("position").alias("price_position"),
+        tile_of("position", "n_orders", 4).alias("quartile"),
         "paired_orderkey",
     )
     folder = job_folder(spark, "sorted-orders", output_dir)
@@ -111,7 +107,8 @@ def orders_sample_and_split(
     """Per order, four independent repeatable draws: three kinds of sample and a two-way split."""
     orders = read_table(spark, data_dir, "orders").select(*ORDER_KEY)
     shares = {"test": test_share, "train": 1 - test_share}
-    return sampling.mark_exact_sample(orders, ORDER_KEY, exact_size, seed, "in_exact_sample").select(
+    marked = sampling.mark_exact_sample(orders, ORDER_KEY, exact_size, seed, "in_exact_sample")
+    return marked.select(
         *ORDER_KEY,
         sampling.in_sample(ORDER_KEY, fraction, seed).alias("in_sample"),
         poisson(fraction, seed, "with replacement", *ORDER_KEY).alias("draws"),

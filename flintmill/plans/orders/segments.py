@@ -25,7 +25,9 @@ def customer_retention(spark: SparkSession, data_dir: str, *, year: int = 1998)
         "lost": before.subtract(after),
         "won": after.subtract(before),
     }
-    labelled = (members.select(F.lit(name).alias("segment"), "*") for name, members in segments.items())
+    labelled = (
+        members.select(F.lit(name).alias("segment"), "*") for name, members in segments.items()
+    )
     return reduce(DataFrame.unionByName, labelled)
 
 

@@ -74,7 +74,7 @@ def _calendar_of(facts: DataFrame) -> DataFrame:
 def star_warehouse_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write calendar, store and product dimensions and partitioned facts, and report across them."""
+    """Write calendar, store and product dimensions and partitioned facts; report across them."""
     folder = job_folder(spark, "star-schema", output_dir)
     catalog = read_table(spark, data_dir, "part").withColumnRenamed("p_partkey", "product_id")
     writes = [

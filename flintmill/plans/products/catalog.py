@@ -79,7 +79,9 @@ def product_merge_upsert(
         F.count_if(F.col("merge_action") == action).alias(action)
         for action in ("updated", "inserted", "kept")
     ]
-    write_report(spark, folder, operation="merge", version=1, **stored.agg(*counts).first().asDict())
+    write_report(
+        spark, folder, operation="merge", version=1, **stored.agg(*counts).first().asDict()
+    )
     return stored
 
 

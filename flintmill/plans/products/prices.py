@@ -45,7 +45,10 @@ def brand_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geometric mean of each brand's positive prices, as a custom, mergeable aggregate."""
 
     def summarize(products: pd.DataFrame) -> dict:
-        return {"n_products": len(products), "price_level": np.exp(np.log(products["price"]).mean())}
+        return {
+            "n_products": len(products),
+            "price_level": np.exp(np.log(products["price"]).mean()),
+        }
 
     def merge(parts: pd.DataFrame) -> dict:
         mean_log = np.average(np.log(parts["price_level"]), weights=parts["n_products"])

@@ -5,13 +5,13 @@ from itertools import product
 
 from pyspark.ml import Model
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.functions.numbers import or_zero
 from flintmill.functions.statistics import varies
-from flintmill.ml.clustering import assign_to_clusters
+from flintmill.ml.clustering import assign_to_clusters, components_of, with_memberships
 from flintmill.ml.training import SEED, store_examples
 from flintmill.plans import job
 from flintmill.plans.sensors.inputs import AXES, distinct_points
@@ -73,23 +73,19 @@ def sensor_gaussian_mixture(
 ) -> DataFrame:
     """The components of a Gaussian mixture over the readings; `memberships` holds each point's."""
     readings, n_points = store_examples(distinct_points(spark, data_dir))
-    points = readings.select("reading_id", array_to_vector(F.array(*AXES)).alias("features"))
-    model = GaussianMixture(k=k, tol=_SETTLED_GAIN * n_points, seed=SEED).fit(points)
+    points = readings.select(array_to_vector(F.array(*AXES)).alias("features"))
+    mixture = components_of(
+        GaussianMixture(k=k, tol=_SETTLED_GAIN * n_points, seed=SEED).fit(points)
+    )
     memberships = write_and_reopen(
-        model.transform(points).select(
-            "reading_id",
-            F.col("prediction").alias("component"),
-            vector_to_array("probability").alias("probabilities"),
-        ),
+        with_memberships(readings, mixture, AXES).drop(*AXES),
         job_folder(spark, "sensor-mixture", output_dir) + "/memberships",
     )
     components = from_records(
         spark,
         [
-            (n, weight, mean.toArray().tolist(), covariance.toArray().ravel().tolist())
-            for n, (weight, (mean, covariance)) in enumerate(
-                zip(model.weights, model.gaussiansDF.collect())
-            )
+            (n, part.weight, part.mean.tolist(), part.covariance.ravel().tolist())
+            for n, part in enumerate(mixture)
         ],
         "component int, weight double, mean array<double>, covariance array<double>",
     )

@@ -84,7 +84,9 @@ def stream_deduplicate(
         counts = events.groupBy("user_name").agg(F.count("*").alias("n_events"))
         return keep_totals(counts, ["user_name"], f"{folder}/counts", run)
 
-    readings = _timed_readings(spark, data_dir, "arrival_time").select("clock", "user_name", "instant")
+    readings = _timed_readings(spark, data_dir, "arrival_time").select(
+        "clock", "user_name", "instant"
+    )
     return replay_in_order(readings, "clock", count, folder, n_batches)
 
 

@@ -42,7 +42,7 @@ def watch_activity_counts(
 def stream_activity_counts_restart(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Readings per activity, from a stream that stops halfway and resumes when more files arrive."""
+    """Readings per activity, from a stream that stops halfway and resumes with more files."""
     folder = job_folder(spark, "activity-counts", output_dir)
     readings = read_table(spark, data_dir, READINGS)
     halfway = readings.agg(F.avg("arrival_time")).first()[0]
@@ -73,7 +73,7 @@ def stream_stairs_filter(
 def stream_cube_with_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Running axis means by activity and device model with subtotals, beside the historical mean."""
+    """Running axis means by activity and device model, with subtotals and historical means."""
     folder = job_folder(spark, "sensor-cube", output_dir)
     keys = ["activity", "device_model"]
     # The static side of a join is read again for every batch, so it is aggregated only once.

@@ -73,9 +73,11 @@ def activity_tree_classifiers(
         "forest": RandomForestClassifier(**deep),
         "boosted": GBTClassifier(labelCol="stairs", maxIter=10, seed=SEED),
     }
-    models = dict(zip(learners, map_concurrently(spark, lambda each: each.fit(training), learners.values())))
+    fitted = map_concurrently(spark, lambda learner: learner.fit(training), learners.values())
+    models = dict(zip(learners, fitted))
     for name, model in models.items():
-        rows = model.setPredictionCol(name).setRawPredictionCol("").setProbabilityCol("").transform(rows)
+        model.setPredictionCol(name).setRawPredictionCol("").setProbabilityCol("")
+        rows = model.transform(rows)
     scored = rows.select(
         *_IDENTITY,
         class_name(classes, "tree").alias("tree_activity"),
@@ -145,7 +147,7 @@ def activity_neural_classifier(
 
 
 def score_readings(stream: DataFrame, model_path: str, output: str, run: StreamRun) -> DataFrame:
-    """Append the activity that a saved model predicts for each arriving reading with finite axes."""
+    """Append a saved model's prediction for each arriving reading whose axes are finite."""
     scored = PipelineModel.load(model_path).transform(stream.where(all_finite(AXES)))
     return run.append_to(scored.select("reading_id", "activity", "predicted"), output)
 

@@ -14,7 +14,14 @@ from flintmill.sources.tables import read_table
 # Spellings of gender answers, tried in this order. Only a line feed stops a dot.
 GENDER_CLASSES = TextCategories({"Female": r"(?d)\Af\z|f.m|w.m", "Male": r"(?d)\Am\z|ma|m.l"})
 # The ways in which hiring dates are written.
-HIRING_DATE_FORMATS = ("yyyy-M-d", "M-d-yyyy", "M/d/yy", "MMMM d, yyyy", "MMM d yyyy", "d MMM, yyyy")
+HIRING_DATE_FORMATS = (
+    "yyyy-M-d",
+    "M-d-yyyy",
+    "M/d/yy",
+    "MMMM d, yyyy",
+    "MMM d yyyy",
+    "d MMM, yyyy",
+)
 
 
 @job

@@ -17,7 +17,9 @@ def employee_mentor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     employees = read_table(spark, data_dir, "employees")
     person = F.struct("first_name", "second_name")
     mentees = employees.select("employee_id", person.alias("employee"), "mentors")
-    mentors = employees.select(F.col("employee_id").alias("mentor_id"), person.alias("mentor"), "login")
+    mentors = employees.select(
+        F.col("employee_id").alias("mentor_id"), person.alias("mentor"), "login"
+    )
     pairs = join_array(mentees, mentors, array="mentors", key="login")
     return pairs.select("employee_id", "mentor_id", "employee", "mentor")
 
@@ -26,7 +28,8 @@ def employee_mentor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_contacts_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per e-mail address or phone, with phone numbers split into their parts."""
     emails = F.transform(
-        "emails", lambda email, i: record(channel=F.lit("email"), slot=i.cast("string"), contact=email)
+        "emails",
+        lambda email, i: record(channel=F.lit("email"), slot=i.cast("string"), contact=email),
     )
     phones = F.transform(
         F.map_entries("phones"),

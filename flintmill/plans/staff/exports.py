@@ -29,11 +29,12 @@ STAFF_RECORD = (
 
 
 def write_desk_report(
-    spark: SparkSession, employees_path: str, report_path: str, config_path: str | None = None
+    spark: SparkSession, employees_path: str, folder: str, config_path: str | None = None
 ) -> DataFrame:
     """Extract employees, work out their names and steps to the desk, and load a CSV report.
 
-    `config_path` is a JSON file with `steps_per_floor`; by default `desk_report.json` is used.
+    The report is `desks` in `folder`, and replaces the one before. `config_path` is a JSON file
+    with `steps_per_floor`; by default `desk_report.json` is used.
     """
     default_config = resources.files(__package__) / "desk_report.json"
     config = json.loads((Path(config_path) if config_path else default_config).read_text("utf-8"))
@@ -43,8 +44,8 @@ def write_desk_report(
         F.concat_ws(" ", "first_name", "second_name").alias("name"),
         (F.col("floor_no").cast("long") * int(config["steps_per_floor"])).alias("steps_to_desk"),
     )
-    written = write_and_reopen(report, report_path, "csv", multiLine=True)
-    log.info("desk report finished: %s", report_path)
+    written = write_and_reopen(report, f"{folder}/desks", "csv", multiLine=True)
+    log.info("desk report finished: %s", folder)
     return written
 
 
@@ -57,14 +58,14 @@ def employee_etl_job(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Each employee's name and steps to the desk, as read back from the written CSV report."""
-    report_path = job_folder(spark, "desk-report", output_dir) + "/desks"
-    return write_desk_report(spark, table_path(data_dir, "employees"), report_path, config_path)
+    folder = job_folder(spark, "desk-report", output_dir)
+    return write_desk_report(spark, table_path(data_dir, "employees"), folder, config_path)
 
 
 def count_young_respondents(spark: SparkSession, paths: Paths, age_limit: int = 40) -> DataFrame:
     """Respondents below an age per country, from CSV files whose column types are inferred."""
     return (
-        read_inferred(spark, paths, keep_as_text=["country", "Country"], multiLine=True)
+        read_inferred(spark, paths, keep_as_text=["country"], multiLine=True)
         .where(F.col("age").try_cast("double") < age_limit)
         .groupBy(blank_to_null("country").alias("country"))
         .agg(F.count("*").alias("respondents"))

@@ -26,6 +26,8 @@ def external_store_transfer(
     Without `stores`, folders stand in for three kinds: Parquet objects, nested JSON documents,
     and flat records whose nested fields travel as JSON text. See `flintmill.sources.stores`.
     """
+    # Only the job's own stand-ins are replaced; a caller's stores keep what they hold.
+    mode = "overwrite" if stores is None else "append"
     if stores is None:
         folder = job_folder(spark, "stores", output_dir)
         formats = {"objects": "parquet", "documents": "json", "flat_records": "csv"}
@@ -33,7 +35,7 @@ def external_store_transfer(
     employees = read_table(spark, data_dir, "employees")
 
     def there_and_back(name: str) -> DataFrame:
-        stores[name].write(employees)
+        stores[name].write(employees, mode)
         return stores[name].read(spark, employees.schema).select(F.lit(name).alias("store"), "*")
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, there_and_back, stores))

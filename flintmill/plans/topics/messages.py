@@ -74,11 +74,12 @@ def relay(lines: DataFrame, target: Endpoint, run: StreamRun) -> None:
 def stream_broker_relay(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Every delivered line as relayed, with its ingestion time, to a folder standing in for a topic.
+    """Every line as relayed, with its ingestion time, to a folder that stands in for a topic.
 
     The `relay` command does the same from Kafka, a socket or a timer, and to Kafka.
     """
     folder = job_folder(spark, "relay", output_dir)
     lines = stream_table(spark, data_dir, "topic_lines")
     relay(lines, Endpoint.parse(f"{folder}/topic"), StreamRun(f"{folder}/checkpoint"))
-    return BatchFolders(spark, f"{folder}/topic", StructType.fromDDL(RELAYED_RECORD)).read().drop("batch")
+    topic = BatchFolders(spark, f"{folder}/topic", StructType.fromDDL(RELAYED_RECORD))
+    return topic.read().drop("batch")

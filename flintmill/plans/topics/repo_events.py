@@ -34,7 +34,9 @@ def employee_push_counts(
     counts = count_staff_pushes(
         topic_lines(spark, data_dir, "repo_events"), read_table(spark, data_dir, "employees")
     )
-    return write_and_reopen(counts, job_folder(spark, "pushes", output_dir) + "/counts", file_format)
+    return write_and_reopen(
+        counts, job_folder(spark, "pushes", output_dir) + "/counts", file_format
+    )
 
 
 @job

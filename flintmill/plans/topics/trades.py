@@ -50,7 +50,12 @@ def trade_checked_load(
 def trade_reject_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whatever can still be read of each malformed stock order, to help trace who sent it."""
     rejected = parse_trades(topic_lines(spark, data_dir, "trades")).where(~F.col("is_valid"))
-    fields = {"time_text": "string", "order_id": "bigint", "client_id": "bigint", "symbol": "string"}
+    fields = {
+        "time_text": "string",
+        "order_id": "bigint",
+        "client_id": "bigint",
+        "symbol": "string",
+    }
     return parse_delimited(rejected.select("line_id", "raw_line"), "raw_line", ",", fields)
 
 
@@ -79,7 +84,9 @@ def _dashboard(totals: DataFrame) -> DataFrame:
 
     def side_count(name: str) -> Column:
         count = or_zero(money_sum(F.when(F.col("item") == name, F.col("total"))))
-        return record(metric=F.lit(name), place=F.lit(1), item=F.lit(None).cast("string"), total=count)
+        return record(
+            metric=F.lit(name), place=F.lit(1), item=F.lit(None).cast("string"), total=count
+        )
 
     def leaders(name: str, candidates: DataFrame, tie_breaker: Column) -> DataFrame:
         best = top_k(candidates, [F.desc("total"), tie_breaker], _TOP_PLACES)
@@ -91,8 +98,9 @@ def _dashboard(totals: DataFrame) -> DataFrame:
         .groupBy("item")
         .agg(money_sum("total").alias("total"))
     )
+    side_counts = sides.agg(F.array(side_count("BUYS"), side_count("SELLS")).alias("both"))
     panels = [
-        sides.agg(F.array(side_count("BUYS"), side_count("SELLS")).alias("both")).select(F.inline("both")),
+        side_counts.select(F.inline("both")),
         leaders("TOP5CLIENTS", clients, F.col("item").try_cast("long")),
         leaders("TOP5STOCKS", recent_volumes, F.col("item")),
     ]
@@ -118,7 +126,7 @@ def watch_trades(lines: DataFrame, folder: str, run: StreamRun) -> DataFrame:
 def stream_trade_dashboard(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Buy and sell counts, the five biggest clients, and the last hour's five most traded symbols."""
+    """Buy and sell counts, the five biggest clients and the last hour's five busiest symbols."""
     folder = job_folder(spark, "trade-dashboard", output_dir)
     lines = topic_stream(spark, data_dir, "trades")
     return watch_trades(lines, folder, StreamRun(f"{folder}/checkpoint"))

@@ -26,7 +26,9 @@ def _count_metrics(requests: DataFrame) -> DataFrame:
         F.concat(F.lit("AD#"), blank_to_null(F.regexp_extract("url", _AD_CLICK, 1))),
     )
     return (
-        requests.select(epoch_seconds("request_time").alias("second"), F.explode(metrics).alias("metric"))
+        requests.select(
+            epoch_seconds("request_time").alias("second"), F.explode(metrics).alias("metric")
+        )
         .where(F.isnotnull("metric"))
         .groupBy("second", "metric")
         .agg(F.count("*").alias("n"))
@@ -58,7 +60,9 @@ def watch_web_metrics(
     def handle(changed: DataFrame, batch_id: int) -> None:
         table.update(changed, batch_id)
         seconds = table.changes.read([batch_id]).select("second")
-        publish(_as_messages(table.current(batch_id).join(seconds, "second", "left_semi")), batch_id)
+        publish(
+            _as_messages(table.current(batch_id).join(seconds, "second", "left_semi")), batch_id
+        )
 
     write_report(spark, folder, batches=run.each_batch(counts, "update", handle))
     return table.current().select(from_epoch_seconds("second").alias("event_second"), "metric", "n")
@@ -91,7 +95,9 @@ def watch_active_sessions(
         return counts.withColumnRenamed("active", "active_sessions")
 
     tiles = sessions.presence_tiles(requests, "session", "request_time", timeout)
-    return keep_totals(tiles, ["session", "tile"], f"{folder}/tiles", run, "active_sessions", report)
+    return keep_totals(
+        tiles, ["session", "tile"], f"{folder}/tiles", run, "active_sessions", report
+    )
 
 
 @job

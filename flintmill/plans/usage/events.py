@@ -68,7 +68,7 @@ def user_event_summary(spark: SparkSession, data_dir: str, *, min_events: int =
 
 @job
 def tiered_usage_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's weekly usage billed at one rate, in exact decimals with four kinds of rounding."""
+    """Each user's weekly usage billed at one rate, exactly and with four kinds of rounding."""
     cost = tiered_cost("usage_total", BASE_RATE, BULK_RATES).cast("decimal(38,4)")
     return (
         read_table(spark, data_dir, "events")

@@ -4,13 +4,13 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import TypeVar
+from threading import RLock
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+_OVERRIDE_LOCKS: WeakKeyDictionary = WeakKeyDictionary()
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -75,24 +75,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, str(value))
-        yield
-    finally:
-        for key, value in before.items():
+    """Change session settings for the length of a `with` block. Threads take turns at it."""
+
+    def apply(values: Mapping[str, object]) -> None:
+        for key, value in values.items():
             if value is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, str(value))
+
+    with _OVERRIDE_LOCKS.setdefault(spark, RLock()):
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            apply(settings)
+            yield
+        finally:
+            apply(before)
 
 
-def map_concurrently(
+def map_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
-    """Submit independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
+    """Submit independent Spark actions side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

@@ -36,6 +36,11 @@ class Database:
         """A table's full name, quoted for SQL."""
         return sql_name(self.name, table)
 
+    def tables(self) -> list[str]:
+        """The names of the stored tables and views."""
+        listed = self.spark.sql(f"SHOW TABLES IN {sql_name(self.name)}").collect()
+        return sorted(row["tableName"] for row in listed if not row["isTemporary"])
+
     def read(self, table: str) -> DataFrame:
         """Scan a table or view."""
         return self.spark.table(self.qualified(table))
@@ -68,7 +73,12 @@ class Database:
         )
 
     def create_external(
-        self, table: str, path: str, file_format: str, schema: StructType, **options: object
+        self,
+        table: str,
+        path: str,
+        file_format: str = "parquet",
+        schema: StructType | None = None,
+        **options: object,
     ) -> DataFrame:
         """Declare a table over files that the catalog doesn't own, replacing an earlier one."""
         settings = {**READ_OPTIONS.get(file_format, {}), **options}

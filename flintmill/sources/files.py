@@ -92,10 +92,18 @@ def read_inferred(
     """
     inferring = {"inferSchema": True, "samplingRatio": sample, **options}
     guessed = read_files(spark, infer_from or paths, file_format, **inferring).schema
-    fields = [StructField(f.name, StringType()) if f.name in keep_as_text else f for f in guessed]
+    codes = {name.lower() for name in keep_as_text}
+    fields = [StructField(f.name, StringType()) if f.name.lower() in codes else f for f in guessed]
     return read_files(spark, paths, file_format, StructType(fields), **options)
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a path pattern, on any file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [match.getPath().getName() for match in matches or ()]
+
+
 def has_format(spark: SparkSession, file_format: str) -> bool:
     """Whether the module for an optional built-in format, such as Avro, is installed."""
     try:
@@ -158,7 +166,9 @@ def compact(
     fair_share = (row_counts.agg(F.sum(n_rows)).first()[0] or 0) / n_tasks
     rows_per_file = min(max(fair_share, _MIN_ROWS_TO_SPLIT), max_rows_per_file)
     n_files = F.greatest(F.ceil(n_rows / rows_per_file), F.lit(1)).alias("_files")
-    planned = join_lookup(df, row_counts.select(*partition_by, n_files), partition_by, null_safe=True)
+    planned = join_lookup(
+        df, row_counts.select(*partition_by, n_files), partition_by, null_safe=True
+    )
     # A folder's files go to consecutive tasks, so no two of them land on the same one.
     task = F.hash(*partition_by).cast("long") + F.pmod(row_salt(df), "_files")
     planned = planned.withColumn("_task", F.pmod(task, F.lit(n_tasks)).cast("int"))

@@ -1,4 +1,4 @@
-"""Parsers for raw text records. They work on batch and streaming frames and never fail on a line."""
+"""Parsers for raw text records, in batches or streams. No line makes them fail."""
 
 from collections.abc import Mapping
 
@@ -20,7 +20,8 @@ _WEB_REQUEST = (
 )
 # The combined log format of web servers, and the groups in which its fields are found.
 _ACCESS_LOG = (
-    r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\S+) "(\S+)" "([^"]*)'
+    r"^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "
+    r'"(\S+) (\S+) (\S+)" (\d{3}) (\S+) "(\S+)" "([^"]*)'
 )
 _ACCESS_LOG_GROUPS = {
     "address": 1,
@@ -121,6 +122,8 @@ def parse_repo_events(lines: DataFrame, line: str = "raw_line") -> DataFrame:
 def ipv4_number(address: ColumnOrName) -> Column:
     """A dotted IPv4 address as a number; null for any other text."""
     address = as_column(address)
-    a, b, c, d = (F.split_part(address, F.lit("."), F.lit(n)).try_cast("long") for n in (1, 2, 3, 4))
+    a, b, c, d = (
+        F.split_part(address, F.lit("."), F.lit(n)).try_cast("long") for n in (1, 2, 3, 4)
+    )
     is_address = address.rlike(_IPV4) & (F.greatest(a, b, c, d) <= 255)
     return F.when(is_address, ((a * 256 + b) * 256 + c) * 256 + d)

@@ -34,7 +34,7 @@ class Store:
     options: Mapping[str, object] = field(repr=False)
     flat: bool = False
 
-    def write(self, df: DataFrame, mode: str = "overwrite") -> None:
+    def write(self, df: DataFrame, mode: str = "append") -> None:
         """Copy rows into the store."""
         encoded = df.withColumns({f.name: F.to_json(f.name) for f in self._as_text(df.schema)})
         options = {**WRITE_OPTIONS.get(self.source, {}), **self.options}
@@ -44,7 +44,9 @@ class Store:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Scan the store's records as rows of `schema`."""
         as_text = self._as_text(schema)
-        stored = StructType([StructField(f.name, StringType()) if f in as_text else f for f in schema])
+        stored = StructType(
+            [StructField(f.name, StringType()) if f in as_text else f for f in schema]
+        )
         options = {**READ_OPTIONS.get(self.source, {}), **self.options}
         with self._naming_missing_connector():
             records = spark.read.format(self.source).schema(stored).options(**options).load()

@@ -32,7 +32,7 @@ def _fold(
     path: str,
     run: StreamRun,
 ) -> LiveTable:
-    """Run `step(state, batch)`, which returns the changed rows of a table of `key` and `columns`."""
+    """Run `step(state, batch)`, which gives the changed rows of a table of `key` and `columns`."""
     schema = StructType([stream.schema[key], *StructType.fromDDL(columns)])
     table = LiveTable(stream.sparkSession, path, schema, [key], sequence)
 
@@ -45,7 +45,8 @@ def _fold(
 
 def _after_state(state: DataFrame, rows: DataFrame, key: str) -> OrderedGroups:
     """Each key's rows in order, led by its state, whose `order` is null."""
-    return OrderedGroups.of(state.unionByName(rows, allowMissingColumns=True), [key], ["order"])
+    merged = state.unionByName(rows, allowMissingColumns=True)
+    return OrderedGroups.of_derived(merged, [key], ["order"])
 
 
 def _touched(state: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable
 from itertools import pairwise
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +12,11 @@ from flintmill.sources.files import write_and_reopen, write_files
 from flintmill.streaming.runs import StreamRun
 from flintmill.streaming.sources import stream_files
 
-Result = TypeVar("Result")
-
 # Beyond this many slices, sorting once is cheaper than scanning the whole table for each.
 _MAX_UNSORTED_SLICES = 4
 
 
-def replay_in_order(
+def replay_in_order[Result](
     df: DataFrame,
     clock: str,
     consume: Callable[[DataFrame, StreamRun], Result],

@@ -71,7 +71,7 @@ class StreamRun:
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def each_batch(self, stream: DataFrame, output_mode: str, handle: BatchHandler) -> list[dict]:
-        """Pass every batch to `handle`, which must be idempotent, and return each one's progress."""
+        """Pass every batch to `handle`, which must be idempotent; return each one's progress."""
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
         return follow(self.start(stream.sparkSession, writer))
 

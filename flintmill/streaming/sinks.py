@@ -1,15 +1,13 @@
-"""Where micro-batches go. Each batch owns a folder, so writing it again after a failure is harmless."""
+"""Where micro-batches go. Each owns a folder, so writing it again after a failure is harmless."""
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from flintmill.operators.ranking import latest_per_key
-from flintmill.sources.files import read_files, write_files
+from flintmill.sources.files import matching_names, read_files, write_files
 from flintmill.sources.literals import from_records
 from flintmill.streaming.runs import BatchHandler, StreamRun
 from flintmill.streaming.sources import Endpoint
@@ -30,20 +28,16 @@ class BatchFolders:
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their `batch` number."""
         schema = StructType([*self.schema, StructField("batch", LongType())])
-        paths = self.path if batch_ids is None else [f"{self.path}/batch={n}" for n in batch_ids]
-        if not paths:
+        wanted = self.batch_ids() if batch_ids is None else batch_ids
+        if not wanted:
             return from_records(self.spark, [], schema)
-        try:
-            return read_files(self.spark, paths, schema=schema, basePath=self.path)
-        except AnalysisException as error:
-            if batch_ids is None and error.getCondition() == "PATH_NOT_FOUND":
-                return from_records(self.spark, [], schema)
-            raise
+        paths = [f"{self.path}/batch={batch_id}" for batch_id in wanted]
+        return read_files(self.spark, paths, schema=schema, basePath=self.path)
 
-    def last_batch_id(self) -> int:
-        """The number of the newest batch, or -1 before the first."""
-        folders = (re.search(r"/batch=(\d+)/[^/]+$", path) for path in self.read().inputFiles())
-        return max((int(folder[1]) for folder in folders), default=-1)
+    def batch_ids(self) -> list[int]:
+        """The numbers of the batches written so far."""
+        names = matching_names(self.spark, f"{self.path}/batch=*")
+        return [int(name.removeprefix("batch=")) for name in names]
 
 
 @dataclass(frozen=True)
@@ -72,6 +66,8 @@ class LiveTable:
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
         """Record the new rows of the keys that a batch changed."""
+        if batch_id == 0 and any(self.changes.batch_ids()):
+            raise ValueError(f"{self.path} holds the batches of a run with another checkpoint")
         self.changes.write(changed, batch_id)
         if batch_id > 0 and batch_id % self.batches_per_snapshot == 0:
             self._snapshots.write(self.current(batch_id), batch_id)
@@ -79,7 +75,7 @@ class LiveTable:
     def current(self, batch_id: int | None = None) -> DataFrame:
         """The table after the given batch, by default the newest."""
         if batch_id is None:
-            batch_id = self.changes.last_batch_id()
+            batch_id = max(self.changes.batch_ids(), default=-1)
         base = (batch_id - 1) // self.batches_per_snapshot * self.batches_per_snapshot
         if base > 0:
             later = self.changes.read(range(base + 1, batch_id + 1))

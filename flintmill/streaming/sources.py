@@ -48,7 +48,9 @@ def sasl_plain_options(username: str, password: str) -> dict[str, str]:
     return {
         "kafka.security.protocol": "SASL_SSL",
         "kafka.sasl.mechanism": "PLAIN",
-        "kafka.sasl.jaas.config": f"{login} username={quoted(username)} password={quoted(password)};",
+        "kafka.sasl.jaas.config": (
+            f"{login} username={quoted(username)} password={quoted(password)};"
+        ),
     }
 
 

@@ -16,8 +16,8 @@ JOBS_AT_ONCE = 4
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
     settings = {
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -42,7 +42,9 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
 def started_runs(request, spark, data_dirs, tmp_path_factory) -> Iterator[dict[Run, Future]]:
     """Start the job runs of all selected tests. Small jobs mostly wait, so several run at once."""
     specs = (getattr(item, "callspec", None) for item in request.session.items)
-    runs = dict.fromkeys(spec.params["outcome"] for spec in specs if spec and "outcome" in spec.params)
+    runs = dict.fromkeys(
+        spec.params["outcome"] for spec in specs if spec and "outcome" in spec.params
+    )
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     yield {
         run: pool.submit(run.execute, spark, data_dirs[run.tables], tmp_path_factory.mktemp("run"))

@@ -25,7 +25,9 @@ def test_distinct_estimates(outcome):
 
 @runs("approx_price_quantiles", "typical")
 def test_quantile_estimates_keep_their_rank_error(outcome):
-    prices = dict(outcome.sql("SELECT country, list(unit_price) FROM invoice_lines WHERE unit_price IS NOT NULL GROUP BY country"))
+    query = """SELECT country, list(unit_price) FROM invoice_lines
+               WHERE unit_price IS NOT NULL GROUP BY country"""
+    prices = dict(outcome.sql(query))
     assert len(outcome.rows) == 3 * len(prices)
     for country, percent, n, price in outcome.rows:
         assert n == len(prices[country]) and price in prices[country]
@@ -66,7 +68,8 @@ def test_stratified_samples(outcome):
     fractions = {"F": Fraction(1, 10), "O": Fraction(1, 5), "P": Fraction(1, 2)}
     assert len(outcome.rows) == len(outcome.table("orders"))
     for status, n in Counter(row.o_orderstatus for row in outcome.rows).items():
-        share, rows = fractions.get(status, 0), [r for r in outcome.rows if r.o_orderstatus == status]
+        share = fractions.get(status, 0)
+        rows = [row for row in outcome.rows if row.o_orderstatus == status]
         assert sum(row.in_exact_sample for row in rows) == math.ceil(n * share)
         spread = 6 * math.sqrt(n * share * (1 - share))
         assert abs(sum(row.in_sample for row in rows) - n * share) <= spread
@@ -76,7 +79,9 @@ def test_stratified_samples(outcome):
 def test_generated_facts(outcome):
     rows, n = outcome.rows, len(outcome.table("lineitem"))
     assert sorted(row.transaction_id for row in rows) == list(range(n))
-    assert all((r.product_id, r.region_no) == (r.transaction_id % 100, r.transaction_id % 5) for r in rows)
+    assert all(
+        (r.product_id, r.region_no) == (r.transaction_id % 100, r.transaction_id % 5) for r in rows
+    )
     assert all(20190101 <= r.date_id <= 20230208 and 0 <= r.sales_amount < 500 for r in rows)
     assert {row.quantity for row in rows} == set(range(10))
     assert abs(fmean(row.quantity for row in rows) - 4.5) <= 18 / math.sqrt(n)

@@ -10,7 +10,9 @@ from tests.support import assert_same_rows
 
 
 def in_stream_order(outcome, clock):
-    readings = [row for row in outcome.table("activity_readings") if row["creation_time"] is not None]
+    readings = [
+        row for row in outcome.table("activity_readings") if row["creation_time"] is not None
+    ]
     for row in readings:
         row["time"] = datetime(1970, 1, 1) + timedelta(microseconds=row["creation_time"] // 1000)
     return sorted(readings, key=lambda row: (row[clock], row["reading_id"]))
@@ -50,7 +52,12 @@ def test_activity_state(outcome):
 @runs("stream_count_windows", also_large=True, size=7, n_batches=3)
 def test_count_windows_span_batches(outcome):
     expected = [
-        (device, end // 7, rows[end - 1]["reading_id"], fmean(row["x"] for row in rows[end - 7 : end]))
+        (
+            device,
+            end // 7,
+            rows[end - 1]["reading_id"],
+            fmean(row["x"] for row in rows[end - 7 : end]),
+        )
         for device, rows in with_finite_x_by(in_stream_order(outcome, "creation_time"), "device")
         for end in range(7, len(rows) + 1, 7)
     ]
@@ -67,9 +74,13 @@ def test_capped_sessions(outcome):
                 sessions.append([])
             sessions[-1].append(row)
         for n, held in enumerate(sessions, 1):
-            activities = [a for a in dict.fromkeys(row["activity"] for row in held) if a is not None]
+            activities = [
+                a for a in dict.fromkeys(row["activity"] for row in held) if a is not None
+            ]
             mean = fmean(row["x"] for row in held)
-            expected.append((user, n, held[0]["time"], held[-1]["time"], len(held), mean, activities))
+            expected.append(
+                (user, n, held[0]["time"], held[-1]["time"], len(held), mean, activities)
+            )
     assert_same_rows(outcome.rows, expected)
 
 
@@ -78,7 +89,9 @@ def test_sliding_counts_lose_only_late_rows(outcome):
     def per_window(rows):
         slide, epoch = timedelta(minutes=5), datetime(1970, 1, 1)
         slots = [row["time"] - (row["time"] - epoch) % slide for row in rows]
-        return Counter((start, start + 2 * slide) for slot in slots for start in (slot, slot - slide))
+        return Counter(
+            (start, start + 2 * slide) for slot in slots for start in (slot, slot - slide)
+        )
 
     readings = in_stream_order(outcome, "arrival_time")
     found = Counter({(start, end): n for start, end, n in outcome.rows})
@@ -100,7 +113,9 @@ def test_deduplication_loses_only_late_events(outcome):
 def test_a_restart_reads_only_the_new_files(outcome):
     resumed = outcome.report()["batches"]
     assert resumed[0]["batch"] > 0
-    assert 0 < sum(batch["input_rows"] for batch in resumed) < len(outcome.table("activity_readings"))
+    assert 0 < sum(batch["input_rows"] for batch in resumed) < len(
+        outcome.table("activity_readings")
+    )
 
 
 @runs("stream_capped_sessions", "empty")

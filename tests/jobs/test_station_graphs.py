@@ -20,7 +20,9 @@ def test_pagerank_counts_each_route_once(outcome):
 
 @runs("station_pagerank_converged")
 def test_converged_pagerank_is_near_the_exact_solution(outcome):
-    assert dict(outcome.rows) == pytest.approx(dict(plain_graphs.pagerank(trips(outcome))), rel=1e-3)
+    assert dict(outcome.rows) == pytest.approx(
+        dict(plain_graphs.pagerank(trips(outcome))), rel=1e-3
+    )
 
 
 @runs("connected_components")

@@ -75,7 +75,9 @@ def test_principal_components(outcome):
     usable = {
         row["vec_id"]: row["embedding"]
         for row in outcome.table("embeddings")
-        if len(row["embedding"] or []) == 64 and np.isfinite(np.array(row["embedding"], float)).all()
+        if len(row["embedding"] or []) == 64 and np.isfinite(
+            np.array(row["embedding"], float)
+        ).all()
     }
     matrix = np.array(list(usable.values()))
     axes = np.linalg.eigh(np.cov(matrix.T)).eigenvectors.T[:-3:-1]
@@ -89,10 +91,26 @@ def test_no_measurements_give_no_rows(outcome):
     assert outcome.rows == []
 
 
+def price_range(products):
+    return products.assign(width=products["high"] - products["low"])[["p_partkey", "width"]]
+
+
+@runs("price_rescale_by_brand", function=price_range, schema="p_partkey long, width double")
+def test_a_callers_function_replaces_the_rescaling(outcome):
+    expected = outcome.sql(
+        """SELECT p_partkey, max(price) OVER brand - min(price) OVER brand
+           FROM (SELECT *, if(isfinite(p_retailprice), p_retailprice, NULL) AS price FROM part)
+           WINDOW brand AS (PARTITION BY p_brand)"""
+    )
+    assert_same_rows(outcome.rows, expected)
+
+
 @runs("character_count")
 def test_characters_are_upper_cased_by_the_full_rules(outcome):
     text = "".join(row["text"] or "" for row in outcome.table("documents")).upper()
-    assert_same_rows(outcome.rows, Counter(symbol for symbol in text if not symbol.isspace()).items())
+    assert_same_rows(
+        outcome.rows, Counter(symbol for symbol in text if not symbol.isspace()).items()
+    )
 
 
 @runs("hashed_term_vectors")

@@ -32,7 +32,7 @@ def r2(rows, actual, predicted):
 
 @runs("delay_linear_regression")
 def test_linear_regression_equals_least_squares(outcome):
-    query = "SELECT DISTINCT flight_id, [1, try_cast(dep_delay AS INT), taxi_out, distance] FROM flights"
+    query = "SELECT flight_id, [1, try_cast(dep_delay AS INT), taxi_out, distance] FROM flights"
     features = dict(outcome.sql(query))
     matrix = np.array([features[row.flight_id] for row in outcome.rows], float)
     weights = np.linalg.lstsq(matrix, [row.arr_delay for row in outcome.rows])[0]
@@ -93,7 +93,9 @@ def test_flights_without_an_outcome_are_only_scored(outcome):
 @runs("delay_classifier_tuning", "typical")
 def test_classifier_tuning_keeps_the_best_model(outcome):
     [best] = [row for row in outcome.rows if row.is_best]
-    assert len(outcome.rows) == 7 and best.mean_auc == max(row.mean_auc for row in outcome.rows) >= 0.85
+    assert len(outcome.rows) == 7 and best.mean_auc == max(
+        row.mean_auc for row in outcome.rows
+    ) >= 0.85
     kept = PipelineModel.load(str(outcome.folder / "model")).stages[-1]
     assert kept.getRegParam() == float(best.reg_param)
 
@@ -112,14 +114,18 @@ def test_tree_classifiers(outcome):
         "forest": accuracy(tested, "activity", "forest_activity"),
         "boosted": fmean(row.boosted_stairs == ("stairs" in row.activity) for row in tested),
     }
-    assert min(scores.values()) >= 0.9 and outcome.report()["test_accuracy"] == pytest.approx(scores)
+    assert (
+        min(scores.values()) >= 0.9 and outcome.report()["test_accuracy"] == pytest.approx(scores)
+    )
 
 
 @runs("activity_one_vs_rest", "typical")
 def test_one_vs_rest(outcome):
     tested = held_out(outcome, 0.2)
     assert accuracy(tested, "activity", "predicted") >= 0.85
-    cells = Counter({(c["actual"], c["predicted"]): c["n"] for c in outcome.report()["test_confusion"]})
+    cells = Counter(
+        {(c["actual"], c["predicted"]): c["n"] for c in outcome.report()["test_confusion"]}
+    )
     assert cells == Counter((row.activity, row.predicted) for row in tested)
 
 
@@ -149,7 +155,9 @@ def test_spam_filter(outcome):
 def test_embedding_classifier_ranks_its_errors(outcome):
     tested = sorted(held_out(outcome, 0.4), key=lambda row: (row.p_label, row.vec_id))
     assert [row.error_rank for row in tested] == list(range(1, len(tested) + 1))
-    assert [row["vec_id"] for row in outcome.report()["worst_errors"]] == [r.vec_id for r in tested[:10]]
+    assert [row["vec_id"] for row in outcome.report()["worst_errors"]] == [
+        r.vec_id for r in tested[:10]
+    ]
     trained = [row for row in outcome.rows if not row.is_test]
     shares = [n / len(trained) for n in Counter(row.label for row in trained).values()]
     entropy = -sum(share * math.log(share) for share in shares)
@@ -171,13 +179,17 @@ def test_rating_predictions(outcome):
 def test_recommended_movies_are_liked(outcome):
     ratings = dict(
         outcome.sql(
-            """SELECT (user_id, movie_id), last(rating ORDER BY rated_at NULLS FIRST, rating)::DOUBLE
+            """SELECT (user_id, movie_id),
+                      last(rating ORDER BY rated_at NULLS FIRST, rating)::DOUBLE
                FROM ratings WHERE rating IS NOT NULL GROUP BY user_id, movie_id"""
         )
     )
     for side, owner in enumerate(["user", "movie"]):
         lengths = Counter(row[side + 1] for row in outcome.rows if row.list_for == owner)
         assert lengths == {pair[side]: 10 for pair in ratings}
-    suggested = [ratings[row[1:3]] for row in outcome.rows if row.list_for == "user" and row[1:3] in ratings]
+    suggested = [
+        ratings[row[1:3]] for row in outcome.rows if row.list_for == "user" and row[1:3] in ratings
+    ]
     assert len(suggested) >= 100 and fmean(suggested) >= fmean(ratings.values()) + 0.5
-    assert len({(*row[1:3], row.score) for row in outcome.rows}) == len({row[1:3] for row in outcome.rows})
+    scores = {row[1:3]: row.score for row in outcome.rows}
+    assert all(row.score == scores[row[1:3]] for row in outcome.rows)

@@ -1,4 +1,4 @@
-"""Clusters, mixtures, topics and embeddings must describe their data better than a trivial model."""
+"""Clusters, mixtures, topics and embeddings must describe their data better than trivial ones."""
 
 import math
 import re
@@ -29,13 +29,16 @@ def density(points, mean, covariance):
 @runs("purchase_clusters", "typical")
 def test_purchase_clusters(outcome):
     lines = outcome.sql(
-        """SELECT invoice_date < '2011-07-01', coalesce(unit_price, 0)::DOUBLE, coalesce(quantity, 0),
+        """SELECT invoice_date < '2011-07-01',
+                  coalesce(unit_price, 0)::DOUBLE, coalesce(quantity, 0),
                   isodow(invoice_date) - 1 FROM invoice_lines WHERE invoice_date IS NOT NULL"""
     )
     centres = [row.centre for row in outcome.rows]
     assert len(centres) <= 20
     for part, is_train in (("test", False), ("train", True)):
-        points = np.array([[p, q, *np.eye(7)[day]] for early, p, q, day in lines if early == is_train])
+        points = np.array(
+            [[p, q, *np.eye(7)[day]] for early, p, q, day in lines if early == is_train]
+        )
         cost = sum(row[f"{part}_cost"] for row in outcome.rows)
         assert sum(row[f"n_{part}"] for row in outcome.rows) == len(points)
         assert cost == pytest.approx(cost_of_nearest(points, centres))
@@ -63,10 +66,14 @@ def test_cluster_sweep(outcome):
 @runs("sensor_gaussian_mixture", "typical")
 def test_gaussian_mixture(outcome):
     points, parts = sensor_points(outcome), sorted(outcome.rows)
-    weighted = np.array([p.weight * density(points, p.mean, np.reshape(p.covariance, (3, 3))) for p in parts])
+    weighted = np.array(
+        [p.weight * density(points, p.mean, np.reshape(p.covariance, (3, 3))) for p in parts]
+    )
     single = density(points, points.mean(axis=0), np.cov(points.T, bias=True))
     assert np.log(weighted.sum(axis=0)).mean() >= np.log(single).mean() + 0.3
-    assert sum(p.weight * np.array(p.mean) for p in parts) == pytest.approx(points.mean(axis=0), abs=0.01)
+    assert sum(p.weight * np.array(p.mean) for p in parts) == pytest.approx(
+        points.mean(axis=0), abs=0.01
+    )
     assert [p.n_points for p in parts] == np.bincount(weighted.argmax(axis=0), minlength=5).tolist()
     assert len(files_as_rows(outcome.folder / "memberships")) == len(points)
 
@@ -86,7 +93,9 @@ def test_topics_explain_documents_better_than_term_frequencies(outcome):
     under_best_topic = (holds @ np.log(weights).T).max(axis=1).sum() / holds.sum()
     under_frequencies = (holds @ np.log(holds.sum(axis=0) / holds.sum())).sum() / holds.sum()
     assert under_best_topic >= under_frequencies + 0.1
-    assert [terms[0] for terms in outcome.report()["top_terms"]] == [r.term for r in rows if r.term_rank == 1]
+    assert [terms[0] for terms in outcome.report()["top_terms"]] == [
+        r.term for r in rows if r.term_rank == 1
+    ]
 
 
 @runs("word_vectors")

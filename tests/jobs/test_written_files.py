@@ -12,11 +12,16 @@ from tests.support import assert_same_rows, files_as_rows, plan_of, text_lines
 @runs("flight_partitioned_export", max_rows_per_file=10)
 def test_export_caps_its_files(outcome):
     expected = outcome.sql(
-        "SELECT nullif(carrier, ''), nullif(origin, ''), count(*), sum(distance) FROM flights GROUP BY ALL"
+        """SELECT nullif(carrier, ''), nullif(origin, ''), count(*), sum(distance)
+           FROM flights GROUP BY ALL"""
     )
     assert_same_rows([row[:4] for row in outcome.rows], expected)
-    assert all(r.max_file_rows <= 10 and r.n_files * r.max_file_rows >= r.n_rows for r in outcome.rows)
-    assert sum(row.n_files for row in outcome.rows) == len(list(outcome.folder.glob("json/*/*/*.json")))
+    assert all(
+        r.max_file_rows <= 10 and r.n_files * r.max_file_rows >= r.n_rows for r in outcome.rows
+    )
+    assert sum(row.n_files for row in outcome.rows) == len(
+        list(outcome.folder.glob("json/*/*/*.json"))
+    )
 
 
 @runs("flight_monthly_compaction")
@@ -70,7 +75,11 @@ def test_rejected_trades_are_set_aside_with_their_text(outcome):
     set_aside = files_as_rows(outcome.folder / "trades" / "outcome=rejected")
     assert_same_rows([row[:2] for row in set_aside], rejected)
     n_read = len(outcome.rows)
-    assert outcome.report() == {"read": n_read, "accepted": n_read - len(rejected), "rejected": len(rejected)}
+    assert outcome.report() == {
+        "read": n_read,
+        "accepted": n_read - len(rejected),
+        "rejected": len(rejected),
+    }
 
 
 @runs("trade_reject_salvage")
@@ -83,7 +92,9 @@ def test_readable_fields_of_rejected_trades_are_kept(outcome):
 @runs("customer_purchase_stats")
 def test_purchase_figures_are_written_with_two_decimals(outcome):
     lines = [line.split("#") for line in text_lines(outcome.folder / "figures")]
-    expected = [[str(r.customer_id), f"{r.min_price:.2f}", f"{r.max_price:.2f}"] for r in outcome.rows]
+    expected = [
+        [str(r.customer_id), f"{r.min_price:.2f}", f"{r.max_price:.2f}"] for r in outcome.rows
+    ]
     assert_same_rows([fields[:3] for fields in lines], expected)
 
 
@@ -124,10 +135,24 @@ def test_running_totals_can_be_queried_by_name(outcome):
     assert len(list(outcome.folder.glob("totals/changes/batch=*"))) >= 3
 
 
+@runs("order_catalog_report")
+def test_the_catalog_report_counts_every_columns_gaps(outcome):
+    expected = [
+        (name, column, len(rows), sum(row[column] is None for row in rows))
+        for name, rows in (
+            (name, outcome.table(name)) for name in ("customer", "orders", "lineitem")
+        )
+        for column in rows[0]
+    ]
+    assert_same_rows([(*row[:2], row.n_rows, row.n_null) for row in outcome.rows], expected)
+
+
 @runs("order_partition_layouts")
 def test_every_layout_places_all_orders(outcome):
     for layout in ("in_turn", "hash", "range", "remainder"):
-        assert sum(r.n_rows for r in outcome.rows if r.layout == layout) == len(outcome.table("orders"))
+        assert sum(r.n_rows for r in outcome.rows if r.layout == layout) == len(
+            outcome.table("orders")
+        )
     ranges = sorted(row for row in outcome.rows if row.layout == "range")
     assert len(ranges) > 1 and all(low.max_key < high.min_key for low, high in pairwise(ranges))
     assert all(r.max_key % 8 == r.partition_no for r in outcome.rows if r.layout == "remainder")

@@ -46,7 +46,18 @@ ID_COLUMNS = (
     "flight_id", "o_orderkey", "p_partkey", "change_id", "line_id",
 )
 
-AWKWARD_TEXTS = ["", " ", " pad ", 'a,"b"', "two\nlines", "cr\rlf\r\n", "back\\slash", "NA", "007", "é😀"]
+AWKWARD_TEXTS = [
+    "",
+    " ",
+    " pad ",
+    'a,"b"',
+    "two\nlines",
+    "cr\rlf\r\n",
+    "back\\slash",
+    "NA",
+    "007",
+    "é😀",
+]
 NON_FINITE = [nan, inf, -inf]
 
 
@@ -79,8 +90,20 @@ ODD_ROWS = {
         *_each("activity", ["", "STAIRSUP"]),
     ],
     "bike_trips": [
-        {"bike_id": -1, "start_station": a, "end_station": b, "start_time": datetime(2023, 6, 1, hour)}
-        for a, b, hour in [(-1, -2, 1), (-1, -2, 1), (-2, -1, 1), (-2, -1, 2), (-1, -1, 3), (-7, -7, 4)]
+        {
+            "bike_id": -1,
+            "start_station": a,
+            "end_station": b,
+            "start_time": datetime(2023, 6, 1, hour),
+        }
+        for a, b, hour in [
+            (-1, -2, 1),
+            (-1, -2, 1),
+            (-2, -1, 1),
+            (-2, -1, 2),
+            (-1, -1, 3),
+            (-7, -7, 4),
+        ]
     ],
     "documents": _each("text", [*AWKWARD_TEXTS, "Straße stop pots\ttops 😀😀😀 😀😀😀\x0b"]),
     "embeddings": _each("embedding", [[], [1.0] * 63, [nan] * 64, [None] * 64, [0.0] * 64]),
@@ -91,9 +114,15 @@ ODD_ROWS = {
         *_each("gender", ["F ", "f\n", "F\rM", "f\nm", "M"]),
         *_each("salary_text", [" -$1,2,3.4567 ", "$,", ",5", "1.", "1234567890123", "5\n", "$-5"]),
         *_each("unique_id", ["000-00-0012", "12345678", "123456789\n", "١٢٣٤٥٦٧٨٩"]),
-        *_each("hired_text", ["2020-2-30", "2020-02-29 24:00", "2020-001-01", " mAY 5, 2020 07:08 "]),
-        *_each("hired_text", ["1/2/99", "1/2/2020", "Sept 1 2020", "3-10-2024 02:30:59", "0000-1-1"]),
-        *_each("birth_year", [" 019 ", "20", "2100", "19999", "-1"], birth_day="29", birth_month="2"),
+        *_each(
+            "hired_text", ["2020-2-30", "2020-02-29 24:00", "2020-001-01", " mAY 5, 2020 07:08 "]
+        ),
+        *_each(
+            "hired_text", ["1/2/99", "1/2/2020", "Sept 1 2020", "3-10-2024 02:30:59", "0000-1-1"]
+        ),
+        *_each(
+            "birth_year", [" 019 ", "20", "2100", "19999", "-1"], birth_day="29", birth_month="2"
+        ),
         {"emails": [None, "a", "a"], "phones": [("home", "+01 02 3 004"), ("", "+1 2 3 4\n")]},
         {"emails": [], "phones": None, "address": None},
     ],
@@ -133,7 +162,10 @@ ODD_ROWS = {
         {"l_orderkey": -1},
         {"l_partkey": -1, "l_suppkey": -1},
     ],
-    "orders": [*_each("o_totalprice", NON_FINITE), *_each("o_orderstatus", [*AWKWARD_TEXTS, "a|b", "F "])],
+    "orders": [
+        *_each("o_totalprice", NON_FINITE),
+        *_each("o_orderstatus", [*AWKWARD_TEXTS, "a|b", "F "]),
+    ],
     "part": [*_each("p_retailprice", NON_FINITE), {"p_brand": "only one", "p_type": ""}],
     "product_changes": [
         *_each("brand", ["", "a/b"]),
@@ -146,14 +178,26 @@ ODD_ROWS = {
     ],
     "topic_lines": [
         *_lines("trades", *(f"2024-{day} 10:00:00,1,007,é,5,1.5,B" for day in ("02-30", "03-04"))),
-        *_lines("trades", *(f"2024-03-04 10:00:00,1,2,A,5,{end}" for end in ("1,B\n", "1.,B", "1,b"))),
-        *_lines("trades", "2024-03-04 24:00:00,1,2,A,5,1,B", "2024-03-04 10:00:60,1,2,A,5,1,B", None),
-        *_lines("weblogs", *map(_request, ["02:00:00.000", "02:05:00.000", "02:10:00.001", "2:00:00.0"])),
+        *_lines(
+            "trades", *(f"2024-03-04 10:00:00,1,2,A,5,{end}" for end in ("1,B\n", "1.,B", "1,b"))
+        ),
+        *_lines(
+            "trades", "2024-03-04 24:00:00,1,2,A,5,1,B", "2024-03-04 10:00:60,1,2,A,5,1,B", None
+        ),
+        *_lines(
+            "weblogs", *map(_request, ["02:00:00.000", "02:05:00.000", "02:10:00.001", "2:00:00.0"])
+        ),
         *_lines("weblogs", *map(_request, ["02:12:00.999", "02:14:01.000", "02:14:01.500"])),
-        *_lines("weblogs", _request("03:00:00.000", "/ads/1/2/clickfw/ads/03/4/clickfw", "0404") + " x"),
-        *_lines("access", *(_hit(a, "-") for a in ["0.0.0.7", "0.0.0.8", "256.0.0.1", "001.2.3.4"])),
+        *_lines(
+            "weblogs", _request("03:00:00.000", "/ads/1/2/clickfw/ads/03/4/clickfw", "0404") + " x"
+        ),
+        *_lines(
+            "access", *(_hit(a, "-") for a in ["0.0.0.7", "0.0.0.8", "256.0.0.1", "001.2.3.4"])
+        ),
         *_lines("access", _hit("::1", "a/b"), _hit("x", "HTTP://x:1/y/z"), "255.255.255.255", None),
-        *_lines("repo_events", _push(), _push() + " x", _push() + "]", f"[{_push()}]", f" {_push()} "),
+        *_lines(
+            "repo_events", _push(), _push() + " x", _push() + "]", f"[{_push()}]", f" {_push()} "
+        ),
         *_lines("repo_events", _push(actor={"login": 7}), _push(created_at="2024-02-30T00:00:00Z")),
         *_lines("repo_events", f"{_push()},{_push()}", _push(payload={"commits": 1}), "null"),
         *_lines("messages", "no tab", "ham\t", "\t#A  #a #É\tb #", "SPAM\tx"),

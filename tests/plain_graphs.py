@@ -18,7 +18,9 @@ def best_connected(edges, n):
 def shortest_paths(edges, source):
     paths, frontier = {source: [source]}, {source}
     while frontier:
-        longer = sorted(paths[src] + [dst] for src, dst in edges if src in frontier and dst not in paths)
+        longer = sorted(
+            paths[src] + [dst] for src, dst in edges if src in frontier and dst not in paths
+        )
         frontier = {path[-1] for path in longer}
         paths |= {path[-1]: path for path in reversed(longer)}
     return paths

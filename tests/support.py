@@ -35,7 +35,9 @@ def files_as_rows(path: Path) -> list[tuple]:
 
 def text_lines(folder: Path) -> list[str]:
     """The lines of the files that Spark wrote to a folder, in order."""
-    return [line for path in sorted(folder.glob("part-*")) for line in path.read_text().splitlines()]
+    return [
+        line for path in sorted(folder.glob("part-*")) for line in path.read_text().splitlines()
+    ]
 
 
 def plan_of(df: DataFrame) -> str:

@@ -4,6 +4,7 @@ import gzip
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from flintmill.cli import main
 from flintmill.plans import all_jobs
@@ -31,13 +32,25 @@ FILE_COMMANDS = {
         [(1, 30, 2), (2, 9, 1)],
     ),
     "word-count IN 2 2": ({"a.txt": "to be a\na to"}, [("to", 2)]),
-    "tf-idf IN": ({"a b.txt": "cat cat", "c.txt": "cat a"}, [("a b.txt", "cat", 2, 0, 0), ("c.txt", "cat", 1, 0, 0)]),
-    "fasta-counts IN": ({"a": ">cat\nAa n\n"}, [("a", 2, True), ("n", 1, False), ("sequences", 1, False)]),
+    "tf-idf IN": (
+        {"a b.txt": "cat cat", "c.txt": "cat a"},
+        [("a b.txt", "cat", 2, 0, 0), ("c.txt", "cat", 1, 0, 0)],
+    ),
+    "fasta-counts IN": (
+        {"a": ">cat\nAa n\n"},
+        [("a", 2, True), ("n", 1, False), ("sequences", 1, False)],
+    ),
     "fastq-counts IN": ({"a": FASTQ}, [("a", 2), ("c", 4), ("reads", 2)]),
     "top-kmers IN 2 1": ({"a.fastq": FASTQ}, [("fastq", 2, 1, "AC", 1)]),
-    "rank-product IN OUT": ({"s1": "g1,5\ng2,1\n", "s2": "g1,1\ng2,-5\n"}, [("g1", 2, 2**0.5), ("g2", 2, 2**0.5)]),
+    "rank-product IN OUT": (
+        {"s1": "g1,5\ng2,1\n", "s2": "g1,1\ng2,-5\n"},
+        [("g1", 2, 2**0.5), ("g2", 2, 2**0.5)],
+    ),
     "pagerank IN 1": ({"a": "x,y\nx,y\n"}, [("x", 0.15), ("y", 1.0)]),
-    "activity-counts IN OUT CHECKPOINT": ({"a.json": '{"activity": "sit"}\n{}\n'}, [("sit", 1), (None, 1)]),
+    "activity-counts IN OUT CHECKPOINT": (
+        {"a.json": '{"activity": "sit"}\n{}\n'},
+        [("sit", 1), (None, 1)],
+    ),
 }
 
 
@@ -64,21 +77,64 @@ def test_commands_on_files(command, tmp_path, line):
 
 def test_push_counts_are_written_most_first(command, tmp_path):
     (tmp_path / "STAFF").write_text("ann \nbo\nbo\n")
-    pushes = (json.dumps({"type": "PushEvent", "actor": {"login": n}}) for n in ("ann", "bo", "bo", "x"))
+    pushes = (
+        json.dumps({"type": "PushEvent", "actor": {"login": n}}) for n in ("ann", "bo", "bo", "x")
+    )
     command("push-counts IN STAFF RESULT csv", {"events.json": "\n".join(pushes)})
     assert text_lines(tmp_path / "RESULT") == ["login,pushes", "bo,2", "ann,1"]
 
 
-def test_the_desk_report_follows_its_configuration_and_replaces_itself(command, tmp_path, data_dirs):
+def test_the_desk_report_follows_its_configuration_and_replaces_itself(
+    command, tmp_path, data_dirs
+):
     (tmp_path / "CONFIG").write_text('{"steps_per_floor": 0}')
     employees = f"{data_dirs['typical']}/employees.parquet"
     command(f"desk-report {employees} REPORT")
-    n_lines = len(text_lines(tmp_path / "REPORT"))
+    n_lines = len(text_lines(tmp_path / "REPORT" / "desks"))
     command(f"desk-report {employees} REPORT --config CONFIG")
-    steps = [line.rpartition(",")[2] for line in text_lines(tmp_path / "REPORT")]
+    steps = [line.rpartition(",")[2] for line in text_lines(tmp_path / "REPORT" / "desks")]
     assert len(steps) == n_lines and set(steps) == {"steps_to_desk", "0", ""}
 
 
+def test_an_existing_output_is_never_replaced(command, tmp_path):
+    with pytest.raises(AnalysisException, match="already exists"):
+        command("word-count IN 1 1 --output IN", {"a.txt": "keep me"})
+    assert (tmp_path / "IN" / "a.txt").exists()
+
+
+def test_session_counts_resume_from_their_checkpoint(command, tmp_path):
+    def request(time, session):
+        return f"2024-01-01 10:{time}.000 10.0.0.1 {session} / GET 200 1\n"
+
+    line = "active-sessions IN OUT CHECKPOINT --timeout 1"
+    command(line, {"first": request("01:00", "a") + request("01:01", "a")})
+    command(f"{line} --output RESULT", {"late": request("00:00", "b")})
+    assert [active for _, active in sorted(files_as_rows(tmp_path / "RESULT"))] == [1, 2, 1]
+
+
+def test_the_trade_dashboard_is_written_after_every_batch(command, tmp_path):
+    for name, hour in (("first", 10), ("second", 11)):
+        command(
+            "trade-dashboard IN OUT CHECKPOINT",
+            {name: f"2024-01-01 {hour}:00:00,1,07,{name},2,3,B"},
+        )
+    expected = [
+        ("BUYS", 1, None, 2),
+        ("SELLS", 1, None, 0),
+        ("TOP5CLIENTS", 1, "7", 12),
+        ("TOP5STOCKS", 1, "second", 2),
+    ]
+    assert_same_rows(files_as_rows(tmp_path / "OUT" / "dashboard" / "batch=1"), expected)
+
+
+def test_the_relay_passes_on_only_new_lines(command, tmp_path):
+    for name in ("first", "second"):
+        command("relay IN OUT CHECKPOINT", {name: name})
+    assert_same_rows(
+        [row[:2] for row in files_as_rows(tmp_path / "OUT")], [(None, "first"), (None, "second")]
+    )
+
+
 def test_any_job_runs_with_parameters(command, tmp_path, data_dirs):
     command(f"run most_rated_movies {data_dirs['odd']} n=3 --output RESULT")
     assert [row[0] for row in files_as_rows(tmp_path / "RESULT")] == [1, 2, 3]

@@ -27,7 +27,9 @@ def test_whole_numbers_are_read_strictly(spark):
 
 def test_money_text(spark):
     readable = {" $52,300.50 ": Decimal("52300.5"), "-$1": Decimal(-1), "0.0001": Decimal("0.0001")}
-    assert_maps(spark, numbers.parse_money, {**readable, **dict.fromkeys(["40k", "$", ".5", "1.23456"])})
+    assert_maps(
+        spark, numbers.parse_money, {**readable, **dict.fromkeys(["40k", "$", ".5", "1.23456"])}
+    )
 
 
 def test_cents_round_the_written_value_half_up(spark):
@@ -37,20 +39,26 @@ def test_cents_round_the_written_value_half_up(spark):
 
 def test_floor_division_is_exact_at_any_magnitude(spark):
     values = [-(2**63), -1001, -1000, -1, 0, 999, 2**63 - 1]
-    assert_maps(spark, lambda n: numbers.floor_divide(n, 1000), {n: n // 1000 for n in values}, "long")
+    assert_maps(
+        spark, lambda n: numbers.floor_divide(n, 1000), {n: n // 1000 for n in values}, "long"
+    )
 
 
 def test_tiles_equal_those_of_the_window_function(spark):
     rows = spark.range(1, 15).select("id", F.explode(F.sequence(F.lit(1), "id")).alias("position"))
     by_window = F.ntile(4).over(Window.partitionBy("id").orderBy("position"))
-    assert all(a == b for a, b in rows.select(numbers.tile_of("position", "id", 4), by_window).collect())
+    assert all(
+        a == b for a, b in rows.select(numbers.tile_of("position", "id", 4), by_window).collect()
+    )
 
 
 def test_padded_and_unpadded_dates_are_the_same_day(spark):
     spellings = ["04/05/2020", "4/5/2020", "04/5/2020", "4/05/2020", "APRIL 5, 2020"]
     expected = dict.fromkeys(spellings, datetime(2020, 4, 5))
     expected |= dict.fromkeys(["004/5/2020", "4/31/2020", "Apr 5, 2020", "4/5/2020 7:00"])
-    assert_maps(spark, lambda day: dates.parse_mixed_dates(day, ["M/d/yyyy", "MMMM d, yyyy"]), expected)
+    assert_maps(
+        spark, lambda day: dates.parse_mixed_dates(day, ["M/d/yyyy", "MMMM d, yyyy"]), expected
+    )
 
 
 def test_unknown_date_fields_are_refused(spark):
@@ -91,10 +99,13 @@ def test_polynomial_terms_come_in_sparks_order(spark):
     coordinates = [F.lit(2.0), F.lit(3.0), F.lit(5.0)]
     point = spark.range(1).select(array_to_vector(F.array(*coordinates)).alias("point"))
     expanded = PolynomialExpansion(degree=3, inputCol="point", outputCol="terms").transform(point)
-    ours, sparks = expanded.select(vectors.polynomial_terms(coordinates, 3), vector_to_array("terms")).first()
+    ours, sparks = (
+        expanded.select(vectors.polynomial_terms(coordinates, 3), vector_to_array("terms")).first()
+    )
     assert ours == sparks
 
 
 def test_poisson_draws_have_their_mean_as_variance(spark):
     draw = poisson(3.0, 1, "test", "id")
-    assert spark.range(50_000).agg(F.avg(draw), F.variance(draw)).first() == pytest.approx((3, 3), abs=0.1)
+    mean_and_variance = spark.range(50_000).agg(F.avg(draw), F.variance(draw)).first()
+    assert mean_and_variance == pytest.approx((3, 3), abs=0.1)

@@ -24,17 +24,21 @@ def test_pagerank_with_a_salted_hub(spark, as_if_large):
 
 
 def test_paths_from_a_salted_hub(spark, as_if_large):
-    expected = [(v, len(path) - 1, path) for v, path in plain_graphs.shortest_paths(STAR, 0).items()]
+    expected = [
+        (v, len(path) - 1, path) for v, path in plain_graphs.shortest_paths(STAR, 0).items()
+    ]
     assert_same_rows(shortest_paths(as_edges(spark, STAR), spark.range(1)), expected)
 
 
-def test_a_long_chain_contracts_in_few_iterations(spark):
+def test_a_long_chain_merges_in_few_iterations(spark):
     components = connected_components(as_edges(spark, RING[:-1]), max_iterations=16)
     assert_same_rows(components, [(n, 0, 150) for n in range(150)])
 
 
 def test_strong_components_of_a_long_ring_with_a_tail(spark):
-    edges = [(f"v{a:03}", f"v{b:03}") for a, b in [*RING, (7, 200), (200, 201), (201, 200), (201, 202)]]
+    edges = [
+        (f"v{a:03}", f"v{b:03}") for a, b in [*RING, (7, 200), (200, 201), (201, 200), (201, 202)]
+    ]
     tail = [("v200", "v200", 2), ("v201", "v200", 2), ("v202", "v202", 1)]
     expected = [*((f"v{n:03}", "v000", 150) for n in range(150)), *tail]
     assert_same_rows(strong_components(as_edges(spark, edges)), expected)
@@ -50,4 +54,6 @@ def test_unfinished_results_are_not_returned(spark):
 
 
 def test_a_subgraph_has_no_dangling_edges(spark):
-    assert_same_rows(subgraph(as_edges(spark, STAR), spark.range(3)), [(0, 1), (0, 2), (1, 0), (2, 2)])
+    assert_same_rows(
+        subgraph(as_edges(spark, STAR), spark.range(3)), [(0, 1), (0, 2), (1, 0), (2, 2)]
+    )

@@ -60,7 +60,9 @@ def test_a_natural_join_needs_a_shared_column(skewed, names):
 
 def test_range_join_with_widths_of_every_magnitude(spark):
     chance = random.Random(1)
-    ranges = [(start := chance.randint(-500, 500), start + 3**n - 2) for n in range(12) for _ in "ab"]
+    ranges = [
+        (start := chance.randint(-500, 500), start + 3**n - 2) for n in range(12) for _ in "ab"
+    ]
     ranges.append((-(2**63), 2**63 - 1))
     points = [None, *(edge + step for pair in ranges[:-1] for edge in pair for step in (-1, 0, 1))]
     joined = join_range(

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from flintmill.ml.best_matches import best_matches
+from flintmill.ml.clustering import Gaussian, with_memberships
 from flintmill.ml.factors import FactorModel
+from flintmill.ml.terms import mean_word_vectors
 from flintmill.ml.training import Encoding, store_examples
 from flintmill.session import ROWS_PER_BLOCK, overridden
 from flintmill.sources.literals import from_records
@@ -25,13 +27,17 @@ def test_best_matches_equal_a_full_comparison(spark, n_candidates):
     queries = chance.normal(size=(150, 4)).astype(np.float32)
     candidates[0] = queries[0] = 0
     with overridden(spark, {ROWS_PER_BLOCK.key: 80}):
-        found = best_matches(as_vectors(spark, queries), as_vectors(spark, candidates), 4, k=5).collect()
+        found = best_matches(
+            as_vectors(spark, queries), as_vectors(spark, candidates), 4, k=5
+        ).collect()
 
     scores = queries.astype(float) @ candidates.astype(float).T
     best = -np.sort(-scores)[:, :5]
     expected = [(query, n + 1, score) for (query, n), score in np.ndenumerate(best)]
     assert_same_rows([(row.id, row.place, row.score) for row in found], expected)
-    assert [row.score for row in found] == pytest.approx([scores[row.id, row.match] for row in found])
+    assert [row.score for row in found] == pytest.approx(
+        [scores[row.id, row.match] for row in found]
+    )
     assert len({(row.id, row.match) for row in found}) == len(found)
 
 
@@ -45,9 +51,34 @@ def test_factors_keep_ids_beyond_32_bits(spark):
     assert_same_rows(predicted, pairs, tolerance=1e-3)
 
 
+def test_a_point_far_from_all_components_still_joins_the_likeliest(spark):
+    mixture = [Gaussian(0.5, np.array([mean]), np.eye(1)) for mean in (0.0, 2.0)]
+    points = from_records(spark, [(1,), (1000,)], "x double")
+    assert_same_rows(
+        with_memberships(points, mixture, ["x"]), [(1, 0, [0.5, 0.5]), (1000, 1, [0, 1])]
+    )
+
+
+def test_words_that_occur_together_get_similar_vectors(spark):
+    chance = np.random.default_rng(1)
+    themes = [["sun", "rain", "wind"], ["cat", "dog", "fox"]]
+    texts = [chance.choice(theme, 20).tolist() for theme in themes * 400]
+    texts += [["sun"], ["rain"], ["cat"], ["rare"]]
+    documents = materialize(
+        spark.createDataFrame([(text,) for text in texts], "tokens array<string>")
+    )
+    sun, rain, cat, rare = (
+        np.array(row.vector) for row in mean_word_vectors(documents, 3, max_words=6).tail(4)
+    )
+    assert np.linalg.norm(sun - rain) < np.linalg.norm(sun - cat)
+    assert not rare.any()
+
+
 def test_empty_and_unseen_categories_are_encoded(spark):
     schema = "kind string, size int"
-    encoding = Encoding.fit(from_records(spark, [("", 1), ("a", 2), ("a", 3)], schema), ["kind", "size"])
+    encoding = Encoding.fit(
+        from_records(spark, [("", 1), ("a", 2), ("a", 3)], schema), ["kind", "size"]
+    )
     encoded = encoding.model.transform(from_records(spark, [("", 5), ("new", 6)], schema)).collect()
     assert [encoding.by_slot(row.features.toArray()) for row in encoded] == [
         {"kind=a": 0, "kind=": 1, "size": 5},

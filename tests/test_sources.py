@@ -61,7 +61,9 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, 300)))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 200}):
         lines = read_numbered_lines(spark, str(tmp_path))
-    assert_same_rows(lines, [(name, n, str(n)) for name in ("a b.txt", "c+d.txt") for n in range(1, 300)])
+    assert_same_rows(
+        lines, [(name, n, str(n)) for name in ("a b.txt", "c+d.txt") for n in range(1, 300)]
+    )
 
 
 def test_large_files_get_the_same_digest_as_small_ones(spark, tmp_path):
@@ -106,7 +108,13 @@ def test_overlapping_conditions_do_not_repeat_database_rows(spark):
         # The hosts and the key are made up; no connection is attempted without the connector.
         {"kind": "s3", "bucket": "staff", "prefix": "all", "secret_key": "made-up"},
         {"kind": "oci", "bucket": "staff", "namespace": "tenant", "prefix": "all"},
-        {"kind": "mongodb", "uri": "mongodb://db.invalid", "database": "d", "collection": "c", "key": "id"},
+        {
+            "kind": "mongodb",
+            "uri": "mongodb://db.invalid",
+            "database": "d",
+            "collection": "c",
+            "key": "id",
+        },
         {"kind": "redis", "host": "cache.invalid", "table": "staff", "key": "id"},
         {"kind": "elasticsearch", "nodes": "search.invalid", "index": "staff", "key": "id"},
     ],

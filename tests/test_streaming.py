@@ -40,9 +40,14 @@ def test_a_late_line_republishes_all_figures_of_its_second(spark, tmp_path, run,
     def line(second, url, status):
         return (f"1970-01-01 00:00:0{second}.500 10.0.0.1 s {url} GET {status} 1",)
 
-    for lines in ([line(1, "/ads/2/9/clickfw", 200), line(2, "/", 200)], [line(1, "/", 500), ("cut",)]):
+    for lines in (
+        [line(1, "/ads/2/9/clickfw", 200), line(2, "/", 200)],
+        [line(1, "/", 500), ("cut",)],
+    ):
         result = watch_web_metrics(deliver(lines, "raw_line string"), str(tmp_path), run)
-    assert files_as_rows(tmp_path / "messages" / "batch=1") == [("1000", "1000:(AD#2->1,ERR->1,REQ->2)")]
+    assert files_as_rows(tmp_path / "messages" / "batch=1") == [
+        ("1000", "1000:(AD#2->1,ERR->1,REQ->2)")
+    ]
     assert read_report(spark, str(tmp_path))["batches"][0]["malformed_lines"] == 1
     assert sum(row.n for row in result.collect()) == 5
 
@@ -72,22 +77,34 @@ def test_a_live_table_reads_only_from_its_last_snapshot_on(spark, tmp_path):
     assert_same_rows(table.current(), [(0, 0), (1, 1), (2, 5)])
     assert_same_rows(table.current(3), [(0, 0), (1, 1), (2, 3)])
     assert len({path.rpartition("/")[0] for path in table.current().inputFiles()}) == 2
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.update(batches[0], 0)
 
 
 def test_a_late_event_joins_two_sessions(tmp_path, run, deliver):
     def sessions_after(*seconds):
-        events = deliver([("a", f"2024-01-01 00:00:{s}") for s in seconds], "ip string, at timestamp_ntz")
-        tiles = keep_totals(sessions.activity_tiles(events, "ip", "at", 10), ["ip", "tile"], str(tmp_path), run)
+        events = deliver(
+            [("a", f"2024-01-01 00:00:{s}") for s in seconds], "ip string, at timestamp_ntz"
+        )
+        tiles = keep_totals(
+            sessions.activity_tiles(events, "ip", "at", 10), ["ip", "tile"], str(tmp_path), run
+        )
         return sessions.sessions_from_tiles(tiles, "ip", 10).collect()
 
     assert len(sessions_after(15, 35)) == 2
-    assert sessions_after(25) == [("a", datetime(2024, 1, 1, 0, 0, 15), datetime(2024, 1, 1, 0, 0, 45), 3)]
+    assert sessions_after(25) == [
+        ("a", datetime(2024, 1, 1, 0, 0, 15), datetime(2024, 1, 1, 0, 0, 45), 3)
+    ]
 
 
 def test_a_quiet_session_closes_on_another_users_reading(tmp_path, run, deliver):
     def closed_after(user, moment):
-        stream = deliver([(user, moment, 1, None)], "user string, time long, value double, label string")
-        table = cut_capped_sessions(stream.withColumn("order", F.col("time")), run, "user", 5, 99, str(tmp_path))
+        stream = deliver(
+            [(user, moment, 1, None)], "user string, time long, value double, label string"
+        )
+        table = cut_capped_sessions(
+            stream.withColumn("order", F.col("time")), run, "user", 5, 99, str(tmp_path)
+        )
         return [row.user for row in table.current().where("is_closed").collect()]
 
     assert [closed_after("a", 0), closed_after("b", 5), closed_after("b", 6)] == [[], [], ["a"]]
@@ -95,14 +112,21 @@ def test_a_quiet_session_closes_on_another_users_reading(tmp_path, run, deliver)
 
 def test_alerts_follow_the_running_mean_of_every_country(tmp_path, run, deliver):
     schema = "country string, quantity int, unit_price decimal(10,2)"
-    for lines in ([("falls", 1, 100), ("idle", 1, 500), ("rises", 1, 1)], [("falls", 1, 99), ("rises", 1, 199)]):
+    for lines in (
+        [("falls", 1, 100), ("idle", 1, 500), ("rises", 1, 1)],
+        [("falls", 1, 99), ("rises", 1, 199)],
+    ):
         watch_mean_spend(deliver(lines, schema), 100, str(tmp_path), run)
-    alerted = [{row[0] for row in files_as_rows(tmp_path / "alerts" / f"batch={n}")} for n in (0, 1)]
+    alerted = [
+        {row[0] for row in files_as_rows(tmp_path / "alerts" / f"batch={n}")} for n in (0, 1)
+    ]
     assert alerted == [{"falls", "idle"}, {"idle", "rises"}]
 
 
 def test_a_timed_run_keeps_going_until_it_is_stopped(spark, tmp_path):
-    writer = Endpoint.parse("rate://50").read_lines(spark).writeStream.format("memory").queryName("ticks")
+    writer = Endpoint.parse("rate://50").read_lines(spark).writeStream.format("memory").queryName(
+        "ticks"
+    )
     query = StreamRun(str(tmp_path), interval="200 milliseconds").start(spark, writer)
     try:
         deadline = time.monotonic() + 60
@@ -124,12 +148,17 @@ def test_broker_addresses_become_source_options():
         **login,
     }
     assert login["kafka.sasl.jaas.config"].endswith(r'username="reader" password="made\"up";')
-    assert Endpoint.parse("socket://feed.invalid:99").options == {"host": "feed.invalid", "port": "99"}
+    assert Endpoint.parse("socket://feed.invalid:99").options == {
+        "host": "feed.invalid",
+        "port": "99",
+    }
     with pytest.raises(ValueError, match="one Kafka topic"):
         publisher(endpoint)
 
 
-@pytest.mark.parametrize("address", ["", "kafka://broker", "kafka:///topic", "socket://host", "rate://x"])
+@pytest.mark.parametrize(
+    "address", ["", "kafka://broker", "kafka:///topic", "socket://host", "rate://x"]
+)
 def test_incomplete_addresses_are_refused(address):
     with pytest.raises(ValueError):
         Endpoint.parse(address)

@@ -32,7 +32,9 @@ def test_structs_flatten_at_any_depth(spark):
 
 
 def test_orphan_keys_are_counted(spark, grouped):
-    assert_same_rows(profiling.orphan_keys(grouped, spark.range(1).toDF("key"), ["key"]), [(2**60 + 1, 4)])
+    assert_same_rows(
+        profiling.orphan_keys(grouped, spark.range(1).toDF("key"), ["key"]), [(2**60 + 1, 4)]
+    )
 
 
 def test_a_merge_refuses_an_ambiguous_source(grouped):
@@ -51,7 +53,9 @@ def test_merging_twice_equals_merging_once(spark):
 
 def test_samples_do_not_depend_on_how_the_input_is_split(spark):
     one, five = (
-        sampling.mark_exact_sample(spark.range(50, numPartitions=n), ["id"], 7, 1, "chosen").collect()
+        sampling.mark_exact_sample(
+            spark.range(50, numPartitions=n), ["id"], 7, 1, "chosen"
+        ).collect()
         for n in (1, 5)
     )
     assert one == five and sum(row.chosen for row in one) == 7
@@ -61,7 +65,9 @@ def test_a_custom_function_sees_its_groups_totals(grouped):
     def share(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"share": rows["id"] / rows["total"]})
 
-    shares = custom.map_with_group_totals(grouped, ["key"], share, "share double", total=F.sum("id"))
+    shares = custom.map_with_group_totals(
+        grouped, ["key"], share, "share double", total=F.sum("id")
+    )
     assert_same_rows(shares, [(0.0,), (1.0,), *((n / 14,) for n in range(2, 6))])
 
 

@@ -42,7 +42,9 @@ def test_exact_copies_get_consecutive_numbers(spark, as_if_large):
 
 
 def test_zipping_pads_the_shorter_side(spark):
-    zipped = zip_rows(spark.range(3), [F.desc("id")], spark.range(2).toDF("other"), ["other"], pad=True)
+    zipped = zip_rows(
+        spark.range(3), [F.desc("id")], spark.range(2).toDF("other"), ["other"], pad=True
+    )
     assert_same_rows(zipped, [(1, 2, 0), (2, 1, 1), (3, 0, None)])
 
 
@@ -51,4 +53,6 @@ def test_a_quantile_that_falls_on_a_value_is_exactly_that_value(spark):
 
 
 def test_a_histogram_of_equal_values_has_one_bin(spark):
-    assert_same_rows(histogram(spark.range(3).select(F.lit(2.5).alias("x")), "x", 4), [(0, 2.5, 2.5, 3)])
+    assert_same_rows(
+        histogram(spark.range(3).select(F.lit(2.5).alias("x")), "x", 4), [(0, 2.5, 2.5, 3)]
+    )
