@@ -28,6 +28,7 @@ _SOURCE = argument(
 )
 _INBOX = argument("inbox", "a folder in which readings arrive as JSON files", type=path)
 _FOLDER = argument("folder", "where the job keeps its results", type=path)
+_LATENESS = argument("--lateness", "bound the state by dropping lines later than, say, '1 hour'")
 _HOW_TO_RUN = (
     argument("checkpoint", "where the job keeps its offsets and state", type=path),
     argument("--interval", "keep running, with a batch this often, such as '10 seconds'"),
@@ -45,11 +46,14 @@ def _run(options: Namespace) -> StreamRun:
     argument(
         "--publish-to", "a folder or kafka://HOST:PORT/TOPIC for the messages", type=_endpoint
     ),
+    _LATENESS,
 )
 def web_metrics(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count and publish requests, errors and ad clicks per second."""
     lines = options.source.read_lines(spark)
-    return watch_web_metrics(lines, options.folder, _run(options), options.publish_to)
+    return watch_web_metrics(
+        lines, options.folder, _run(options), options.publish_to, options.lateness
+    )
 
 
 @commands.command(
@@ -57,11 +61,14 @@ def web_metrics(spark: SparkSession, options: Namespace) -> DataFrame:
     _FOLDER,
     *_HOW_TO_RUN,
     argument("--timeout", "minutes until a session expires", type=at_least_one, default=2),
+    _LATENESS,
 )
 def active_sessions(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count the web sessions that are active at each second."""
     lines = options.source.read_lines(spark)
-    return watch_active_sessions(lines, options.folder, _run(options), options.timeout)
+    return watch_active_sessions(
+        lines, options.folder, _run(options), options.timeout, options.lateness
+    )
 
 
 @commands.command(_SOURCE, _FOLDER, *_HOW_TO_RUN)

@@ -85,6 +85,9 @@ def timed_cycles(edges: DataFrame, by: Sequence[str], time: str, edge_id: str) -
     """
     walk = [*by, *_CORNERS]
     edges = edges.select(*by, "src", "dst", edge_id, epoch_micros(time).alias("moment"))
+    departures = edges.groupBy(*by, "src", "dst", "moment").agg(
+        F.count("*").alias("n"), F.min(edge_id).alias("id")
+    )
 
     def on_leg(n: int, value: str) -> Column:
         return F.when(F.col("leg") == n, F.col(value))
@@ -93,11 +96,11 @@ def timed_cycles(edges: DataFrame, by: Sequence[str], time: str, edge_id: str) -
         return F.when(F.col(count) > 0, value)
 
     moments = (
-        join_lookup(edges, _cycle_legs(edges, by), [*by, "src", "dst"], "inner")
+        join_lookup(departures, _cycle_legs(edges, by), [*by, "src", "dst"], "inner")
         .groupBy(*walk, "moment")
         .agg(
-            *(F.count(on_leg(n, "leg")).alias(f"n{n}") for n in (1, 2, 3)),
-            *(F.min(on_leg(n, edge_id)).alias(f"id{n}") for n in (1, 2)),
+            *(F.sum(on_leg(n, "n")).alias(f"n{n}") for n in (1, 2, 3)),
+            *(F.min(on_leg(n, "id")).alias(f"id{n}") for n in (1, 2)),
         )
     )
     completed = (

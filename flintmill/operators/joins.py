@@ -22,7 +22,7 @@ from flintmill.functions.columns import named
 from flintmill.functions.numbers import or_zero
 from flintmill.functions.text import sql_name
 from flintmill.operators.skew import hot_keys, join_null_safe, row_salt
-from flintmill.session import BROADCAST_MAX_BYTES
+from flintmill.session import broadcast_limit
 from flintmill.workspace import materialize_measured
 
 SALT = "_salt"
@@ -108,7 +108,8 @@ def join_salted(
 class Lookup:
     """A derived table that is computed and measured once, then joined to larger ones.
 
-    It is broadcast while its measured size allows, and joined with salting beyond that.
+    It is broadcast while its measured size is within the session's broadcast threshold, and
+    joined with salting beyond that.
     """
 
     def __init__(self, table: DataFrame):
@@ -116,7 +117,7 @@ class Lookup:
             table, size=size_in_bytes(table), n_rows=F.count("*")
         )
         self.n_rows = measured["n_rows"]
-        self.is_small = measured["size"] <= BROADCAST_MAX_BYTES.get(table.sparkSession)
+        self.is_small = measured["size"] <= broadcast_limit(table.sparkSession)
 
     def join(
         self,

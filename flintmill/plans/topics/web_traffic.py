@@ -1,9 +1,13 @@
-"""Live statistics and sessions from an application's request log. No line is ever too late."""
+"""Live statistics and sessions from an application's request log.
+
+By default no line is ever too late. A stream that runs for long should be given a `lateness`,
+which bounds its state.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flintmill.functions.dates import epoch_seconds, from_epoch_seconds
+from flintmill.functions.dates import from_epoch_seconds
 from flintmill.functions.text import blank_to_null
 from flintmill.plans import job
 from flintmill.plans.topics.inputs import topic_stream, valid_only
@@ -19,20 +23,15 @@ from flintmill.workspace import job_folder
 _AD_CLICK = r"(?s)\A.*/ads/([0-9]+)/[0-9]+/clickfw"
 
 
-def _count_metrics(requests: DataFrame) -> DataFrame:
+def _count_metrics(requests: DataFrame, lateness: str | None) -> DataFrame:
     metrics = F.array(
         F.lit("REQ"),
         F.when(F.col("status").between(400, 599), "ERR"),
         F.concat(F.lit("AD#"), blank_to_null(F.regexp_extract("url", _AD_CLICK, 1))),
     )
-    return (
-        requests.select(
-            epoch_seconds("request_time").alias("second"), F.explode(metrics).alias("metric")
-        )
-        .where(F.isnotnull("metric"))
-        .groupBy("second", "metric")
-        .agg(F.count("*").alias("n"))
-    )
+    events = requests.select("request_time", F.explode(metrics).alias("metric")).dropna()
+    counts = sessions.total_by_tile(events, "metric", "request_time", 1, lateness, n=F.count("*"))
+    return counts.withColumnRenamed("tile", "second")
 
 
 def _as_messages(counts: DataFrame) -> DataFrame:
@@ -45,7 +44,11 @@ def _as_messages(counts: DataFrame) -> DataFrame:
 
 
 def watch_web_metrics(
-    lines: DataFrame, folder: str, run: StreamRun, publish_to: Endpoint | None = None
+    lines: DataFrame,
+    folder: str,
+    run: StreamRun,
+    publish_to: Endpoint | None = None,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Count requests, errors and ad clicks per second in a stream of `raw_line`.
 
@@ -53,7 +56,7 @@ def watch_web_metrics(
     in `folder`.
     """
     spark = lines.sparkSession
-    counts = _count_metrics(valid_only(parse_web_requests(lines)))
+    counts = _count_metrics(valid_only(parse_web_requests(lines)), lateness)
     table = LiveTable(spark, f"{folder}/metrics", counts.schema, ["second", "metric"])
     publish = publisher(publish_to or Endpoint.parse(f"{folder}/messages"))
 
@@ -79,7 +82,11 @@ def stream_web_metrics(
 
 
 def watch_active_sessions(
-    lines: DataFrame, folder: str, run: StreamRun, timeout_minutes: int = 2
+    lines: DataFrame,
+    folder: str,
+    run: StreamRun,
+    timeout_minutes: int = 2,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Count the sessions active at each second of a stream of `raw_line`.
 
@@ -94,7 +101,7 @@ def watch_active_sessions(
         counts = sessions.active_counts_from_tiles(tiles, "session", timeout)
         return counts.withColumnRenamed("active", "active_sessions")
 
-    tiles = sessions.presence_tiles(requests, "session", "request_time", timeout)
+    tiles = sessions.presence_tiles(requests, "session", "request_time", timeout, lateness)
     return keep_totals(
         tiles, ["session", "tile"], f"{folder}/tiles", run, "active_sessions", report
     )

@@ -1,5 +1,6 @@
 """Starting a Spark session, and the session settings that the library reads."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -41,10 +42,8 @@ class Setting:
 
 
 # A key with no more rows than this is never treated as hot.
-HOT_KEY_MIN_ROWS = Setting("spark.flintmill.hotKeyMinRows", 50_000)
-# The greatest measured size of a table that is sent to every executor.
-BROADCAST_MAX_BYTES = Setting("spark.flintmill.broadcastMaxBytes", 32 * 1024 * 1024)
-# About how many rows one Python call holds in memory.
+HOT_KEY_MIN_ROWS = Setting("spark.flintmill.hotKeyMinRows", 20_000)
+# The fewest rows worth a task of their own, and about the most that one Python call holds.
 ROWS_PER_BLOCK = Setting("spark.flintmill.rowsPerBlock", 20_000)
 # About how many rows per core go into one micro-batch when a stored table is replayed in order.
 ROWS_PER_BATCH_TASK = Setting("spark.flintmill.rowsPerBatchTask", 2_000_000)
@@ -73,6 +72,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows to be broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a `with` block. Threads take turns at it."""

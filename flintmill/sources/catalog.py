@@ -4,6 +4,7 @@ import hashlib
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,7 +24,7 @@ class Database:
     name: str
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str, name: str | None = None) -> "Database":
+    def at(cls, spark: SparkSession, folder: str, name: str | None = None) -> Self:
         """Create the database whose managed tables lie in `folder`, if it is missing.
 
         Without a `name` it is called after the folder, so runs in different folders don't collide.

@@ -1,14 +1,14 @@
-"""Sessions over streams in which no row is ever too late.
+"""Totals per stretch of time, and sessions, over streams whose rows may be late without limit.
 
 State per session would need a lateness limit, and would put a busy key on one task. Time is cut
 into tiles as long as the timeout instead. A key's first and last moment in a tile say all that
 matters, and they are plain streaming aggregates, combined before the shuffle.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import record
+from flintmill.functions.columns import named, record
 from flintmill.functions.dates import (
     MICROS_PER_SECOND,
     epoch_micros,
@@ -19,16 +19,34 @@ from flintmill.functions.dates import (
 from flintmill.functions.numbers import floor_divide
 
 
-def activity_tiles(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
-    """The streaming half of gap sessions: `first`, `last` and `hits` per key and `tile`."""
-    moment = F.col("moment")
+def total_by_tile(
+    events: DataFrame, key: str, time: str, seconds: int, lateness: str | None, **totals: Column
+) -> DataFrame:
+    """Aggregate per key and `tile`, which numbers the stretches of `seconds` since 1970.
+
+    With a `lateness`, such as "1 hour", tiles that much older than the newest event leave the
+    state and take no more rows. Without one, every row counts and the state grows with time.
+    """
+    tile = floor_divide(epoch_micros(time), seconds * MICROS_PER_SECOND).alias("tile")
+    if lateness is None:
+        return events.groupBy(key, tile).agg(*named(totals))
     return (
-        events.select(key, epoch_micros(time).alias("moment"))
-        .groupBy(key, floor_divide(moment, gap_seconds * MICROS_PER_SECOND).alias("tile"))
-        .agg(F.min(moment).alias("first"), F.max(moment).alias("last"), F.count("*").alias("hits"))
+        events.withColumn("_instant", F.timestamp_micros(epoch_micros(time)))
+        .withWatermark("_instant", lateness)
+        .groupBy(key, tile, F.window("_instant", f"{seconds} seconds"))
+        .agg(*named(totals))
+        .drop("window")
     )
 
 
+def activity_tiles(
+    events: DataFrame, key: str, time: str, gap_seconds: int, lateness: str | None = None
+) -> DataFrame:
+    """The streaming half of gap sessions: `first`, `last` and `hits` per key and `tile`."""
+    span = {"first": epoch_micros(F.min(time)), "last": epoch_micros(F.max(time))}
+    return total_by_tile(events, key, time, gap_seconds, lateness, **span, hits=F.count("*"))
+
+
 def sessions_from_tiles(tiles: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     """Join tiles at most a gap apart into sessions, which end one gap after their last event."""
     gap = gap_seconds * MICROS_PER_SECOND
@@ -46,14 +64,12 @@ def sessions_from_tiles(tiles: DataFrame, key: str, gap_seconds: int) -> DataFra
     )
 
 
-def presence_tiles(events: DataFrame, key: str, time: str, timeout_seconds: int) -> DataFrame:
-    """The streaming half of counting active keys: the `seconds` of each key's events per `tile`."""
-    second = F.col("second")
-    return (
-        events.select(key, epoch_seconds(time).alias("second"))
-        .groupBy(key, floor_divide(second, timeout_seconds + 1).alias("tile"))
-        .agg(F.collect_set(second).alias("seconds"))
-    )
+def presence_tiles(
+    events: DataFrame, key: str, time: str, timeout_seconds: int, lateness: str | None = None
+) -> DataFrame:
+    """The streaming half of counting active keys: the seconds `seen` per key and `tile`."""
+    seen = F.collect_set(epoch_seconds(time))
+    return total_by_tile(events, key, time, timeout_seconds + 1, lateness, seen=seen)
 
 
 def active_counts_from_tiles(tiles: DataFrame, key: str, timeout_seconds: int) -> DataFrame:
@@ -65,8 +81,8 @@ def active_counts_from_tiles(tiles: DataFrame, key: str, timeout_seconds: int) -
     width = timeout_seconds + 1
     tile, nothing = F.col("tile"), F.lit(None).cast("long")
     effects = F.array(
-        record(tile=tile, back_at=F.array_min("seconds"), gone_at=nothing),
-        record(tile=tile + 1, back_at=nothing, gone_at=F.array_max("seconds") + width),
+        record(tile=tile, back_at=F.array_min("seen"), gone_at=nothing),
+        record(tile=tile + 1, back_at=nothing, gone_at=F.array_max("seen") + width),
     )
     lapses = F.coalesce(F.col("gone_at") < F.col("back_at"), F.lit(True))
     steps = F.array(
@@ -81,7 +97,7 @@ def active_counts_from_tiles(tiles: DataFrame, key: str, timeout_seconds: int) -
         .select("tile", F.inline(steps))
         .where(F.isnotnull("second"))
     )
-    sightings = tiles.select("tile", F.explode("seconds").alias("second"), F.lit(0).alias("step"))
+    sightings = tiles.select("tile", F.explode("seen").alias("second"), F.lit(0).alias("step"))
     return (
         changes.unionByName(sightings)
         .groupBy("tile", "second")

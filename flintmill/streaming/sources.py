@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Self
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ class Endpoint:
     options: Mapping[str, str] = field(repr=False)
 
     @classmethod
-    def parse(cls, address: str, **options: str) -> "Endpoint":
+    def parse(cls, address: str, **options: str) -> Self:
         """Understand an address. Query parameters and `options` are handed to Spark.
 
         - `kafka://HOST:PORT/TOPIC[,TOPIC]`, or `kafka://HOST:PORT?subscribePattern=REGEX`

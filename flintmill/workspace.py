@@ -3,6 +3,7 @@
 import os
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="flintmill-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    if is_single_process(spark) and ":" not in folder:
+    if is_single_process(spark) and not urlsplit(folder).scheme:
         folder = os.path.abspath(folder)
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

@@ -134,9 +134,12 @@ def test_s3_settings_apply_to_their_bucket_only():
     }
 
 
-def test_default_outputs_lie_in_the_shared_folder(spark):
-    first, second = job_folder(spark, "job"), job_folder(spark, "job")
-    assert first != second and first.startswith(shared_folder(spark))
+def test_outputs_and_checkpoints_lie_in_the_sessions_shared_folder(spark, tmp_path):
+    settings = {"spark.checkpoint.dir": str(tmp_path)}
+    session = SimpleNamespace(sparkContext=spark.sparkContext, conf=settings)
+    first, second = job_folder(session, "job"), job_folder(session, "job")
+    assert first != second and first.startswith(str(tmp_path))
+    assert str(tmp_path) in spark.sparkContext.getCheckpointDir()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -97,6 +97,18 @@ def test_a_late_event_joins_two_sessions(tmp_path, run, deliver):
     ]
 
 
+def test_a_lateness_limit_bounds_the_state(spark, tmp_path, run, deliver):
+    for hours in ([1, 2, 3], [9], [1, 8]):
+        rows = [("a", f"2024-01-01 0{hour}:30") for hour in hours]
+        events = deliver(rows, "ip string, at timestamp_ntz")
+        hourly = sessions.total_by_tile(events, "ip", "at", 3600, "2 hours", n=F.count("*"))
+        table = LiveTable(spark, str(tmp_path), hourly.schema, ["ip", "tile"])
+        progress = run.each_batch(hourly, "update", table.update)
+    assert progress[-1]["state_rows"] == 2
+    counted = {row.tile % 24: row.n for row in table.current().collect()}
+    assert counted == dict.fromkeys([1, 2, 3, 8, 9], 1)
+
+
 def test_a_quiet_session_closes_on_another_users_reading(tmp_path, run, deliver):
     def closed_after(user, moment):
         stream = deliver(
