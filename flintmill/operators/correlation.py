@@ -1,11 +1,12 @@
 """Comparing the members of a panel, such as genes, across samples and across studies.
 
-The panel is small and fixed while samples and studies grow. A sample's measurements therefore
-stay together in arrays: the table is never joined with itself, and no task holds all the samples
-of a member or of a pair.
+A sample has few members, while samples and studies grow without bound. A sample's measurements
+therefore stay together in arrays: the table is never joined with itself, and no task holds all
+the samples of a member or of a pair.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,10 +21,12 @@ from flintmill.session import ROWS_PER_BLOCK, shuffle_partitions
 from flintmill.workspace import materialize
 
 _RANKED = "sample string, member string, value double, ranks array<double>"
-_MOMENTS = ["mean_a", "mean_b", "min_a", "max_a", "min_b", "max_b"]
-_PRODUCTS = ["aa", "ab", "bb", "rank_aa", "rank_ab", "rank_bb"]
-_PARTIALS = "a string, b string, n long, " + ", ".join(f"{c} double" for c in _MOMENTS + _PRODUCTS)
-_RANKS_PER_SLICE = 2_000_000
+_PARTIALS = (
+    "a string, b string, n long, "
+    "mean_a double, min_a double, max_a double, mean_b double, min_b double, max_b double, "
+    "aa double, rank_aa double, ab double, rank_ab double, bb double, rank_bb double"
+)
+_RANKS_PER_SLICE = 1_000_000
 
 
 def rank_product(df: DataFrame, study: str, member: str, value: str) -> DataFrame:
@@ -141,54 +144,57 @@ def _rank_piece(cells: pa.Table, middles: pa.Table) -> pa.Table:
 
 
 def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce samples to one row of moments per pair, a bounded number of ranks at a time."""
     for batch in batches:
         profiles = batch.column(0)
-        panel_size = len(profiles.flatten().field("member").unique())
-        step = max(_RANKS_PER_SLICE // panel_size**2, 1) * 4
-        for start in range(0, len(profiles), step):
-            yield _moments_of(profiles.slice(start, step))
-
-
-def _moments_of(profiles: pa.ListArray) -> pa.RecordBatch:
-    """Panel-by-panel moments of some samples. Entry [a, b] describes a where b is measured too."""
-    cells = profiles.flatten()
-    panel, members = np.unique(cells.field("member").to_pandas(), return_inverse=True)
-    sizes = profiles.value_lengths().to_numpy().astype(np.int64)
-    samples = list(
-        zip(
-            (np.ix_(present, present) for present in np.split(members, sizes.cumsum()[:-1])),
-            np.split(cells.field("value").to_numpy()[:, None], sizes.cumsum()[:-1]),
-            np.split(cells.field("ranks").flatten().to_numpy(), (sizes**2).cumsum()[:-1]),
-        )
-    )
-    n, total, squares, products, rank_squares, rank_products = np.zeros((6, *[len(panel)] * 2))
-    low, high = np.full_like(n, np.inf), np.full_like(n, -np.inf)
-    for block, values, _ in samples:
-        n[block] += 1
-        total[block] += values
-        low[block] = np.minimum(low[block], values)
-        high[block] = np.maximum(high[block], values)
-    mean = total / np.maximum(n, 1)
-    for block, values, flat_ranks in samples:
-        deviations, ranks = values - mean[block], flat_ranks.reshape(len(values), -1)
-        squares[block] += deviations**2
-        products[block] += deviations * deviations.T
-        rank_squares[block] += ranks**2
-        rank_products[block] += ranks * ranks.T
-
-    a, b = np.nonzero(np.triu(n, 1))
-    matrices = [mean, mean.T, low, high, low.T, high.T]
-    matrices += [squares, products, squares.T, rank_squares, rank_products, rank_squares.T]
-    return pa.record_batch(
+        n_ranks = profiles.value_lengths().to_numpy().astype(np.int64) ** 2
+        _, starts = np.unique(n_ranks.cumsum() // _RANKS_PER_SLICE, return_index=True)
+        for start, end in pairwise([*starts, len(profiles)]):
+            moments = _moments_of(_side_by_side(profiles[start:end]))
+            yield pa.RecordBatch.from_pandas(moments, preserve_index=False)
+
+
+def _side_by_side(profiles: pa.ListArray) -> pd.DataFrame:
+    """The values and mutual ranks of members `a` < `b` wherever a sample has both."""
+    cells, sizes = profiles.flatten(), profiles.value_lengths().to_numpy().astype(np.int64)
+    members = cells.field("member").dictionary_encode().to_pandas().array
+    values, ranks = cells.field("value").to_numpy(), cells.field("ranks").flatten().to_numpy()
+
+    # A cell's n-th rank is the one against the n-th cell of its sample.
+    n_partners = np.repeat(sizes, sizes)
+    cell_to_rank = (n_partners.cumsum() - n_partners) - np.repeat(sizes.cumsum() - sizes, sizes)
+    own = np.repeat(np.arange(len(cells)), n_partners)
+    partner = np.arange(len(ranks)) - cell_to_rank[own]
+    a, b = own[own < partner], partner[own < partner]
+    return pd.DataFrame(
         {
-            "a": pa.array(panel[a], pa.string()),
-            "b": pa.array(panel[b], pa.string()),
-            "n": n[a, b].astype(np.int64),
-            **{name: matrix[a, b] for name, matrix in zip(_MOMENTS + _PRODUCTS, matrices)},
+            "a": members[a],
+            "b": members[b],
+            "value_a": values[a],
+            "value_b": values[b],
+            "rank_a": ranks[cell_to_rank[a] + b],
+            "rank_b": ranks[cell_to_rank[b] + a],
         }
     )
 
 
+def _moments_of(shared: pd.DataFrame) -> pd.DataFrame:
+    """Per pair: the count, each side's mean and extremes, and sums of centred products."""
+    pairs = shared.groupby(["a", "b"], observed=True)
+    gap = {x: shared[f"value_{x}"] - pairs[f"value_{x}"].transform("mean") for x in "ab"}
+    products = {}
+    for x, y in ("aa", "ab", "bb"):
+        products[f"{x}{y}"] = gap[x] * gap[y]
+        products[f"rank_{x}{y}"] = shared[f"rank_{x}"] * shared[f"rank_{y}"]
+    figures = {
+        "n": ("value_a", "size"),
+        **{f"{how}_{x}": (f"value_{x}", how) for x in "ab" for how in ("mean", "min", "max")},
+        **{name: (name, "sum") for name in products},
+    }
+    moments = shared.assign(**products).groupby(["a", "b"], observed=True).agg(**figures)
+    return moments.reset_index().astype({"a": "string", "b": "string"})
+
+
 def _combine(partials: DataFrame) -> DataFrame:
     """Merge partial moments about their common mean (Chan, Golub and LeVeque, 1979)."""
     pair, n = Window.partitionBy("a", "b"), F.col("n")

@@ -50,7 +50,9 @@ def invoice_history_join(spark: SparkSession, data_dir: str) -> DataFrame:
     version_columns = ["valid_from", "change_id", "category", "list_price"]
     lines = read_table(spark, data_dir, "invoice_lines").select(line_columns)
     versions = history.daily_versions(_changes(spark, data_dir), PRODUCT, *BY_EFFECT)
-    versions = versions.select(*PRODUCT, *version_columns, "valid_to")
+    # The current version has no end, so it also covers the day that stands for "never".
+    valid_to = F.date_add("valid_to", F.col("is_current").cast("int")).alias("valid_to")
+    versions = versions.select(*PRODUCT, *version_columns, valid_to)
     joined = join_valid_at(lines, versions, PRODUCT, F.col("invoice_date").cast("date"))
     return joined.select(*line_columns, *version_columns)
 

@@ -40,6 +40,10 @@ def test_malformed_records_are_dropped_or_fatal_as_asked(spark, tmp_path):
         read("FAILFAST")
 
 
+def test_installed_formats_are_recognised(spark):
+    assert files.has_format(spark, "orc")
+
+
 def test_a_schema_inferred_from_one_file_applies_to_all(spark, tmp_path):
     (tmp_path / "a.csv").write_text("code,n\n007,1\n")
     (tmp_path / "b.csv").write_text("code,n\n08,2\n")
