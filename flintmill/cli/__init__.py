@@ -11,19 +11,25 @@ from flintmill.sources.files import write_files
 _ROWS_SHOWN = 20
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser for all commands. It prints the usage and exits on missing or invalid arguments."""
+def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
+    """Understand a command line, or print the usage and exit if it is incomplete or invalid."""
     parser = argparse.ArgumentParser(prog="flintmill", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND", dest="command")
     subparsers.add_parser("list", help="Name and describe the jobs that `run` accepts.")
     for commands in (jobs.commands, files.commands, streams.commands):
         commands.add_to(subparsers)
-    return parser
+    options = parser.parse_args(arguments)
+    if check := getattr(options, "check", None):
+        try:
+            check(options)
+        except argparse.ArgumentTypeError as error:
+            parser.error(str(error))
+    return options
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then write its result where `--output` says or show its first rows."""
-    options = build_parser().parse_args(arguments)
+    options = parse(arguments)
     if options.command == "list":
         print(jobs.describe_jobs())
         return

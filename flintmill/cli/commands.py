@@ -36,8 +36,12 @@ def path(text: str) -> str:
 
 @dataclass
 class Commands:
-    """A group of commands. Each is named after its function and described by its docstring."""
+    """A group of commands. Each is named after its function and described by its docstring.
 
+    `check` may refuse a combination of arguments by raising `argparse.ArgumentTypeError`.
+    """
+
+    check: Callable[[argparse.Namespace], None] | None = None
     declared: list[tuple[Handler, tuple[Argument, ...]]] = field(default_factory=list)
 
     def command(self, *arguments: Argument) -> Callable[[Handler], Handler]:
@@ -54,7 +58,7 @@ class Commands:
         for handler, arguments in self.declared:
             name = handler.__name__.replace("_", "-")
             parser = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-            parser.set_defaults(handler=handler)
+            parser.set_defaults(handler=handler, check=self.check)
             for flag, settings in arguments:
                 parser.add_argument(flag, **settings)
             parser.add_argument(

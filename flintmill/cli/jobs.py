@@ -10,10 +10,14 @@ from pyspark.sql.types import StructType
 
 from flintmill.cli.commands import Commands, argument, path
 from flintmill.plans import Job, all_jobs
+from flintmill.plans.staff.cleanup import GENDER_CLASSES
 from flintmill.sources.stores import store_from_config
+from flintmill.sources.tables import register_tables
 
 commands = Commands()
 
+_DATA_DIR = argument("data_dir", "a folder with one NAME.parquet per table", type=path)
+
 
 def describe_jobs() -> str:
     """Each job's name, summary and parameters."""
@@ -45,7 +49,7 @@ def _parameter(text: str) -> tuple[str, object]:
 
 @commands.command(
     argument("job", "the job's name", type=_job),
-    argument("data_dir", "a folder with one NAME.parquet per table", type=path),
+    _DATA_DIR,
     argument(
         "parameters", "NAME=VALUE, the value as JSON or plain text", type=_parameter, nargs="*"
     ),
@@ -55,6 +59,14 @@ def run(spark: SparkSession, options: Namespace) -> DataFrame:
     return options.job(spark, options.data_dir, **dict(options.parameters))
 
 
+@commands.command(_DATA_DIR, argument("query", "Spark SQL, which may call gender_class(text)"))
+def sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a query of your own over the tables of a data folder."""
+    register_tables(spark, options.data_dir)
+    GENDER_CLASSES.register(spark, "gender_class")
+    return spark.sql(options.query)
+
+
 @commands.command(
     argument("config", "JSON with `schema`, `from`, `to` and maybe `mode`", type=Path)
 )

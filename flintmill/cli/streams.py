@@ -13,7 +13,17 @@ from flintmill.plans.topics.web_traffic import watch_active_sessions, watch_web_
 from flintmill.streaming.runs import StreamRun
 from flintmill.streaming.sources import Endpoint, stream_files
 
-commands = Commands()
+
+def _require_separate_paths(options: Namespace) -> None:
+    """A stream that shared a folder with its results or checkpoint would read them back."""
+    named = (getattr(options, name, None) for name in ("source", "inbox", "target", "folder"))
+    places = [each.options.get("path") if isinstance(each, Endpoint) else each for each in named]
+    paths = [place.rstrip("/") for place in (*places, options.checkpoint) if place]
+    if len(set(paths)) < len(paths):
+        raise ArgumentTypeError("the source, the output and the checkpoint must be different paths")
+
+
+commands = Commands(check=_require_separate_paths)
 
 
 def _endpoint(address: str) -> Endpoint:

@@ -1,6 +1,8 @@
 """Small conveniences for building column expressions."""
 
+import operator
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ def record(**fields: ColumnOrName) -> Column:
     return F.struct(*named(fields))
 
 
+def present(*columns: ColumnOrName) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the file scan."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def classify(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The outcome of the first rule whose condition holds, else `default`."""
     decision = None

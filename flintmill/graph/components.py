@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     """Each vertex's `component` and `component_size`, ignoring the direction of edges.
 
     Every vertex merges into the first of itself and its neighbours in a random order, until no
-    links remain. The graph shrinks by a constant share each time, however long its chains
+    links remain. A constant share of the vertices goes each time, however long the graph's chains
     (Bögeholz, Brand and Todor, 2020).
     """
     links = store_table(undirected(edges))

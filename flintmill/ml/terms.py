@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import present
 from flintmill.ml.training import SEED
 from flintmill.operators.joins import join_lookup
 from flintmill.operators.quantiles import accumulate_counts, value_counts
@@ -20,7 +21,7 @@ def _smoothed_idf(documents: DataFrame, doc_count: Column) -> Column:
 
 def term_counts(documents: DataFrame, key: str) -> DataFrame:
     """The `term_count` of each `term` in each document."""
-    terms = documents.select(key, F.explode_outer("tokens").alias("term")).dropna(subset=["term"])
+    terms = documents.select(key, F.explode_outer("tokens").alias("term")).where(present("term"))
     return terms.groupBy(key, "term").agg(F.count("*").alias("term_count"))
 
 

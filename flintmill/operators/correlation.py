@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import present
 from flintmill.functions.numbers import floor_divide
 from flintmill.functions.statistics import correlation_p_value, normalized_product
 from flintmill.operators.windows import OrderedGroups
@@ -37,7 +38,7 @@ def rank_product(df: DataFrame, study: str, member: str, value: str) -> DataFram
     """
     # Dividing a decimal sum keeps far more digits than `avg`, so close means don't become ties.
     score = F.abs(F.sum(value) / F.count("*")).alias("score")
-    scores = df.dropna(subset=[member, value]).groupBy(study, member).agg(score)
+    scores = df.where(present(member, value)).groupBy(study, member).agg(score)
     return (
         OrderedGroups.of_derived(scores, [study], [F.desc("score"), member])
         .number("rank")
@@ -54,7 +55,7 @@ def pairwise_correlation(df: DataFrame, member: str, sample: str, value: str) ->
     alone. A correlation is null if either member is constant on them.
     """
     cells = (
-        df.dropna(subset=[member, sample, value])
+        df.where(present(member, sample, value))
         .groupBy(
             F.col(member).cast("string").alias("member"),
             F.col(sample).cast("string").alias("sample"),

@@ -5,6 +5,7 @@ cannot do so when one side is an aggregate, which is the usual way of enriching
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,6 +158,19 @@ def join_array(left: DataFrame, right: DataFrame, array: str, key: str) -> DataF
     return join_salted(members.where(F.col(key).isNotNull()), right, [key])
 
 
+def join_any(left: DataFrame, right: DataFrame, equalities: Sequence[Column]) -> DataFrame:
+    """Inner-join on any of several equalities, each pair of rows once.
+
+    Spark would run such an OR as a nested loop. Here each equality is an equi-join of its own,
+    which leaves out the pairs that an earlier one found.
+    """
+    parts, found_earlier = [], F.lit(False)
+    for equality in equalities:
+        parts.append(left.join(right, equality & ~found_earlier))
+        found_earlier |= equality.eqNullSafe(True)
+    return reduce(DataFrame.union, parts)
+
+
 def join_natural(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join on all shared column names. Sharing none is an error rather than a cross product."""
     shared = [name for name in left.columns if name in right.columns]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from flintmill.functions.columns import ColumnOrName, as_column, record
+from flintmill.functions.columns import ColumnOrName, as_column, present, record
 from flintmill.functions.numbers import finite, or_zero, whole_number
 from flintmill.functions.statistics import varies
 from flintmill.functions.text import sql_name
@@ -112,7 +112,7 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def orphan_keys(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null keys of `facts` that `dimension` lacks, with their `n_rows`."""
-    used = facts.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    used = facts.where(present(*keys)).groupBy(*keys).agg(F.count("*").alias("n_rows"))
     return used.join(dimension, list(keys), "left_anti")
 
 

@@ -1,8 +1,8 @@
 """Trips as the edges of a graph of stations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from flintmill.functions.columns import present
 from flintmill.sources.tables import read_table
 
 SUBSCRIBER = "Subscriber"
@@ -13,7 +13,7 @@ def trip_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "bike_trips")
         .withColumnsRenamed({"start_station": "src", "end_station": "dst"})
-        .where(F.isnotnull("src") & F.isnotnull("dst"))
+        .where(present("src", "dst"))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import named
+from flintmill.functions.columns import named, present
 from flintmill.graph.motifs import timed_cycles
 from flintmill.graph.paths import cheapest_paths, hops_to_landmarks, shortest_paths
 from flintmill.graph.structure import best_connected
@@ -14,7 +14,7 @@ from flintmill.plans.bikes.inputs import SUBSCRIBER, by_station, trip_edges
 @job
 def bike_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bike, how many three-trip cycles it made in time order, and the quickest of them."""
-    trips = trip_edges(spark, data_dir).select("bike_id", "src", "dst", "start_time", "trip_id")
+    trips = trip_edges(spark, data_dir).where(present("bike_id", "start_time"))
     columns = {
         "n_rounds": "n_cycles",
         "station_a": "a",
@@ -23,7 +23,7 @@ def bike_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_trip_id": "first_edge",
         "span_seconds": "seconds",
     }
-    cycles = timed_cycles(trips.dropna(), ["bike_id"], "start_time", "trip_id")
+    cycles = timed_cycles(trips, ["bike_id"], "start_time", "trip_id")
     return cycles.select("bike_id", *named(columns))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import present
 from flintmill.functions.numbers import tile_of
 from flintmill.functions.statistics import pearson
 from flintmill.operators.joins import lookup_replace
@@ -89,7 +90,7 @@ def flight_delay_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def flight_running_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays through each airport's day: neighbouring departures, cumulative and moving sums."""
-    is_timed = was_flown() & F.isnotnull("crs_dep_time") & F.isnotnull("dep_delay")
+    is_timed = was_flown() & present("crs_dep_time", "dep_delay")
     delay = F.col("dep_delay").alias("delay")
     flights = distinct_flights(spark, data_dir, *AIRPORT_DAY, "crs_dep_time", delay, where=is_timed)
     schedule = ["crs_dep_time", "flight_id"]

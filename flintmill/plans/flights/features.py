@@ -5,6 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import present
 from flintmill.functions.numbers import floor_divide, zero_below
 from flintmill.functions.vectors import one_hot
 from flintmill.ml.categories import category_index, chi_square_tests
@@ -41,7 +42,8 @@ def flight_feature_vectors(
     The carrier encoding is kept in `carriers`, for `encode_flights` to apply to new rows.
     """
     label = (F.col("is_arr_delayed") == "YES").cast("int").alias("label")
-    flights = distinct_flights(spark, data_dir, "carrier", "taxi_out", "distance", label).dropna()
+    columns = ["carrier", "taxi_out", "distance", label]
+    flights = distinct_flights(spark, data_dir, *columns, where=present(*columns))
     path = job_folder(spark, "flight-features", output_dir) + "/carriers"
     carriers = write_and_reopen(category_index(flights, "carrier", "carrier_index"), path)
     encoded = encode_flights(flights, carriers)
@@ -56,9 +58,8 @@ def flight_formula_features(
     formula: str = "arr_delay ~ dep_delay + distance + taxi_out:distance",
 ) -> DataFrame:
     """The label and features that an R-style formula asks for, for each flight that has them."""
-    flights, _ = store_examples(
-        predictable_flights(read_table(spark, data_dir, "flights")).dropna()
-    )
+    flights = predictable_flights(read_table(spark, data_dir, "flights"))
+    flights, _ = store_examples(flights.where(present("arr_delay")))
     encoded = RFormula(formula=formula).fit(flights).transform(flights)
     return encoded.select("flight_id", "label", vector_to_array("features").alias("features"))
 
@@ -74,7 +75,7 @@ def chi_square_selection(spark: SparkSession, data_dir: str, *, n_selected: int
         "dep_hour": floor_divide("crs_dep_time", 100),
     }
     columns = ["is_dep_delayed", "carrier", "origin", "dest", "fl_date", "crs_dep_time"]
-    flights = distinct_flights(spark, data_dir, *columns).dropna()
+    flights = distinct_flights(spark, data_dir, *columns, where=present(*columns))
     tests = chi_square_tests(flights, "is_dep_delayed", features)
     tests = tests.withColumn("p_value", zero_below("p_value", 1e-9))
     ranked = top_k(tests, ["p_value", F.round("chi_square", 9).desc(), "feature"], len(features))

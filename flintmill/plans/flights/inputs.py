@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import ColumnOrName
+from flintmill.functions.columns import ColumnOrName, present
 from flintmill.functions.numbers import whole_number
 from flintmill.sources.tables import read_table
 
@@ -35,13 +35,13 @@ def distinct_flights(
 
 def predictable_flights(flights: DataFrame) -> DataFrame:
     """Each flown flight that has all `DELAY_FEATURES`, with them and its `arr_delay`, if known."""
-    flown = _with_numeric_delays(flights).where(was_flown()).dropna(subset=list(DELAY_FEATURES))
+    flown = _with_numeric_delays(flights).where(was_flown()).where(present(*DELAY_FEATURES))
     return flown.select("flight_id", *DELAY_FEATURES, "arr_delay").distinct()
 
 
 def delay_pairs(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The flights whose departure and arrival delays are both known."""
-    return distinct_flights(spark, data_dir, *columns, *DELAYS).dropna(subset=list(DELAYS))
+    return distinct_flights(spark, data_dir, *columns, *DELAYS).where(present(*DELAYS))
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:

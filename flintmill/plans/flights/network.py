@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import classify
+from flintmill.functions.columns import classify, present
 from flintmill.functions.numbers import or_zero
+from flintmill.operators.joins import join_any
 from flintmill.operators.ranking import top_k_per_group
 from flintmill.operators.sampling import estimate_counts
 from flintmill.operators.skew import join_null_safe
@@ -38,7 +39,8 @@ def airport_departures(spark: SparkSession, data_dir: str, *, country: str = "US
     preferred = [is_domestic.desc(), F.asc_nulls_last("state_name"), F.asc_nulls_last("city")]
     listed = read_table(spark, data_dir, "airports").withColumnRenamed("iata", "code")
     airports = top_k_per_group(listed.where(F.isnotnull("code")), ["code"], preferred, 1, "entry")
-    traffic = distinct_flights(spark, data_dir, F.col("origin").alias("code")).dropna()
+    origin = F.col("origin").alias("code")
+    traffic = distinct_flights(spark, data_dir, origin, where=present("origin"))
 
     is_unlisted, departures = F.isnull("entry"), or_zero("count")
     status = classify([(is_unlisted, "unlisted"), (departures == 0, "dormant")], "active")
@@ -74,7 +76,7 @@ def route_subqueries(spark: SparkSession, data_dir: str, *, n_top: int = 5) -> D
     """Each route's return service, kind of destination and busiest rival, asked in nested SQL."""
     return spark.sql(
         _ROUTE_QUESTIONS,
-        routes=materialize(route_counts(spark, data_dir).dropna()),
+        routes=materialize(route_counts(spark, data_dir).where(present("origin", "dest"))),
         airports=read_table(spark, data_dir, "airports"),
         n_top=n_top,
     )
@@ -85,17 +87,15 @@ def state_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that touch each state at either end, and those that stay inside it."""
     state = ["country", "state_name"]
     codes = read_table(spark, data_dir, "airports").select(*state, "iata").distinct()
-    # Joining each end of a route on its own avoids a join on "origin or destination".
+    leaves, arrives = (F.col(end) == F.col("iata") for end in ("origin", "dest"))
     touching = (
-        route_counts(spark, data_dir)
-        .withColumn("iata", F.explode(F.array("origin", "dest")))
-        .join(codes, "iata")
+        join_any(materialize(route_counts(spark, data_dir)), codes, [leaves, arrives])
         .groupBy(*state, "origin", "dest", F.col("n_flights").alias("flights"))
-        .agg(F.count("*").alias("ends"))
+        .agg((F.bool_or(leaves) & F.bool_or(arrives)).alias("is_internal"))
         .groupBy(*state)
         .agg(
             F.sum("flights").alias("n_flights"),
-            F.sum(F.when(F.col("ends") == 2, F.col("flights"))).alias("n_internal"),
+            F.sum(F.when(F.col("is_internal"), F.col("flights"))).alias("n_internal"),
         )
     )
     every_state = join_null_safe(codes.select(state).distinct(), touching, state, "left")

@@ -13,6 +13,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import present
 from flintmill.ml.metrics import regression_metrics
 from flintmill.ml.training import SEED, Encoding, held_out, save_and_reload, store_examples, tune
 from flintmill.plans import job
@@ -90,7 +91,8 @@ def air_time_glm_tuning(
     n_folds: int = 2,
 ) -> DataFrame:
     """The cross-validated error and refitted line of air time on distance, per L2 strength."""
-    flights = distinct_flights(spark, data_dir, "air_time", "distance").dropna()
+    columns = ["air_time", "distance"]
+    flights = distinct_flights(spark, data_dir, *columns, where=present(*columns))
     rows, n_flights = store_examples(flights)
     rows = Encoding.fit(rows, ["distance"]).model.transform(rows)
     learner = GeneralizedLinearRegression(labelCol="air_time", family=family, link=link)

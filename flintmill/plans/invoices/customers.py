@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import present
 from flintmill.functions.dates import month_start
 from flintmill.functions.numbers import cents, money_sum, or_zero
 from flintmill.operators.joins import join_lookup
@@ -24,7 +25,7 @@ def customer_purchase_stats(
     spent, quantity = money_sum(line_value()), F.sum("quantity")
     stats = (
         invoice_lines(spark, data_dir)
-        .dropna(subset=["customer_id", "quantity", "unit_price"])
+        .where(present("customer_id", "quantity", "unit_price"))
         .groupBy("customer_id")
         .agg(
             F.min("unit_price").alias("min_price"),
@@ -66,7 +67,7 @@ def customer_year_baskets(spark: SparkSession, data_dir: str, *, year: int = 201
     bought_in = [F.when(in_years(each, each), F.col("stock_code")) for each in years]
     baskets = (
         invoice_lines(spark, data_dir)
-        .where(in_years(*years) & F.isnotnull("customer_id") & F.isnotnull("stock_code"))
+        .where(in_years(*years) & present("customer_id", "stock_code"))
         .groupBy("customer_id")
         .agg(*(F.sort_array(F.collect_set(product)) for product in bought_in))
         .toDF("customer_id", before, after)
@@ -87,7 +88,7 @@ def customer_spend_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spending in every trading month, zero-filled, with cumulative figures."""
     lines = (
         invoice_lines(spark, data_dir)
-        .where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))
+        .where(present("customer_id", "invoice_date"))
         .withColumn("spend_month", month_start("invoice_date"))
     )
     monthly = lines.groupBy("customer_id", "spend_month").agg(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import present
 from flintmill.functions.numbers import zero_below
 from flintmill.functions.statistics import pearson
 from flintmill.functions.text import first_keyword, keyword_pattern
@@ -41,7 +42,7 @@ def product_price_summary(spark: SparkSession, data_dir: str, *, level: int = 80
     """Each product's daily prices per year: peak, mean, days above a level and link to volume."""
     days = (
         invoice_lines(spark, data_dir)
-        .dropna(subset=["stock_code", "invoice_date", "quantity", "unit_price"])
+        .where(present("stock_code", "invoice_date", "quantity", "unit_price"))
         .groupBy("stock_code", sale_date())
         .agg(F.max("unit_price").alias("high"), F.sum("quantity").alias("volume"))
     )

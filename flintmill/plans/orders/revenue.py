@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import classify
+from flintmill.functions.columns import classify, present
 from flintmill.functions.dates import month_label, month_start
 from flintmill.functions.numbers import money_sum, or_zero
 from flintmill.operators.joins import with_group_totals
@@ -67,12 +67,13 @@ def top_customer_products(
     spark: SparkSession, data_dir: str, *, ranks: int = 3, min_revenue: int = 10_000
 ) -> DataFrame:
     """The best-selling product names per month of each customer who spent `min_revenue` in all."""
-    orders = read_table(spark, data_dir, "orders").select(
+    dated = read_table(spark, data_dir, "orders").where(present("o_custkey", "o_orderdate"))
+    orders = dated.select(
         "o_orderkey",
         F.col("o_custkey").alias("c_custkey"),
         month_start("o_orderdate").alias("order_month"),
     )
-    sales = order_lines(spark, data_dir).join(orders.dropna(), "o_orderkey")
+    sales = order_lines(spark, data_dir).join(orders, "o_orderkey")
     valuable = (
         sales.groupBy("c_custkey")
         .agg(F.sum("amount").alias("total"))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import present
 from flintmill.functions.dates import MICROS_PER_SECOND, from_epoch_micros, from_instant
 from flintmill.functions.numbers import is_finite, zero_below
 from flintmill.plans import job
@@ -98,7 +99,7 @@ def stream_activity_state(
     folder = job_folder(spark, "activity-state", output_dir)
     readings = (
         _timed_readings(spark, data_dir, "arrival_time")
-        .dropna(subset=["user_name", "activity"])
+        .where(present("user_name", "activity"))
         .select("clock", "order", "user_name", "time", F.col("activity").alias("label"))
     )
     track = partial(folds.track_current_label, key="user_name", path=f"{folder}/users")

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import present
 from flintmill.functions.dates import date_key, epoch_seconds, from_epoch_seconds, week_start
 from flintmill.functions.numbers import (
     MONEY,
@@ -52,7 +53,7 @@ def user_event_summary(spark: SparkSession, data_dir: str, *, min_events: int =
     in_order = F.struct("ts", "event_id", "event_type")
     return (
         read_table(spark, data_dir, "events")
-        .dropna(subset=["user_id", "ts", "event_type"])
+        .where(present("user_id", "ts", "event_type"))
         .withColumn("code", code)
         .groupBy("user_id")
         .agg(
@@ -72,7 +73,7 @@ def tiered_usage_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     cost = tiered_cost("usage_total", BASE_RATE, BULK_RATES).cast("decimal(38,4)")
     return (
         read_table(spark, data_dir, "events")
-        .where(F.isnotnull("user_id") & F.isnotnull("ts") & is_finite("value"))
+        .where(present("user_id", "ts") & is_finite("value"))
         .groupBy("user_id", week_start("ts").alias("week_start"))
         .agg(money_sum(cents("value")).alias("usage_total"))
         .select(

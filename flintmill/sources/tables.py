@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flintmill.functions.text import sql_name
+from flintmill.sources.files import matching_names
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -11,3 +14,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make every table of a data folder a temporary view of the same name, for use in SQL."""
+    for file_name in matching_names(spark, table_path(data_dir, "*")):
+        name = file_name.removesuffix(".parquet")
+        read_table(spark, data_dir, name).createOrReplaceTempView(sql_name(name))

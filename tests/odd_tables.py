@@ -229,9 +229,10 @@ def write_odd_tables(source_dir: str, target_dir: Path) -> str:
     for name in (*FILLED_AND_HOT, *UNCHANGED):
         table = pq.read_table(f"{source_dir}/{name}.parquet")
         rows = table.to_pylist() if name in UNCHANGED else _roughened(name, table.to_pylist())
+        schema = pa.schema(field.with_nullable(True) for field in table.schema)
         (target_dir / f"{name}.parquet").mkdir()
         for part in range(2):
-            half = pa.Table.from_pylist(rows[part::2], table.schema)
+            half = pa.Table.from_pylist(rows[part::2], schema)
             pq.write_table(half, target_dir / f"{name}.parquet" / f"{part}.parquet")
     return str(target_dir)
 

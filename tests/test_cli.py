@@ -140,6 +140,13 @@ def test_any_job_runs_with_parameters(command, tmp_path, data_dirs):
     assert [row[0] for row in files_as_rows(tmp_path / "RESULT")] == [1, 2, 3]
 
 
+def test_sql_sees_the_tables_of_a_folder(spark, tmp_path):
+    spark.sql("SELECT 'woman' AS answer").write.parquet(str(tmp_path / "answers.parquet"))
+    query = "SELECT gender_class(answer) AS class FROM answers"
+    main(["sql", str(tmp_path), query, "--output", str(tmp_path / "result")])
+    assert files_as_rows(tmp_path / "result") == [("Female",)]
+
+
 def test_transfer_between_configured_stores(command, tmp_path):
     config = {
         "schema": "id int, tags array<string>",
@@ -164,6 +171,7 @@ def test_every_job_is_listed(capsys):
         "run no_such_job data",
         "top-movies 0 ratings",
         "web-metrics logs out",
+        "web-metrics logs out logs/",
         "web-metrics kafka://broker out checkpoint",
         "active-sessions logs out checkpoint --timeout 0",
     ],

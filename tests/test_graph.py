@@ -1,15 +1,17 @@
 """Graph algorithms on shapes that are hard for them: hubs, long chains and text ids."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from flintmill.graph.components import connected_components, strong_components
-from flintmill.graph.iteration import NotConvergedError
+from flintmill.graph.iteration import NotConvergedError, adjacency
 from flintmill.graph.pagerank import converged_pagerank, pagerank
 from flintmill.graph.paths import shortest_paths
 from flintmill.graph.structure import subgraph
+from flintmill.session import ROWS_PER_BLOCK, overridden
 from flintmill.workspace import materialize
 from tests import plain_graphs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 STAR = [*((0, leaf) for leaf in range(1, 30)), (1, 0), (2, 2), (5, 40), (41, 42)]
 RING = [(n, (n + 1) % 150) for n in range(150)]
@@ -30,6 +32,14 @@ def test_paths_from_a_salted_hub(spark, as_if_large):
     assert_same_rows(shortest_paths(as_edges(spark, STAR), spark.range(1)), expected)
 
 
+def test_a_step_moves_neither_the_edges_nor_a_stored_state(spark):
+    with overridden(spark, {ROWS_PER_BLOCK.key: 50}), adjacency(as_edges(spark, RING)) as links:
+        state = materialize(links.edges.groupBy(F.col("dst").alias("id")).count())
+        steps = plan_of(links.follow(state)).splitlines()
+    [shuffle] = [n for n, step in enumerate(steps) if "Exchange" in step]
+    assert any("InMemoryRelation" in step for step in steps[shuffle - 2 : shuffle])
+
+
 def test_a_long_chain_merges_in_few_iterations(spark):
     components = connected_components(as_edges(spark, RING[:-1]), max_iterations=16)
     assert_same_rows(components, [(n, 0, 150) for n in range(150)])

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from flintmill.operators.history import daily_versions
-from flintmill.operators.joins import SALT, join_lookup, join_natural, join_salted, scatter
+from flintmill.operators.joins import (
+    SALT,
+    join_any,
+    join_lookup,
+    join_natural,
+    join_salted,
+    scatter,
+)
 from flintmill.operators.range_joins import join_asof, join_range, join_valid_at
 from flintmill.operators.skew import hot_keys
 from flintmill.sources.literals import from_records
@@ -53,6 +60,12 @@ def test_a_large_lookup_is_salted(as_if_large, skewed, names):
     assert any("SortMergeJoin" in step and SALT in step for step in plan.splitlines())
 
 
+def test_a_join_on_any_equality_equals_the_or_join(skewed, names):
+    right = names.withColumnRenamed("key", "code")
+    by_id, by_key = F.col("id") == F.col("code"), F.col("key") == F.col("code")
+    assert_same_rows(join_any(skewed, right, [by_key, by_id]), skewed.join(right, by_key | by_id))
+
+
 def test_a_natural_join_needs_a_shared_column(skewed, names):
     with pytest.raises(ValueError, match="shared column"):
         join_natural(skewed.select("id"), names)
