@@ -1,6 +1,6 @@
 """Counting and weighing the words and characters of a corpus."""
 
-from collections import Counter
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,6 +14,9 @@ from flintmill.functions.text import SPACE, UNICODE_WHITE_SPACE, ngrams, tokens
 from flintmill.operators.joins import with_group_totals
 from flintmill.workspace import store_table
 
+# Counting widens each character to eight bytes; this many still fit in a core's cache.
+_POINTS_PER_COUNT = 65_536
+
 
 def _replace_line_breaks(text: ColumnOrName, replacement: str) -> Column:
     """Splitting at one literal character is much faster than at a character class."""
@@ -54,16 +57,15 @@ def _code_points(texts: pa.Array) -> np.ndarray:
 
 
 def _count_code_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = Counter()
+    totals = np.zeros(sys.maxunicode + 1, dtype=np.int64)
     for batch in batches:
-        counts = np.bincount(_code_points(batch.column(0)))
-        totals.update({chr(point): int(counts[point]) for point in np.flatnonzero(counts)})
-    yield pa.record_batch(
-        {
-            "symbol": pa.array(totals.keys(), pa.string()),
-            "occurrences": pa.array(totals.values(), pa.int64()),
-        }
-    )
+        points = _code_points(batch.column(0))
+        for start in range(0, len(points), _POINTS_PER_COUNT):
+            counts = np.bincount(points[start : start + _POINTS_PER_COUNT])
+            totals[: len(counts)] += counts
+    found = np.flatnonzero(totals)
+    symbols = pa.array([chr(point) for point in found], pa.string())
+    yield pa.record_batch({"symbol": symbols, "occurrences": totals[found]})
 
 
 def count_characters(df: DataFrame, text: ColumnOrName) -> DataFrame:

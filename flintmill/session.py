@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops and micro-batches run the same generated code again and again; compile it only once.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -47,6 +48,8 @@ HOT_KEY_MIN_ROWS = Setting("spark.flintmill.hotKeyMinRows", 20_000)
 ROWS_PER_BLOCK = Setting("spark.flintmill.rowsPerBlock", 20_000)
 # About how many rows per core go into one micro-batch when a stored table is replayed in order.
 ROWS_PER_BATCH_TASK = Setting("spark.flintmill.rowsPerBatchTask", 2_000_000)
+# How many bytes of files per core go into one micro-batch when a table is streamed as it lies.
+BYTES_PER_BATCH_TASK = Setting("spark.flintmill.bytesPerBatchTask", 512 * 1024 * 1024)
 
 
 def start_session(

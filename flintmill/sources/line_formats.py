@@ -19,10 +19,7 @@ _WEB_REQUEST = (
     rf"\A{ISO_DATE} {CLOCK_TIME}\.[0-9]{{3}}(?: [^ ]++){{4}}(?: [0-9]{{1,9}}){{2}}(?: |\z)"
 )
 # The combined log format of web servers, and the groups in which its fields are found.
-_ACCESS_LOG = (
-    r"^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "
-    r'"(\S+) (\S+) (\S+)" (\d{3}) (\S+) "(\S+)" "([^"]*)'
-)
+_ACCESS_LOG = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\S+) "(\S+)" "([^"]*)'
 _ACCESS_LOG_GROUPS = {
     "address": 1,
     "time_text": 4,

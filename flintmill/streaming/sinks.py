@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from flintmill.functions.columns import record
 from flintmill.operators.ranking import latest_per_key
 from flintmill.sources.files import matching_names, read_files, write_files
 from flintmill.sources.literals import from_records
@@ -110,6 +112,17 @@ def keep_totals(
     return report(table.current())
 
 
+def as_kafka_records(rows: DataFrame) -> DataFrame:
+    """Rows of `key` and `value`, with every further column as a text header of the record."""
+    headers = (
+        record(key=F.lit(name), value=F.col(name).cast("string").cast("binary"))
+        for name in rows.columns
+        if name not in ("key", "value")
+    )
+    typed = F.array(*headers).cast("array<struct<key: string, value: binary>>")
+    return rows.select("key", "value", typed.alias("headers"))
+
+
 def publisher(target: Endpoint) -> BatchHandler:
     """A handler that publishes rows of `key` and `value` to a Kafka topic or a folder of batches.
 
@@ -121,4 +134,4 @@ def publisher(target: Endpoint) -> BatchHandler:
     topic = options.pop("subscribe", "")
     if target.source != "kafka" or not topic or "," in topic:
         raise ValueError("messages can be published to a folder or to one Kafka topic")
-    return lambda rows, _: rows.write.format("kafka").options(topic=topic, **options).save()
+    return lambda rows, _: as_kafka_records(rows).write.save(format="kafka", topic=topic, **options)

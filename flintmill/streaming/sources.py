@@ -8,11 +8,10 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.session import BYTES_PER_BATCH_TASK
 from flintmill.sources.files import READ_OPTIONS, Schema
 from flintmill.sources.tables import read_table, table_path
 
-_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
-
 
 def stream_files(
     spark: SparkSession,
@@ -34,7 +33,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     # The file source takes a folder or a pattern, and a table may be a single file.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    batch_bytes = spark.sparkContext.defaultParallelism * BYTES_PER_BATCH_TASK.get(spark)
     schema = read_table(spark, data_dir, name).schema
     return stream_files(spark, pattern, "parquet", schema, maxBytesPerTrigger=batch_bytes)
 

@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from flintmill.plans import all_jobs
-from flintmill.session import HOT_KEY_MIN_ROWS, ROWS_PER_BLOCK
+from flintmill.session import BYTES_PER_BATCH_TASK, HOT_KEY_MIN_ROWS, ROWS_PER_BLOCK
 from flintmill.sources.reports import read_report
 from tests.support import plan_of, sql_rows, stored_rows
 
+# Results must depend neither on the session's zone, here one with daylight saving and half
+# hours, nor on how a stream is cut, here into one batch per file.
+UNHELPFUL_SETTINGS = {"spark.sql.session.timeZone": "America/St_Johns", BYTES_PER_BATCH_TASK.key: 1}
 # Makes small inputs take the paths meant for large ones: salting, sorted blocks, no broadcasts.
 AS_IF_LARGE = {
     HOT_KEY_MIN_ROWS.key: 3,
@@ -58,9 +61,7 @@ class Run:
     def execute(self, spark: SparkSession, data_dir: str, folder: Path) -> Outcome:
         """Run the job in a session of its own, and refuse plans that wouldn't scale."""
         session, job, parameters = spark.newSession(), all_jobs()[self.job], dict(self.parameters)
-        # Jobs must not depend on the session's zone; this one has daylight saving and half hours.
-        session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-        for key, value in AS_IF_LARGE.items() if self.as_if_large else ():
+        for key, value in (UNHELPFUL_SETTINGS | (AS_IF_LARGE if self.as_if_large else {})).items():
             session.conf.set(key, str(value))
         if "output_dir" in inspect.signature(job).parameters:
             parameters["output_dir"] = str(folder)

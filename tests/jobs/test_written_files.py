@@ -137,11 +137,10 @@ def test_running_totals_can_be_queried_by_name(outcome):
 
 @runs("order_catalog_report")
 def test_the_catalog_report_counts_every_columns_gaps(outcome):
+    tables = {name: outcome.table(name) for name in ("customer", "orders", "lineitem")}
     expected = [
         (name, column, len(rows), sum(row[column] is None for row in rows))
-        for name, rows in (
-            (name, outcome.table(name)) for name in ("customer", "orders", "lineitem")
-        )
+        for name, rows in tables.items()
         for column in rows[0]
     ]
     assert_same_rows([(*row[:2], row.n_rows, row.n_null) for row in outcome.rows], expected)

@@ -65,8 +65,9 @@ def _each(column: str, values: list, **shared: object) -> list[dict]:
     return [{column: value, **shared} for value in values]
 
 
-def _lines(topic: str, *lines: str | None) -> list[dict]:
-    return _each("raw_line", list(lines), topic=topic)
+def _trip(start: int, end: int, hour: int) -> dict:
+    time = datetime(2023, 6, 1, hour)
+    return {"bike_id": -1, "start_station": start, "end_station": end, "start_time": time}
 
 
 def _push(**fields: object) -> str:
@@ -83,6 +84,33 @@ def _hit(address: str, referrer: str) -> str:
     return f'{address} - - [04/Mar/2024:10:00:00 +0000] "GET / HTTP/1.1" 200 5 "{referrer}" "x"'
 
 
+ODD_LINES = {
+    "trades": [
+        "2024-03-04 10:00:00,1,007,é,5,1.5,B",
+        "2024-02-30 10:00:00,1,007,é,5,1.5,B",
+        "2024-03-04 24:00:00,1,2,A,5,1,B",
+        "2024-03-04 10:00:60,1,2,A,5,1,B",
+        *(f"2024-03-04 10:00:00,1,2,A,5,{end}" for end in ("1,B\n", "1.,B", "1,b")),
+    ],
+    "weblogs": [
+        *map(_request, ["02:00:00.000", "02:05:00.000", "02:10:00.001", "2:00:00.0"]),
+        *map(_request, ["02:12:00.999", "02:14:01.000", "02:14:01.500"]),
+        _request("03:00:00.000", "/ads/1/2/clickfw/ads/03/4/clickfw", "0404") + " x",
+    ],
+    "access": [
+        *(_hit(address, "-") for address in ["0.0.0.7", "0.0.0.8", "256.0.0.1", "001.2.3.4"]),
+        _hit("::1", "a/b"),
+        _hit("x", "HTTP://x:1/y/z"),
+        "255.255.255.255",
+    ],
+    "repo_events": [
+        *(frame.replace("_", _push()) for frame in ["_", " _ ", "_ x", "_]", "[_]", "_,_", "null"]),
+        _push(actor={"login": 7}),
+        _push(created_at="2024-02-30T00:00:00Z"),
+        _push(payload={"commits": 1}),
+    ],
+    "messages": ["no tab", "ham\t", "\t#A  #a #É\tb #", "SPAM\tx"],
+}
 ODD_ROWS = {
     "activity_readings": [
         *_each("x", NON_FINITE),
@@ -90,20 +118,11 @@ ODD_ROWS = {
         *_each("activity", ["", "STAIRSUP"]),
     ],
     "bike_trips": [
-        {
-            "bike_id": -1,
-            "start_station": a,
-            "end_station": b,
-            "start_time": datetime(2023, 6, 1, hour),
-        }
-        for a, b, hour in [
-            (-1, -2, 1),
-            (-1, -2, 1),
-            (-2, -1, 1),
-            (-2, -1, 2),
-            (-1, -1, 3),
-            (-7, -7, 4),
-        ]
+        *[_trip(-1, -2, hour=1)] * 2,
+        _trip(-2, -1, hour=1),
+        _trip(-2, -1, hour=2),
+        _trip(-1, -1, hour=3),
+        _trip(-7, -7, hour=4),
     ],
     "documents": _each("text", [*AWKWARD_TEXTS, "Straße stop pots\ttops 😀😀😀 😀😀😀\x0b"]),
     "embeddings": _each("embedding", [[], [1.0] * 63, [nan] * 64, [None] * 64, [0.0] * 64]),
@@ -177,30 +196,10 @@ ODD_ROWS = {
         for n, line in enumerate([">x", " >acgtn-*é😀😀😀😀 ", "", "@ACGT", "ac\ngt", "ACGTAC"], 1)
     ],
     "topic_lines": [
-        *_lines("trades", *(f"2024-{day} 10:00:00,1,007,é,5,1.5,B" for day in ("02-30", "03-04"))),
-        *_lines(
-            "trades", *(f"2024-03-04 10:00:00,1,2,A,5,{end}" for end in ("1,B\n", "1.,B", "1,b"))
-        ),
-        *_lines(
-            "trades", "2024-03-04 24:00:00,1,2,A,5,1,B", "2024-03-04 10:00:60,1,2,A,5,1,B", None
-        ),
-        *_lines(
-            "weblogs", *map(_request, ["02:00:00.000", "02:05:00.000", "02:10:00.001", "2:00:00.0"])
-        ),
-        *_lines("weblogs", *map(_request, ["02:12:00.999", "02:14:01.000", "02:14:01.500"])),
-        *_lines(
-            "weblogs", _request("03:00:00.000", "/ads/1/2/clickfw/ads/03/4/clickfw", "0404") + " x"
-        ),
-        *_lines(
-            "access", *(_hit(a, "-") for a in ["0.0.0.7", "0.0.0.8", "256.0.0.1", "001.2.3.4"])
-        ),
-        *_lines("access", _hit("::1", "a/b"), _hit("x", "HTTP://x:1/y/z"), "255.255.255.255", None),
-        *_lines(
-            "repo_events", _push(), _push() + " x", _push() + "]", f"[{_push()}]", f" {_push()} "
-        ),
-        *_lines("repo_events", _push(actor={"login": 7}), _push(created_at="2024-02-30T00:00:00Z")),
-        *_lines("repo_events", f"{_push()},{_push()}", _push(payload={"commits": 1}), "null"),
-        *_lines("messages", "no tab", "ham\t", "\t#A  #a #É\tb #", "SPAM\tx"),
+        {"topic": topic, "raw_line": line} for topic in ODD_LINES for line in [
+            *ODD_LINES[topic],
+            None,
+        ]
     ],
 }
 

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -158,10 +159,11 @@ def test_transfer_between_configured_stores(command, tmp_path):
     assert files_as_rows(tmp_path / "OUT") == [(1, ["x"])]
 
 
-def test_every_job_is_listed(capsys):
+def test_every_job_is_listed_and_documented(capsys):
     main(["list"])
     listing = capsys.readouterr().out
-    assert all(f"{name}(" in listing for name in all_jobs())
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert all(f"{name}(" in listing and f"`{name}`" in guide for name in all_jobs())
 
 
 @pytest.mark.parametrize(

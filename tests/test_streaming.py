@@ -2,6 +2,7 @@
 
 import time
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,8 +15,9 @@ from flintmill.sources.literals import from_records
 from flintmill.sources.reports import read_report
 from flintmill.streaming import sessions
 from flintmill.streaming.folds import cut_capped_sessions
+from flintmill.streaming.replay import replay_in_order
 from flintmill.streaming.runs import StreamRun
-from flintmill.streaming.sinks import LiveTable, keep_totals, publisher
+from flintmill.streaming.sinks import LiveTable, as_kafka_records, keep_totals, publisher
 from flintmill.streaming.sources import Endpoint, sasl_plain_options, stream_files
 from tests.support import assert_same_rows, files_as_rows
 
@@ -135,6 +137,26 @@ def test_alerts_follow_the_running_mean_of_every_country(tmp_path, run, deliver)
     assert alerted == [{"falls", "idle"}, {"idle", "rises"}]
 
 
+def test_a_replay_delivers_every_row_once_in_rising_batches(spark, tmp_path):
+    batches = []
+
+    def note(batch, batch_id):
+        batches.append(sorted(row.clock for row in batch.collect()))
+
+    rows = spark.range(100, numPartitions=3).select((F.col("id") % 25).alias("clock"))
+    replay_in_order(
+        rows, "clock", lambda s, run: run.each_batch(s, "append", note), str(tmp_path), 5
+    )
+    assert len(batches) == 5 and sum(batches, []) == sorted(n % 25 for n in range(100))
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(batches))
+
+
+def test_further_columns_become_record_headers(spark):
+    stamped = from_records(spark, [("k", "v", 7)], "key string, value string, seen int")
+    assert as_kafka_records(stamped).collect() == [("k", "v", [("seen", b"7")])]
+    assert as_kafka_records(stamped.drop("seen")).collect() == [("k", "v", [])]
+
+
 def test_a_timed_run_keeps_going_until_it_is_stopped(spark, tmp_path):
     writer = Endpoint.parse("rate://50").read_lines(spark).writeStream.format("memory").queryName(
         "ticks"
