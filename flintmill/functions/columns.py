@@ -1,7 +1,7 @@
 """Small conveniences for building column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -38,6 +38,33 @@ def classify(rules: Iterable[tuple[Column, object]], default: object = None) ->
     return F.lit(default) if decision is None else decision.otherwise(default)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, computing `value` only once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def tally(array: ColumnOrName, value: str, count: str) -> Column:
+    """An array's distinct non-null elements in order, as structs of `value` and its `count`.
+
+    Counting within the row spares the shuffle that exploding and grouping would need.
+    """
+
+    def count_runs(ordered: Column) -> Column:
+        def run_end(element: Column, index: Column) -> Column:
+            return F.when(~element.eqNullSafe(F.get(ordered, index + 1)), index + 1)
+
+        def runs(ends: Column) -> Column:
+            def run(end: Column, index: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, index - 1), F.lit(0))
+                return record(**{value: F.get(ordered, end - 1), count: length.cast("long")})
+
+            return F.transform(ends, run)
+
+        return let(F.array_compact(F.transform(ordered, run_end)), runs)
+
+    return let(F.sort_array(F.array_compact(array)), count_runs)
+
+
 def evaluated_once(column: Column) -> Column:
     """Select a costly expression so that later filters and projections don't recompute it.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import ColumnOrName, as_column
+from flintmill.functions.columns import ColumnOrName, as_column, let
 
 
 def parse_whole_json(text: ColumnOrName) -> Column:
@@ -21,7 +21,7 @@ def parse_whole_json(text: ColumnOrName) -> Column:
         ends_with_marker = F.try_variant_get(F.get(parsed, 1), "$", "bigint") == marker
         return F.when((F.size(parsed) == 2) & ends_with_marker, F.get(parsed, 0))
 
-    return F.get(F.transform(F.array(values), sole_value), 0)
+    return let(values, sole_value)
 
 
 def json_field(value: ColumnOrName, path: str, json_type: str = "string") -> Column:

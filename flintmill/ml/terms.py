@@ -1,5 +1,6 @@
 """Turning tokenised documents into vectors. Frames have a unique document key and `tokens`."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Word2Vec
@@ -7,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import present
+from flintmill.functions.columns import evaluated_once, tally
 from flintmill.ml.training import SEED
 from flintmill.operators.joins import join_lookup
 from flintmill.operators.quantiles import accumulate_counts, value_counts
@@ -21,8 +22,7 @@ def _smoothed_idf(documents: DataFrame, doc_count: Column) -> Column:
 
 def term_counts(documents: DataFrame, key: str) -> DataFrame:
     """The `term_count` of each `term` in each document."""
-    terms = documents.select(key, F.explode_outer("tokens").alias("term")).where(present("term"))
-    return terms.groupBy(key, "term").agg(F.count("*").alias("term_count"))
+    return documents.select(key, F.inline(tally("tokens", "term", "term_count")))
 
 
 def vocabulary(counts: DataFrame, size: int, min_documents: int = 1) -> DataFrame:
@@ -60,26 +60,28 @@ def hashed_vectors(
     A token's slot is a hash of its text, so no vocabulary is built. Slots used by fewer than
     `min_documents` weigh 0.
     """
-    slot = F.when(F.isnotnull("token"), F.pmod(F.xxhash64("token"), F.lit(n_slots)).cast("int"))
-    # A document without tokens passes through as one row with a null slot.
-    counts = store_table(
-        documents.select(key, F.explode_outer("tokens").alias("token"))
-        .groupBy(key, slot.alias("slot"))
-        .agg(F.count("token").alias("n"))
-    )
+    hashed = F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(n_slots)))
+    entries = evaluated_once(tally(hashed, "slots", "counts")).alias("entries")
+    tallied = documents.select(key, entries)
+    vectors = store_table(tallied.select(key, "entries.slots", "entries.counts"))
     doc_count = F.col("count")
-    idf = F.when(doc_count >= min_documents, _smoothed_idf(documents, doc_count)).otherwise(0.0)
-    rarity = counts.groupBy("slot").count().select("slot", idf.alias("idf"))
-    entry = F.struct("slot", "n", (F.col("n") * F.col("idf")).alias("weight"))
-    return (
-        join_lookup(counts, rarity, ["slot"])
-        .groupBy(key)
-        .agg(
-            F.sum("n").alias("n_tokens"),
-            F.sort_array(F.collect_list(F.when(F.isnotnull("slot"), entry))).alias("entries"),
-        )
-        .select(key, "n_tokens", "entries.slot", "entries.n", "entries.weight")
-        .toDF(key, "n_tokens", "slots", "counts", "weights")
+    rarity = dict(
+        vectors.select(F.explode("slots").alias("slot"))
+        .groupBy("slot")
+        .count()
+        .where(doc_count >= min_documents)
+        .select("slot", _smoothed_idf(vectors, doc_count))
+        .collect()
+    )
+    # One weight per slot, as a constant array, lets every document be weighed where it lies.
+    as_text = json.dumps([rarity.get(slot, 0.0) for slot in range(n_slots)])
+    idf = F.from_json(F.lit(as_text), "array<double>")
+    return vectors.select(
+        key,
+        F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_tokens"),
+        "slots",
+        "counts",
+        F.zip_with("slots", "counts", lambda slot, n: n * idf[slot]).alias("weights"),
     )
 
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import ColumnOrName, as_column
+from flintmill.functions.columns import ColumnOrName, as_column, tally
 from flintmill.functions.text import SPACE, UNICODE_WHITE_SPACE, ngrams, tokens
 from flintmill.operators.joins import with_group_totals
 from flintmill.workspace import store_table
@@ -119,12 +119,8 @@ def weigh_words(df: DataFrame, document: str, text: str, min_length: int = 1) ->
 
     `document` identifies the rows of `df`. Words are separated by Unicode white space.
     """
-    frequencies = store_table(
-        df.select(document, F.explode(F.split(text, UNICODE_WHITE_SPACE)).alias("word"))
-        .where(F.length("word") >= max(min_length, 1))
-        .groupBy(document, "word")
-        .agg(F.count("*").alias("tf"))
-    )
+    pieces = df.select(document, F.inline(tally(tokens(text, UNICODE_WHITE_SPACE), "word", "tf")))
+    frequencies = store_table(pieces.where(F.length("word") >= min_length))
     idf = F.log10(df.agg(F.count("*")).scalar() / F.col("holders"))
     return with_group_totals(frequencies, ["word"], holders=F.count("*")).select(
         document, "word", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("tf_idf")

@@ -13,13 +13,16 @@ from pyspark.sql import SparkSession
 
 _OVERRIDE_LOCKS: WeakKeyDictionary = WeakKeyDictionary()
 
-SESSION_DEFAULTS = {
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops and micro-batches run the same generated code again and again; compile it only once.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -57,11 +60,22 @@ def start_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Return the running session, or start one. Without `master`, spark-submit chooses it."""
+    """Return the running session, or start one. Without `master`, spark-submit chooses it.
+
+    `SQL_DEFAULTS` apply only where neither `settings` nor the cluster's configuration has chosen.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in where_unset(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def where_unset(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
+    """Those of the `defaults` for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def is_single_process(spark: SparkSession) -> bool:

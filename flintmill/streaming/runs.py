@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from flintmill.session import is_single_process, overridden
+from flintmill.session import is_single_process, overridden, where_unset
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def _state_settings(spark: SparkSession) -> dict[str, object]:
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
         **(_SINGLE_PROCESS_SETTINGS if is_single_process(spark) else _CLUSTER_SETTINGS),
     }
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return where_unset(spark, defaults)
 
 
 def _summary(progress: StreamingQueryProgress) -> dict[str, object]:

@@ -18,6 +18,11 @@ def test_groups_are_cut_down_before_they_are_shuffled(outcome):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(outcome.result))
 
 
+@runs(["hashed_term_vectors", "orders_stratified_sample", "skewed_customer_join"])
+def test_the_large_table_is_not_shuffled(outcome):
+    assert "hashpartitioning" not in plan_of(outcome.result)
+
+
 @runs(["customer_month_activity", "customer_year_baskets"])
 def test_date_ranges_reach_the_scan(outcome):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual", plan_of(outcome.result))

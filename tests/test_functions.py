@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flintmill.functions import dates, numbers, text, vectors
+from flintmill.functions.columns import tally
 from flintmill.functions.json_text import json_field, parse_whole_json
 from flintmill.functions.randomness import poisson
 
@@ -76,6 +77,11 @@ def test_substrings_overlap_and_count_code_points(spark):
     assert_maps(spark, lambda value: text.substrings(value, 2), expected)
 
 
+def test_a_tally_counts_within_the_row(spark):
+    expected = {"b a b  b": [("a", 1), ("b", 3)], "a": [("a", 1)], "": []}
+    assert_maps(spark, lambda value: tally(text.tokens(value), "word", "n"), expected)
+
+
 def test_short_texts_have_no_ngrams(spark):
     expected = {"a b  c d": [("a", "b", "c"), ("b", "c", "d")], "a": [], None: []}
     assert_maps(spark, lambda value: text.ngrams(text.tokens(value), "xyz"), expected)
