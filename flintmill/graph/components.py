@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from flintmill.functions.columns import record
 from flintmill.graph.iteration import adjacency, iterations
 from flintmill.graph.paths import keep_best
-from flintmill.graph.structure import both_ways, is_loop, reverse, undirected, vertices_of
+from flintmill.graph.structure import (
+    both_ways,
+    is_loop,
+    join_ends,
+    reverse,
+    undirected,
+    vertices_of,
+)
 from flintmill.operators.joins import Lookup, join_lookup, with_group_totals
 from flintmill.workspace import materialize, materialize_counted, store_table
 
@@ -27,13 +34,6 @@ def _name_by_smallest(members: DataFrame) -> DataFrame:
     return with_group_totals(materialize(members), ["leader"], **totals).drop("leader")
 
 
-def _with_leaders(edges: DataFrame, leaders: Lookup) -> DataFrame:
-    """Add the `leader` of both ends of each edge, as `src_leader` and `dst_leader`."""
-    for end in ("src", "dst"):
-        edges = leaders.join(edges, [end], "inner", renamed={"id": end, "leader": f"{end}_leader"})
-    return edges
-
-
 def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Each vertex's `component` and `component_size`, ignoring the direction of edges.
 
@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
         if merges.n_rows == 0:
             break
         levels.append(merges.table)
-        merged = _with_leaders(links, merges).select("src_leader", "dst_leader").toDF("src", "dst")
+        merged = join_ends(links, merges).select("src_leader", "dst_leader").toDF("src", "dst")
         links = store_table(undirected(merged))
 
     # Resolving from the last, smallest level backwards joins each large table only once.
@@ -114,9 +114,8 @@ def strong_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
         settled = relatives.table.where(F.col("leader.ancestor") == F.col("leader.descendant"))
         found = found.union(settled.select("id", "leader.ancestor"))
         is_open = F.col("src_leader.ancestor") != F.col("src_leader.descendant")
-        remaining = _with_leaders(links, relatives).where(
-            is_open & (F.col("src_leader") == F.col("dst_leader"))
-        )
+        ends_agree = F.col("src_leader") == F.col("dst_leader")
+        remaining = join_ends(links, relatives).where(is_open & ends_agree)
         links = store_table(remaining.select("src", "dst"))
     leader = F.coalesce(F.max("leader"), "id").alias("leader")
     return _name_by_smallest(found.groupBy("id").agg(leader))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flintmill.functions.columns import record
 from flintmill.functions.dates import MICROS_PER_SECOND, epoch_micros
 from flintmill.functions.numbers import floor_divide
-from flintmill.graph.structure import both_ways, is_loop, undirected
+from flintmill.graph.structure import both_ways, is_loop, join_ends, undirected
 from flintmill.operators.joins import Lookup, join_lookup
 from flintmill.operators.windows import OrderedGroups
 from flintmill.workspace import materialize
@@ -26,11 +26,10 @@ def triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     both ends of a link (Schank and Wagner, 2005).
     """
     links = materialize(undirected(edges, by))
-    degrees = Lookup(both_ways(links).groupBy(*by, F.col("src").alias("id")).count())
-    for end in ("src", "dst"):
-        links = degrees.join(links, [*by, end], renamed={"id": end, "count": f"{end}_degree"})
+    ends = both_ways(links).groupBy(*by, F.col("src").alias("id"))
+    degrees = Lookup(ends.agg(F.count("*").alias("degree")))
     points_up = F.col("src_degree") <= F.col("dst_degree")
-    oriented = links.select(
+    oriented = join_ends(links, degrees, by).select(
         *by,
         F.when(points_up, F.col("src")).otherwise(F.col("dst")).alias("src"),
         F.when(points_up, F.col("dst")).otherwise(F.col("src")).alias("dst"),
@@ -54,13 +53,12 @@ def _cycle_legs(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     routes = Lookup(edges.groupBy(*by, "src", "dst").agg(span.alias("span")))
     loops, others = routes.table.where(is_loop()), routes.table.where(~is_loop())
     both_directions = F.array(record(a="a", b="b", c="c"), record(a="a", b="c", c="b"))
-    rings = triangles(others, by).select(*by, F.inline(both_directions))
-    rings = rings.union(
-        others.join(loops, [*by, "src"], "left_semi").select(*by, "src", "dst", "src")
-    )
+    around_triangles = triangles(others, by).select(*by, F.inline(both_directions))
+    beside_loops = others.join(loops, [*by, "src"], "left_semi").select(*by, "src", "dst", "src")
+    rings = candidates = materialize(around_triangles.union(beside_loops))
     for side in _SIDES:
         names = {"src": side[0], "dst": side[1], "span": side}
-        rings = routes.join(rings, [*by, *side], "inner", renamed=names)
+        rings = routes.join(rings, [*by, *side], "inner", renamed=names, keys_from=candidates)
 
     def walk_along(sides: Sequence[str]) -> Column:
         a, b, c = (F.col(side[0]) for side in sides)

@@ -37,20 +37,24 @@ def undirected(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return edges.where(~is_loop()).select(*by, *named(ends)).distinct()
 
 
+def join_ends(edges: DataFrame, vertices: Lookup, by: Sequence[str] = ()) -> DataFrame:
+    """Add the attributes of both end vertices as `src_NAME` and `dst_NAME`; drop dangling edges."""
+    attributes = [name for name in vertices.table.columns if name not in (*by, "id")]
+    joined = edges
+    for end in ("src", "dst"):
+        names = {"id": end, **{name: f"{end}_{name}" for name in attributes}}
+        joined = vertices.join(joined, [*by, end], "inner", renamed=names, keys_from=edges)
+    return joined
+
+
 def subgraph(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """The edges with both ends among the `id` values of `vertices`."""
-    kept = Lookup(vertices.select("id").distinct())
-    for end in ("src", "dst"):
-        edges = kept.join(edges, [end], "left_semi", renamed={"id": end}).select(edges.columns)
-    return edges
+    return join_ends(edges, Lookup(vertices.select("id").distinct())).select(edges.columns)
 
 
 def triplets(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Each edge with the vertex rows of its ends, as structs named `source` and `target`."""
-    rows = Lookup(vertices.select("id", F.struct("*").alias("vertex")))
-    for end, name in (("src", "source"), ("dst", "target")):
-        edges = rows.join(edges, [end], "inner", renamed={"id": end, "vertex": name})
-    return edges
+    """Each edge with the vertex rows of its ends, as the structs `src_vertex` and `dst_vertex`."""
+    return join_ends(edges, Lookup(vertices.select("id", F.struct("*").alias("vertex"))))
 
 
 def aggregate_messages(

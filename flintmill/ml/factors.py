@@ -61,7 +61,9 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame, user: str, item: str) -> DataFrame:
         """Add `prediction`, which is null for a user or item that the model hasn't seen."""
-        joined = self.users.join(pairs, [user], renamed={"id": user, "features": "_user"})
-        joined = self.items.join(joined, [item], renamed={"id": item, "features": "_item"})
+        joined = pairs
+        for factors, key, name in ((self.users, user, "_user"), (self.items, item, "_item")):
+            names = {"id": key, "features": name}
+            joined = factors.join(joined, [key], renamed=names, keys_from=pairs)
         terms = (F.col("_user")[i].cast("double") * F.col("_item")[i] for i in range(self.rank))
         return joined.select(*pairs.columns, sum(terms).alias("prediction"))

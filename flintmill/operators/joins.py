@@ -127,12 +127,18 @@ class Lookup:
         how: str = "left",
         null_safe: bool = False,
         renamed: Mapping[str, str] | None = None,
+        keys_from: DataFrame | None = None,
     ) -> DataFrame:
-        """Join `rows` to the table, after giving its columns the `renamed` names."""
+        """Join `rows` to the table, after giving its columns the `renamed` names.
+
+        In a chain of joins, `keys_from` names the rows as they were before it, so that looking
+        for hot keys doesn't run the earlier joins.
+        """
         table = self.table.toDF(*((renamed or {}).get(name, name) for name in self.table.columns))
         if self.is_small:
             return _equi_join(rows, F.broadcast(table), on, how, null_safe)
-        return join_salted(rows, table, on, how, null_safe)
+        hot = hot_keys(rows if keys_from is None else keys_from, on)
+        return _equi_join(rows, table, on, how, null_safe, hot)
 
 
 def join_lookup(

@@ -58,8 +58,8 @@ def busy_station_neighbours(
     return by_station(
         aggregate_messages(
             triplets(routes, traffic.where(F.col("trips") >= min_trips)),
-            to_src=F.col("target.trips"),
-            to_dst=F.col("source.trips"),
+            to_src=F.col("dst_vertex.trips"),
+            to_dst=F.col("src_vertex.trips"),
             n_routes=F.count("*"),
             busiest_neighbour_trips=F.max("message"),
         )

@@ -11,7 +11,7 @@ from flintmill.operators.series import fill_periods
 from flintmill.plans import job
 from flintmill.plans.invoices.inputs import in_years, invoice_lines, line_value
 from flintmill.sources.files import delimited, write_files
-from flintmill.workspace import job_folder
+from flintmill.workspace import job_folder, materialize
 
 
 @job
@@ -23,7 +23,7 @@ def customer_purchase_stats(
     The figures are also written as text lines with `#` between fields.
     """
     spent, quantity = money_sum(line_value()), F.sum("quantity")
-    stats = (
+    stats = materialize(
         invoice_lines(spark, data_dir)
         .where(present("customer_id", "quantity", "unit_price"))
         .groupBy("customer_id")

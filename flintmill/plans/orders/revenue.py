@@ -11,7 +11,7 @@ from flintmill.functions.numbers import money_sum, or_zero
 from flintmill.operators.joins import with_group_totals
 from flintmill.operators.ranking import top_k_per_group
 from flintmill.plans import job
-from flintmill.plans.orders.inputs import finished_orders, is_finished, order_lines
+from flintmill.plans.orders.inputs import finished_orders, is_finished, order_amounts, order_lines
 from flintmill.sources.catalog import Database
 from flintmill.sources.files import delimited, write_files
 from flintmill.sources.tables import read_table
@@ -44,9 +44,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished orders and their revenue by day, rolled up to month, year and a grand total."""
     # Totalling each order first turns a distinct count at four grains into a plain sum.
     daily = (
-        order_lines(spark, data_dir)
-        .groupBy("o_orderkey")
-        .agg(F.sum("amount").alias("amount"))
+        order_amounts(spark, data_dir)
         .join(finished_orders(spark, data_dir), "o_orderkey")
         .groupBy("order_date")
         .agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
@@ -73,15 +71,18 @@ def top_customer_products(
         F.col("o_custkey").alias("c_custkey"),
         month_start("o_orderdate").alias("order_month"),
     )
-    sales = order_lines(spark, data_dir).join(orders, "o_orderkey")
     valuable = (
-        sales.groupBy("c_custkey")
+        order_amounts(spark, data_dir)
+        .join(orders, "o_orderkey")
+        .groupBy("c_custkey")
         .agg(F.sum("amount").alias("total"))
         .where(F.col("total") >= min_revenue)
         .join(read_table(spark, data_dir, "customer"), "c_custkey")
     )
     revenue = (
-        sales.join(read_table(spark, data_dir, "part"), F.col("l_partkey") == F.col("p_partkey"))
+        order_lines(spark, data_dir)
+        .join(orders, "o_orderkey")
+        .join(read_table(spark, data_dir, "part"), F.col("l_partkey") == F.col("p_partkey"))
         .groupBy("c_custkey", "order_month", "p_name")
         .agg(money_sum("amount").alias("revenue"))
     )

@@ -9,6 +9,7 @@ from flintmill.plans import job
 from flintmill.plans.topics.inputs import topic_lines
 from flintmill.sources.line_formats import ipv4_number, parse_access_log
 from flintmill.sources.tables import read_table
+from flintmill.workspace import materialize
 
 _NO_REFERRER = "-"
 
@@ -33,8 +34,9 @@ def access_log_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    address = ipv4_number(F.substring_index("raw_line", " ", 1))
-    return topic_lines(spark, data_dir, "access").select("line_id", address.alias("ip_number"))
+    """Each request's `ip_number`, stored so that the joins don't read the long lines again."""
+    address = ipv4_number(F.substring_index("raw_line", " ", 1)).alias("ip_number")
+    return materialize(topic_lines(spark, data_dir, "access").select("line_id", address))
 
 
 @job
