@@ -15,12 +15,13 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.tuning import CrossValidator, TrainValidationSplit
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from flintmill.functions.columns import ColumnOrName
 from flintmill.functions.randomness import uniform, uniform_int
 from flintmill.functions.text import sql_name
-from flintmill.workspace import materialize_counted
+from flintmill.workspace import materialize, materialize_counted
 
 SEED = 42
 
@@ -106,9 +107,12 @@ def tune(
 ) -> tuple[list[float], Model]:
     """The held-out metric of each parameter value, and the best model refitted on all rows.
 
-    Folds follow from `key`, so they are the same for all values and on every run. Without
-    `n_folds`, a single 75/25 split is used.
+    Folds follow from `key`, so they are the same for all values and on every run. A fold's equal
+    examples are merged into one weighted row, since the search reads them hundreds of times.
+    Without `n_folds`, a single 75/25 split is used.
     """
+    estimator = estimator.copy().setWeightCol("count")
+    evaluator = evaluator.copy().setWeightCol("count")
     search = {
         "estimator": estimator,
         "estimatorParamMaps": [{estimator.getParam(parameter): value} for value in values],
@@ -117,8 +121,11 @@ def tune(
         "seed": SEED,
     }
     if n_folds is None:
-        split = TrainValidationSplit(trainRatio=0.75, **search).fit(rows)
+        single = rows.withColumn("count", F.lit(1))
+        split = TrainValidationSplit(trainRatio=0.75, **search).fit(single)
         return list(map(float, split.validationMetrics)), split.bestModel
-    folded = rows.withColumn("fold", uniform_int(n_folds, SEED, "fold", key))
+    fold = uniform_int(n_folds, SEED, "fold", key).alias("fold")
+    example = [estimator.getFeaturesCol(), estimator.getLabelCol()]
+    folded = materialize(rows.groupBy(fold, *example).count())
     folds = CrossValidator(numFolds=n_folds, foldCol="fold", **search).fit(folded)
     return list(map(float, folds.avgMetrics)), folds.bestModel

@@ -1,8 +1,10 @@
-"""Which movies are rated most, and how well that predicts what users like."""
+"""Which movies are rated most and when, and how well that predicts what users like."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import present
+from flintmill.functions.dates import from_epoch_seconds
 from flintmill.ml import metrics
 from flintmill.operators.joins import with_group_totals
 from flintmill.operators.ranking import top_k
@@ -25,6 +27,21 @@ def most_rated_movies(spark: SparkSession, data_dir: str, *, n: int = 10) -> Dat
     return rank_by_ratings(read_table(spark, data_dir, "ratings"), n)
 
 
+@job
+def ratings_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ratings are given, and how high, in each UTC hour of each weekday."""
+    moment = from_epoch_seconds("rated_at")
+    return (
+        read_table(spark, data_dir, "ratings")
+        .where(present("rated_at", "rating"))
+        .groupBy(F.dayname(moment).alias("weekday"), F.hour(moment).alias("hour"))
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.avg(F.col("rating").cast("double")).alias("mean_rating"),
+        )
+    )
+
+
 @job
 def ranking_metrics(
     spark: SparkSession, data_dir: str, *, list_length: int = 15, liked_above: float = 2.5

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.functions.columns import record
+from flintmill.functions.numbers import parse_money
 from flintmill.functions.text import phone_parts
 from flintmill.operators.cleaning import flatten_structs
 from flintmill.operators.joins import join_array
@@ -24,6 +25,21 @@ def employee_mentor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("employee_id", "mentor_id", "employee", "mentor")
 
 
+@job
+def employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A printable entry per employee: name, salary, e-mail domains and the kinds of phone held."""
+    domains = F.transform("emails", lambda email: F.lower(F.regexp_extract(email, "@([^@]+)", 1)))
+    phones = F.map_filter("phones", lambda _, number: number.isNotNull())
+    return read_table(spark, data_dir, "employees").select(
+        "employee_id",
+        F.concat_ws(", ", F.upper("second_name"), F.trim("first_name")).alias("listed_as"),
+        F.format_number(F.round(parse_money("salary_text")), 0).alias("salary"),
+        F.array_sort(F.array_except(F.array_compact(domains), F.lit([""]))).alias("email_domains"),
+        F.array_sort(F.map_keys(phones)).alias("phone_kinds"),
+        F.nvl2("address", F.lit("known"), F.lit("missing")).alias("address_status"),
+    )
+
+
 @job
 def employee_contacts_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per e-mail address or phone, with phone numbers split into their parts."""
