@@ -57,8 +57,9 @@ def from_epoch_micros(micros: ColumnOrName) -> Column:
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
-    """The time that many whole seconds after 1970."""
-    return from_epoch_micros(as_column(seconds).cast("long") * MICROS_PER_SECOND)
+    """The time that many whole seconds after 1970; null beyond what a timestamp can hold."""
+    micros = F.try_multiply(as_column(seconds).cast("long"), F.lit(MICROS_PER_SECOND))
+    return from_epoch_micros(micros)
 
 
 def from_instant(instant: ColumnOrName) -> Column:

@@ -94,7 +94,10 @@ def mean_word_vectors(documents: DataFrame, size: int, max_words: int = 1_000_00
     counts = documents.select(F.explode("tokens").alias("term")).groupBy("term").count()
     frequencies = accumulate_counts(value_counts(counts, "count"), "count").rows()
     at_least_as_common = F.col("n_total") - F.col("n_through") + F.col("n")
-    too_rare = frequencies.where(at_least_as_common > max_words).agg(F.max("count")).first()[0]
+    left_out = F.when(at_least_as_common > max_words, F.col("count"))
+    n_words, too_rare = frequencies.agg(F.sum("n"), F.max(left_out)).first()
+    if not n_words:
+        return documents.withColumn("vector", F.array_repeat(F.lit(0.0), size))
     embedder = Word2Vec(
         inputCol="tokens",
         outputCol="vector",

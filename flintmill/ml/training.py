@@ -45,20 +45,22 @@ def save_and_reload(model: Model, path: str) -> Model:
     return type(model).load(path)
 
 
-def _category_stages(texts: Sequence[str], one_hot: bool) -> tuple[list, dict[str, str]]:
-    """The stages that encode text columns, and the column that then stands in for each."""
-    tagged = [f"{name}_tagged" for name in texts]
-    indexed = [f"{name}_index" for name in texts]
-    flagged = [f"{name}_flags" for name in texts]
+def _category_stages(categories: Sequence[str], one_hot: bool) -> tuple[list, dict[str, str]]:
+    """The stages that encode category columns, and the column that then stands in for each."""
+    tagged = [f"{name}_tagged" for name in categories]
+    indexed = [f"{name}_index" for name in categories]
+    flagged = [f"{name}_flags" for name in categories]
     # The tag keeps an empty category from becoming an empty, and thus invalid, slot name.
-    tags = (f"concat('=', {sql_name(old)}) AS {sql_name(new)}" for old, new in zip(texts, tagged))
+    tags = (
+        f"concat('=', {sql_name(old)}) AS {sql_name(new)}" for old, new in zip(categories, tagged)
+    )
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(tags)} FROM __THIS__"),
         StringIndexer(inputCols=tagged, outputCols=indexed, handleInvalid="keep"),
     ]
     if one_hot:
         stages.append(OneHotEncoder(inputCols=indexed, outputCols=flagged))
-    return stages, dict(zip(texts, flagged if one_hot else indexed))
+    return stages, dict(zip(categories, flagged if one_hot else indexed))
 
 
 @dataclass(frozen=True)
@@ -70,19 +72,27 @@ class Encoding:
     most_categories: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], one_hot: bool = True) -> Self:
+    def fit(
+        cls, rows: DataFrame, columns: Sequence[str], one_hot: bool = True, max_codes: int = 0
+    ) -> Self:
         """Learn the categories. Trees take them as one index each, other models need `one_hot`.
 
-        A category that fitting didn't see gets an index of its own, or no indicator.
+        A category that fitting didn't see gets an index of its own, or no indicator. A numeric
+        column with at most `max_codes` distinct values is taken for a category too.
         """
-        texts = [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
-        stages, stand_ins = _category_stages(texts, one_hot) if texts else ([], {})
+        categories = [
+            name for name in columns if isinstance(rows.schema[name].dataType, StringType)
+        ]
+        if max_codes and (numbers := [name for name in columns if name not in categories]):
+            n_distinct = rows.agg(*map(F.count_distinct, numbers)).first()
+            categories += [name for name, n in zip(numbers, n_distinct) if n <= max_codes]
+        stages, stand_ins = _category_stages(categories, one_hot) if categories else ([], {})
         inputs = [stand_ins.get(name, name) for name in columns]
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")
         model = Pipeline(stages=[*stages, assembler]).fit(rows)
 
         indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
-        labels = dict(zip(texts, indexers[0].labelsArray)) if indexers else {}
+        labels = dict(zip(categories, indexers[0].labelsArray)) if indexers else {}
         slots = (labels.get(name, [""]) if one_hot else [""] for name in columns)
         slot_names = [name + label for name, each in zip(columns, slots) for label in each]
         return cls(model, slot_names, max(map(len, labels.values()), default=0) + 1)

@@ -10,7 +10,7 @@ SELECT flight_id, delay,
            AS last_delay,
        (sum(delay) OVER schedule)::BIGINT AS running_delay,
        (sum(delay) OVER (schedule ROWS 3 PRECEDING))::BIGINT AS last_four_delay,
-       (sum(delay) OVER (PARTITION BY fl_date, origin ORDER BY crs_dep_time
+       (sum(delay) OVER (PARTITION BY fl_date, origin ORDER BY crs_dep_time::BIGINT
                          RANGE 100 PRECEDING))::BIGINT AS last_hour_delay
 FROM timed
 WINDOW schedule AS (PARTITION BY fl_date, origin ORDER BY crs_dep_time, flight_id)

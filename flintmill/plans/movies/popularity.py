@@ -33,7 +33,7 @@ def ratings_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     moment = from_epoch_seconds("rated_at")
     return (
         read_table(spark, data_dir, "ratings")
-        .where(present("rated_at", "rating"))
+        .where(present(moment, "rating"))
         .groupBy(F.dayname(moment).alias("weekday"), F.hour(moment).alias("hour"))
         .agg(
             F.count("*").alias("n_ratings"),

@@ -33,7 +33,7 @@ WRITE_OPTIONS = {
     "json": _EXACT_TIMES,
 }
 # With a null marker that no text holds, a bare empty field is null and a quoted one is empty.
-READ_OPTIONS = {"csv": {"header": True, "escape": '"', "nullValue": "\uffff"}}
+READ_OPTIONS = {"csv": {"header": True, "escape": '"', "nullValue": "\uffff no value \uffff"}}
 
 
 def write_files(

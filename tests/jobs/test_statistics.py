@@ -86,7 +86,7 @@ def test_principal_components(outcome):
     assert_same_rows(outcome.rows, expected, tolerance=1e-7)
 
 
-@runs(["principal_components", "gene_pair_correlation"], "empty")
+@runs(["principal_components", "gene_pair_correlation", "word_vectors"], "empty")
 def test_no_measurements_give_no_rows(outcome):
     assert outcome.rows == []
 

@@ -57,6 +57,7 @@ AWKWARD_TEXTS = [
     "NA",
     "007",
     "é😀",
+    "\uffff",
 ]
 NON_FINITE = [nan, inf, -inf]
 
@@ -123,8 +124,9 @@ ODD_ROWS = {
         _trip(-2, -1, hour=2),
         _trip(-1, -1, hour=3),
         _trip(-7, -7, hour=4),
+        _trip(2**63 - 1, -(2**63), hour=5),
     ],
-    "documents": _each("text", [*AWKWARD_TEXTS, "Straße stop pots\ttops 😀😀😀 😀😀😀\x0b"]),
+    "documents": _each("text", [*AWKWARD_TEXTS, "Straße\u00a0stop\u2003pots\ttops 😀😀😀 😀😀😀\x0b"]),
     "embeddings": _each("embedding", [[], [1.0] * 63, [nan] * 64, [None] * 64, [0.0] * 64]),
     "employees": [
         *({"first_name": text, "country": text, "gender": text} for text in AWKWARD_TEXTS),
@@ -155,6 +157,7 @@ ODD_ROWS = {
         *_each("dep_delay", ["+5", "5.0", " 5", "5\n", "1234567890", "-0", "007"]),
         {"fl_date": date(2007, 1, 1), "carrier": "ONE", "dep_delay": "1", "arr_delay": "1"},
         {"carrier": "GAPS", "dep_delay": "NA", "arr_delay": "", "crs_dep_time": -50},
+        *_each("crs_dep_time", [-(2**31), 2**31 - 1]),
     ],
     "gene_values": [
         {"gene_id": gene, "patient_id": f"odd{n}", "biomarker_value": Decimal(value)}
@@ -190,6 +193,7 @@ ODD_ROWS = {
         *_each("brand", ["", "a/b"]),
         {"stock_code": "new", "load_no": 30, "description": "RED", "list_price": Decimal("-0.10")},
     ],
+    "ratings": [{"user_id": 2**63 - 1, "movie_id": -(2**63)}, *_each("rated_at", [-5, 2**63 - 1])],
     "sequence_lines": [
         {"file_name": name, "line_no": n, "raw_line": line}
         for name in ["a b+%41/é:.fasta", "_hidden.fasta", "loud.FASTA", "cut.fastq"]

@@ -86,6 +86,12 @@ def test_empty_and_unseen_categories_are_encoded(spark):
     ]
 
 
+def test_numbers_with_few_values_can_be_categories(spark):
+    rows = from_records(spark, [(4, 1), (4, 2), (6, 3)], "cylinders int, weight int")
+    encoding = Encoding.fit(rows, rows.columns, max_codes=2)
+    assert encoding.slot_names == ["cylinders=4", "cylinders=6", "weight"]
+
+
 def test_fitting_on_nothing_fails_clearly(spark):
     with pytest.raises(ValueError, match="no rows"):
         store_examples(spark.range(0))
