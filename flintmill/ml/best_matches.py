@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flintmill.operators.joins import cogroup
 from flintmill.operators.matrices import as_matrix
 from flintmill.operators.ranking import top_k_per_group
-from flintmill.session import ROWS_PER_BLOCK, shuffle_partitions
+from flintmill.session import ROWS_PER_BLOCK
 from flintmill.workspace import materialize
 
 # These bound what every task holds. They affect how much is pruned, never the result.
@@ -138,12 +139,7 @@ def best_matches(queries: DataFrame, candidates: DataFrame, size: int, k: int) -
     visited = filed.join(visits.select("cell", "shard", "n_tiles").distinct(), "cell")
     visited = visited.withColumn("tile", F.pmod(F.xxhash64("id"), "n_tiles"))
 
-    piece = ["cell", "tile", "shard"]
-    left, right = (
-        side.toDF(*side.columns).repartition(shuffle_partitions(spark), *piece).groupBy(*piece)
-        for side in (visitors, visited)
-    )
-    scored = left.cogroup(right).applyInArrow(
+    scored = cogroup(visitors, visited, ["cell", "tile", "shard"]).applyInArrow(
         lambda some, tile: _best_in_tile(some, tile, size, k), "id long, match long, score double"
     )
     return top_k_per_group(scored, ["id"], [F.desc("score"), "match"], k)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flintmill.functions.columns import present
 from flintmill.functions.numbers import floor_divide
 from flintmill.functions.statistics import correlation_p_value, normalized_product
+from flintmill.operators.joins import cogroup
 from flintmill.operators.windows import OrderedGroups
 from flintmill.session import ROWS_PER_BLOCK, shuffle_partitions
 from flintmill.workspace import materialize
@@ -112,22 +113,17 @@ def _cut_into_bands(cells: DataFrame) -> DataFrame:
 def _rank_against_partners(banded: DataFrame) -> DataFrame:
     """Give each cell one rank per partner: its centred rank among the samples they share."""
     pair = Window.partitionBy("member", "partner")
-    lower = F.sum("count").over(pair.orderBy("band").rangeBetween(Window.unboundedPreceding, 0))
-    higher = F.sum("count").over(pair) - lower
-    own = F.sum("count").over(pair.orderBy("band").rangeBetween(0, 0))
+    so_far = F.sum("count").over(pair.orderBy("band").rangeBetween(Window.unboundedPreceding, 0))
+    below = so_far - F.sum("count").over(Window.partitionBy("member", "partner", "band"))
+    above = F.sum("count").over(pair) - so_far
     band_middles = (
         banded.select("member", "band", "piece", F.explode("partners").alias("partner"))
         .groupBy("member", "band", "piece", "partner")
         .count()
-        .select("member", "band", "piece", "partner", ((lower - own - higher) / 2).alias("middle"))
+        .select("member", "band", "piece", "partner", ((below - above) / 2).alias("middle"))
     )
-    piece = ["member", "band", "piece"]
-    tasks = shuffle_partitions(banded.sparkSession)
-    cells, middles = (
-        side.toDF(*side.columns).repartition(tasks, *piece).groupBy(*piece)
-        for side in (banded, band_middles)
-    )
-    return cells.cogroup(middles).applyInArrow(_rank_piece, _RANKED)
+    pieces = cogroup(banded, band_middles, ["member", "band", "piece"])
+    return pieces.applyInArrow(_rank_piece, _RANKED)
 
 
 def _rank_piece(cells: pa.Table, middles: pa.Table) -> pa.Table:

@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -23,7 +24,7 @@ from flintmill.functions.columns import named
 from flintmill.functions.numbers import or_zero
 from flintmill.functions.text import sql_name
 from flintmill.operators.skew import hot_keys, join_null_safe, row_salt
-from flintmill.session import broadcast_limit
+from flintmill.session import broadcast_limit, shuffle_partitions
 from flintmill.workspace import materialize_measured
 
 SALT = "_salt"
@@ -158,6 +159,20 @@ def with_group_totals(df: DataFrame, by: Sequence[str], **totals: Column) -> Dat
     return _equi_join(df, figures, by, "inner", null_safe=True, hot=hot)
 
 
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
+    """Pair the groups of two frames for a Python function. The caller keeps the groups small.
+
+    They are spread over all tasks, as Spark would merge partitions that are small but costly.
+    Renaming the columns lets both sides derive from one frame.
+    """
+    n_tasks = shuffle_partitions(left.sparkSession)
+    left_groups, right_groups = (
+        side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys)
+        for side in (left, right)
+    )
+    return left_groups.cogroup(right_groups)
+
+
 def join_array(left: DataFrame, right: DataFrame, array: str, key: str) -> DataFrame:
     """Pair each left row once with every right row whose `key` its `array` contains."""
     members = left.withColumn(key, F.explode(F.array_distinct(array))).drop(array)

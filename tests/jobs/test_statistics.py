@@ -91,11 +91,11 @@ def test_no_measurements_give_no_rows(outcome):
     assert outcome.rows == []
 
 
-def price_range(products):
-    return products.assign(width=products["high"] - products["low"])[["p_partkey", "width"]]
-
-
-@runs("price_rescale_by_brand", function=price_range, schema="p_partkey long, width double")
+@runs(
+    "price_rescale_by_brand",
+    function=lambda rows: rows.assign(width=rows["high"] - rows["low"])[["p_partkey", "width"]],
+    schema="p_partkey long, width double",
+)
 def test_a_callers_function_replaces_the_rescaling(outcome):
     expected = outcome.sql(
         """SELECT p_partkey, max(price) OVER brand - min(price) OVER brand
