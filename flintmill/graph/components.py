@@ -34,32 +34,40 @@ def _name_by_smallest(members: DataFrame) -> DataFrame:
     return with_group_totals(materialize(members), ["leader"], **totals).drop("leader")
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Each vertex's `component` and `component_size`, ignoring the direction of edges.
+def component_leaders(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+    """The `id` of each vertex that has a neighbour, and a `leader` that its component shares.
 
     Every vertex merges into the first of itself and its neighbours in a random order, until no
     links remain. A constant share of the vertices goes each time, however long the graph's chains
-    (Bögeholz, Brand and Todor, 2020).
+    (Bögeholz, Brand and Todor, 2020). The first merge goes by id instead, which at once settles
+    groups whose members all link to the smallest.
     """
     links = store_table(undirected(edges))
-    levels = [vertices_of(edges).withColumn("leader", F.col("id"))]
+    levels = []
     for level in iterations(max_iterations, "connected components"):
-        first = F.min(F.least(_priority("src", level), _priority("dst", level)))["id"]
+        drawn_first = F.min(F.least(_priority("src", level), _priority("dst", level)))["id"]
+        first = drawn_first if levels else F.min(F.least("src", "dst"))
         merges = Lookup(
             both_ways(links).groupBy(F.col("src").alias("id")).agg(first.alias("leader"))
         )
-        if merges.n_rows == 0:
-            break
         levels.append(merges.table)
         merged = join_ends(links, merges).select("src_leader", "dst_leader").toDF("src", "dst")
         links = store_table(undirected(merged))
+        if links.isEmpty():
+            break
 
     # Resolving from the last, smallest level backwards joins each large table only once.
     resolved = levels.pop()
     for members in reversed(levels):
         followed = join_lookup(members, resolved.toDF("leader", "final"), ["leader"])
         resolved = followed.select("id", F.coalesce("final", "leader").alias("leader"))
-    return _name_by_smallest(resolved)
+    return resolved
+
+
+def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+    """Each vertex's `component` and `component_size`, ignoring the direction of edges."""
+    led = join_lookup(vertices_of(edges), component_leaders(edges, max_iterations), ["id"])
+    return _name_by_smallest(led.withColumn("leader", F.coalesce("leader", "id")))
 
 
 def _first_relatives(links: DataFrame, seed: int) -> DataFrame:

@@ -8,9 +8,10 @@ The tests compare the two.
 """
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +35,5 @@ def all_jobs() -> dict[str, Job]:
 
 def equivalent_sql(function: Job) -> str | None:
     """DuckDB SQL that gives a job's result over views named like the tables, if there is any."""
-    package = function.__module__.rpartition(".")[0]
-    source = resources.files(package) / f"{function.__name__}.sql"
+    source = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
     return source.read_text(encoding="utf-8") if source.is_file() else None
