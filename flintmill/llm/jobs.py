@@ -167,3 +167,17 @@ def document_quality(
     placed = judged.join(known, "doc_id", "left").withColumns(site)
     scored = score_with_sites(placed, classifier.base_log_odds, min_score)
     return scored.withColumn("held_out", is_held_out())
+
+
+JOBS = (
+    document_languages,
+    packed_pieces,
+    document_fingerprints,
+    near_copy_groups,
+    exact_copy_groups,
+    source_mix,
+    common_line_removal,
+    repeated_passage_removal,
+    url_verdicts,
+    document_quality,
+)

@@ -36,7 +36,7 @@ def test_groups_are_exact_however_full_the_filter_is(spark, as_if_large, max_fil
 
 def test_the_filter_misses_no_repeat_and_lets_unique_rows_pass_unshuffled(spark):
     n_copies = F.when(F.col("id") < 600, F.col("id") % 6 + 2).otherwise(1).cast("int")
-    rows = spark.range(30_000).select("id", F.explode(F.array_repeat("id", n_copies)).alias("digest"))
+    rows = spark.range(30_000).withColumn("digest", F.explode(F.array_repeat("id", n_copies)))
     unique, suspects = RepeatFilter(rows).split(rows)
     assert unique.where("id < 600").isEmpty()
     assert suspects.where("id >= 600").count() < 1_500

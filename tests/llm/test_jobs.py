@@ -6,9 +6,10 @@ import zlib
 import pytest
 
 from flintmill.llm import jobs
+from flintmill.llm.__main__ import main
 from flintmill.plans import equivalent_sql
 from tests.llm.test_simhash import plain_groups, plain_simhash
-from tests.support import assert_same_rows, run_sql, stored_rows
+from tests.support import assert_same_rows, files_as_rows, run_sql, stored_rows
 
 DATA_DIR = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
@@ -28,17 +29,20 @@ def test_against_sql(spark, job):
 
 
 def test_held_out_languages_are_recognised(spark):
-    truth, rows = column_by_id("documents", "lang"), jobs.document_languages(spark, DATA_DIR).collect()
+    truth = column_by_id("documents", "lang")
+    rows = jobs.document_languages(spark, DATA_DIR).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert len(rows) == len(truth) and sum(right) / len(right) > 0.98
 
 
 def test_held_out_quality_is_recognised(spark):
-    truth, rows = column_by_id("labels", "quality"), jobs.document_quality(spark, DATA_DIR).collect()
+    truth = column_by_id("labels", "quality")
+    rows = jobs.document_quality(spark, DATA_DIR).collect()
+    held_out = [row for row in rows if row.held_out]
     assert sorted(row.doc_id for row in rows) == sorted(column_by_id("documents", "lang"))
     for label, least in [(1, 0.97), (0, 0.8)]:
-        right = [row.keep == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        right = [row.keep == label for row in held_out if truth.get(row.doc_id) == label]
         assert sum(right) / len(right) >= least
 
 
@@ -56,3 +60,10 @@ def test_every_page_gets_a_verdict_and_mined_rules_give_some(spark):
     assert {row.verdict for row in rows} == {"allow", "block"}
     assert any(row.mined_rule for row in rows)
     assert not any(row.mined_rule and row.rule for row in rows)
+
+
+def test_the_command_line_writes_a_jobs_result(spark, tmp_path):
+    main(["document_fingerprints", DATA_DIR, str(tmp_path / "result")])
+    fingerprints = dict(files_as_rows(tmp_path / "result"))
+    texts = column_by_id("documents", "text")
+    assert len({(texts[n], fingerprints[n]) for n in texts}) == len(set(texts.values()))

@@ -54,7 +54,7 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 
 def test_spans_cut_mixed_text_at_its_changes_of_language(spark, model):
-    parts = [(lang, prose(lang, n, 99)) for lang, n in [("ka", 9), ("mu", 30), ("zh", 1), ("de", 4)]]
+    parts = [(lang, prose(lang, n_words, 99)) for lang, n_words in zip(SYLLABLES, [9, 30, 1, 4])]
     text = "1. İ " + " -- ".join(part for _, part in parts)
     [row] = label(spark, model, [text])
     found = [(span.lang, text[span.start : span.end]) for span in row.spans]

@@ -28,10 +28,11 @@ def plain_removal(rows, min_documents):
 def corpus():
     rng = random.Random(6)
     forms = ["line {}", " LINE {}\r", "é {}", "É {}", "", " "]
-    return odd_rows() + [
+    pages = [
         (n, "\n".join(["Menu", *(rng.choice(forms).format(rng.randrange(99)) for _ in range(9))]))
         for n in range(150)
-    ] + [(150, "only here\n" * 20), (151, "menu")]
+    ]
+    return [*odd_rows(), *pages, (150, "only here\n" * 20), (151, "menu")]
 
 
 @pytest.mark.parametrize("n_keys", [1, 2, 50_000])

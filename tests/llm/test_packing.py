@@ -15,7 +15,7 @@ from flintmill.llm.packing import assemble, pack
 from flintmill.llm.tokenizing import Encoder
 from tests.llm.corpora import frame, odd_rows, with_clashing_columns
 
-AWKWARD_PARTS = [" ", "\n", "\x1c", "\x85", "'s", "'", "Σ", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"]
+AWKWARD_PARTS = [*" \n\x1c\x85'Σ\N{COMBINING ACUTE ACCENT}", "'s", "<|endoftext|>"]
 
 
 def ids_of(packed: bytes) -> list[int]:

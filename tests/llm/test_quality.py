@@ -69,7 +69,8 @@ def test_the_classifier_reads_whole_texts_and_copes_with_odd_rows(spark):
 
     sizes = [int(10 ** rng.uniform(1, 3.5)) for _ in range(200)]
     rows = [(n, (poor, prose)[n % 2](size), n % 2) for n, size in enumerate(sizes)]
-    classifier = TextClassifier.fit(frame(spark, [*rows, (1, None, 0), (2, "x", None)], LABELLED), 150)
+    rows += [(1, None, 0), (2, "x", None)]
+    classifier = TextClassifier.fit(frame(spark, rows, LABELLED), max_examples=150)
     docs = with_clashing_columns(frame(spark, [*odd_rows(), (1, prose(5_000)), (2, poor(5_000))]))
     log_odds = dict(docs.select("doc_id", classifier.log_odds()).collect())
     assert log_odds[2] < 0 < log_odds[1] and log_odds[-1] is log_odds[-3] is None
@@ -79,8 +80,10 @@ def test_the_classifier_reads_whole_texts_and_copes_with_odd_rows(spark):
 def test_without_contrast_every_text_is_kept_unless_blank(spark, rows):
     classifier = TextClassifier.fit(frame(spark, rows, LABELLED))
     docs = frame(spark, [(1, "any", None), (2, "other", None)], LABELLED)
-    judged = docs.withColumns({"log_odds": classifier.log_odds(), "host": docs.text, "path": docs.text})
-    assert [row.keep for row in score_with_sites(judged, classifier.base_log_odds).collect()] == [True] * 2
+    site = {"host": docs.text, "path": docs.text}
+    judged = docs.withColumns({"log_odds": classifier.log_odds(), **site})
+    scored = score_with_sites(judged, classifier.base_log_odds)
+    assert [row.keep for row in scored.collect()] == [True] * 2
 
 
 def test_blank_texts_score_nil_and_empty_tables_stay_empty(spark):

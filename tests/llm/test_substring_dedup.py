@@ -35,7 +35,8 @@ def corpus(window):
         texts += [passage + random_words(rng, 9), random_words(rng, 9) + passage]
     texts += [[word if rng.random() < 0.97 else "edit" for word in pool] for _ in range(3)]
     texts += [random_words(rng, 20) + common + random_words(rng, 20) for _ in range(90)]
-    texts += [["x"] * window, ["y"] * (window + 1), ["a", "b", "c"] * 700, random_words(rng, 40) * 2]
+    texts += [["x"] * window, ["y"] * (window + 1), ["a", "b", "c"] * 700]
+    texts += [random_words(rng, 40) * 2]
     texts += [random_words(rng, 600, vocabulary=2), [word.upper() for word in common]]
     return odd_rows() + [(n, rng.choice(" \n\t").join(words)) for n, words in enumerate(texts)]
 

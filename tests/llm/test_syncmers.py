@@ -57,8 +57,8 @@ def test_anchors_equal_a_direct_calculation(spark, k, s):
 
 def test_a_shared_passage_is_located_whatever_surrounds_it(spark):
     rng = random.Random(1)
-    passages = [random_words(rng, 8) for _ in range(40)]
-    pairs = [(random_words(rng, 20) + each, random_words(rng, 3) + each + ["x"]) for each in passages]
+    shared = [random_words(rng, 8) for _ in range(40)]
+    pairs = [(random_words(rng, 20) + each, random_words(rng, 3) + each + ["x"]) for each in shared]
     for _, _, [found] in compare(spark, pairs):
         assert found.left_start - found.right_start == 17 and found.left_start >= 20
 
@@ -66,8 +66,8 @@ def test_a_shared_passage_is_located_whatever_surrounds_it(spark):
 def test_likeness_follows_what_is_shared_and_in_which_order(spark):
     rng = random.Random(2)
     a, b, c = (random_words(rng, 300) for _ in range(3))
-    pairs = [(a, a), (["x"] * 99, ["x"] * 99), ([], []), (a + b, b + a), (a + b, a + c), (a, c), (a, [])]
-    rows = compare(spark, pairs)
+    copies = [(each, each) for each in (a, ["x"] * 99, [])]
+    rows = compare(spark, [*copies, (a + b, b + a), (a + b, a + c), (a, c), (a, [])])
     assert all(forward == backward for forward, backward, _ in rows)
     *equal, swapped, half, other, empty = (row[0] for row in rows)
     assert equal == [1, 1, 1] and 0.97 < swapped < 1 and 0.45 < half < 0.55 and other == empty == 0

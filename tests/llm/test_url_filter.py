@@ -30,7 +30,7 @@ def mined(spark):
 def test_the_longest_listed_rule_wins(spark):
     expected = [
         ("http://A.Example.COM/en/x?q#f", "a.example.com", "/en/x", "example.com/en/", "block"),
-        ("http://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "allow"),
@@ -41,7 +41,7 @@ def test_the_longest_listed_rule_wins(spark):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = frame(spark, [(row[0], 1, 2) for row in expected], "url string, host long, verdict long")
+    pages = frame(spark, [(row[0], 1, 2) for row in expected], "url string, host int, verdict int")
     judged = judge_urls(with_clashing_columns(pages), URL_RULES)
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
 
