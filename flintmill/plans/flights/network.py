@@ -11,7 +11,8 @@ from flintmill.operators.sampling import estimate_counts
 from flintmill.operators.skew import join_null_safe
 from flintmill.plans import job
 from flintmill.plans.flights.inputs import distinct_flights, route_counts
-from flintmill.sources.tables import read_table
+from flintmill.sources.files import row_address
+from flintmill.sources.tables import read_table, table_path
 from flintmill.workspace import materialize
 
 # `dest NOT IN (SELECT iata ...)` is spelled out, because Spark runs it as a nested loop.
@@ -64,8 +65,8 @@ def sampled_count_estimates(
     spark: SparkSession, data_dir: str, *, fraction: float = 0.1, seed: int = 7
 ) -> DataFrame:
     """Rows per origin as estimated from a sample, with a 95% confidence interval."""
-    # A row is known by its place in its file, so that copies are drawn independently.
-    row_key = ["_metadata.file_name", "_metadata.row_index"]
+    # A row is known by its place in the table, so that copies are drawn independently.
+    row_key = row_address(spark, table_path(data_dir, "flights"))
     flights = read_table(spark, data_dir, "flights")
     estimates = estimate_counts(flights, ["origin"], row_key, fraction, seed)
     return estimates.withColumn("estimate", F.round("estimate").cast("long"))

@@ -10,7 +10,7 @@ from flintmill.operators.cleaning import count_missing
 from flintmill.operators.skew import join_null_safe
 from flintmill.plans import job
 from flintmill.plans.flights.inputs import was_flown
-from flintmill.session import map_concurrently
+from flintmill.session import map_concurrently, shuffle_partitions
 from flintmill.sources import files
 from flintmill.sources.catalog import Database
 from flintmill.sources.tables import read_table
@@ -142,9 +142,10 @@ def flight_bucketed_join(
     database_name: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store flight plans and outcomes bucketed by flight id, then join them without a shuffle.
+    """Store flight plans and outcomes bucketed by flight id, then join the stored tables.
 
-    The join has one task per bucket, so raise `n_buckets` with the size of the data.
+    Buckets spare the join its shuffle, but hold it to one task each. With fewer buckets than
+    cores it therefore shuffles after all; raise `n_buckets` with the size of the data.
     """
     database = Database.at(spark, job_folder(spark, "flight-buckets", output_dir), database_name)
     flights = read_table(spark, data_dir, "flights")
@@ -158,6 +159,9 @@ def flight_bucketed_join(
         return database.save_bucketed(rows, table, n_buckets, ["flight_id"])
 
     plans, outcomes = map_concurrently(spark, store, columns)
+    if n_buckets < (cores := spark.sparkContext.defaultParallelism):
+        n_tasks = max(cores, shuffle_partitions(spark))
+        plans, outcomes = (table.repartition(n_tasks, "flight_id") for table in (plans, outcomes))
     return plans.hint("merge").join(outcomes, "flight_id")
 
 

@@ -2,16 +2,17 @@
 
 import hashlib
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from flintmill.functions.text import sql_name, sql_string
 from flintmill.session import overridden, shuffle_partitions
-from flintmill.sources.files import READ_OPTIONS, gather_by
+from flintmill.sources.files import READ_OPTIONS, gather_by, path_exists
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -22,6 +23,7 @@ class Database:
 
     spark: SparkSession
     name: str
+    folder: str
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, name: str | None = None) -> Self:
@@ -31,7 +33,7 @@ class Database:
         """
         name = name or "flintmill_" + hashlib.sha256(folder.encode()).hexdigest()[:12]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} LOCATION {sql_string(folder)}")
-        return cls(spark, name)
+        return cls(spark, name, folder)
 
     def qualified(self, table: str) -> str:
         """A table's full name, quoted for SQL."""
@@ -42,6 +44,11 @@ class Database:
         listed = self.spark.sql(f"SHOW TABLES IN {sql_name(self.name)}").collect()
         return sorted(row["tableName"] for row in listed if not row["isTemporary"])
 
+    def kind(self, table: str) -> str | None:
+        """MANAGED, EXTERNAL or VIEW; None if the catalog holds no such table."""
+        catalog, name = self.spark.catalog, self.qualified(table)
+        return catalog.getTable(name).tableType if catalog.tableExists(name) else None
+
     def read(self, table: str) -> DataFrame:
         """Scan a table or view."""
         return self.spark.table(self.qualified(table))
@@ -50,8 +57,7 @@ class Database:
         """Store `df` as a managed Parquet table, replacing an earlier one, and scan it."""
         placed = gather_by(df, partition_by) if partition_by else df
         writer = placed.write.format("parquet").mode("overwrite").partitionBy(list(partition_by))
-        writer.saveAsTable(self.qualified(table))
-        return self.read(table)
+        return self._save(writer, table)
 
     def save_bucketed(
         self, df: DataFrame, table: str, n_buckets: int, keys: Sequence[str]
@@ -60,17 +66,18 @@ class Database:
         # With a multiple of the bucket count, each task holds one bucket and writes one file.
         n_tasks = n_buckets * math.ceil(shuffle_partitions(self.spark) / n_buckets)
         writer = df.repartition(n_tasks, *keys).write.format("parquet").mode("overwrite")
-        writer.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(self.qualified(table))
-        return self.read(table)
+        return self._save(writer.bucketBy(n_buckets, *keys).sortBy(*keys), table)
 
     def create_managed(
         self, table: str, schema: StructType, comment: str, partition_by: Sequence[str] = ()
     ) -> None:
-        """Declare an empty Parquet table, unless it exists."""
+        """Declare a Parquet table, unless it exists."""
+        left_behind = self._left_behind(table)
+        location = f"LOCATION {sql_string(left_behind)}" if left_behind else ""
         partitioning = f"PARTITIONED BY ({', '.join(map(sql_name, partition_by))})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toDDL()}) USING parquet "
-            f"{partitioning if partition_by else ''} COMMENT {sql_string(comment)}"
+            f"{partitioning if partition_by else ''} {location} COMMENT {sql_string(comment)}"
         )
 
     def create_external(
@@ -94,11 +101,9 @@ class Database:
 
     def drop_external(self, table: str) -> None:
         """Forget an external table, if there is one. Its files stay."""
-        if not self.spark.catalog.tableExists(self.qualified(table)):
-            return
-        if self.spark.catalog.getTable(self.qualified(table)).tableType != "EXTERNAL":
+        if self.kind(table) not in ("EXTERNAL", None):
             raise ValueError(f"{self.qualified(table)} is not an external table")
-        self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
     def create_view(self, view: str, query: str) -> DataFrame:
         """Store a query under a name, replacing an earlier one, and scan it."""
@@ -132,6 +137,21 @@ class Database:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}")
         return [row["partition"] for row in listed.collect()]
 
+    def _left_behind(self, table: str) -> str | None:
+        """The table's folder, if it is there although the catalog doesn't manage it.
+
+        A catalog that lives in memory forgets its tables when the process ends, and Spark refuses
+        to create a managed table over their files. Such a table is attached by its location.
+        """
+        folder = f"{self.folder}/{table.lower()}"
+        return folder if path_exists(self.spark, folder) and self.kind(table) != "MANAGED" else None
+
+    def _save(self, writer: DataFrameWriter, table: str) -> DataFrame:
+        if folder := self._left_behind(table):
+            writer = writer.option("path", folder)
+        writer.saveAsTable(self.qualified(table))
+        return self.read(table)
+
     def _aligned(self, df: DataFrame, table: str) -> DataFrame:
         columns = self.spark.catalog.listColumns(self.qualified(table))
         aligned = df.select(*(sql_name(column.name) for column in columns))
@@ -141,3 +161,35 @@ class Database:
     def _overwrite(self, df: DataFrame, table: str, mode: str) -> None:
         with overridden(self.spark, {_OVERWRITE_MODE: mode}):
             self._aligned(df, table).write.insertInto(self.qualified(table), overwrite=True)
+
+
+class ScratchDatabase(Database):
+    """A database that this run has just made. Only such a one may have its data deleted."""
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str, name: str | None = None) -> Self:
+        """Create the database in a new subfolder of `folder`. Its name must not be in use."""
+        unique = f"flintmill_{uuid.uuid4().hex}"
+        made = cls(spark, name or unique, f"{folder}/{unique}")
+        spark.sql(f"CREATE DATABASE {sql_name(made.name)} LOCATION {sql_string(made.folder)}")
+        return made
+
+    def truncate(self, table: str) -> None:
+        """Delete all rows of a managed table. Any other is refused."""
+        if self.kind(table) != "MANAGED":
+            raise ValueError(f"{self.qualified(table)} is not a managed table")
+        self.spark.sql(f"TRUNCATE TABLE {self.qualified(table)}")
+
+    def drop_table(self, table: str) -> None:
+        """Remove a table, and its data if it is a managed one."""
+        self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+
+    def drop(self) -> None:
+        """Remove the database with all its tables. The files of external ones stay."""
+        self.spark.sql(f"DROP DATABASE {sql_name(self.name)} CASCADE")
+
+
+def publish_global_view(spark: SparkSession, view: str, query: str) -> str:
+    """Let all sessions of the application run a query by name, and return that full name."""
+    spark.sql(f"CREATE GLOBAL TEMPORARY VIEW {sql_name(view)} AS {query}")
+    return sql_name(spark.conf.get("spark.sql.globalTempDatabase"), view)

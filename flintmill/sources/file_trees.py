@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pandas as pd
 from pyarrow import fs
@@ -17,15 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.session import shuffle_partitions
-from flintmill.sources.files import read_files, write_files
+from flintmill.sources.files import qualified_path, read_files, write_files
 from flintmill.sources.text_files import decode_percent
 
 _READ_CHUNK_BYTES = 8 * 1024 * 1024
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a path as Spark spells it."""
-    if path.startswith(("/", "file:")):
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a `qualified_path`."""
+    if not urlsplit(path).scheme:
+        raise ValueError(f"{path} names no file system, so a task might take it for its own disk")
+    if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
@@ -42,9 +44,10 @@ def restore_files(lines: DataFrame, root: str, name: str, line_no: str, line: st
     Spark sorts the lines and they are streamed to storage, so no file is held in memory. A file
     gets its name only when it is complete, which makes retried tasks harmless.
     """
+    root = qualified_path(lines.sparkSession, root)
 
     def write_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        storage, base = _locate(root)
+        storage, base = locate(root)
         runs = (run for batch in batches for run in batch.groupby(name, sort=False)[line])
         for file_name, pieces in groupby(runs, key=itemgetter(0)):
             digest = hashlib.sha256(file_name.encode()).hexdigest()
@@ -68,7 +71,7 @@ def restore_files(lines: DataFrame, root: str, name: str, line_no: str, line: st
 
 def _streamed_md5(paths: pd.Series) -> pd.Series:
     def digest(path: str) -> str:
-        storage, location = _locate(path)
+        storage, location = locate(path)
         md5 = hashlib.md5(usedforsecurity=False)
         with storage.open_input_stream(location, compression=None) as content:
             while chunk := content.read(_READ_CHUNK_BYTES):

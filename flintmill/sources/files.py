@@ -3,10 +3,11 @@
 Writers replace earlier output unless given another `mode`, so a job can simply be run again.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -97,11 +98,28 @@ def read_inferred(
     return read_files(spark, paths, file_format, StructType(fields), **options)
 
 
+def _hadoop_path(spark: SparkSession, text: str) -> tuple:
+    """A path and its file system as Hadoop sees them, for which PySpark has no public call."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(text)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path in full, with the file system on which Spark would look for it."""
+    parsed, storage = _hadoop_path(spark, path)
+    return storage.makeQualified(parsed).toString()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder, on any file system."""
+    parsed, storage = _hadoop_path(spark, path)
+    return storage.exists(parsed)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a path pattern, on any file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().getName() for match in matches or ()]
+    parsed, storage = _hadoop_path(spark, pattern)
+    return [match.getPath().getName() for match in storage.globStatus(parsed) or ()]
 
 
 def has_format(spark: SparkSession, file_format: str) -> bool:
@@ -182,6 +200,13 @@ def with_file_path(scan: DataFrame, name: str = "file_path") -> DataFrame:
     return scan.withColumn(name, scan.metadataColumn("_metadata")["file_path"])
 
 
+def row_address(spark: SparkSession, root: str) -> list[Column]:
+    """What tells apart all rows of a Parquet scan of `root`, and holds if the table is moved."""
+    depth = len(re.split("/+", qualified_path(spark, root)))
+    path_below = F.get(F.split("_metadata.file_path", "/+", depth + 1), depth)
+    return [path_below, F.col("_metadata.row_index")]
+
+
 def delimited(separator: str) -> Mapping[str, object]:
     """CSV options for plain delimited lines: no header, and quotes only where text needs them."""
     return {"sep": separator, "header": False}
