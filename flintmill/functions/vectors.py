@@ -1,5 +1,6 @@
 """Expressions over numeric vectors, held as arrays or as one column per coordinate."""
 
+import json
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -55,3 +56,8 @@ def squared_distance(left: ColumnOrName, right: ColumnOrName, size: int) -> Colu
     """Squared Euclidean distance of two arrays of `size` numbers, unrolled for code generation."""
     gaps = (as_column(left)[i] - as_column(right)[i] for i in range(size))
     return reduce(operator.add, (gap * gap for gap in gaps))
+
+
+def constant_vector(values: Sequence[float]) -> Column:
+    """An array of finite doubles as one literal. `lit` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")

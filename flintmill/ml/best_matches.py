@@ -1,8 +1,11 @@
 """Exact top-k search by dot product, without scoring every query against every candidate.
 
 Candidates are filed into cells of similar direction and length, each of which has an upper bound
-on what it can score. A query first learns a floor from the longest candidates, and then visits
-only the cells whose bound reaches that floor (after Teflioudi, Gemulla and Mykytiuk, 2015).
+on what it can score. A query first learns a floor from the champions of all directions, and then
+visits only the cells whose bound reaches that floor (after Teflioudi, Gemulla and Mykytiuk, 2015).
+
+Cells are packed, longest first, into tiles of one task's size, and a crowded cell spans several.
+A query is copied once per tile that it visits, and a tile once per task's worth of its visitors.
 """
 
 import math
@@ -14,17 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flintmill.operators.joins import cogroup
+from flintmill.functions.numbers import floor_divide
+from flintmill.operators.joins import Lookup, cogroup
 from flintmill.operators.matrices import as_matrix
 from flintmill.operators.ranking import top_k_per_group
 from flintmill.session import ROWS_PER_BLOCK
 from flintmill.workspace import materialize
 
 # These bound what every task holds. They affect how much is pruned, never the result.
-_FLOOR_CANDIDATES = 1024
 _MAX_DIRECTIONS = 512
-_LENGTH_BANDS = 24
-_BAND_RATIO = 1.1
+_LENGTH_BANDS = 32
+_BAND_RATIO = 1.07
 _QUERIES_PER_PRODUCT = 512
 _ROUNDING_SLACK = 1e-6
 
@@ -41,105 +44,152 @@ def _angles(directions: np.ndarray, axes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Cells:
-    """Per cell: its number, its axis, its members' widest angle to that and extreme lengths."""
+    """Per cell in order: its number and axis, its members' widest angle, lengths and count."""
 
     number: np.ndarray
     axis: np.ndarray
     spread: np.ndarray
     shortest: np.ndarray
     longest: np.ndarray
-    n_tiles: np.ndarray
-
-    def best_possible(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, a score that no member of the cell exceeds."""
-        lengths, directions = _polar(queries)
-        cosine = (
-            np.cos(np.maximum(_angles(directions, self.axis) - self.spread, 0)) + _ROUNDING_SLACK
-        )
-        return lengths[:, None] * np.maximum(cosine * self.longest, cosine * self.shortest)
+    n_members: np.ndarray
 
+    @property
+    def start(self) -> np.ndarray:
+        """How many candidates the earlier cells hold."""
+        return self.n_members.cumsum() - self.n_members
 
-def _first_vectors(df: DataFrame, order: list, n: int) -> np.ndarray:
-    return np.array([row[0] for row in df.orderBy(*order).limit(n).select("features").collect()])
+    def best_possible(
+        self, lengths: np.ndarray, directions: np.ndarray, cells: slice = slice(None)
+    ) -> np.ndarray:
+        """For each query and cell, a score that no member of the cell exceeds."""
+        gap = np.maximum(_angles(directions, self.axis[cells]) - self.spread[cells], 0)
+        cosine = np.cos(gap) + _ROUNDING_SLACK
+        reach = np.maximum(cosine * self.longest[cells], cosine * self.shortest[cells])
+        return lengths[:, None] * reach
 
 
-def _file_into_cells(candidates: DataFrame, size: int, longest: float) -> tuple[DataFrame, _Cells]:
-    """Give each candidate the `cell` of its nearest sampled direction and its band of length."""
-    n_axes = min(math.ceil(math.sqrt(candidates.count()) / 8), _MAX_DIRECTIONS)
-    _, axes = _polar(_first_vectors(candidates, [F.xxhash64("id")], n_axes))
+def _file_into_cells(candidates: DataFrame, size: int) -> tuple[DataFrame, _Cells]:
+    """Give each candidate the `cell` of its band of length and its nearest sampled `axis`."""
+    length = F.sqrt(sum(F.col("features")[i] ** 2 for i in range(size)))
+    n_candidates, longest = candidates.agg(F.count("*"), F.max(length)).first()
+    n_axes = min(math.ceil(math.sqrt(n_candidates) / 2), _MAX_DIRECTIONS)
+    drawn = candidates.orderBy(F.xxhash64("id")).limit(n_axes)
+    _, axes = _polar(np.array([row["features"] for row in drawn.collect()]))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths, directions = _polar(as_matrix(batch["features"], size))
             angles = _angles(directions, axes)
             band = np.digitize(lengths, longest / _BAND_RATIO ** np.arange(1, _LENGTH_BANDS))
-            cell = angles.argmin(axis=1) * _LENGTH_BANDS + band
-            added = [cell, angles.min(axis=1), lengths]
-            names = [*batch.column_names, "cell", "angle", "length"]
+            axis = angles.argmin(axis=1)
+            added = [band * n_axes + axis, axis, angles.min(axis=1), lengths]
+            names = [*batch.column_names, "cell", "axis", "angle", "length"]
             yield pa.record_batch([*batch.columns, *added], names)
 
-    schema = "id long, features array<float>, cell long, angle double, length double"
+    schema = "id long, features array<float>, cell long, axis long, angle double, length double"
     filed = materialize(candidates.mapInArrow(assign, schema))
-    n_tiles = F.ceil(F.count("*") / ROWS_PER_BLOCK.get(candidates.sparkSession))
-    summary = filed.groupBy("cell").agg(F.max("angle"), F.min("length"), F.max("length"), n_tiles)
-    number, *figures = map(np.array, zip(*summary.collect()))
-    return filed, _Cells(number, axes[number // _LENGTH_BANDS], *figures)
+    extent = F.max("angle"), F.min("length"), F.max("length"), F.count("*")
+    number, *figures = map(np.array, zip(*sorted(filed.groupBy("cell").agg(*extent).collect())))
+    return filed, _Cells(number, axes[number % n_axes], *figures)
+
+
+def _champions(filed: DataFrame, k: int) -> np.ndarray:
+    """The `k` candidates that reach furthest along each axis, whose scores give a tight floor."""
+    reach = F.col("length") * F.cos("angle")
+    best = top_k_per_group(filed, ["axis"], [reach.desc(), "id"], k)
+    return np.array([row["features"] for row in best.select("features").collect()])
+
 
+def _route(queries: DataFrame, cells: _Cells, champions: np.ndarray, k: int) -> DataFrame:
+    """Each query with its `floor`, the `tiles` that may beat it, and the `n_pairs` in reach."""
+    kth, tile_size = -min(k, len(champions)), ROWS_PER_BLOCK.get(queries.sparkSession)
+    first_tile, last_tile = cells.start // tile_size, (cells.n_members.cumsum() - 1) // tile_size
 
-def _route(queries: DataFrame, cells: _Cells, long_ones: np.ndarray, k: int) -> DataFrame:
-    """Each query, with its `floor`, once for every `cell` that may hold one of its best `k`."""
-    kth = -min(k, len(long_ones))
+    def tiles_of(wanted: np.ndarray) -> np.ndarray:
+        first, last = first_tile[wanted], last_tile[wanted]
+        spanned = map(np.arange, first[first < last], last[first < last])
+        return np.unique(np.concatenate([last, *spanned]))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _QUERIES_PER_PRODUCT):
                 some = batch.slice(start, _QUERIES_PER_PRODUCT)
-                vectors = as_matrix(some["features"], long_ones.shape[1])
-                floor = np.partition(vectors @ long_ones.T, kth)[:, kth]
+                vectors = as_matrix(some["features"], champions.shape[1])
+                floor = np.partition(vectors @ champions.T, kth)[:, kth]
                 floor -= _ROUNDING_SLACK * (1 + np.abs(floor))
-                query, cell = np.nonzero(cells.best_possible(vectors) >= floor[:, None])
-                added = [floor[query], cells.number[cell], cells.n_tiles[cell]]
-                names = [*some.column_names, "floor", "cell", "n_tiles"]
-                yield pa.record_batch([*some.take(query).columns, *added], names)
+                wanted = cells.best_possible(*_polar(vectors)) >= floor[:, None]
+                added = [floor, list(map(tiles_of, wanted)), wanted @ cells.n_members]
+                names = [*some.column_names, "floor", "tiles", "n_pairs"]
+                yield pa.record_batch([*some.columns, *added], names)
 
-    schema = "id long, features array<float>, floor double, cell long, n_tiles long"
+    schema = "id long, features array<float>, floor double, tiles array<long>, n_pairs long"
     return materialize(queries.mapInArrow(route, schema))
 
 
-def _best_in_tile(queries: pa.Table, candidates: pa.Table, size: int, k: int) -> pa.Table:
+def _best_in_tile(queries: pa.Table, candidates: pa.Table, cells: _Cells, k: int) -> pa.Table:
+    """Score cell by cell. A query's floor rises with what it finds, and spares it later cells."""
+    size, candidates = cells.axis.shape[1], candidates.sort_by("cell")
     left, right = as_matrix(queries["features"], size), as_matrix(candidates["features"], size)
-    keep = min(k, len(right))
-    best = np.zeros((len(left), keep), dtype=np.int64)
-    for start in range(0, len(left) if keep else 0, _QUERIES_PER_PRODUCT):
-        some = slice(start, start + _QUERIES_PER_PRODUCT)
-        best[some] = np.argpartition(left[some] @ right.T, -keep)[:, -keep:]
-    query, candidate = np.repeat(np.arange(len(left)), keep), best.ravel()
+    (lengths, directions), floor = _polar(left), queries["floor"].to_numpy().copy()
+    best, scores = np.zeros((len(left), k), np.int64), np.full((len(left), k), -np.inf)
+
+    numbers, starts = np.unique(candidates["cell"], return_index=True)
+    members_by_cell = np.split(np.arange(len(right)), starts[1:])
+    for cell, members in zip(np.searchsorted(cells.number, numbers), members_by_cell):
+        bound = cells.best_possible(lengths, directions, slice(cell, cell + 1))[:, 0]
+        hopeful = np.flatnonzero(bound >= floor)
+        for start in range(0, len(hopeful), _QUERIES_PER_PRODUCT):
+            some = hopeful[start : start + _QUERIES_PER_PRODUCT]
+            rivals = np.hstack([best[some], np.broadcast_to(members, (len(some), len(members)))])
+            rival_scores = np.hstack([scores[some], left[some] @ right[members].T])
+            winners = np.argpartition(rival_scores, -k)[:, -k:]
+            best[some] = np.take_along_axis(rivals, winners, axis=1)
+            scores[some] = np.take_along_axis(rival_scores, winners, axis=1)
+            floor[some] = np.maximum(floor[some], scores[some].min(axis=1))
+
+    query, slot = np.nonzero(scores >= floor[:, None])
+    candidate = best[query, slot]
     # Unlike a matrix product, this gives a pair the same score whichever side is the query.
-    scores = (left[query] * right[candidate]).sum(axis=1)
-    matches = {"id": queries["id"].take(query), "match": candidates["id"].take(candidate)}
-    reaches_floor = scores >= queries["floor"].to_numpy()[query]
-    return pa.table({**matches, "score": scores}).filter(reaches_floor)
+    score = (left[query] * right[candidate]).sum(axis=1)
+    return pa.table(
+        {"id": queries["id"].take(query), "match": candidates["id"].take(candidate), "score": score}
+    )
 
 
-def best_matches(queries: DataFrame, candidates: DataFrame, size: int, k: int) -> DataFrame:
-    """For each query `id`, the `k` candidates of greatest dot product: `match`, `score`, `place`.
+class MatchSearch:
+    """A planned search: where each query goes, and the copies of both sides that meet in tasks.
 
     Both frames are non-empty and have a long `id` and `features`, an array of `size` floats.
     """
-    spark = queries.sparkSession
-    squared_length = sum(F.col("features")[i] ** 2 for i in range(size))
-    long_ones = _first_vectors(candidates, [squared_length.desc(), "id"], max(k, _FLOOR_CANDIDATES))
-    filed, cells = _file_into_cells(candidates, size, float(np.linalg.norm(long_ones[0])))
-
-    # A popular or crowded cell is worked on in bounded pieces: one shard of queries by one tile.
-    n_shards = math.ceil(queries.count() / ROWS_PER_BLOCK.get(spark))
-    visits = _route(queries, cells, long_ones, k)
-    visits = visits.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
-    visitors = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-    visited = filed.join(visits.select("cell", "shard", "n_tiles").distinct(), "cell")
-    visited = visited.withColumn("tile", F.pmod(F.xxhash64("id"), "n_tiles"))
-
-    scored = cogroup(visitors, visited, ["cell", "tile", "shard"]).applyInArrow(
-        lambda some, tile: _best_in_tile(some, tile, size, k), "id long, match long, score double"
-    )
-    return top_k_per_group(scored, ["id"], [F.desc("score"), "match"], k)
+
+    def __init__(self, queries: DataFrame, candidates: DataFrame, size: int, k: int):
+        spark, block = queries.sparkSession, ROWS_PER_BLOCK.get(queries.sparkSession)
+        filed, cells = _file_into_cells(candidates, size)
+        self._cells, self._k = cells, k
+        self.routes = _route(queries, cells, _champions(filed, k), k)
+
+        visits = self.routes.select("id", "features", "floor", F.explode("tiles").alias("tile"))
+        demand = Lookup(visits.groupBy("tile").agg(F.ceil(F.count("*") / block).alias("n_shards")))
+        shard = F.pmod(F.xxhash64("id"), "n_shards")
+        self.visitors = demand.join(visits, ["tile"], "inner").withColumn("shard", shard)
+
+        layout = pa.table({"cell": cells.number, "start": cells.start, "n": cells.n_members})
+        tile = floor_divide(F.col("start") + F.pmod(F.xxhash64("id"), "n"), block).alias("tile")
+        placed = filed.join(F.broadcast(spark.createDataFrame(layout)), "cell")
+        tiled = placed.select("id", "features", "cell", tile)
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
+        self.visited = demand.join(tiled, ["tile"], "inner").withColumn("shard", every_shard)
+
+    def best(self) -> DataFrame:
+        """Per query `id`, the candidates of greatest dot product: `match`, `score`, `place`."""
+        cells, k = self._cells, self._k
+        scored = cogroup(self.visitors, self.visited, ["tile", "shard"]).applyInArrow(
+            lambda some, tile: _best_in_tile(some, tile, cells, k),
+            "id long, match long, score double",
+        )
+        return top_k_per_group(scored, ["id"], [F.desc("score"), "match"], k)
+
+
+def best_matches(queries: DataFrame, candidates: DataFrame, size: int, k: int) -> DataFrame:
+    """The `k` best candidates for each query; see `MatchSearch`."""
+    return MatchSearch(queries, candidates, size, k).best()

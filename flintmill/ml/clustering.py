@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.clustering import BisectingKMeansModel, GaussianMixtureModel, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +16,6 @@ from flintmill.sources.literals import from_records
 _LEAST_VARIANCE = 1e-12
 
 
-def condense(points: DataFrame, point: str, size: int, cell_width: float) -> DataFrame:
-    """Merge the points in each cell of a grid into their mean, `features`, and number, `weight`.
-
-    In few dimensions the cells stop growing with the data, which makes many passes cheap.
-    """
-    coordinates = [F.col(point)[axis] for axis in range(size)]
-    mean = array_to_vector(F.array(*map(F.avg, coordinates)))
-    return (
-        points.groupBy(*(F.floor(coordinate / cell_width) for coordinate in coordinates))
-        .agg(mean.alias("features"), F.count("*").alias("weight"))
-        .select("features", "weight")
-    )
-
-
 def assign_to_clusters(
     points: DataFrame, models: list[KMeansModel | BisectingKMeansModel], point: str
 ) -> DataFrame:

@@ -1,17 +1,13 @@
 """Turning tokenised documents into vectors. Frames have a unique document key and `tokens`."""
 
-import json
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintmill.functions.columns import evaluated_once, tally
-from flintmill.ml.training import SEED
+from flintmill.functions.vectors import constant_vector
 from flintmill.operators.joins import join_lookup
-from flintmill.operators.quantiles import accumulate_counts, value_counts
 from flintmill.operators.ranking import top_k
 from flintmill.workspace import store_table
 
@@ -74,8 +70,7 @@ def hashed_vectors(
         .collect()
     )
     # One weight per slot, as a constant array, lets every document be weighed where it lies.
-    as_text = json.dumps([rarity.get(slot, 0.0) for slot in range(n_slots)])
-    idf = F.from_json(F.lit(as_text), "array<double>")
+    idf = constant_vector([rarity.get(slot, 0.0) for slot in range(n_slots)])
     return vectors.select(
         key,
         F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_tokens"),
@@ -83,28 +78,3 @@ def hashed_vectors(
         "counts",
         F.zip_with("slots", "counts", lambda slot, n: n * idf[slot]).alias("weights"),
     )
-
-
-def mean_word_vectors(documents: DataFrame, size: int, max_words: int = 1_000_000) -> DataFrame:
-    """Add `vector`, the mean of a document's learned word embeddings.
-
-    The model is held in memory, so only the `max_words` commonest words get an embedding. Rarer
-    ones count as zero vectors.
-    """
-    counts = documents.select(F.explode("tokens").alias("term")).groupBy("term").count()
-    frequencies = accumulate_counts(value_counts(counts, "count"), "count").rows()
-    at_least_as_common = F.col("n_total") - F.col("n_through") + F.col("n")
-    left_out = F.when(at_least_as_common > max_words, F.col("count"))
-    n_words, too_rare = frequencies.agg(F.sum("n"), F.max(left_out)).first()
-    if not n_words:
-        return documents.withColumn("vector", F.array_repeat(F.lit(0.0), size))
-    embedder = Word2Vec(
-        inputCol="tokens",
-        outputCol="vector",
-        vectorSize=size,
-        minCount=(too_rare or 0) + 1,
-        numPartitions=documents.sparkSession.sparkContext.defaultParallelism,
-        seed=SEED,
-    )
-    embedded = embedder.fit(documents).transform(documents)
-    return embedded.withColumn("vector", vector_to_array("vector"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flintmill.functions.text import lower_tokens
 from flintmill.ml import terms
 from flintmill.ml.training import SEED, store_examples
+from flintmill.ml.word_embeddings import mean_word_vectors
 from flintmill.plans import job
 from flintmill.plans.corpus.inputs import documents
 from flintmill.sources.reports import write_report
@@ -18,8 +19,6 @@ from flintmill.workspace import job_folder, materialize
 # English words too common to tell documents apart.
 STOP_WORDS = tuple("a an and as at by for in is it of on the to with".split())
 
-_MIN_DOCUMENTS_PER_UPDATE = 1000
-
 
 def _tokenised(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents(spark, data_dir).select("doc_id", lower_tokens("text").alias("tokens"))
@@ -49,8 +48,7 @@ def hashed_term_vectors(spark: SparkSession, data_dir: str, *, n_slots: int = 10
 @job
 def word_vectors(spark: SparkSession, data_dir: str, *, size: int = 3) -> DataFrame:
     """Each document as the mean of word embeddings learned from the corpus."""
-    embedded = terms.mean_word_vectors(_tokenised(spark, data_dir), size)
-    return embedded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "vector")
+    return mean_word_vectors(_tokenised(spark, data_dir), "doc_id", size)
 
 
 @job
@@ -63,8 +61,11 @@ def document_topics(
     iterations: int = 20,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Topics learned by latent Dirichlet allocation, each with all terms ranked by weight."""
-    term_sets, n_documents = store_examples(
+    """Topics learned by latent Dirichlet allocation, each with all terms ranked by weight.
+
+    Each of the `iterations` reads every document.
+    """
+    term_sets, _ = store_examples(
         _tokenised(spark, data_dir).withColumn("tokens", F.array_distinct("tokens")),
         fitted_on=F.size("tokens") > 0,
     )
@@ -74,15 +75,7 @@ def document_topics(
     in_order = [row["term"] for row in sorted(vocabulary.collect())]
     vectorizer = CountVectorizerModel.from_vocabulary(in_order, "tokens", "features")
 
-    # The updates together draw at least as many documents as there are.
-    share_per_update = min(max(1 / iterations, _MIN_DOCUMENTS_PER_UPDATE / n_documents), 1.0)
-    learner = LDA(
-        k=n_topics,
-        maxIter=iterations,
-        subsamplingRate=share_per_update,
-        learningOffset=1,
-        seed=SEED,
-    )
+    learner = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1, seed=SEED)
     topics = learner.fit(vectorizer.transform(term_sets)).describeTopics(len(in_order))
     by_weight = Window.partitionBy("topic").orderBy(F.desc("weight"), "term")
     ranked = (

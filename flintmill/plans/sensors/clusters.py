@@ -1,7 +1,6 @@
 """Finding groups among sensor readings without using their labels."""
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import product
 
 from pyspark.ml import Model
@@ -12,17 +11,15 @@ from pyspark.sql import functions as F
 
 from flintmill.functions.numbers import or_zero
 from flintmill.functions.statistics import varies
-from flintmill.ml.clustering import assign_to_clusters, components_of, condense, with_memberships
+from flintmill.ml.clustering import assign_to_clusters, components_of, with_memberships
 from flintmill.ml.training import SEED, store_examples
 from flintmill.plans import job
 from flintmill.plans.sensors.inputs import AXES, distinct_points
 from flintmill.session import map_concurrently
 from flintmill.sources.files import write_and_reopen
 from flintmill.sources.literals import from_records
-from flintmill.workspace import job_folder, materialize
+from flintmill.workspace import job_folder
 
-# The width, in standard deviations, of the grid cells that bisecting treats as single points.
-_CELL_WIDTH = 0.1
 # A mixture has settled once an iteration gains less log-density per point than this.
 _SETTLED_GAIN = 1e-4
 
@@ -46,18 +43,11 @@ def sensor_cluster_sweep(
     points = readings.select("activity", F.array(*scaled).alias("point"))
     points = points.withColumn("features", array_to_vector("point"))
 
-    # Bisecting makes dozens of passes, so it learns from weighted cells. Plain k-means doesn't,
-    # because its seeding ignores weights. Both are then applied to every point.
-    cells = materialize(condense(points, "point", len(AXES), _CELL_WIDTH))
-    learners = {
-        "kmeans": (KMeans, points),
-        "bisecting": (partial(BisectingKMeans, weightCol="weight"), cells),
-    }
+    learners = {"kmeans": KMeans, "bisecting": BisectingKMeans}
 
     def fit(setting: tuple[str, int]) -> Model:
         method, k = setting
-        learner, rows = learners[method]
-        return learner(k=k, maxIter=max_iterations, seed=SEED).fit(rows)
+        return learners[method](k=k, maxIter=max_iterations, seed=SEED).fit(points)
 
     settings = list(product(learners, ks))
     method, k = (F.lit(list(values))[F.col("model_no")] for values in zip(*settings))

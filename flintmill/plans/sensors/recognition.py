@@ -60,18 +60,27 @@ def sensor_vector_expansion(
 
 @job
 def activity_tree_classifiers(
-    spark: SparkSession, data_dir: str, *, max_depth: int = 20, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_depth: int = 20,
+    min_leaf_share: float = 0.0,
+    n_boosted_trees: int = 20,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Activities as recognised by a tree and by a forest, and stair climbing by boosted trees."""
+    """Activities as recognised by a tree and by a forest, and stair climbing by boosted trees.
+
+    A `min_leaf_share` above 0, the least share of the examples that a leaf must hold, keeps deep
+    trees from growing with the data just to memorise its noise.
+    """
     rows, classes = _examples(spark, data_dir, test_share=0.2)
     on_stairs = F.col("activity").contains("stairs")
     training = rows.where("NOT is_test").withColumn("stairs", on_stairs.cast("double"))
-    # A least leaf share keeps deep trees from growing with the data just to memorise its noise.
-    deep = {"maxDepth": max_depth, "minWeightFractionPerNode": 0.001, "seed": SEED}
+    deep = {"maxDepth": max_depth, "minWeightFractionPerNode": min_leaf_share, "seed": SEED}
     learners = {
         "tree": DecisionTreeClassifier(**deep),
         "forest": RandomForestClassifier(**deep),
-        "boosted": GBTClassifier(labelCol="stairs", maxIter=10, seed=SEED),
+        "boosted": GBTClassifier(labelCol="stairs", maxIter=n_boosted_trees, seed=SEED),
     }
     fitted = map_concurrently(spark, lambda learner: learner.fit(training), learners.values())
     models = dict(zip(learners, fitted))

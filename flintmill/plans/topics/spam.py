@@ -2,7 +2,13 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import (
+    IDF,
+    HashingTF,
+    StopWordsRemover,
+    VarianceThresholdSelector,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +24,13 @@ from flintmill.workspace import job_folder
 
 
 @job
-def spam_filter(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Every message classed as ham or spam by naive Bayes on its weighted words and its length."""
+def spam_filter(
+    spark: SparkSession, data_dir: str, *, n_slots: int = 2**18, output_dir: str | None = None
+) -> DataFrame:
+    """Every message classed as ham or spam by naive Bayes on its weighted words and its length.
+
+    Words are hashed into `n_slots` slots, so every one counts however large the vocabulary grows.
+    """
     is_labelled = F.col("label").isin("ham", "spam")
     messages = parse_messages(topic_lines(spark, data_dir, "messages")).select(
         "line_id",
@@ -33,7 +44,9 @@ def spam_filter(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     classes = classes_of(rows.where(for_training), "label")
     stages = [
         StopWordsRemover(inputCol="tokens", outputCol="words", caseSensitive=True),
-        CountVectorizer(inputCol="words", outputCol="counts"),
+        HashingTF(inputCol="words", outputCol="slots", numFeatures=n_slots),
+        # Slots that no example uses would outweigh the others through the smoothing.
+        VarianceThresholdSelector(featuresCol="slots", outputCol="counts"),
         IDF(inputCol="counts", outputCol="weights"),
         VectorAssembler(inputCols=["weights", "text_length"], outputCol="features"),
         NaiveBayes(labelCol="class"),

@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from flintmill.ml.best_matches import best_matches
+from flintmill.ml.best_matches import MatchSearch, best_matches
 from flintmill.ml.clustering import Gaussian, with_memberships
 from flintmill.ml.factors import FactorModel
-from flintmill.ml.terms import mean_word_vectors
 from flintmill.ml.training import Encoding, store_examples
+from flintmill.ml.word_embeddings import mean_word_vectors
 from flintmill.session import ROWS_PER_BLOCK, overridden
 from flintmill.sources.literals import from_records
 from flintmill.workspace import materialize
@@ -41,6 +42,23 @@ def test_best_matches_equal_a_full_comparison(spark, n_candidates):
     assert len({(row.id, row.match) for row in found}) == len(found)
 
 
+def test_the_search_grows_far_slower_than_all_pairs(spark):
+    def cost(n):
+        queries, candidates = (
+            spark.range(n).withColumn(
+                "features", F.array(*map(F.randn, seeds)).cast("array<float>")
+            )
+            for seeds in (range(0, 400, 100), range(400, 800, 100))
+        )
+        with overridden(spark, {ROWS_PER_BLOCK.key: 250}):
+            search = MatchSearch(queries, candidates, size=4, k=5)
+        copies = search.visitors.count() + search.visited.count()
+        return np.array([copies, search.routes.agg(F.sum("n_pairs")).first()[0]])
+
+    # Sixteen times the rows make 256 times the pairs.
+    assert (cost(32_000) / cost(2_000) < 32).all()
+
+
 def test_factors_keep_ids_beyond_32_bits(spark):
     rated = [(2**40 + user, item, user * item) for user in (1, 2) for item in (1, 2)]
     schema = "user long, item long, rating float"
@@ -63,15 +81,13 @@ def test_words_that_occur_together_get_similar_vectors(spark):
     chance = np.random.default_rng(1)
     themes = [["sun", "rain", "wind"], ["cat", "dog", "fox"]]
     texts = [chance.choice(theme, 20).tolist() for theme in themes * 400]
-    texts += [["sun"], ["rain"], ["cat"], ["rare"]]
-    documents = materialize(
-        spark.createDataFrame([(text,) for text in texts], "tokens array<string>")
-    )
-    sun, rain, cat, rare = (
-        np.array(row.vector) for row in mean_word_vectors(documents, 3, max_words=6).tail(4)
-    )
+    texts += [["sun"], ["rain"], ["cat"], ["rare"], ["sun", "rare", "sun"], []]
+    documents = spark.createDataFrame(list(enumerate(texts)), "id long, tokens array<string>")
+    vectors = sorted(mean_word_vectors(materialize(documents), "id", 3).collect())
+    sun, rain, cat, rare, both, nothing = (np.array(row.vector) for row in vectors[-6:])
     assert np.linalg.norm(sun - rain) < np.linalg.norm(sun - cat)
-    assert not rare.any()
+    assert both == pytest.approx((2 * sun + rare) / 3)
+    assert rare.any() and not nothing.any()
 
 
 def test_empty_and_unseen_categories_are_encoded(spark):
