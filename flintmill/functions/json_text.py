@@ -2,30 +2,36 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flintmill.functions.columns import ColumnOrName, as_column, let
+from flintmill.functions.columns import ColumnOrName, as_column
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_whole_json(text: ColumnOrName) -> Column:
-    """Text that is wholly one well-formed JSON value as a variant; anything else is null.
+
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether the text is wholly one well-formed JSON object. Its keys may repeat.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore
     parsed as the start of an array, which must then end with a marker the text cannot hold:
     its own hash.
     """
-    marker = F.xxhash64(text)
-    framed = F.concat(F.lit("["), as_column(text), F.lit(","), marker.cast("string"), F.lit("]"))
-    values = F.try_variant_get(F.try_parse_json(framed), "$", "array<variant>")
+    text, marker = as_column(text), F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
+    following = F.slice(F.from_json(framed, "array<string>", _STANDARD_JSON), 2, 2)
+    return (text.rlike(r"\A\s*\{") & (following == F.array(marker))).eqNullSafe(True)
+
 
-    def sole_value(parsed: Column) -> Column:
-        ends_with_marker = F.try_variant_get(F.get(parsed, 1), "$", "bigint") == marker
-        return F.when((F.size(parsed) == 2) & ends_with_marker, F.get(parsed, 0))
+def parse_json_object(text: ColumnOrName, schema: StructType | str) -> Column:
+    """The declared fields of text that is wholly one JSON object; null for any other text.
 
-    return let(values, sole_value)
+    Of a repeated key the last value counts. Spark reads any value into a `string` field, so
+    declare a `variant` and use `json_value` where the type matters.
+    """
+    return F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
 
 
-def json_field(value: ColumnOrName, path: str, json_type: str = "string") -> Column:
-    """The `string` or `boolean` at `path` in a variant; null if it is absent or of another type."""
-    value = as_column(value)
-    found_type = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    return F.when(found_type == json_type.upper(), F.try_variant_get(value, path, json_type))
+def json_value(variant: ColumnOrName, json_type: str = "string") -> Column:
+    """A variant as a `string` or `boolean`; null if it is of another type."""
+    is_wanted = F.schema_of_variant(variant) == json_type.upper()
+    return F.when(is_wanted, F.try_variant_get(variant, "$", json_type))

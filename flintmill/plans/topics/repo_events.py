@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.functions.json_text import parse_json_object
+from flintmill.operators.json_schemas import describe_fields, infer_json_schema
 from flintmill.plans import job
 from flintmill.plans.topics.inputs import topic_lines
 from flintmill.sources.files import write_and_reopen
@@ -55,3 +57,12 @@ def repo_commits_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
             F.to_json("commit", {"ignoreNullFields": "false"}).alias("commit_json"),
         )
     )
+
+
+@job
+def repo_event_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and use of every field of the events, under a schema inferred from all of them."""
+    lines = topic_lines(spark, data_dir, "repo_events")
+    event = parse_json_object("raw_line", infer_json_schema(lines, "raw_line"))
+    fields = describe_fields(lines.select(event.alias("event")), "event")
+    return fields.withColumnRenamed("n_rows", "n_lines")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flintmill.functions.columns import ColumnOrName, as_column, evaluated_once
 from flintmill.functions.dates import CLOCK_TIME, ISO_DATE
-from flintmill.functions.json_text import json_field, parse_whole_json
+from flintmill.functions.json_text import json_value, parse_json_object
 
 # time,order id,client id,symbol,amount,price,side
 _TRADE = (
@@ -30,6 +30,12 @@ _ACCESS_LOG_GROUPS = {
     "agent": 11,
 }
 _IPV4 = r"\A[0-9]{1,3}(?:\.[0-9]{1,3}){3}\z"
+# Commits are parsed one by one, so that a single odd one doesn't spoil the list.
+_REPO_EVENT = (
+    "type variant, actor struct<login: variant>, repo struct<name: variant>, "
+    "created_at variant, payload struct<commits: array<string>>"
+)
+_COMMIT = "message variant, distinct variant"
 _UTC_TIME = rf"\A({ISO_DATE}T{CLOCK_TIME})Z\z"
 
 
@@ -95,24 +101,23 @@ def parse_messages(lines: DataFrame, line: str = "raw_line") -> DataFrame:
 
 def parse_repo_events(lines: DataFrame, line: str = "raw_line") -> DataFrame:
     """Add the fields of JSON code-hosting events; those that can't be read are null."""
-    event = F.col("_event")
-    created_at = F.regexp_extract(json_field(event, "$.created_at"), _UTC_TIME, 1)
+    created_at = F.regexp_extract(json_value("_event.created_at"), _UTC_TIME, 1)
 
     def commit(element: Column) -> Column:
         return F.struct(
-            json_field(element, "$.message").alias("message"),
-            json_field(element, "$.distinct", "boolean").alias("distinct"),
+            json_value(element["message"]).alias("message"),
+            json_value(element["distinct"], "boolean").alias("distinct"),
         )
 
-    commits = F.try_variant_get(event, "$.payload.commits", "array<variant>")
+    commits = F.transform("_event.payload.commits", lambda text: F.from_json(text, _COMMIT))
     fields = {
-        "event_type": json_field(event, "$.type"),
-        "login": json_field(event, "$.actor.login"),
-        "repo_name": json_field(event, "$.repo.name"),
+        "event_type": json_value("_event.type"),
+        "login": json_value("_event.actor.login"),
+        "repo_name": json_value("_event.repo.name"),
         "created_at": created_at.try_cast("timestamp_ntz"),
         "commits": F.transform(commits, commit),
     }
-    parsed = lines.withColumn("_event", evaluated_once(parse_whole_json(line)))
+    parsed = lines.withColumn("_event", evaluated_once(parse_json_object(line, _REPO_EVENT)))
     return parsed.withColumns(fields).drop("_event")
 
 

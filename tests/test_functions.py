@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flintmill.functions import dates, numbers, text, vectors
 from flintmill.functions.columns import tally
-from flintmill.functions.json_text import json_field, parse_whole_json
+from flintmill.functions.json_text import json_value, parse_json_object
 from flintmill.functions.randomness import poisson
 
 
@@ -97,8 +97,9 @@ def test_text_categories_agree_between_code_and_sql(spark):
 
 def test_only_whole_json_values_are_parsed(spark):
     broken = ['{"a":"x"} y', '{"a":"x"}]', '{"a":"x"},1]', "{'a':'x'}", '{"a":"x"', '{"a":1}', ""]
-    expected = {' {"a":"x"} ': "x", **dict.fromkeys(broken)}
-    assert_maps(spark, lambda line: json_field(parse_whole_json(line), "$.a"), expected)
+    repeated_keys = {'{"a":"y","a":"x"}': "x", '{"a":"x","b":{"c":1,"c":2}}': "x"}
+    expected = {' {"a":"x"} ': "x", **repeated_keys, **dict.fromkeys([*broken, '[{"a":"x"}]'])}
+    assert_maps(spark, lambda line: json_value(parse_json_object(line, "a variant")["a"]), expected)
 
 
 def test_polynomial_terms_come_in_sparks_order(spark):
