@@ -1,26 +1,56 @@
-"""Running your own pandas functions over batches and groups, with a declared output schema.
+"""Running your own Python functions over values, rows, batches and groups, all through Arrow."""
 
-Scalar and table functions need no help: use Spark's `pandas_udf` and `udtf`.
-"""
-
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pandas.api.typing import DataFrameGroupBy
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from flintmill.functions.columns import ColumnOrName
 from flintmill.operators.joins import with_group_totals
 from flintmill.session import shuffle_partitions
 
 FrameFunction = Callable[[pd.DataFrame], pd.DataFrame]
-Summarizer = Callable[[pd.DataFrame], dict]
+GroupFunction = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
+Summarizer = Callable[[DataFrameGroupBy], pd.DataFrame]
 
 _PARTIALS_PER_MERGE = 64
 
 
+def register_scalar_function(
+    spark: SparkSession, name: str, function: Callable[..., object], result_type: DataType | str
+) -> Callable[..., Column]:
+    """Make a function of plain values callable from SQL, and return it as a column function."""
+    return spark.udf.register(name, F.udf(function, result_type, useArrow=True))
+
+
+def register_table_function(
+    spark: SparkSession, name: str, function: Callable[..., Iterable[tuple]], schema: str
+) -> Callable[..., DataFrame]:
+    """Make a function that turns values into rows callable from SQL, as `LATERAL name(...)`.
+
+    The returned `expand(df, *columns)` joins each row of `df` to the rows made of its columns.
+    """
+
+    class Rows:
+        def eval(self, *values: object) -> Iterator[tuple]:
+            yield from function(*values)
+
+    table_function = F.udtf(Rows, returnType=schema, useArrow=True).asDeterministic()
+    spark.udtf.register(name, table_function)
+
+    def expand(df: DataFrame, *columns: str) -> DataFrame:
+        return df.lateralJoin(table_function(*(F.col(column).outer() for column in columns)))
+
+    return expand
+
+
 def map_batches(df: DataFrame, function: FrameFunction, schema: StructType | str) -> DataFrame:
     """Call `function` on each batch of rows. It may return any number of rows."""
     return df.mapInPandas(lambda batches: map(function, batches), schema)
@@ -58,40 +88,71 @@ def map_groups(
     return df.groupBy(*by).applyInPandas(lambda rows: function(rows), schema)
 
 
+def map_sorted_groups(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    function: GroupFunction,
+    schema: StructType | str,
+) -> DataFrame:
+    """Call `function` once per group, with all its rows in order as a stream of frames.
+
+    It yields any number of rows. A group is the work of one task, but need not fit in its memory.
+    """
+
+    def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from function(frames)
+
+    placed = df.repartition(shuffle_partitions(df.sparkSession), *by)
+    return placed.sortWithinPartitions(*by, *order).groupBy(*by).applyInPandas(apply, schema)
+
+
+def _summaries(
+    rows: pa.Table, by: Sequence[str], function: Summarizer, figures: pa.Schema
+) -> pa.Table:
+    """One row per group, in order of appearance. Keys bypass pandas, which might round them."""
+    numbered = rows.select(by).append_column("_row", pa.array(np.arange(len(rows))))
+    groups = numbered.group_by(by).aggregate([("_row", "list"), ("_row", "min")])
+    groups = groups.sort_by("_row_min")
+    members, group_of_row = groups["_row_list"].combine_chunks(), np.empty(len(rows), np.int64)
+    group_of_row[members.flatten()] = pc.list_parent_indices(members)
+    summaries = function(rows.to_pandas().groupby(group_of_row))
+    values = pa.Table.from_pandas(summaries, figures, preserve_index=False)
+    return pa.table([*groups.select(by).columns, *values.columns], [*by, *figures.names])
+
+
 def aggregate_groups(
     df: DataFrame, by: Sequence[str], summarize: Summarizer, merge: Summarizer, summary_schema: str
 ) -> DataFrame:
-    """A custom aggregate for groups of any size.
+    """A custom aggregate for groups of any size and number.
 
-    `summarize` turns some of a group's rows into a summary, before any shuffle. `merge` turns a
-    frame of summaries into one, and is applied in two levels.
+    Both functions get a pandas group-by over a whole batch, and return a frame with a row per
+    group, as `agg` does. `summarize` sees rows, before any shuffle. `merge` sees summaries, its
+    own included.
     """
     figures = StructType.fromDDL(summary_schema)
     schema = StructType([*(df.schema[key] for key in by), *figures]).toNullable()
     arrow_figures = to_arrow_schema(figures)
 
-    def one_row(rows: pa.Table, function: Summarizer) -> pa.Table:
-        summary = pa.Table.from_pylist([function(rows.to_pandas())], arrow_figures)
-        keys = rows.select(by).slice(0, 1)
-        return pa.table([*keys.columns, *summary.columns], names=[*by, *summary.column_names])
-
     def summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            numbered = rows.select(by).append_column("_row", pa.array(range(len(rows))))
-            groups = numbered.group_by(by).aggregate([("_row", "list")])["_row_list"]
-            summaries = [one_row(rows.take(members.values), summarize) for members in groups]
-            yield from pa.concat_tables(summaries).combine_chunks().to_batches()
-
-    def merge_group(summaries: pa.Table) -> pa.Table:
-        return one_row(summaries, merge)
-
-    n_branches = shuffle_partitions(df.sparkSession) // _PARTIALS_PER_MERGE + 1
-    return (
-        df.mapInArrow(summarize_batches, schema)
-        .withColumn("_branch", F.spark_partition_id() % n_branches)
-        .groupBy(*by, "_branch")
-        .applyInArrow(merge_group, schema)
-        .groupBy(*by)
-        .applyInArrow(merge_group, schema)
-    )
+            yield from _summaries(pa.table(batch), by, summarize, arrow_figures).to_batches()
+
+    def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            rows = pa.concat_tables([*unfinished, pa.table(batch)])
+            merged = _summaries(rows, by, merge, arrow_figures)
+            unfinished = [merged[-1:]]
+            yield from merged[:-1].to_batches()
+        for last_group in unfinished:
+            yield from last_group.to_batches()
+
+    summaries = df.mapInArrow(summarize_batches, schema)
+    n_branches = shuffle_partitions(df.sparkSession) // _PARTIALS_PER_MERGE
+    # On a wide cluster a common key's summaries are merged in branches first.
+    branched = [[*by, F.spark_partition_id() % n_branches]] if n_branches > 1 else []
+    for placement in (*branched, by):
+        in_order = summaries.repartition(*placement).sortWithinPartitions(*by)
+        summaries = in_order.mapInArrow(merge_sorted, schema)
+    return summaries

@@ -1,11 +1,17 @@
 """Delays by day, airport and carrier."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flintmill.functions.columns import present
 from flintmill.functions.numbers import tile_of
 from flintmill.functions.statistics import pearson
+from flintmill.operators.custom import GroupFunction, map_sorted_groups
 from flintmill.operators.joins import lookup_replace
 from flintmill.operators.windows import OrderedGroups
 from flintmill.plans import job
@@ -13,6 +19,7 @@ from flintmill.plans.flights.inputs import DELAYS, delay_pairs, distinct_flights
 from flintmill.sources.tables import read_table
 
 AIRPORT_DAY = ("fl_date", "origin")
+_SCHEDULE = ("crs_dep_time", "flight_id")
 _HHMM_HOUR = 100
 
 
@@ -87,13 +94,45 @@ def flight_delay_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _timed_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    is_timed = was_flown() & present("crs_dep_time", "dep_delay")
+    delay = F.col("dep_delay").alias("delay")
+    return distinct_flights(spark, data_dir, *AIRPORT_DAY, "crs_dep_time", delay, where=is_timed)
+
+
+def from_first_delay(day: Iterator[pd.DataFrame], threshold: int) -> Iterator[pd.DataFrame]:
+    """Number a day's departures, and drop those before the first delay of `threshold` or more."""
+    n_before, has_begun = 0, False
+    for flights in day:
+        is_kept = np.logical_or.accumulate(flights["delay"].to_numpy() >= threshold) | has_begun
+        if has_begun := is_kept[-1]:
+            flights["departure_no"] = n_before + 1 + np.arange(len(flights))
+            yield flights[is_kept].drop(columns="crs_dep_time")
+        n_before += len(flights)
+
+
+@job
+def flights_from_first_delay(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: int = 5,
+    function: GroupFunction | None = None,
+    schema: str = "flight_id bigint, fl_date date, origin string, departure_no bigint, delay int",
+) -> DataFrame:
+    """Each airport's departures of a day, from the first delayed one onwards.
+
+    A `function` of your own replaces `from_first_delay`. It gets the whole day in schedule order,
+    as a stream of frames, and yields rows of `schema`.
+    """
+    rule = function or partial(from_first_delay, threshold=threshold)
+    departures = _timed_departures(spark, data_dir)
+    return map_sorted_groups(departures, AIRPORT_DAY, _SCHEDULE, rule, schema)
+
+
 @job
 def flight_running_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays through each airport's day: neighbouring departures, cumulative and moving sums."""
-    is_timed = was_flown() & present("crs_dep_time", "dep_delay")
-    delay = F.col("dep_delay").alias("delay")
-    flights = distinct_flights(spark, data_dir, *AIRPORT_DAY, "crs_dep_time", delay, where=is_timed)
-    schedule = ["crs_dep_time", "flight_id"]
 
     def neighbours(day: WindowSpec) -> dict[str, Column]:
         return {
@@ -103,10 +142,10 @@ def flight_running_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         }
 
     followed = (
-        OrderedGroups.of_derived(flights, AIRPORT_DAY, schedule)
+        OrderedGroups.of_derived(_timed_departures(spark, data_dir), AIRPORT_DAY, _SCHEDULE)
         .totals(
-            first_delay=F.min_by("delay", F.struct(*schedule)),
-            last_delay=F.max_by("delay", F.struct(*schedule)),
+            first_delay=F.min_by("delay", F.struct(*_SCHEDULE)),
+            last_delay=F.max_by("delay", F.struct(*_SCHEDULE)),
         )
         .trailing_sum("last_hour_delay", "delay", along="crs_dep_time", width=_HHMM_HOUR)
         .running(running_delay=("sum", "delay"))

@@ -2,8 +2,8 @@
 
 from collections.abc import Callable
 
-import numpy as np
 import pandas as pd
+from pandas.api.typing import DataFrameGroupBy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +44,15 @@ def price_rescale_by_brand(
 def brand_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geometric mean of each brand's positive prices, as a custom, mergeable aggregate."""
 
-    def summarize(products: pd.DataFrame) -> dict:
-        return {
-            "n_products": len(products),
-            "price_level": np.exp(np.log(products["price"]).mean()),
-        }
+    def summarize(brands: DataFrameGroupBy) -> pd.DataFrame:
+        return brands.agg(n_products=("log_price", "size"), log_total=("log_price", "sum"))
 
-    def merge(parts: pd.DataFrame) -> dict:
-        mean_log = np.average(np.log(parts["price_level"]), weights=parts["n_products"])
-        return {"n_products": parts["n_products"].sum(), "price_level": np.exp(mean_log)}
+    def merge(brands: DataFrameGroupBy) -> pd.DataFrame:
+        return brands[["n_products", "log_total"]].sum()
 
-    priced = _prices(spark, data_dir).where(F.col("price") > 0).select("p_brand", "price")
-    summary = "n_products bigint, price_level double"
-    return aggregate_groups(priced, ["p_brand"], summarize, merge, summary)
+    priced = _prices(spark, data_dir).where(F.col("price") > 0)
+    logs = priced.select("p_brand", F.log("price").alias("log_price"))
+    summary = "n_products bigint, log_total double"
+    level = F.exp(F.col("log_total") / F.col("n_products")).alias("price_level")
+    totals = aggregate_groups(logs, ["p_brand"], summarize, merge, summary)
+    return totals.select("p_brand", "n_products", level)

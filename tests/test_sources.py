@@ -5,14 +5,16 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from flintmill.session import overridden
 from flintmill.sources import files, stores
-from flintmill.sources.catalog import Database
-from flintmill.sources.file_trees import file_inventory
+from flintmill.sources.catalog import Database, ScratchDatabase
+from flintmill.sources.file_trees import file_inventory, locate
 from flintmill.sources.jdbc import JdbcDatabase
 from flintmill.sources.literals import from_records
+from flintmill.sources.row_writers import JsonLinesWriter, for_each_row, write_partitions
 from flintmill.sources.snapshots import read_version, save_version
 from flintmill.sources.text_files import read_numbered_lines
 from flintmill.workspace import job_folder, shared_folder
@@ -150,3 +152,42 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tasks_are_told_which_file_system_a_path_is_on(spark, tmp_path):
+    assert files.qualified_path(spark, f"{tmp_path}/a b") == f"file:{tmp_path}/a b"
+    assert locate(f"file:{tmp_path}/a b")[1] == f"{tmp_path}/a b"
+    with pytest.raises(ValueError, match="names no file system"):
+        locate(str(tmp_path))
+
+
+def test_a_scratch_database_deletes_only_its_own_data(spark, tmp_path):
+    files.write_files(spark.range(3), str(tmp_path / "theirs"))
+    database = ScratchDatabase.at(spark, str(tmp_path))
+    database.save(spark.range(2), "own")
+    database.create_external("theirs", str(tmp_path / "theirs"))
+    with pytest.raises(ValueError, match="not a managed table"):
+        database.truncate("theirs")
+    database.drop()
+    assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 3
+
+
+def test_a_writer_is_closed_after_an_error_and_leaves_nothing(spark, tmp_path):
+    class Failing(JsonLinesWriter):
+        def write(self, row):
+            super().write(row)
+            raise OSError("disk full")
+
+    rows, folder = spark.range(3, numPartitions=1), f"file:{tmp_path}"
+    with pytest.raises(PythonException, match="disk full"):
+        write_partitions(rows, lambda number: Failing(folder, number))
+    assert list(tmp_path.iterdir()) == []
+    for _ in range(2):
+        write_partitions(rows, lambda number: JsonLinesWriter(folder, number))
+    assert_same_rows(spark.read.json(folder), rows)
+
+
+def test_an_action_sees_every_row(spark, tmp_path):
+    for_each_row(spark.range(4), lambda row: (tmp_path / str(row["id"])).touch())
+    assert sorted(path.name for path in tmp_path.iterdir()) == list("0123")

@@ -1,14 +1,24 @@
 """Cleaning, checking, merging, sampling and custom functions."""
 
+from functools import partial
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from flintmill.functions.json_text import parse_json_object
 from flintmill.operators import cleaning, custom, profiling, sampling
 from flintmill.operators.history import merge_upsert
+from flintmill.operators.json_schemas import describe_fields, infer_json_schema
+from flintmill.plans.flights.delays import from_first_delay
+from flintmill.plans.products.sizes import steps_below
+from flintmill.plans.topics.hashtags import count_hashtags
+from flintmill.session import overridden
 from flintmill.sources.literals import from_records, to_pandas
 from tests.support import assert_same_rows
 
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 @pytest.fixture
 def grouped(spark):
@@ -84,13 +94,85 @@ def test_a_custom_aggregate_keeps_null_and_wide_keys(grouped):
     all_small = custom.aggregate_groups(
         grouped,
         ["key"],
-        summarize=lambda rows: {"small": bool((rows["id"] < 5).all())},
-        merge=lambda parts: {"small": bool(parts["small"].all())},
+        summarize=lambda groups: groups.agg(small=("id", "max")) < 5,
+        merge=lambda groups: groups[["small"]].all(),
         summary_schema="small boolean",
     )
     assert_same_rows(all_small, [(None, True), (2**60 + 1, False)])
 
 
+def test_a_custom_aggregate_takes_many_groups_per_call_and_merges_across_batches(spark):
+    def summarize(groups):
+        return groups.agg(total=("id", "sum")).assign(groups_in_call=groups.ngroups)
+
+    def merge(groups):
+        return groups.agg({"total": "sum", "groups_in_call": "min"})
+
+    rows = spark.range(700, numPartitions=2).withColumn("key", F.col("id") % 10)
+    with overridden(spark, {ARROW_BATCH_ROWS: 7, "spark.sql.shuffle.partitions": 128}):
+        summary = "total long, groups_in_call long"
+        totals = custom.aggregate_groups(rows, ["key"], summarize, merge, summary)
+        assert_same_rows(totals, [(key, sum(range(key, 700, 10)), 7) for key in range(10)])
+
+
+def test_a_group_reaches_its_function_in_order_and_in_pieces(spark):
+    delays = {"late": [0, 4, 0, 5, -3, 0, 1], "never": [4, 4, 4], None: [9]}
+    rows = [(day, n, delay) for day, each in delays.items() for n, delay in enumerate(each)]
+    flights = from_records(spark, rows[::-1], "day string, crs_dep_time int, delay int")
+    rule = partial(from_first_delay, threshold=5)
+    schema = "day string, departure_no long, delay int"
+    with overridden(spark, {ARROW_BATCH_ROWS: 2}):
+        assert_same_rows(
+            custom.map_sorted_groups(flights, ["day"], ["crs_dep_time"], rule, schema),
+            [("late", 4, 5), ("late", 5, -3), ("late", 6, 0), ("late", 7, 1), (None, 1, 9)],
+        )
+
+
+def test_a_scalar_function_gives_the_same_from_sql_and_from_code(spark):
+    expected = [(None, None, None), ("", 0, 0), ("# a#b  #c\t#d #c", 3, 3)]
+    texts = from_records(spark, [row[:1] for row in expected], "text string")
+    from_code = custom.register_scalar_function(spark, "tags_in", count_hashtags, "int")
+    assert_same_rows(texts.select("text", from_code("text"), F.expr("tags_in(text)")), expected)
+
+
+def test_a_table_function_gives_the_same_from_sql_and_from_code(spark):
+    sizes = from_records(spark, [(2,), (2,), (0,), (-1,), (None,)], "n int")
+    expand = custom.register_table_function(spark, "below", steps_below, "step int")
+    expected = [(2, 0), (2, 1), (2, 0), (2, 1), (None, None)]
+    assert_same_rows(expand(sizes, "n"), expected)
+    assert_same_rows(spark.sql("SELECT * FROM {sizes}, LATERAL below(n)", sizes=sizes), expected)
+
+
+def test_a_json_schema_is_inferred_from_every_record(spark):
+    texts = [
+        '{"a": 1, "A": true, "n": 1, "mix": {"below": 1}, "list": [[{"x": "1"}, {}], [], null]}',
+        '{"a": 2, "a": 3, "n": 1e2, "mix": 7, "empty": {}, "none": null, "list": [[{"x": ""}]]}',
+        '{"big": 9223372036854775808, "nothing": [null]}',
+        '{"cut": 1',
+        '{"extra": 1} 2',
+        "[1]",
+        None,
+    ]
+    lines = from_records(spark, [(text,) for text in texts], "line string")
+    parsed = lines.select(parse_json_object("line", infer_json_schema(lines, "line")).alias("it"))
+    expected = [
+        ("a", "bigint", 2, 2),
+        ("A", "boolean", 1, 1),
+        ("big", "double", 1, 1),
+        ("empty", "struct", 1, 1),
+        ("list", "array", 2, 2),
+        ("list[]", "array", 3, 2),
+        ("list[][]", "struct", 3, 2),
+        ("list[][].x", "string", 2, 2),
+        ("mix", "string", 2, 2),
+        ("n", "double", 2, 2),
+        ("nothing", "array", 1, 1),
+    ]
+    assert_same_rows(describe_fields(parsed, "it"), expected)
+    with pytest.raises(ValueError, match="more than 3"):
+        infer_json_schema(lines, "line", max_fields=3)
+
+
 def test_a_large_result_is_not_silently_cut_short(grouped):
     assert len(to_pandas(grouped, max_rows=6)) == 6
     with pytest.raises(ValueError, match="more than 5 rows"):
