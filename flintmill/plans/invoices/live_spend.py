@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flintmill.functions.numbers import money_sum
 from flintmill.plans import job
 from flintmill.plans.invoices.inputs import invoice_lines, line_value
-from flintmill.sources.files import stage_files
+from flintmill.streaming.replay import deliver_once
 from flintmill.streaming.runs import StreamRun
 from flintmill.streaming.sinks import BatchFolders, LiveTable, keep_totals
 from flintmill.streaming.sources import stream_files, stream_table
@@ -19,15 +19,16 @@ def stream_customer_daily_spend(
 ) -> DataFrame:
     """Spending per customer and day as CSV files arrive, live in the view `customer_daily_spend`.
 
-    Raise `files_per_batch` to catch up on a large backlog.
+    Raise `files_per_batch` to catch up on a large backlog. A second start in the same folder
+    resumes, and is refused if the table has changed since.
     """
     folder = job_folder(spark, "daily-spend", output_dir)
     lines = invoice_lines(spark, data_dir).select(
         "customer_id", "invoice_date", "quantity", "unit_price"
     )
-    stage_files(lines, f"{folder}/inbox", "csv", at_least=3, mode="ignore")
+    deliver_once(lines, f"{folder}/inbox", "lines", "csv", at_least=3)
     totals = (
-        stream_files(spark, f"{folder}/inbox", "csv", lines.schema, files_per_batch)
+        stream_files(spark, f"{folder}/inbox/*", "csv", lines.schema, files_per_batch)
         .where(F.isnotnull("invoice_date"))
         .withColumn("window_start", F.window("invoice_date", "1 day")["start"])
         .groupBy("customer_id", "window_start")

@@ -1,6 +1,8 @@
 """Event-time windows and per-user state over the sensor stream, replayed in its original order.
 
-Each job delivers the readings in at least `n_batches` slices and needs an unused output folder.
+Which late readings a watermark drops depends on where batches end, so jobs with a `lateness` take
+a batch for every `batch_minutes` of arrival time. The others take at least `n_batches`, and more
+if the cluster needs it. Each job needs an unused output folder.
 """
 
 from functools import partial
@@ -16,11 +18,12 @@ from flintmill.plans.sensors.inputs import READINGS, event_micros
 from flintmill.sources.tables import read_table
 from flintmill.streaming import folds
 from flintmill.streaming.deduplication import distinct_events
-from flintmill.streaming.replay import replay_in_order
+from flintmill.streaming.replay import cuts_by_size, cuts_by_span, replay_in_order
 from flintmill.streaming.runs import StreamRun
 from flintmill.streaming.sinks import keep_totals
 from flintmill.workspace import job_folder
 
+_MILLIS_PER_MINUTE = 60_000
 _NEGLIGIBLE_MEAN = 1e-9
 
 
@@ -45,7 +48,7 @@ def stream_sliding_counts(
     length: str = "10 minutes",
     slide: str = "5 minutes",
     lateness: str = "30 minutes",
-    n_batches: int = 3,
+    batch_minutes: int = 240,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Readings per overlapping event-time window. Windows older than `lateness` leave the state."""
@@ -65,7 +68,8 @@ def stream_sliding_counts(
         return keep_totals(windows, ["window_start"], f"{folder}/windows", run)
 
     readings = _timed_readings(spark, data_dir, "arrival_time").select("clock", "instant")
-    return replay_in_order(readings, "clock", count, folder, n_batches)
+    cuts = cuts_by_span(readings, "clock", batch_minutes * _MILLIS_PER_MINUTE)
+    return replay_in_order(readings, "clock", count, folder, cuts)
 
 
 @job
@@ -74,7 +78,7 @@ def stream_deduplicate(
     data_dir: str,
     *,
     lateness: str = "5 seconds",
-    n_batches: int = 2,
+    batch_minutes: int = 240,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Distinct events per user, remembering an event only until it is older than `lateness`."""
@@ -88,7 +92,8 @@ def stream_deduplicate(
     readings = _timed_readings(spark, data_dir, "arrival_time").select(
         "clock", "user_name", "instant"
     )
-    return replay_in_order(readings, "clock", count, folder, n_batches)
+    cuts = cuts_by_span(readings, "clock", batch_minutes * _MILLIS_PER_MINUTE)
+    return replay_in_order(readings, "clock", count, folder, cuts)
 
 
 @job
@@ -103,8 +108,9 @@ def stream_activity_state(
         .select("clock", "order", "user_name", "time", F.col("activity").alias("label"))
     )
     track = partial(folds.track_current_label, key="user_name", path=f"{folder}/users")
+    cuts = cuts_by_size(readings, "clock", n_batches)
     return (
-        replay_in_order(readings, "clock", track, folder, n_batches)
+        replay_in_order(readings, "clock", track, folder, cuts)
         .current()
         .select(
             "user_name",
@@ -132,8 +138,9 @@ def stream_count_windows(
         .withColumnsRenamed({"x": "value", "reading_id": "row_id"})
         .select("clock", "order", "device", "value", "row_id")
     )
-    cut = partial(folds.sum_count_windows, key="device", size=size, path=f"{folder}/blocks")
-    return replay_in_order(readings, "clock", cut, folder, n_batches).select(
+    fold = partial(folds.sum_count_windows, key="device", size=size, path=f"{folder}/blocks")
+    cuts = cuts_by_size(readings, "clock", n_batches)
+    return replay_in_order(readings, "clock", fold, folder, cuts).select(
         "device",
         "block_no",
         F.col("last_id").alias("last_reading_id"),
@@ -159,14 +166,15 @@ def stream_capped_sessions(
         .withColumnsRenamed({"x": "value", "activity": "label"})
         .select("clock", "order", "user_name", "time", "value", "label")
     )
-    cut = partial(
+    fold = partial(
         folds.cut_capped_sessions,
         key="user_name",
         gap=gap_seconds * MICROS_PER_SECOND,
         max_rows=max_readings,
         path=f"{folder}/sessions",
     )
-    sessions = replay_in_order(readings, "clock", cut, folder, n_batches)
+    cuts = cuts_by_size(readings, "clock", n_batches)
+    sessions = replay_in_order(readings, "clock", fold, folder, cuts)
     closed = sessions.changes.read().where("is_closed").drop("batch")
     return closed.union(sessions.current().where(~F.col("is_closed"))).select(
         "user_name",

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from flintmill.functions.vectors import all_finite
 from flintmill.plans import job
 from flintmill.plans.sensors.inputs import AXES, READINGS
-from flintmill.sources.files import stage_files
-from flintmill.sources.reports import write_report
 from flintmill.sources.tables import read_table
+from flintmill.streaming.replay import deliver_once
 from flintmill.streaming.runs import StreamRun
 from flintmill.streaming.sinks import LiveTable, keep_totals
 from flintmill.streaming.sources import stream_files, stream_table
@@ -34,7 +33,7 @@ def watch_activity_counts(
         .agg(F.count("*").alias("n_readings"))
     )
     table = LiveTable(spark, f"{folder}/counts", counts.schema, ["activity"])
-    write_report(spark, folder, batches=run.each_batch(counts, "update", table.update))
+    run.each_batch_reported(counts, "update", table.update, folder)
     return table.current()
 
 
@@ -42,17 +41,20 @@ def watch_activity_counts(
 def stream_activity_counts_restart(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Readings per activity, from a stream that stops halfway and resumes with more files."""
+    """Readings per activity, from a stream that stops halfway and resumes with more files.
+
+    Starting the job again in the same folder changes nothing.
+    """
     folder = job_folder(spark, "activity-counts", output_dir)
     readings = read_table(spark, data_dir, READINGS)
     halfway = readings.agg(F.avg("arrival_time")).first()[0]
     came_early = F.col("arrival_time") <= halfway
 
     inbox, run = f"{folder}/inbox", StreamRun(f"{folder}/checkpoint")
-    stage_files(readings.where(came_early), inbox, "json", at_least=2, mode="errorifexists")
-    watch_activity_counts(spark, inbox, folder, run)
-    stage_files(readings.where(~came_early), inbox, "json", at_least=2, mode="append")
-    return watch_activity_counts(spark, inbox, folder, run)
+    for name, rows in (("early", came_early), ("late", ~came_early)):
+        deliver_once(readings.where(rows), inbox, name, "json", at_least=2)
+        counts = watch_activity_counts(spark, f"{inbox}/*", folder, run)
+    return counts
 
 
 @job

@@ -17,8 +17,9 @@ from flintmill.sources.line_formats import parse_trades
 from flintmill.sources.reports import write_report
 from flintmill.streaming.runs import StreamRun
 from flintmill.streaming.sinks import BatchFolders, LiveTable
-from flintmill.workspace import job_folder
+from flintmill.workspace import job_folder, materialize
 
+_KINDS = ("side", "client", "stock")
 _TOP_PLACES = 5
 _RECENT_SECONDS = 3600
 
@@ -59,8 +60,8 @@ def trade_reject_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_delimited(rejected.select("line_id", "raw_line"), "raw_line", ",", fields)
 
 
-def _running_totals(trades: DataFrame) -> DataFrame:
-    """Every total behind the dashboard, as one aggregate over `kind`, `item` and `second`."""
+def _measures(trades: DataFrame) -> DataFrame:
+    """What each trade adds to the `total` of a `kind`, `item` and `second`."""
 
     def measure(kind: str, item: Column, total: Column, second: Column | int = 0) -> Column:
         return record(
@@ -75,12 +76,11 @@ def _running_totals(trades: DataFrame) -> DataFrame:
         measure("client", F.col("client_id"), F.col("amount") * F.col("price")),
         measure("stock", F.col("symbol"), F.col("amount"), epoch_seconds("trade_time")),
     )
-    grouped = trades.select(F.inline(measures)).groupBy("kind", "item", "second")
-    return grouped.agg(money_sum("total").alias("total"))
+    return trades.select(F.inline(measures))
 
 
 def _dashboard(totals: DataFrame) -> DataFrame:
-    sides, clients, stocks = (totals.where(F.col("kind") == k) for k in ("side", "client", "stock"))
+    sides, clients, stocks = (totals.where(F.col("kind") == kind) for kind in _KINDS)
 
     def side_count(name: str) -> Column:
         count = or_zero(money_sum(F.when(F.col("item") == name, F.col("total"))))
@@ -92,12 +92,7 @@ def _dashboard(totals: DataFrame) -> DataFrame:
         best = top_k(candidates, [F.desc("total"), tie_breaker], _TOP_PLACES)
         return best.select(F.lit(name).alias("metric"), "place", "item", "total")
 
-    latest_second = stocks.agg(F.max("second")).scalar()
-    recent_volumes = (
-        stocks.where(F.col("second") > latest_second - _RECENT_SECONDS)
-        .groupBy("item")
-        .agg(money_sum("total").alias("total"))
-    )
+    recent_volumes = stocks.groupBy("item").agg(money_sum("total").alias("total"))
     side_counts = sides.agg(F.array(side_count("BUYS"), side_count("SELLS")).alias("both"))
     panels = [
         side_counts.select(F.inline("both")),
@@ -107,19 +102,50 @@ def _dashboard(totals: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, panels)
 
 
+def _added_up(*parts: DataFrame) -> DataFrame:
+    grouped = reduce(DataFrame.unionByName, parts).groupBy("kind", "item", "second")
+    return grouped.agg(money_sum("total").alias("total"))
+
+
+def _still_of_note(totals: DataFrame) -> DataFrame:
+    """The totals that can be on a later dashboard without being touched again.
+
+    These are the sides, the last hour's volumes and, as totals never fall, the leading clients.
+    """
+    sides, clients, stocks = (totals.where(F.col("kind") == kind) for kind in _KINDS)
+    latest_second = stocks.agg(F.max("second")).scalar()
+    recent = stocks.where(F.col("second") > latest_second - _RECENT_SECONDS)
+    leading = clients.orderBy(F.desc("total"), F.col("item").try_cast("long")).limit(_TOP_PLACES)
+    return sides.union(recent).union(leading)
+
+
 def watch_trades(lines: DataFrame, folder: str, run: StreamRun) -> DataFrame:
-    """Write the dashboard after every batch of a stream of `raw_line`, and return the last one."""
-    spark = lines.sparkSession
-    totals = _running_totals(valid_only(parse_trades(lines)))
-    table = LiveTable(spark, f"{folder}/totals", totals.schema, ["kind", "item", "second"])
+    """Write the dashboard after every batch of a stream of `raw_line`, and return the last one.
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        table.update(changed, batch_id)
-        dashboard = _dashboard(table.current(batch_id))
+    A batch reads the totals of its own clients and the shortlist that the batch before it left,
+    so its cost doesn't grow with the stream's age.
+    """
+    spark = lines.sparkSession
+    measures = _measures(valid_only(parse_trades(lines)))
+    clients = LiveTable(spark, f"{folder}/clients", measures.schema, ["item"])
+    shortlists = BatchFolders(spark, f"{folder}/shortlist", measures.schema)
+    is_client = F.col("kind") == "client"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = materialize(_added_up(batch))
+        buyers = fresh.where(is_client)
+        clients.update(_added_up(buyers, clients.touched_by(buyers, batch_id - 1)), batch_id)
+
+        changed, earlier = clients.changes.read([batch_id]), shortlists.before(batch_id)
+        resting = earlier.where(is_client).join(changed, "item", "left_anti")
+        others = earlier.union(fresh).where(~is_client)
+        totals = materialize(_added_up(changed.drop("batch"), resting, others))
+        shortlists.write(_still_of_note(totals), batch_id)
+        dashboard = _dashboard(shortlists.read([batch_id]))
         BatchFolders(spark, f"{folder}/dashboard", dashboard.schema).write(dashboard, batch_id)
 
-    write_report(spark, folder, batches=run.each_batch(totals, "update", handle))
-    return _dashboard(table.current())
+    run.each_batch_reported(measures, "append", handle, folder)
+    return _dashboard(shortlists.read(sorted(shortlists.batch_ids())[-1:]))
 
 
 @job

@@ -12,7 +12,6 @@ from flintmill.functions.text import blank_to_null
 from flintmill.plans import job
 from flintmill.plans.topics.inputs import topic_stream, valid_only
 from flintmill.sources.line_formats import parse_web_requests
-from flintmill.sources.reports import write_report
 from flintmill.streaming import sessions
 from flintmill.streaming.runs import StreamRun
 from flintmill.streaming.sinks import LiveTable, keep_totals, publisher
@@ -62,12 +61,10 @@ def watch_web_metrics(
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         table.update(changed, batch_id)
-        seconds = table.changes.read([batch_id]).select("second")
-        publish(
-            _as_messages(table.current(batch_id).join(seconds, "second", "left_semi")), batch_id
-        )
+        figures = table.touched_by(table.changes.read([batch_id]), batch_id)
+        publish(_as_messages(figures), batch_id)
 
-    write_report(spark, folder, batches=run.each_batch(counts, "update", handle))
+    run.each_batch_reported(counts, "update", handle, folder)
     return table.current().select(from_epoch_seconds("second").alias("event_second"), "metric", "n")
 
 

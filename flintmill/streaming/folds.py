@@ -20,7 +20,8 @@ from flintmill.operators.windows import OrderedGroups
 from flintmill.streaming.runs import StreamRun
 from flintmill.streaming.sinks import LiveTable
 
-Step = Callable[[DataFrame, DataFrame], DataFrame]
+# Gives the changed rows from a batch, the state of its keys, and what the batch before changed.
+Step = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
 def _fold(
@@ -32,12 +33,13 @@ def _fold(
     path: str,
     run: StreamRun,
 ) -> LiveTable:
-    """Run `step(state, batch)`, which gives the changed rows of a table of `key` and `columns`."""
+    """Apply `step` to every batch, keeping a table of `key` and `columns`."""
     schema = StructType([stream.schema[key], *StructType.fromDDL(columns)])
     table = LiveTable(stream.sparkSession, path, schema, [key], sequence)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.update(step(table.current(batch_id - 1), batch), batch_id)
+        state = table.touched_by(batch, batch_id - 1)
+        table.update(step(batch, state, table.changes.before(batch_id)), batch_id)
 
     run.each_batch(stream, "append", handle)
     return table
@@ -49,10 +51,6 @@ def _after_state(state: DataFrame, rows: DataFrame, key: str) -> OrderedGroups:
     return OrderedGroups.of_derived(merged, [key], ["order"])
 
 
-def _touched(state: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    return state.join(batch.select(key).distinct(), key, "left_semi")
-
-
 def track_current_label(stream: DataFrame, run: StreamRun, key: str, path: str) -> LiveTable:
     """Keep each key's current `label` and its span, `started` to `ended`, from `label` and `time`.
 
@@ -61,8 +59,7 @@ def track_current_label(stream: DataFrame, run: StreamRun, key: str, path: str)
     of the first row to reach the latest time so far.
     """
 
-    def step(state: DataFrame, batch: DataFrame) -> DataFrame:
-        before = _touched(state, batch, key)
+    def step(batch: DataFrame, before: DataFrame, _: DataFrame) -> DataFrame:
         rows = batch.withColumns({"started": F.col("time"), "ended": F.col("time")})
         lead = record(ended="ended", earliness=-F.col("position"), label="label")
         overtakes = (F.col("ended") > F.col("lead.ended")) & (F.col("label") != F.col("lead.label"))
@@ -99,9 +96,9 @@ def sum_count_windows(
     A block has its `block_no`, from 1, the `total` of its values and its `last_id`.
     """
 
-    def step(state: DataFrame, batch: DataFrame) -> DataFrame:
+    def step(batch: DataFrame, state: DataFrame, _: DataFrame) -> DataFrame:
         seen = (F.col("block_no") - 1) * size + F.col("n")
-        before = _touched(state, batch, key).withColumn("seen", seen)
+        before = state.withColumn("seen", seen)
         rows = batch.withColumns({"n": F.lit(1), "seen": F.lit(1), "total": F.col("value")})
         return (
             _after_state(before, rows, key)
@@ -132,10 +129,11 @@ def cut_capped_sessions(
     `total` of its values and its distinct `labels` in order of appearance.
     """
 
-    def step(state: DataFrame, batch: DataFrame) -> DataFrame:
+    def step(batch: DataFrame, state: DataFrame, last_changes: DataFrame) -> DataFrame:
         closed = F.col("is_closed")
-        # A closed session is needed only to number the next one; open ones may time out.
-        before = state.where(~closed).union(_touched(state.where(closed), batch, key))
+        # A closed session is needed only to number the next one. Any open one may time out, so
+        # every batch hands all of those on to the next.
+        before = last_changes.where(~closed).union(state.where(closed))
         rows = batch.withColumns(
             {
                 "started": F.col("time"),

@@ -1,14 +1,21 @@
-"""Replaying a stored table as a stream, in the order in which its rows first came."""
+"""Delivering a stored table to an inbox, and replaying it in the order in which its rows came."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flintmill.functions.numbers import floor_divide
 from flintmill.session import ROWS_PER_BATCH_TASK
-from flintmill.sources.files import write_and_reopen, write_files
+from flintmill.sources.files import (
+    matching_names,
+    path_exists,
+    stage_files,
+    write_and_reopen,
+    write_files,
+)
 from flintmill.streaming.runs import StreamRun
 from flintmill.streaming.sources import stream_files
 
@@ -16,31 +23,57 @@ from flintmill.streaming.sources import stream_files
 _MAX_UNSORTED_SLICES = 4
 
 
+def deliver_once(df: DataFrame, inbox: str, name: str, file_format: str, at_least: int) -> None:
+    """Stage rows in a subfolder of `inbox`, unless an earlier start of the job has done so.
+
+    The subfolder's name holds a checksum of the rows. A stream can't take back what it has read,
+    so an inbox that got other rows under this `name` is refused rather than left stale.
+    """
+    spark = df.sparkSession
+    checksum = df.agg(F.sum(F.xxhash64(F.struct("*")).cast("decimal(28)"))).first()[0]
+    delivery = f"{name}-{int(checksum or 0) % 2**64:016x}"
+    if set(matching_names(spark, f"{inbox}/{name}-*")) - {delivery}:
+        raise ValueError(f"{inbox} was filled from other input; choose a new output folder")
+    if not path_exists(spark, f"{inbox}/{delivery}/_SUCCESS"):
+        stage_files(df, f"{inbox}/{delivery}", file_format, at_least)
+
+
+def cuts_by_size(df: DataFrame, clock: str, min_slices: int = 2) -> list[int]:
+    """Cut into batches that suit the cluster. Use it where batches don't affect the result."""
+    spark = df.sparkSession
+    batch_rows = ROWS_PER_BATCH_TASK.get(spark) * spark.sparkContext.defaultParallelism
+    n_slices = max(min_slices, math.ceil(df.count() / batch_rows))
+    shares = [n / n_slices for n in range(1, n_slices)]
+    cuts = df.agg(F.percentile_approx(clock, shares)).first()[0] if shares else None
+    return sorted(set(cuts or []))
+
+
+def cuts_by_span(df: DataFrame, clock: str, span: int) -> list[int]:
+    """Cut at multiples of `span`, so that a watermark drops the same rows on any cluster."""
+    occupied = df.select(floor_divide(clock, span)).distinct().collect()
+    return [(number + 1) * span - 1 for (number,) in sorted(occupied)[:-1]]
+
+
 def replay_in_order[Result](
     df: DataFrame,
     clock: str,
     consume: Callable[[DataFrame, StreamRun], Result],
     folder: str,
-    min_deliveries: int = 2,
+    cuts: Sequence[int],
 ) -> Result:
-    """Deliver `df` to an inbox in `folder`, in slices of a rising, non-null `clock` column.
+    """Deliver `df` to an inbox in `folder`, in slices that end at the `cuts` of a non-null `clock`.
 
     After each delivery, `consume(stream, run)` resumes from its checkpoint and works through the
     inbox; its last result is returned. A slice is thus exactly one micro-batch however many files
     it has, and rows with equal clocks share a batch. File times alone couldn't promise that.
     """
-    spark = df.sparkSession
-    batch_rows = ROWS_PER_BATCH_TASK.get(spark) * spark.sparkContext.defaultParallelism
-    n_slices = max(min_deliveries, math.ceil(df.count() / batch_rows))
-    shares = [n / n_slices for n in range(1, n_slices)]
-    cuts = df.agg(F.percentile_approx(clock, shares)).first()[0] if shares else None
-    if n_slices > _MAX_UNSORTED_SLICES:
+    if len(cuts) >= _MAX_UNSORTED_SLICES:
         df = write_and_reopen(df.orderBy(clock), f"{folder}/sorted")
 
     inbox, run = f"{folder}/inbox", StreamRun(f"{folder}/checkpoint")
-    for after, through in pairwise([None, *sorted(set(cuts or [])), None]):
+    for after, through in pairwise([None, *cuts, None]):
         rows = df if after is None else df.where(F.col(clock) > after)
         rows = rows if through is None else rows.where(F.col(clock) <= through)
         write_files(rows, inbox, mode="errorifexists" if after is None else "append")
-        result = consume(stream_files(spark, inbox, "parquet", df.schema), run)
+        result = consume(stream_files(df.sparkSession, inbox, "parquet", df.schema), run)
     return result

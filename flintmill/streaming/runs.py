@@ -1,5 +1,6 @@
 """Running a streaming query from its checkpoint, once over what has arrived or on a timer."""
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from flintmill.session import is_single_process, overridden, where_unset
+from flintmill.sources.files import path_exists, write_files
+from flintmill.sources.literals import from_records
+from flintmill.sources.reports import write_report
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +79,25 @@ class StreamRun:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
         return follow(self.start(stream.sparkSession, writer))
 
+    def each_batch_reported(
+        self, stream: DataFrame, output_mode: str, handle: BatchHandler, folder: str
+    ) -> None:
+        """Like `each_batch`, and report in `folder` on every batch, those of earlier starts too.
+
+        One record per batch is kept under `progress` while the stream runs.
+        """
+        spark, path = stream.sparkSession, f"{folder}/progress"
+
+        def record(summaries: list[dict]) -> None:
+            lines = from_records(spark, [(json.dumps(each),) for each in summaries], "value string")
+            write_files(lines, path, "text", mode="append")
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+        follow(self.start(spark, writer), record)
+        lines = spark.read.text(path).collect() if path_exists(spark, path) else []
+        by_batch = {each["batch"]: each for each in (json.loads(line.value) for line in lines)}
+        write_report(spark, folder, batches=[by_batch[number] for number in sorted(by_batch)])
+
     def append_to(self, stream: DataFrame, path: str) -> DataFrame:
         """Append every row exactly once to Parquet files, and return a scan of them."""
         spark = stream.sparkSession
@@ -82,17 +105,23 @@ class StreamRun:
         return spark.read.schema(stream.schema).parquet(path)
 
 
-def follow(query: StreamingQuery) -> list[dict]:
-    """Log each batch's progress until the query ends, and return that of the recent batches."""
-    last_logged, ended = -1, False
+def follow(query: StreamingQuery, record: Callable[[list[dict]], None] | None = None) -> list[dict]:
+    """Log each batch's progress, and pass it to `record`, until the query ends. Return it all."""
+    batches = []
+
+    def catch_up() -> None:
+        last_seen = batches[-1]["batch"] if batches else -1
+        recent = (_summary(each) for each in query.recentProgress if "addBatch" in each.durationMs)
+        if unseen := [summary for summary in recent if summary["batch"] > last_seen]:
+            log.info("stream progress: %s", unseen)
+            batches.extend(unseen)
+            if record is not None:
+                record(unseen)
+
     try:
-        while not ended:
-            ended = query.awaitTermination(_POLL_SECONDS)
-            batches = [_summary(p) for p in query.recentProgress if "addBatch" in p.durationMs]
-            for summary in batches:
-                if summary["batch"] > last_logged:
-                    log.info("stream progress: %s", summary)
-                    last_logged = summary["batch"]
+        while not query.awaitTermination(_POLL_SECONDS):
+            catch_up()
     finally:
         query.stop()
+        catch_up()
     return batches

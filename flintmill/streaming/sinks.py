@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from flintmill.functions.columns import record
@@ -14,6 +15,9 @@ from flintmill.sources.literals import from_records
 from flintmill.streaming.runs import BatchHandler, StreamRun
 from flintmill.streaming.sources import Endpoint
 
+MAX_BOARD_ROWS = 100_000
+_MAX_LISTED_KEYS = 256
+
 
 @dataclass(frozen=True)
 class BatchFolders:
@@ -36,6 +40,10 @@ class BatchFolders:
         paths = [f"{self.path}/batch={batch_id}" for batch_id in wanted]
         return read_files(self.spark, paths, schema=schema, basePath=self.path)
 
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of the batch before this one; none before the first."""
+        return self.read([batch_id - 1] if batch_id else []).drop("batch")
+
     def batch_ids(self) -> list[int]:
         """The numbers of the batches written so far."""
         names = matching_names(self.spark, f"{self.path}/batch=*")
@@ -70,23 +78,54 @@ class LiveTable:
         """Record the new rows of the keys that a batch changed."""
         if batch_id == 0 and any(self.changes.batch_ids()):
             raise ValueError(f"{self.path} holds the batches of a run with another checkpoint")
-        self.changes.write(changed, batch_id)
+        self.changes.write(changed.sortWithinPartitions(*self.keys), batch_id)
         if batch_id > 0 and batch_id % self.batches_per_snapshot == 0:
-            self._snapshots.write(self.current(batch_id), batch_id)
+            self._snapshots.write(self.current(batch_id).orderBy(*self.keys), batch_id)
 
     def current(self, batch_id: int | None = None) -> DataFrame:
         """The table after the given batch, by default the newest."""
         if batch_id is None:
             batch_id = max(self.changes.batch_ids(), default=-1)
+        return self._newest(self._history(batch_id), batch_id)
+
+    def touched_by(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The part of `current` that shares a non-null first key with `rows`.
+
+        Files are sorted by key, so listing a few keys, or giving the range of many, lets the scan
+        skip the rest of the table.
+        """
+        key = self.keys[0]
+        wanted = rows.select(key).dropna().distinct()
+        listed = [value for (value,) in wanted.take(_MAX_LISTED_KEYS + 1)]
+        if len(listed) <= _MAX_LISTED_KEYS:
+            return self._newest(self._history(batch_id).where(F.col(key).isin(listed)), batch_id)
+        in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+        touched = self._history(batch_id).where(in_range).join(wanted, key, "left_semi")
+        return self._newest(touched, batch_id)
+
+    def _history(self, batch_id: int) -> DataFrame:
         base = (batch_id - 1) // self.batches_per_snapshot * self.batches_per_snapshot
-        if base > 0:
-            later = self.changes.read(range(base + 1, batch_id + 1))
-            rows = self._snapshots.read([base]).union(later)
-        else:
-            rows = self.changes.read(range(batch_id + 1))
+        if base <= 0:
+            return self.changes.read(range(batch_id + 1))
+        return self._snapshots.read([base]).union(self.changes.read(range(base + 1, batch_id + 1)))
+
+    def _newest(self, history: DataFrame, batch_id: int) -> DataFrame:
         if batch_id > 0 or self.sequence:
-            rows = latest_per_key(rows, self.keys, ["batch", *self.sequence])
-        return rows.drop("batch")
+            history = latest_per_key(history, self.keys, ["batch", *self.sequence])
+        return history.select(self.schema.names)
+
+
+def start_board(totals: DataFrame, run: StreamRun, table: str | None = None) -> StreamingQuery:
+    """Show a whole streaming aggregate after every batch, as an in-memory `table` or printed.
+
+    All its rows pass through one process, so it must not have more than `MAX_BOARD_ROWS`.
+    """
+    writer = totals.writeStream.outputMode("complete")
+    if table is None:
+        writer = writer.format("console").options(numRows=MAX_BOARD_ROWS, truncate=False)
+    else:
+        writer = writer.format("memory").queryName(table)
+    return run.start(totals.sparkSession, writer)
 
 
 def keep_totals(

@@ -110,12 +110,10 @@ def test_deduplication_loses_only_late_events(outcome):
 
 
 @runs("stream_activity_counts_restart")
-def test_a_restart_reads_only_the_new_files(outcome):
-    resumed = outcome.report()["batches"]
-    assert resumed[0]["batch"] > 0
-    assert 0 < sum(batch["input_rows"] for batch in resumed) < len(
-        outcome.table("activity_readings")
-    )
+def test_the_report_shows_every_row_read_once_across_the_restart(outcome):
+    batches = outcome.report()["batches"]
+    assert [each["batch"] for each in batches] == list(range(len(batches))) != [0]
+    assert sum(each["input_rows"] for each in batches) == len(outcome.table("activity_readings"))
 
 
 @runs("stream_capped_sessions", "empty")

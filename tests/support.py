@@ -45,6 +45,13 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows came out of files when `df` was collected without adaptive execution."""
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())

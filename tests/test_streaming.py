@@ -9,17 +9,25 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from flintmill.plans.invoices.live_spend import watch_mean_spend
+from flintmill.plans.topics.trades import watch_trades
 from flintmill.plans.topics.web_traffic import watch_web_metrics
+from flintmill.session import overridden
 from flintmill.sources.files import write_files
 from flintmill.sources.literals import from_records
 from flintmill.sources.reports import read_report
 from flintmill.streaming import sessions
 from flintmill.streaming.folds import cut_capped_sessions
-from flintmill.streaming.replay import replay_in_order
+from flintmill.streaming.replay import cuts_by_size, cuts_by_span, replay_in_order
 from flintmill.streaming.runs import StreamRun
-from flintmill.streaming.sinks import LiveTable, as_kafka_records, keep_totals, publisher
+from flintmill.streaming.sinks import (
+    LiveTable,
+    as_kafka_records,
+    keep_totals,
+    publisher,
+    start_board,
+)
 from flintmill.streaming.sources import Endpoint, sasl_plain_options, stream_files
-from tests.support import assert_same_rows, files_as_rows
+from tests.support import assert_same_rows, files_as_rows, rows_scanned
 
 
 @pytest.fixture
@@ -50,7 +58,8 @@ def test_a_late_line_republishes_all_figures_of_its_second(spark, tmp_path, run,
     assert files_as_rows(tmp_path / "messages" / "batch=1") == [
         ("1000", "1000:(AD#2->1,ERR->1,REQ->2)")
     ]
-    assert read_report(spark, str(tmp_path))["batches"][0]["malformed_lines"] == 1
+    reported = read_report(spark, str(tmp_path))["batches"]
+    assert [(each["batch"], each["malformed_lines"]) for each in reported] == [(0, 0), (1, 1)]
     assert sum(row.n for row in result.collect()) == 5
 
 
@@ -83,6 +92,57 @@ def test_a_live_table_reads_only_from_its_last_snapshot_on(spark, tmp_path):
         table.update(batches[0], 0)
 
 
+@pytest.mark.parametrize("keys", [[5, 700_001], range(999_000, 1_000_000)], ids=["few", "recent"])
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, keys):
+    state = spark.range(1_000_000, numPartitions=2).withColumn("n", F.lit(0))
+    table = LiveTable(spark, str(tmp_path), state.schema, ["id"])
+    table.update(state.sortWithinPartitions(F.hash("id")), 0)
+    table.update(state.where("id = 5").withColumn("n", F.lit(1)), 1)
+    with overridden(spark, {"spark.sql.adaptive.enabled": False}):
+        touched = table.touched_by(state.where(f"id IN {tuple(keys)}"), 1)
+        assert_same_rows(touched, [(key, int(key == 5)) for key in keys])
+    assert len(keys) <= rows_scanned(touched) < 50_000
+
+
+def test_the_dashboard_forgets_old_seconds_but_no_client(spark, tmp_path, run, deliver):
+    def line(time, client, symbol, amount):
+        return (f"2024-01-01 {time},1,{client},{symbol},{amount},1,B",)
+
+    for lines in (
+        [line("09:00:00", client, "OLD", 10 + client) for client in range(1, 9)],
+        [line("09:00:01", 8, "EDGE", 1), line("10:00:00", 1, "NEW", 4), ("cut",)],
+        [line("08:00:00", 2, "LATE", 4)],
+    ):
+        dashboard = watch_trades(deliver(lines, "raw_line string"), str(tmp_path), run)
+    clients = [("8", 19), ("7", 17), ("2", 16), ("6", 16), ("1", 15)]
+    expected = [
+        ("BUYS", 1, None, 11),
+        ("SELLS", 1, None, 0),
+        ("TOP5STOCKS", 1, "NEW", 4),
+        ("TOP5STOCKS", 2, "EDGE", 1),
+        *(("TOP5CLIENTS", place, *client) for place, client in enumerate(clients, 1)),
+    ]
+    assert_same_rows(dashboard, expected)
+    assert len(files_as_rows(tmp_path / "shortlist" / "batch=2")) == 1 + 2 + 5
+    reported = read_report(spark, str(tmp_path))["batches"]
+    assert [each["malformed_lines"] for each in reported] == [0, 1, 0]
+
+
+def test_a_board_is_replaced_whole_while_the_stream_runs(spark, tmp_path, deliver):
+    counts = deliver([("idle",), ("busy",)], "dest string").groupBy("dest").count()
+    query = start_board(counts, StreamRun(str(tmp_path / "board"), "100 milliseconds"), "board")
+    try:
+        query.processAllAvailable()
+        assert_same_rows(spark.sql("FROM board"), [("idle", 1), ("busy", 1)])
+        deliver([("busy",)], "dest string")
+        deadline = time.monotonic() + 60
+        while spark.table("board").where("count = 2").isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert_same_rows(spark.sql("FROM board"), [("idle", 1), ("busy", 2)])
+    finally:
+        query.stop()
+
+
 def test_a_late_event_joins_two_sessions(tmp_path, run, deliver):
     def sessions_after(*seconds):
         events = deliver(
@@ -144,8 +204,10 @@ def test_a_replay_delivers_every_row_once_in_rising_batches(spark, tmp_path):
         batches.append(sorted(row.clock for row in batch.collect()))
 
     rows = spark.range(100, numPartitions=3).select((F.col("id") % 25).alias("clock"))
+    cuts = cuts_by_size(rows, "clock", 5)
+    assert cuts_by_span(rows.where("clock < 6 OR clock > 19"), "clock", 5) == [4, 9]
     replay_in_order(
-        rows, "clock", lambda s, run: run.each_batch(s, "append", note), str(tmp_path), 5
+        rows, "clock", lambda s, run: run.each_batch(s, "append", note), str(tmp_path), cuts
     )
     assert len(batches) == 5 and sum(batches, []) == sorted(n % 25 for n in range(100))
     assert all(earlier[-1] < later[0] for earlier, later in pairwise(batches))
