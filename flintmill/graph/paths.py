@@ -9,8 +9,10 @@ from pyspark.sql.types import IntegralType
 
 from flintmill.functions.columns import record
 from flintmill.graph.iteration import adjacency
-from flintmill.graph.structure import is_loop, reverse
-from flintmill.workspace import materialize_counted
+from flintmill.graph.structure import is_loop, join_ends, reverse
+from flintmill.operators.joins import Lookup
+from flintmill.operators.ranking import number_rows
+from flintmill.workspace import materialize, materialize_counted
 
 
 def keep_best(state: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,6 +62,42 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, max_hops: int | None =
     return _relax(_routes(edges), start, longer, max_hops).select("id", "best.*")
 
 
+def paths_to_nearest_goals(
+    vertices: DataFrame,
+    edges: DataFrame,
+    start: Column,
+    goal: Column,
+    edge_condition: Column | None = None,
+    max_hops: int | None = None,
+) -> DataFrame:
+    """Every fewest-hop `path` from a vertex that meets `start` to the nearest that meet `goal`.
+
+    Rows have the start's `id`, `path_no`, which counts its paths in order, `goal` and `hops`. One
+    backward search from all goals measures the distances, so only edges that lead nearer are
+    walked, and no path is begun that isn't in the result.
+    """
+    routes = materialize(_routes(edges if edge_condition is None else edges.where(edge_condition)))
+    goals = vertices.where(goal).select("id", F.lit(0).alias("best"))
+    reached = _relax(reverse(routes), goals, F.col("best") + 1, max_hops)
+    distances = Lookup(reached.select("id", F.col("best").alias("hops")))
+    nearing = join_ends(routes, distances).where(F.col("src_hops") == F.col("dst_hops") + 1)
+
+    is_open = F.size("path") <= F.col("hops")
+    starts = distances.join(vertices.where(start).select("id"), ["id"], "inner")
+    walks, n_open = materialize_counted(starts.withColumn("path", F.array("id")), is_open)
+    finished = walks.where(~is_open)
+    with adjacency(nearing.select("src", "dst")) as links:
+        while n_open:
+            longer = links.follow(walks.where(is_open)).select(
+                F.col("dst").alias("id"), "hops", F.array_append("path", F.col("dst")).alias("path")
+            )
+            walks, n_open = materialize_counted(longer, is_open)
+            finished = finished.unionByName(walks.where(~is_open))
+    paths = finished.select(F.get("path", 0).alias("id"), F.col("id").alias("goal"), "hops", "path")
+    numbered = number_rows(paths, ["path"], "path_no", by=["id"])
+    return numbered.select("id", "path_no", "goal", "hops", "path")
+
+
 def hops_to_landmarks(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
     """The fewest `hops` from each vertex to each `landmark` it reaches, given by `id`."""
     start = landmarks.select("id", F.col("id").alias("landmark"), F.lit(0).alias("best"))

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from flintmill.functions.columns import named, present
 from flintmill.graph.motifs import timed_cycles
-from flintmill.graph.paths import cheapest_paths, hops_to_landmarks, shortest_paths
-from flintmill.graph.structure import best_connected
+from flintmill.graph.paths import (
+    cheapest_paths,
+    hops_to_landmarks,
+    paths_to_nearest_goals,
+    shortest_paths,
+)
+from flintmill.graph.structure import aggregate_messages, best_connected
 from flintmill.plans import job
 from flintmill.plans.bikes.inputs import SUBSCRIBER, by_station, trip_edges
+from flintmill.workspace import materialize_measured
 
 
 @job
@@ -37,6 +43,29 @@ def subscriber_shortest_paths(
     return by_station(shortest_paths(subscribers, best_connected(edges, 1), max_hops))
 
 
+@job
+def nearest_busy_station_paths(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: str = "departures < mean_departures",
+    goal: str = "departures > 2 * mean_departures",
+    trips: str = "true",
+    max_hops: int | None = None,
+) -> DataFrame:
+    """All fewest-hop paths from every quiet station to its nearest busy stations.
+
+    `start` and `goal` are SQL conditions on a station's `id`, `departures` and `mean_departures`.
+    Paths use only the `trips` that meet a condition on their columns.
+    """
+    edges = trip_edges(spark, data_dir)
+    traffic = aggregate_messages(edges, F.lit(1), F.lit(0), departures=F.sum("message"))
+    stations, measured = materialize_measured(traffic, mean=F.avg("departures"))
+    stations = stations.withColumn("mean_departures", F.lit(measured["mean"]))
+    conditions = map(F.expr, (start, goal, trips))
+    return by_station(paths_to_nearest_goals(stations, edges, *conditions, max_hops))
+
+
 @job
 def landmark_distances(spark: SparkSession, data_dir: str, *, n_landmarks: int = 2) -> DataFrame:
     """Hops from every station to each of the best-connected stations that it can reach."""

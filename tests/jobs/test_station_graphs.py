@@ -1,5 +1,7 @@
 """The iterative station jobs against textbook algorithms."""
 
+from collections import Counter
+
 import pytest
 
 from tests import plain_graphs
@@ -82,3 +84,18 @@ def test_each_triangle_is_written_once_in_ascending_order(outcome):
 @runs(["station_pagerank_converged", "strong_components", "connected_components"], "empty")
 def test_no_trips_give_no_stations(outcome):
     assert outcome.rows == []
+
+
+@runs("nearest_busy_station_paths", also_large=True)
+def test_all_fewest_hop_paths_to_the_nearest_goals(outcome):
+    edges, stations = trips(outcome), plain_graphs.vertices(trips(outcome))
+    departures, mean = Counter(src for src, _ in edges), len(edges) / len(stations)
+    goals = {station for station in stations if departures[station] > 2 * mean}
+    expected = [
+        (station, n, path[-1], len(path) - 1, path)
+        for station in stations
+        if departures[station] < mean
+        for n, path in enumerate(plain_graphs.paths_to_nearest(set(edges), station, goals), 1)
+    ]
+    assert expected
+    assert_same_rows(outcome.rows, expected)

@@ -26,6 +26,15 @@ def shortest_paths(edges, source):
     return paths
 
 
+def paths_to_nearest(edges, source, goals):
+    paths, seen = [[source]], {source}
+    while paths and not any(path[-1] in goals for path in paths):
+        onward = [(src, dst) for src, dst in edges if dst not in seen]
+        paths = [[*path, dst] for path in paths for src, dst in onward if src == path[-1]]
+        seen |= {path[-1] for path in paths}
+    return sorted(path for path in paths if path[-1] in goals)
+
+
 def cheapest_costs(weighted_edges, source):
     costs, waiting = {}, [(0, source)]
     while waiting:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flintmill.graph.components import connected_components, strong_components
 from flintmill.graph.iteration import NotConvergedError, adjacency
 from flintmill.graph.pagerank import converged_pagerank, pagerank
-from flintmill.graph.paths import shortest_paths
+from flintmill.graph.paths import paths_to_nearest_goals, shortest_paths
 from flintmill.graph.structure import subgraph
 from flintmill.session import ROWS_PER_BLOCK, overridden
 from flintmill.workspace import materialize
@@ -32,6 +32,15 @@ def test_paths_from_a_salted_hub(spark, as_if_large):
     assert_same_rows(shortest_paths(as_edges(spark, STAR), spark.range(1)), expected)
 
 
+def test_a_goal_search_obeys_its_edge_condition_and_length_limit(spark):
+    edges = as_edges(spark, [(0, 1), (1, 2), (1, 3), (2, 4), (3, 4), (1, 4), (4, 5)])
+    anywhere, is_goal = F.lit(True), F.col("id") >= 4
+    short_steps = F.col("dst") - F.col("src") < 3
+    paths = paths_to_nearest_goals(spark.range(5), edges, anywhere, is_goal, short_steps, 2)
+    expected = [(1, [1, 2, 4]), (2, [1, 3, 4]), (1, [2, 4]), (1, [3, 4]), (1, [4])]
+    assert_same_rows(paths.select("path_no", "path"), expected)
+
+
 def test_a_step_moves_neither_the_edges_nor_a_stored_state(spark):
     with overridden(spark, {ROWS_PER_BLOCK.key: 50}), adjacency(as_edges(spark, RING)) as links:
         state = materialize(links.edges.groupBy(F.col("dst").alias("id")).count())
