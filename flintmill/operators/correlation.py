@@ -22,9 +22,12 @@ from flintmill.operators.windows import OrderedGroups
 from flintmill.session import ROWS_PER_BLOCK, shuffle_partitions
 from flintmill.workspace import materialize
 
-_RANKED = "sample string, member string, value double, ranks array<double>"
+# Bounds the list of members that is collected and broadcast; their pairs are many more.
+MAX_MEMBERS = 10_000
+
+_RANKED = "sample string, member int, value double, ranks array<double>"
 _PARTIALS = (
-    "a string, b string, n long, "
+    "a int, b int, n long, "
     "mean_a double, min_a double, max_a double, mean_b double, min_b double, max_b double, "
     "aa double, rank_aa double, ab double, rank_ab double, bb double, rank_bb double"
 )
@@ -55,24 +58,30 @@ def pairwise_correlation(df: DataFrame, member: str, sample: str, value: str) ->
     Replicates are averaged first. `n` counts the shared samples, and ranks are taken among those
     alone. A correlation is null if either member is constant on them.
     """
-    cells = (
-        df.where(present(member, sample, value))
-        .groupBy(
-            F.col(member).cast("string").alias("member"),
-            F.col(sample).cast("string").alias("sample"),
-        )
-        .agg((F.sum(value) / F.count("*")).cast("double").alias("value"))
+    rows = df.where(present(member, sample, value)).select(
+        F.col(member).cast("string").alias("name"),
+        F.col(sample).cast("string").alias("sample"),
+        F.col(value).alias("value"),
     )
+    names = sorted(row["name"] for row in rows.select("name").distinct().take(MAX_MEMBERS + 1))
+    if len(names) > MAX_MEMBERS:
+        raise ValueError(f"all pairs can be correlated for at most {MAX_MEMBERS} members")
+    listed = pa.table({"name": pa.array(names, pa.string()), "member": np.arange(len(names))})
+    panel = F.broadcast(df.sparkSession.createDataFrame(listed, "name string, member int"))
+    mean = (F.sum("value") / F.count("*")).cast("double").alias("value")
+    cells = rows.join(panel, "name").groupBy("member", "sample").agg(mean)
     profiles = (
-        _rank_against_partners(_cut_into_bands(cells))
+        _rank_against_partners(_cut_into_bands(cells, len(names)))
         .repartition(shuffle_partitions(df.sparkSession), "sample")
         .groupBy("sample")
         .agg(F.sort_array(F.collect_list(F.struct("member", "value", "ranks"))).alias("cells"))
     )
     correlations = _combine(profiles.select("cells").mapInArrow(_partial_moments, _PARTIALS))
+    for side in "ab":
+        correlations = correlations.join(panel.toDF(f"name_{side}", side), side)
     return correlations.select(
-        "a",
-        "b",
+        F.col("name_a").alias("a"),
+        F.col("name_b").alias("b"),
         "n",
         "pearson",
         correlation_p_value("pearson", "n").alias("pearson_p"),
@@ -81,18 +90,19 @@ def pairwise_correlation(df: DataFrame, member: str, sample: str, value: str) ->
     )
 
 
-def _cut_into_bands(cells: DataFrame) -> DataFrame:
-    """Cut each member's sorted values into bands, and list each sample's members as `partners`.
+def _cut_into_bands(cells: DataFrame, n_members: int) -> DataFrame:
+    """Cut each member's sorted values into bands. `partners` is the bit set of a sample's members.
 
     Equal values share a band. A run of them that is too long for one task gets a band to itself
     and is cut into pieces; it needs no sorting, as all its ranks are equal.
     """
     length = ROWS_PER_BLOCK.get(cells.sparkSession)
-    with_partners = materialize(
-        cells.withColumn(
-            "partners", F.sort_array(F.collect_list("member").over(Window.partitionBy("sample")))
-        )
+    word, bit = F.shiftright("member", 6), F.expr("shiftleft(1L, member % 64)")
+    words = (
+        F.bit_or(F.when(word == n, bit).otherwise(0)).over(Window.partitionBy("sample"))
+        for n in range(n_members // 64 + 1)
     )
+    with_partners = materialize(cells.withColumn("partners", F.array(*words)))
     numbered = (
         OrderedGroups.of(with_partners, ["member"], ["value", "sample"])
         .number("position")
@@ -117,9 +127,13 @@ def _rank_against_partners(banded: DataFrame) -> DataFrame:
     below = so_far - F.sum("count").over(Window.partitionBy("member", "partner", "band"))
     above = F.sum("count").over(pair) - so_far
     band_middles = (
-        banded.select("member", "band", "piece", F.explode("partners").alias("partner"))
-        .groupBy("member", "band", "piece", "partner")
+        banded.select("member", "band", "piece", F.posexplode("partners").alias("word", "bits"))
+        .groupBy("member", "band", "piece", "word", "bits")
         .count()
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("bits", "bit") == 1)
+        .groupBy("member", "band", "piece", (F.col("word") * 64 + F.col("bit")).alias("partner"))
+        .agg(F.sum("count").alias("count"))
         .select("member", "band", "piece", "partner", ((below - above) / 2).alias("middle"))
     )
     pieces = cogroup(banded, band_middles, ["member", "band", "piece"])
@@ -128,9 +142,10 @@ def _rank_against_partners(banded: DataFrame) -> DataFrame:
 
 def _rank_piece(cells: pa.Table, middles: pa.Table) -> pa.Table:
     """Rank within the piece, per partner, and shift the ranks around the middle of the band."""
-    partners = cells["partners"].combine_chunks()
-    lengths = partners.value_lengths().to_numpy()
-    partner = pd.Index(middles["partner"].to_pandas()).get_indexer(partners.flatten().to_pandas())
+    words = cells["partners"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1)
+    cell, numbers = np.nonzero(np.unpackbits(words.view(np.uint8), axis=1, bitorder="little"))
+    lengths = np.bincount(cell)
+    partner = pd.Index(middles["partner"].to_pandas()).get_indexer(numbers)
     values = pd.Series(np.repeat(cells["value"].to_numpy(), lengths))
     centred = values.groupby(partner).rank().to_numpy() - (np.bincount(partner)[partner] + 1) / 2
     ranks = pa.ListArray.from_arrays(
@@ -141,20 +156,23 @@ def _rank_piece(cells: pa.Table, middles: pa.Table) -> pa.Table:
 
 
 def _partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce samples to one row of moments per pair, a bounded number of ranks at a time."""
+    """Reduce a task's samples to one row of moments per pair, a bounded slice at a time."""
+    so_far = None
     for batch in batches:
         profiles = batch.column(0)
         n_ranks = profiles.value_lengths().to_numpy().astype(np.int64) ** 2
         _, starts = np.unique(n_ranks.cumsum() // _RANKS_PER_SLICE, return_index=True)
         for start, end in pairwise([*starts, len(profiles)]):
             moments = _moments_of(_side_by_side(profiles[start:end]))
-            yield pa.RecordBatch.from_pandas(moments, preserve_index=False)
+            so_far = moments if so_far is None else _merged(pd.concat([so_far, moments]))
+    if so_far is not None:
+        yield pa.RecordBatch.from_pandas(so_far, preserve_index=False)
 
 
 def _side_by_side(profiles: pa.ListArray) -> pd.DataFrame:
     """The values and mutual ranks of members `a` < `b` wherever a sample has both."""
     cells, sizes = profiles.flatten(), profiles.value_lengths().to_numpy().astype(np.int64)
-    members = cells.field("member").dictionary_encode().to_pandas().array
+    members = cells.field("member").to_numpy()
     values, ranks = cells.field("value").to_numpy(), cells.field("ranks").flatten().to_numpy()
 
     # A cell's n-th rank is the one against the n-th cell of its sample.
@@ -177,7 +195,7 @@ def _side_by_side(profiles: pa.ListArray) -> pd.DataFrame:
 
 def _moments_of(shared: pd.DataFrame) -> pd.DataFrame:
     """Per pair: the count, each side's mean and extremes, and sums of centred products."""
-    pairs = shared.groupby(["a", "b"], observed=True)
+    pairs = shared.groupby(["a", "b"])
     gap = {x: shared[f"value_{x}"] - pairs[f"value_{x}"].transform("mean") for x in "ab"}
     products = {}
     for x, y in ("aa", "ab", "bb"):
@@ -188,8 +206,24 @@ def _moments_of(shared: pd.DataFrame) -> pd.DataFrame:
         **{f"{how}_{x}": (f"value_{x}", how) for x in "ab" for how in ("mean", "min", "max")},
         **{name: (name, "sum") for name in products},
     }
-    moments = shared.assign(**products).groupby(["a", "b"], observed=True).agg(**figures)
-    return moments.reset_index().astype({"a": "string", "b": "string"})
+    moments = shared.assign(**products).groupby(["a", "b"]).agg(**figures)
+    return moments.reset_index()
+
+
+def _merged(parts: pd.DataFrame) -> pd.DataFrame:
+    """One row of moments per pair from several, each shifted to the pair's common mean."""
+    parts = parts.reset_index(drop=True)
+    pair, n = [parts["a"], parts["b"]], parts["n"]
+    share = n / n.groupby(pair).transform("sum")
+    mean = {x: (parts[f"mean_{x}"] * share).groupby(pair).transform("sum") for x in "ab"}
+    gap = {x: parts[f"mean_{x}"] - mean[x] for x in "ab"}
+    shifted = parts.assign(
+        **{x + y: parts[x + y] + n * gap[x] * gap[y] for x, y in ("aa", "ab", "bb")},
+        **{f"mean_{x}": mean[x] for x in "ab"},
+    )
+    ways = {"mean": "first", "min": "min", "max": "max"}
+    figures = {name: ways.get(name.partition("_")[0], "sum") for name in parts.columns[2:]}
+    return shifted.groupby(["a", "b"]).agg(figures).reset_index()
 
 
 def _combine(partials: DataFrame) -> DataFrame:
