@@ -23,6 +23,13 @@ from flintmill.sources.text_files import read_documents, read_lines, read_number
 
 commands = Commands()
 
+_SINGLE_LINE = argument(
+    "--single-line",
+    "no field holds a line break, so many tasks can share a large file",
+    action="store_false",
+    dest="multi_line",
+)
+
 
 @commands.command(
     argument("employees", "employee records as Parquet", type=path),
@@ -34,10 +41,12 @@ def desk_report(spark: SparkSession, options: Namespace) -> DataFrame:
     return write_desk_report(spark, options.employees, options.folder, options.config)
 
 
-@commands.command(argument("input", "CSV files whose header names age and country", type=path))
+@commands.command(
+    argument("input", "CSV files whose header names age and country", type=path), _SINGLE_LINE
+)
 def respondents(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count respondents under 40 per country."""
-    return count_young_respondents(spark, options.input)
+    return count_young_respondents(spark, options.input, multi_line=options.multi_line)
 
 
 @commands.command(argument("input", "plain or gzip log files in the combined format", type=path))
@@ -58,19 +67,21 @@ def push_counts(spark: SparkSession, options: Namespace) -> DataFrame:
     return count_staff_pushes(read_lines(spark, options.events), staff)
 
 
-@commands.command(argument("input", "invoice lines as CSV with a header", type=path))
+@commands.command(argument("input", "invoice lines as CSV with a header", type=path), _SINGLE_LINE)
 def invoice_totals(spark: SparkSession, options: Namespace) -> DataFrame:
     """Total and check each invoice."""
-    return total_invoices(read_invoice_csv(spark, options.input))
+    return total_invoices(read_invoice_csv(spark, options.input, options.multi_line))
 
 
 @commands.command(
     argument("input", "invoice lines as CSV with a header", type=path),
     argument("--country", "report on this country only"),
+    _SINGLE_LINE,
 )
 def colour_totals(spark: SparkSession, options: Namespace) -> DataFrame:
     """Total the units sold per country and product colour."""
-    return total_colours(read_invoice_csv(spark, options.input), options.country)
+    lines = read_invoice_csv(spark, options.input, options.multi_line)
+    return total_colours(lines, options.country)
 
 
 @commands.command(

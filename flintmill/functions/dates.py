@@ -67,6 +67,12 @@ def from_instant(instant: ColumnOrName) -> Column:
     return from_epoch_micros(F.unix_micros(instant))
 
 
+def within_years(time: ColumnOrName, first: int, last: int) -> Column:
+    """Whether a time falls in these calendar years, as a range that reaches the scan."""
+    start, end = (F.lit(f"{year:04}-01-01").cast("timestamp_ntz") for year in (first, last + 1))
+    return (as_column(time) >= start) & (as_column(time) < end)
+
+
 def date_key(day: ColumnOrName) -> Column:
     """A day as the number yyyymmdd."""
     return month_key(day) * 100 + F.dayofmonth(day)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.functions.dates import within_years
 from flintmill.sources.files import Paths, read_files
 from flintmill.sources.tables import read_table
 
@@ -17,9 +18,13 @@ def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 
 
-def read_invoice_csv(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Invoice lines from CSV files with a header. Descriptions may span lines."""
-    return read_files(spark, paths, "csv", INVOICE_LINE_SCHEMA, multiLine=True, mode="FAILFAST")
+def read_invoice_csv(spark: SparkSession, paths: Paths, multi_line: bool = True) -> DataFrame:
+    """Invoice lines from CSV files with a header.
+
+    Descriptions may span lines unless `multi_line` is off, which lets many tasks share a file.
+    """
+    options = {"multiLine": multi_line, "mode": "FAILFAST"}
+    return read_files(spark, paths, "csv", INVOICE_LINE_SCHEMA, **options)
 
 
 def line_value() -> Column:
@@ -33,6 +38,5 @@ def sale_date() -> Column:
 
 
 def in_years(first: int, last: int) -> Column:
-    """Whether the invoice falls in these calendar years, as a range that reaches the scan."""
-    start, end = (F.lit(f"{year:04}-01-01").cast("timestamp_ntz") for year in (first, last + 1))
-    return (F.col("invoice_date") >= start) & (F.col("invoice_date") < end)
+    """Whether the invoice falls in these calendar years."""
+    return within_years("invoice_date", first, last)

@@ -59,6 +59,32 @@ def product_price_summary(spark: SparkSession, data_dir: str, *, level: int = 80
     )
 
 
+@job
+def product_sale_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that each product was on sale and has lain idle since, by its title-cased name."""
+    # Capitalising is costly, so it is left until each description stands only once.
+    titles = materialize(
+        invoice_lines(spark, data_dir)
+        .where(present("description", "invoice_date"))
+        .groupBy("description")
+        .agg(F.count("*"), F.min("invoice_date"), F.max("invoice_date"))
+        .toDF("description", "n", "first", "last")
+        .groupBy(F.initcap("description").alias("title"))
+        .agg(
+            F.sum("n").alias("n_lines"),
+            F.min("first").cast("date").alias("first_day"),
+            F.max("last").cast("date").alias("last_day"),
+        )
+    )
+    latest_day = titles.agg(F.max("last_day")).scalar()
+    return titles.withColumns(
+        {
+            "months_on_sale": F.months_between("last_day", "first_day").cast("decimal(9,2)"),
+            "months_idle": F.months_between(latest_day, "last_day").cast("decimal(9,2)"),
+        }
+    )
+
+
 @job
 def description_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned text, colour keywords and a digest key for each distinct product description."""

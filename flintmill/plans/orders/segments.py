@@ -5,20 +5,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.functions.dates import within_years
 from flintmill.functions.numbers import cents, money_sum
 from flintmill.operators.joins import join_natural
 from flintmill.plans import job
 from flintmill.sources.tables import read_table
+from flintmill.workspace import materialize
 
 
 @job
 def customer_retention(spark: SparkSession, data_dir: str, *, year: int = 1998) -> DataFrame:
     """The customers of a year and the next by `segment`: active in either, kept, lost and won."""
-    orders = read_table(spark, data_dir, "orders").where(F.isnotnull("o_custkey"))
-    before, after = (
-        orders.where(F.year("o_orderdate") == each).select("o_custkey").distinct()
-        for each in (year, year + 1)
+    buyers = materialize(
+        read_table(spark, data_dir, "orders")
+        .where(F.isnotnull("o_custkey") & within_years("o_orderdate", year, year + 1))
+        .select("o_custkey", F.year("o_orderdate").alias("year"))
+        .distinct()
     )
+    before, after = (buyers.where(F.col("year") == each).drop("year") for each in (year, year + 1))
     segments = {
         "active": before.union(after).distinct(),
         "kept": before.intersect(after),

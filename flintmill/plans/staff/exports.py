@@ -62,10 +62,15 @@ def employee_etl_job(
     return write_desk_report(spark, table_path(data_dir, "employees"), folder, config_path)
 
 
-def count_young_respondents(spark: SparkSession, paths: Paths, age_limit: int = 40) -> DataFrame:
-    """Respondents below an age per country, from CSV files whose column types are inferred."""
+def count_young_respondents(
+    spark: SparkSession, paths: Paths, age_limit: int = 40, multi_line: bool = True
+) -> DataFrame:
+    """Respondents below an age per country, from CSV files whose column types are inferred.
+
+    Answers may span lines unless `multi_line` is off, which lets many tasks share a file.
+    """
     return (
-        read_inferred(spark, paths, keep_as_text=["country"], multiLine=True)
+        read_inferred(spark, paths, keep_as_text=["country"], multiLine=multi_line)
         .where(F.col("age").try_cast("double") < age_limit)
         .groupBy(blank_to_null("country").alias("country"))
         .agg(F.count("*").alias("respondents"))
