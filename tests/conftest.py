@@ -1,21 +1,39 @@
 """The Spark session, the data folders and the job runs that tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from flintmill.session import overridden, start_session
-from tests.job_runs import AS_IF_LARGE, Outcome, Run
+from tests.job_runs import AS_IF_LARGE, Outcome, Run, assert_scalable
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 JOBS_AT_ONCE = 4
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+def stored_steps_are_checked() -> Iterator[None]:
+    """A result's plan ends at its last checkpoint or write, so check each plan as it is stored."""
+
+    def checked(store: Callable) -> Callable:
+        def check_and_store(df: DataFrame) -> object:
+            assert_scalable(df)
+            return store(df)
+
+        return check_and_store
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        yield
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory, stored_steps_are_checked: None) -> SparkSession:
     settings = {
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.driver.memory": "6g",

@@ -27,6 +27,12 @@ AS_IF_LARGE = {
 UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(df: DataFrame) -> None:
+    """Refuse a plan with a nested loop or row-at-a-time Python."""
+    plan = plan_of(df)
+    assert not [step for step in UNWANTED_STEPS if step in plan]
+
+
 @dataclass(frozen=True)
 class Outcome:
     job: str
@@ -67,7 +73,7 @@ class Run:
             parameters["output_dir"] = str(folder)
         result = job(session, data_dir, **parameters)
         rows = result.collect()
-        assert not [step for step in UNWANTED_STEPS if step in plan_of(result)]
+        assert_scalable(result)
         return Outcome(self.job, result, rows, data_dir, folder)
 
 

@@ -21,7 +21,10 @@ SIZE_DEPENDENT = (
     "ip_range_lookup",
     "price_buckets",
     "product_sales_totals",
+    "ranking_metrics",
     "skewed_customer_join",
+    "station_triangles",
+    "tf_idf",
 )
 # The jobs whose logic has a case of its own for tables without rows.
 SPECIAL_WHEN_EMPTY = (
@@ -30,6 +33,7 @@ SPECIAL_WHEN_EMPTY = (
     "distance_histogram",
     "fasta_base_count",
     "flight_partition_overwrite",
+    "flight_table_lifecycle",
     "multiclass_metrics",
     "purchase_promotions",
     "quantity_cube",

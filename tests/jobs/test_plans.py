@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+
+from flintmill.workspace import materialize, store_table
 from tests.job_runs import runs
 from tests.support import plan_of
 
@@ -31,3 +34,14 @@ def test_date_ranges_reach_the_scan(outcome):
 @runs(["employee_gender_classes", "mixed_date_parse", "repo_commits_flatten", "ip_range_lookup"])
 def test_parsing_stays_inside_the_jvm(outcome):
     assert not re.search("Python|Pandas|Arrow", plan_of(outcome.result))
+
+
+@runs("customer_retention")
+def test_set_operations_share_one_scan(outcome):
+    assert outcome.rows and "FileScan" not in plan_of(outcome.result)
+
+
+def test_a_nested_loop_cannot_hide_behind_a_stored_step(spark):
+    for store in (materialize, store_table):
+        with pytest.raises(AssertionError):
+            store(spark.range(2).crossJoin(spark.range(2).toDF("other")))

@@ -1,6 +1,7 @@
 """What the jobs that write files, tables and reports leave behind."""
 
 import hashlib
+import os
 from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
@@ -33,11 +34,38 @@ def test_compaction_leaves_one_file_per_small_month(outcome):
     assert_same_rows(outcome.rows, expected)
 
 
-@runs("flight_bucketed_join")
+@runs("flight_bucketed_join", n_buckets=os.cpu_count())
 def test_bucketed_tables_join_without_a_shuffle(outcome):
     assert "Exchange" not in plan_of(outcome.result)
 
 
+@runs("flight_bucketed_join")
+def test_few_buckets_do_not_leave_cores_idle(outcome):
+    cores = outcome.result.sparkSession.sparkContext.defaultParallelism
+    assert outcome.result.rdd.getNumPartitions() >= cores
+
+
+@runs("ratings_writer_export", n_partitions=3)
+def test_every_rating_passes_through_a_writer(outcome):
+    expected = outcome.sql("SELECT user_id, movie_id, rating, rated_at FROM ratings")
+    assert_same_rows([row[:4] for row in outcome.rows], expected)
+    written = sorted(path.name for path in outcome.folder.glob("ratings/*"))
+    assert sorted({row.file_name for row in outcome.rows}) == written and len(written) == 3
+
+
+@runs(["ratings_writer_export", "repo_event_schema_discovery"], "empty")
+def test_nothing_to_export_or_describe(outcome):
+    assert outcome.rows == []
+
+
+@runs("repo_event_schema_discovery", "typical")
+def test_the_fields_of_events_are_discovered(outcome):
+    fields = {row.field_path: row for row in outcome.rows}
+    commits, messages = fields["payload.commits[]"], fields["payload.commits[].message"]
+    assert (commits.data_type, messages.data_type) == ("struct", "string")
+    assert commits.n_values > commits.n_lines > 0
+
+
 @runs("orders_staged_table_load")
 def test_dropping_the_staging_table_leaves_its_files(outcome):
     assert list(outcome.folder.glob("delivery/*.csv"))
