@@ -84,15 +84,16 @@ def join_valid_at(
     A key with a long history is joined on equal stretches of time too, about one per version.
     """
     history = Lookup(versions)
-    long_histories = Lookup(
+    spans = (
         history.table.groupBy(*keys)
         .agg(F.min(valid_from), F.max(valid_from), F.count("*"))
         .toDF(*keys, "_first", "_last", "_versions")
         .where(F.col("_versions") > _MAX_VERSIONS_COMPARED)
     )
     is_valid = (F.col(valid_from) <= day) & (day < F.col(valid_to))
-    if long_histories.n_rows == 0:
+    if spans.isEmpty():
         return history.join(facts, keys, "inner").where(is_valid)
+    long_histories = Lookup(spans)
 
     def era(date: Column) -> Column:
         length = floor_divide(F.datediff("_last", "_first"), F.col("_versions")) + 1

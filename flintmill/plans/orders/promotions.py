@@ -12,7 +12,7 @@ from flintmill.plans import job
 from flintmill.plans.orders.inputs import order_lines
 from flintmill.sources.files import delimited, write_and_reopen
 from flintmill.sources.tables import read_table
-from flintmill.workspace import job_folder
+from flintmill.workspace import job_folder, store_table
 
 _PRICE = "decimal(38,4)"
 
@@ -86,4 +86,5 @@ def purchase_promotions(
     orders = read_table(spark, data_dir, "orders").where(F.col("o_custkey").isNotNull())
     purchases = order_lines(spark, data_dir).join(orders, "o_orderkey").select(*named(columns))
     path = job_folder(spark, "promotions", output_dir) + "/purchases"
-    return write_and_reopen(apply_promotions(purchases, campaign), path, "csv", **delimited("#"))
+    amended = apply_promotions(store_table(purchases), campaign)
+    return write_and_reopen(amended, path, "csv", **delimited("#"))

@@ -71,21 +71,22 @@ def top_customer_products(
         F.col("o_custkey").alias("c_custkey"),
         month_start("o_orderdate").alias("order_month"),
     )
-    valuable = (
-        order_amounts(spark, data_dir)
-        .join(orders, "o_orderkey")
-        .groupBy("c_custkey")
-        .agg(F.sum("amount").alias("total"))
-        .where(F.col("total") >= min_revenue)
-        .join(read_table(spark, data_dir, "customer"), "c_custkey")
-    )
-    revenue = (
+    products = read_table(spark, data_dir, "part")
+    # Lines of unknown products count towards a customer's total, but can't be among the best.
+    spent = materialize(
         order_lines(spark, data_dir)
         .join(orders, "o_orderkey")
-        .join(read_table(spark, data_dir, "part"), F.col("l_partkey") == F.col("p_partkey"))
-        .groupBy("c_custkey", "order_month", "p_name")
+        .join(products, F.col("l_partkey") == F.col("p_partkey"), "left")
+        .groupBy("c_custkey", "order_month", "p_name", present("p_partkey").alias("is_known"))
         .agg(money_sum("amount").alias("revenue"))
     )
+    valuable = (
+        spent.groupBy("c_custkey")
+        .agg(F.sum("revenue").alias("total"))
+        .where(F.col("total") >= min_revenue)
+        .join(read_table(spark, data_dir, "customer"), "c_custkey")
+    )
+    revenue = spent.where("is_known")
     order = [F.desc("revenue"), F.asc_nulls_last("p_name")]
     best = top_k_per_group(revenue, ["c_custkey", "order_month"], order, ranks, "revenue_rank")
     return best.join(valuable, "c_custkey").select(
