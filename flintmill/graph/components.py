@@ -17,7 +17,7 @@ from flintmill.graph.structure import (
     vertices_of,
 )
 from flintmill.operators.joins import Lookup, join_lookup, with_group_totals
-from flintmill.workspace import materialize, materialize_counted, store_table
+from flintmill.workspace import discard, materialize, materialize_counted, store_table
 
 # Most graphs settle within this many steps; only longer chains are worth an extra join per step.
 _STEPS_BEFORE_SHORTCUTS = 12
@@ -52,7 +52,7 @@ def component_leaders(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
         )
         levels.append(merges.table)
         merged = join_ends(links, merges).select("src_leader", "dst_leader").toDF("src", "dst")
-        links = store_table(undirected(merged))
+        links = store_table(undirected(merged), superseding=links)
         if links.isEmpty():
             break
 
@@ -83,6 +83,7 @@ def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
         F.lit(True).alias("improved"),
     )
     with adjacency(two_way.withColumnRenamed("forward", "runs_forward")) as neighbours:
+        state = neighbours.enter(state)
         for step in count(1):
             offers = (
                 neighbours.follow(state.where("improved"))
@@ -98,8 +99,11 @@ def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
             state, n_improved = materialize_counted(
                 keep_best(state, offers, keys), F.col("improved")
             )
+            if step > _STEPS_BEFORE_SHORTCUTS:
+                discard(theirs)
             if n_improved == 0:
                 break
+        state = neighbours.leave(state)
     ancestor, descendant = (
         F.max(F.when(F.col("forward") == forward, F.col("best.id"))) for forward in (True, False)
     )
@@ -124,7 +128,7 @@ def strong_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
         is_open = F.col("src_leader.ancestor") != F.col("src_leader.descendant")
         ends_agree = F.col("src_leader") == F.col("dst_leader")
         remaining = join_ends(links, relatives).where(is_open & ends_agree)
-        links = store_table(remaining.select("src", "dst"))
+        links = store_table(remaining.select("src", "dst"), superseding=links)
     leader = F.coalesce(F.max("leader"), "id").alias("leader")
     return _name_by_smallest(found.groupBy("id").agg(leader))
 
@@ -148,4 +152,4 @@ def label_propagation(edges: DataFrame, steps: int = 5) -> DataFrame:
                 .groupBy("id")
                 .agg(winner.alias("community"))
             )
-        return with_group_totals(labels, ["community"], community_size=F.count("*"))
+        return with_group_totals(links.leave(labels), ["community"], community_size=F.count("*"))

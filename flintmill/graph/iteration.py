@@ -5,11 +5,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flintmill.operators.joins import SALT, replicate, scatter
 from flintmill.operators.skew import hot_keys
-from flintmill.session import HOT_KEY_MIN_ROWS, ROWS_PER_BLOCK, overridden, shuffle_partitions
+from flintmill.session import (
+    HOT_KEY_MIN_ROWS,
+    ROWS_PER_BLOCK,
+    child_session,
+    moved_to,
+    shuffle_partitions,
+)
 from flintmill.workspace import materialize_counted
 
 
@@ -29,6 +35,15 @@ class Adjacency:
 
     edges: DataFrame
     hubs: DataFrame | None
+    outer_session: SparkSession
+
+    def enter(self, state: DataFrame) -> DataFrame:
+        """Bring a starting state into the loop's session."""
+        return moved_to(self.edges.sparkSession, state)
+
+    def leave(self, result: DataFrame) -> DataFrame:
+        """Hand a result back to the caller's session."""
+        return moved_to(self.outer_session, result)
 
     def follow(self, vertices: DataFrame) -> DataFrame:
         """Pair each vertex row with the edges that leave its `id`, which becomes `src`."""
@@ -42,9 +57,9 @@ class Adjacency:
 def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
     """Prepare `edges` for the length of a `with` block. A hub's edges are spread over many tasks.
 
-    They are cached on top of a checkpoint, so a lost executor costs one shuffle at most. Inside
-    the block all shuffles have the same fixed width. A state grouped by vertex then keeps its
-    partitioning through checkpoints, and meets the edges without moving again.
+    They are cached on top of a checkpoint, so a lost executor costs one shuffle at most. The loop
+    has a session of its own, in which all shuffles have the same fixed width. A state grouped by
+    vertex then keeps its partitioning through checkpoints, and meets the edges without moving.
     """
     spark = edges.sparkSession
     stored, n_edges = materialize_counted(edges)
@@ -54,9 +69,9 @@ def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
 
     n_tasks = min(math.ceil((n_edges + 1) / ROWS_PER_BLOCK.get(spark)), shuffle_partitions(spark))
     fixed_width = {"spark.sql.shuffle.partitions": n_tasks, "spark.sql.adaptive.enabled": False}
-    with overridden(spark, fixed_width):
-        placed = salted.repartition(n_tasks, *keys).sortWithinPartitions(*keys).persist()
-        try:
-            yield Adjacency(placed, hubs)
-        finally:
-            placed.unpersist()
+    salted = moved_to(child_session(spark, fixed_width), salted)
+    placed = salted.repartition(n_tasks, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield Adjacency(placed, hubs, spark)
+    finally:
+        placed.unpersist()

@@ -5,9 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import named, record
 from flintmill.graph.iteration import Adjacency, adjacency, iterations
-from flintmill.graph.structure import vertices_of
-from flintmill.operators.joins import with_group_totals
 from flintmill.workspace import materialize, materialize_measured
 
 # Each step reads the one before only once, so several can run as one query between checkpoints.
@@ -15,36 +14,38 @@ _STEPS_PER_CHECKPOINT = 5
 _MOST_VERTICES = 2**63
 
 
-def _shares(edges: DataFrame, count_parallel_edges: bool) -> DataFrame:
-    """The `share` of its source's value that each route carries.
+def _routes(edges: DataFrame, count_parallel_edges: bool) -> DataFrame:
+    """Each route's `weight`, and per vertex a loop that `is_tally` of all weight leaving it.
 
-    Every vertex also gets a loop with a null share. It keeps vertices that nothing points to in
-    the result, and hands each vertex its own previous value, both without a further join.
+    The tally keeps vertices that nothing points to in the result, and hands each vertex its own
+    total and previous value, all without a further join.
     """
-    weight = F.count("*") if count_parallel_edges else F.lit(1)
-    routes = materialize(edges.groupBy("src", "dst").agg(weight.alias("weight")))
-    shares = with_group_totals(routes, ["src"], leaving=F.sum("weight")).select(
-        "src", "dst", (F.col("weight") / F.col("leaving")).alias("share")
+    routes = edges if count_parallel_edges else edges.select("src", "dst").distinct()
+    parts = (
+        record(src=src, dst=dst, is_tally=F.lit(src == dst), weight=F.lit(weight))
+        for src, dst, weight in (("src", "dst", 1), ("src", "src", 1), ("dst", "dst", 0))
     )
-    return shares.union(vertices_of(routes).select("id", "id", F.lit(None)))
+    grouped = routes.select(F.inline(F.array(*parts))).groupBy("src", "dst", "is_tally")
+    return grouped.agg(F.sum("weight").alias("weight"))
 
 
 def _initial(links: Adjacency) -> DataFrame:
-    loops = links.edges.where(F.isnull("share"))
-    return loops.select(F.col("src").alias("id"), F.lit(1.0).alias("pagerank"))
+    tallies = links.edges.where("is_tally")
+    return tallies.select("src", F.lit(1.0), "weight").toDF("id", "pagerank", "leaving")
 
 
 def _advance(links: Adjacency, ranks: DataFrame, steps: int, reset: float) -> DataFrame:
+    is_tally, value, weight = F.col("is_tally"), F.col("pagerank"), F.col("weight")
+    inflow = F.sum(F.when(is_tally, 0.0).otherwise(value * weight / F.col("leaving")))
+    figures = named(
+        {
+            "pagerank": reset + (1 - reset) * inflow,
+            "leaving": F.max(F.when(is_tally, weight)),
+            "previous": F.max(F.when(is_tally, value)),
+        }
+    )
     for _ in range(steps):
-        inflow = F.coalesce(F.sum(F.col("pagerank") * F.col("share")), F.lit(0.0))
-        ranks = (
-            links.follow(ranks.select("id", "pagerank"))
-            .groupBy(F.col("dst").alias("id"))
-            .agg(
-                (reset + (1 - reset) * inflow).alias("pagerank"),
-                F.max(F.when(F.isnull("share"), F.col("pagerank"))).alias("previous"),
-            )
-        )
+        ranks = links.follow(ranks).groupBy(F.col("dst").alias("id")).agg(*figures)
     return ranks
 
 
@@ -52,12 +53,12 @@ def pagerank(
     edges: DataFrame, steps: int = 10, reset: float = 0.15, count_parallel_edges: bool = False
 ) -> DataFrame:
     """Each vertex's `pagerank` after a fixed number of steps. A `reset` of 0 means no damping."""
-    with adjacency(_shares(edges, count_parallel_edges)) as links:
+    with adjacency(_routes(edges, count_parallel_edges)) as links:
         ranks = _initial(links)
         for done in range(0, steps, _STEPS_PER_CHECKPOINT):
             ranks = _advance(links, ranks, min(steps - done, _STEPS_PER_CHECKPOINT), reset)
-            ranks = materialize(ranks.select("id", "pagerank"))
-        return ranks
+            ranks = materialize(ranks.drop("previous"))
+        return links.leave(ranks.select("id", "pagerank"))
 
 
 def _relative_error_bound(reset: float) -> Column:
@@ -83,7 +84,7 @@ def converged_pagerank(
     """Each vertex's `pagerank`, within a relative `tolerance` of the exact fixed point."""
     if not 0 < reset <= 1:
         raise ValueError("PageRank is only sure to settle with a reset above 0 and at most 1")
-    with adjacency(_shares(edges, count_parallel_edges)) as links:
+    with adjacency(_routes(edges, count_parallel_edges)) as links:
         ranks = _initial(links)
         for _ in iterations(max_steps // _STEPS_PER_CHECKPOINT, "PageRank"):
             ranks, measured = materialize_measured(
@@ -92,4 +93,4 @@ def converged_pagerank(
             )
             if (measured["error"] or 0) <= tolerance / (1 + tolerance):
                 break
-        return ranks.select("id", "pagerank")
+        return links.leave(ranks.select("id", "pagerank"))

@@ -37,6 +37,7 @@ def _relax(
     other_keys = [name for name in start.columns if name not in ("id", "best")]
     state, n_improved = materialize_counted(start.withColumn("improved", F.lit(True)))
     with adjacency(edges) as links:
+        state = links.enter(state)
         for hop in count(1):
             if n_improved == 0 or (max_hops is not None and hop > max_hops):
                 break
@@ -45,7 +46,7 @@ def _relax(
             )
             improved = keep_best(state, offers, ["id", *other_keys])
             state, n_improved = materialize_counted(improved, F.col("improved"))
-    return state.drop("improved")
+        return links.leave(state.drop("improved"))
 
 
 def _routes(edges: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def paths_to_nearest_goals(
                 F.col("dst").alias("id"), "hops", F.array_append("path", F.col("dst")).alias("path")
             )
             walks, n_open = materialize_counted(longer, is_open)
-            finished = finished.unionByName(walks.where(~is_open))
+            finished = finished.unionByName(links.leave(walks.where(~is_open)))
     paths = finished.select(F.get("path", 0).alias("id"), F.col("id").alias("goal"), "hops", "path")
     numbered = number_rows(paths, ["path"], "path_no", by=["id"])
     return numbered.select("id", "path_no", "goal", "hops", "path")

@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flintmill.plans import job
-from flintmill.sources.files import qualified_path, read_files
+from flintmill.sources.files import read_files
 from flintmill.sources.row_writers import JsonLinesWriter, PartitionWriter, write_partitions
 from flintmill.sources.tables import read_table
 from flintmill.sources.text_files import source_file_name
+from flintmill.storage import qualified_path
 from flintmill.workspace import job_folder
 
 

@@ -1,6 +1,7 @@
 """Starting a Spark session, and the session settings that the library reads."""
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ from threading import RLock
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OVERRIDE_LOCKS: WeakKeyDictionary = WeakKeyDictionary()
 
@@ -115,6 +116,24 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
             apply(before)
 
 
+def child_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like this one but for `settings`, which then affect no other query."""
+    child = spark.newSession()
+    for key, value in (*(spark.conf.getAll.items() - child.conf.getAll.items()), *settings.items()):
+        child.conf.set(key, str(value))
+    return child
+
+
+def moved_to(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The same plan, to be run by another session of the application."""
+    view = f"flintmill_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def map_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

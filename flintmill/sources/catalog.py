@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from flintmill.functions.text import sql_name, sql_string
 from flintmill.session import overridden, shuffle_partitions
-from flintmill.sources.files import READ_OPTIONS, gather_by, path_exists
+from flintmill.sources.files import READ_OPTIONS, gather_by
+from flintmill.storage import path_exists
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.session import shuffle_partitions
-from flintmill.sources.files import qualified_path, read_files, write_files
+from flintmill.sources.files import read_files, write_files
 from flintmill.sources.text_files import decode_percent
+from flintmill.storage import qualified_path
 
 _READ_CHUNK_BYTES = 8 * 1024 * 1024
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flintmill.operators.joins import join_lookup
 from flintmill.operators.skew import row_salt
 from flintmill.session import overridden, shuffle_partitions
+from flintmill.storage import qualified_path
 
 Paths = str | Sequence[str]
 Schema = StructType | str
@@ -98,30 +99,6 @@ def read_inferred(
     return read_files(spark, paths, file_format, StructType(fields), **options)
 
 
-def _hadoop_path(spark: SparkSession, text: str) -> tuple:
-    """A path and its file system as Hadoop sees them, for which PySpark has no public call."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(text)
-    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """A path in full, with the file system on which Spark would look for it."""
-    parsed, storage = _hadoop_path(spark, path)
-    return storage.makeQualified(parsed).toString()
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is such a file or folder, on any file system."""
-    parsed, storage = _hadoop_path(spark, path)
-    return storage.exists(parsed)
-
-
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a path pattern, on any file system."""
-    parsed, storage = _hadoop_path(spark, pattern)
-    return [match.getPath().getName() for match in storage.globStatus(parsed) or ()]
-
-
 def has_format(spark: SparkSession, file_format: str) -> bool:
     """Whether the module for an optional built-in format, such as Avro, is installed."""
     try:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flintmill.functions.text import sql_name
-from flintmill.sources.files import matching_names
+from flintmill.storage import matching_names
 
 
 def table_path(data_dir: str, name: str) -> str:

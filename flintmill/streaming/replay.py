@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 
 from flintmill.functions.numbers import floor_divide
 from flintmill.session import ROWS_PER_BATCH_TASK
-from flintmill.sources.files import (
-    matching_names,
-    path_exists,
-    stage_files,
-    write_and_reopen,
-    write_files,
-)
+from flintmill.sources.files import stage_files, write_and_reopen, write_files
+from flintmill.storage import matching_names, path_exists
 from flintmill.streaming.runs import StreamRun
 from flintmill.streaming.sources import stream_files
 

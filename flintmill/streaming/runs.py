@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from flintmill.session import is_single_process, overridden, where_unset
-from flintmill.sources.files import path_exists, write_files
+from flintmill.sources.files import write_files
 from flintmill.sources.literals import from_records
 from flintmill.sources.reports import write_report
+from flintmill.storage import path_exists
 
 log = logging.getLogger(__name__)
 

@@ -10,8 +10,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from flintmill.functions.columns import record
 from flintmill.operators.ranking import latest_per_key
-from flintmill.sources.files import matching_names, read_files, write_files
+from flintmill.sources.files import read_files, write_files
 from flintmill.sources.literals import from_records
+from flintmill.storage import matching_names
 from flintmill.streaming.runs import BatchHandler, StreamRun
 from flintmill.streaming.sources import Endpoint
 

@@ -4,14 +4,18 @@ import os
 import tempfile
 import uuid
 from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.session import is_single_process
+from flintmill.storage import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_STORED_AT: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -44,15 +48,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store_table(df: DataFrame) -> DataFrame:
+def store_table(df: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: compact, and planned with its true size.
 
     A checkpoint inherits Spark's size estimate, which a loop of self-joins squares again and
-    again, until planning stalls on arithmetic with millions of digits.
+    again, until planning stalls on arithmetic with millions of digits. Such a loop names the table
+    that it is `superseding`, which is then discarded.
     """
     path = job_folder(df.sparkSession, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STORED_AT[stored] = path
+    if superseding is not None:
+        discard(superseding)
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete the files of a table that `store_table` made in this run and nothing needs."""
+    folder, storage = hadoop_path(stored.sparkSession, _STORED_AT.pop(stored))
+    storage.delete(folder, True)
 
 
 def materialize_measured(

@@ -49,6 +49,14 @@ def test_a_step_moves_neither_the_edges_nor_a_stored_state(spark):
     assert any("InMemoryRelation" in step for step in steps[shuffle - 2 : shuffle])
 
 
+def test_a_loop_leaves_the_callers_session_alone(spark, as_if_large):
+    settings = spark.conf.getAll
+    with adjacency(as_edges(spark, STAR)) as links:
+        assert spark.conf.getAll == settings
+        assert ROWS_PER_BLOCK.get(links.edges.sparkSession) == ROWS_PER_BLOCK.get(spark)
+        assert links.leave(links.edges.select("src")).sparkSession is spark
+
+
 def test_a_long_chain_merges_in_few_iterations(spark):
     components = connected_components(as_edges(spark, RING[:-1]), max_iterations=16)
     assert_same_rows(components, [(n, 0, 150) for n in range(150)])

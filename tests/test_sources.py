@@ -17,7 +17,8 @@ from flintmill.sources.literals import from_records
 from flintmill.sources.row_writers import JsonLinesWriter, for_each_row, write_partitions
 from flintmill.sources.snapshots import read_version, save_version
 from flintmill.sources.text_files import read_numbered_lines
-from flintmill.workspace import job_folder, shared_folder
+from flintmill.storage import path_exists, qualified_path
+from flintmill.workspace import discard, job_folder, shared_folder, store_table
 from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import assert_same_rows
 
@@ -155,7 +156,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_tasks_are_told_which_file_system_a_path_is_on(spark, tmp_path):
-    assert files.qualified_path(spark, f"{tmp_path}/a b") == f"file:{tmp_path}/a b"
+    assert qualified_path(spark, f"{tmp_path}/a b") == f"file:{tmp_path}/a b"
     assert locate(f"file:{tmp_path}/a b")[1] == f"{tmp_path}/a b"
     with pytest.raises(ValueError, match="names no file system"):
         locate(str(tmp_path))
@@ -191,3 +192,12 @@ def test_a_writer_is_closed_after_an_error_and_leaves_nothing(spark, tmp_path):
 def test_an_action_sees_every_row(spark, tmp_path):
     for_each_row(spark.range(4), lambda row: (tmp_path / str(row["id"])).touch())
     assert sorted(path.name for path in tmp_path.iterdir()) == list("0123")
+
+
+def test_only_tables_that_this_run_stored_can_be_discarded(spark):
+    first = store_table(spark.range(3))
+    [folder] = {path.rpartition("/")[0] for path in first.inputFiles()}
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(folder))
+    assert store_table(first.where("id > 0"), superseding=first).count() == 2
+    assert not path_exists(spark, folder)
