@@ -225,7 +225,7 @@ def identify_languages(
     return with_fields(docs, label(valid_text()))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The documents, unchanged, that score `min_score` or more for a known language."""
     rows = docs.select(F.struct("*").alias("document"), "text")
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)

@@ -86,7 +86,8 @@ def test_odd_rows_are_labelled_without_a_shuffle(spark, model):
 
 
 def test_the_filter_keeps_identified_rows_as_they_are(spark, model):
-    docs = with_clashing_columns(frame(spark, [(1, prose("mu", 9)), (2, None), (3, "αβγ")]))
+    texts = [None, prose("mu", 9), "αβγ", f"{prose('ka', 15)} {prose('mu', 10)}"]
+    docs = with_clashing_columns(frame(spark, list(enumerate(texts))))
     assert keep_identified(docs, model).collect() == docs.where("doc_id = 1").collect()
 
 
