@@ -119,8 +119,9 @@ def weigh_words(df: DataFrame, document: str, text: str, min_length: int = 1) ->
 
     `document` identifies the rows of `df`. Words are separated by Unicode white space.
     """
-    pieces = df.select(document, F.inline(tally(tokens(text, UNICODE_WHITE_SPACE), "word", "tf")))
-    frequencies = store_table(pieces.where(F.length("word") >= min_length))
+    long_enough = F.lit(f"[^{UNICODE_WHITE_SPACE}]{{{max(min_length, 1)},}}")
+    words = F.regexp_extract_all(text, long_enough, 0)
+    frequencies = store_table(df.select(document, F.inline(tally(words, "word", "tf"))))
     idf = F.log10(df.agg(F.count("*")).scalar() / F.col("holders"))
     return with_group_totals(frequencies, ["word"], holders=F.count("*")).select(
         document, "word", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("tf_idf")
