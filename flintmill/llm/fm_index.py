@@ -1,8 +1,9 @@
 """An FM-index over sequences of word numbers, and matching statistics by backward search.
 
-The index keeps neither the text nor its suffix array. The Burrows-Wheeler transform lies in a
-wavelet tree of packed bits, stored level by level (Claude, Navarro and Ordóñez, 2015). Where a
-match can't be extended, the lengths of common prefixes shorten it (Ohlebusch, Gog and Kügel, 2010).
+The index takes about four bytes per word, as it keeps neither the text nor its suffix array. The
+Burrows-Wheeler transform lies in a wavelet tree of packed bits, stored level by level as a wavelet
+matrix. Where a match can't be extended, the lengths of common prefixes shorten it (Ohlebusch, Gog
+and Kügel, 2010).
 """
 
 import numpy as np
@@ -12,6 +13,8 @@ from flintmill.llm.arrays import BitVector
 # Ends every sequence. Words are numbered from 1.
 SEPARATOR = 0
 
+_BLOCK = 32
+
 
 class WaveletTree:
     """Sorts symbols stably, one bit per level, and remembers only the bits that it sorted by."""
@@ -61,13 +64,26 @@ def _sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return order, np.minimum(shared, depth)
 
 
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """The nearest earlier index with a smaller value, or 0 for zeros. The first value is 0."""
-    found = np.where(values > 0, np.arange(-1, len(values) - 1, dtype=np.int32), 0)
-    searching = np.flatnonzero(values)
-    while len(searching := searching[values[found[searching]] >= values[searching]]):
-        found[searching] = found[found[searching]]
-    return found
+class _MinimumTree:
+    """Small numbers in blocks, under a tree of the blocks' minima. The first and the last are 0."""
+
+    def __init__(self, values: np.ndarray):
+        self._blocks = np.pad(values, (0, -len(values) % _BLOCK)).reshape(-1, _BLOCK)
+        self._minima = _MinimumTree(self._blocks.min(axis=1)) if len(self._blocks) > 1 else None
+
+    def at(self, indexes: np.ndarray) -> np.ndarray:
+        return self._blocks.take(indexes)
+
+    def nearest_below(self, limits: np.ndarray, starts: np.ndarray, step: int) -> np.ndarray:
+        """The first index past each start, going by `step`, with a value below its limit."""
+        block, place = np.divmod(starts, _BLOCK)
+        places = np.arange(_BLOCK)[::step]
+        is_below = self._blocks[block, ::step] < limits[:, None]
+        is_below &= places * step > place[:, None] * step
+        if len(further := np.flatnonzero(~is_below.any(axis=1))):
+            block[further] = self._minima.nearest_below(limits[further], block[further], step)
+            is_below[further] = self._blocks[block[further], ::step] < limits[further, None]
+        return block * _BLOCK + places[is_below.argmax(axis=1)]
 
 
 class FMIndex:
@@ -77,11 +93,16 @@ class FMIndex:
         order, shared = _sort_suffixes(text, depth)
         self._size, self._depth = len(text), depth
         self._transform = WaveletTree(text[order - 1])
-        # For each border between sorted suffixes: the length of their common prefix, and the
-        # range of all suffixes that start with it.
-        self._shared = np.concatenate([[0], shared, [0]]).astype(np.min_scalar_type(depth))
-        next_smaller = len(text) - _previous_smaller(self._shared[::-1])[::-1]
-        self._enclosing = np.stack([_previous_smaller(self._shared), next_smaller])
+        # For each border between sorted suffixes, the length of their common prefix.
+        self._shared = _MinimumTree(np.pad(shared, 1).astype(np.min_scalar_type(depth)))
+
+    def _shortened(self, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next wider range of suffixes around each one, and the length that these share."""
+        lengths = self._shared.at(ranges).max(axis=0)
+        limits = np.maximum(lengths, 1)
+        first = self._shared.nearest_below(limits, ranges[0] + 1, -1)
+        end = self._shared.nearest_below(limits, ranges[1] - 1, 1)
+        return np.where(lengths > 0, [first, end], [[0], [self._size]]), lengths
 
     def matching_statistics(self, queries: np.ndarray, min_occurrences: int = 1) -> np.ndarray:
         """For each position, how many symbols from it on occur together that often in the index.
@@ -97,13 +118,12 @@ class FMIndex:
             position, matched = position[unfinished], matched[unfinished]
             ranges = ranges.take(unfinished, axis=1)
             extended = self._transform.sorted_position(queries[position], ranges)
-            extends = extended[1] - extended[0] >= min_occurrences
-            advances = extends | (matched == 0)
-
-            above, below = self._shared[ranges]
-            wider = self._enclosing.take(np.where(above >= below, *ranges), axis=1)
-            ranges = np.where(extends, extended, wider)
-            matched = np.where(extends, matched + 1, np.maximum(above, below))
+            fails = extended[1] - extended[0] < min_occurrences
+            advances = ~fails | (matched == 0)
+            ranges, failed = extended, ranges[:, fails]
+            matched += 1
+            if fails.any():
+                ranges[:, fails], matched[fails] = self._shortened(failed)
             lengths[position] = matched
             position = position - advances
         return np.minimum(lengths, self._depth)

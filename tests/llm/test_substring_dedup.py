@@ -1,5 +1,6 @@
 """The FM-index and substring deduplication against counting every window."""
 
+import pickle
 import random
 from collections import Counter
 
@@ -64,6 +65,11 @@ def test_matching_statistics_equal_a_direct_search(indexed, queries, depth, min_
     assert FMIndex(text, depth).matching_statistics(asked, min_occurrences).tolist() == expected
 
 
+def test_the_index_is_smaller_than_the_word_numbers():
+    text = np.append(np.random.default_rng(0).integers(1, 5_000, 100_000), SEPARATOR)
+    assert len(pickle.dumps(FMIndex(text, 35))) < text.astype(np.int32).nbytes
+
+
 @pytest.mark.parametrize(
     ("window", "shard_words"),
     [(35, 10**6), (35, 3_000), (35, 60), (4, 500)],
