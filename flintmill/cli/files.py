@@ -19,7 +19,12 @@ from flintmill.plans.staff.exports import count_young_respondents, write_desk_re
 from flintmill.plans.topics.access_logs import count_referrers
 from flintmill.plans.topics.repo_events import count_staff_pushes
 from flintmill.sources.files import delimited, read_files
-from flintmill.sources.text_files import read_documents, read_lines, read_numbered_lines
+from flintmill.sources.text_files import (
+    read_csv_column,
+    read_documents,
+    read_lines,
+    read_numbered_lines,
+)
 
 commands = Commands()
 
@@ -91,7 +96,10 @@ def colour_totals(spark: SparkSession, options: Namespace) -> DataFrame:
 )
 def top_movies(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the movies that were rated most often."""
-    ratings = snake_case_columns(read_files(spark, options.input, options.input_format))
+    if options.input_format == "csv":
+        ratings = read_csv_column(spark, options.input, "movie_id")
+    else:
+        ratings = snake_case_columns(read_files(spark, options.input, options.input_format))
     return rank_by_ratings(
         ratings.withColumn("movie_id", ratings["movie_id"].cast("long")), options.n
     )

@@ -16,7 +16,7 @@ from flintmill.sources.jdbc import JdbcDatabase
 from flintmill.sources.literals import from_records
 from flintmill.sources.row_writers import JsonLinesWriter, for_each_row, write_partitions
 from flintmill.sources.snapshots import read_version, save_version
-from flintmill.sources.text_files import read_numbered_lines
+from flintmill.sources.text_files import read_csv_column, read_numbered_lines
 from flintmill.storage import path_exists, qualified_path
 from flintmill.workspace import discard, job_folder, shared_folder, store_table
 from tests.odd_tables import AWKWARD_TEXTS
@@ -201,3 +201,10 @@ def test_only_tables_that_this_run_stored_can_be_discarded(spark):
         discard(spark.read.parquet(folder))
     assert store_table(first.where("id > 0"), superseding=first).count() == 2
     assert not path_exists(spark, folder)
+
+
+def test_one_csv_column_is_read_as_the_parser_would(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text('Who,movieId,n\r\na,1,2\n"x,""y","2",3\n\nb,,4\nshort\nc,3\n')
+    parsed = files.read_files(spark, str(tmp_path), "csv").select("movieId")
+    assert_same_rows(read_csv_column(spark, str(tmp_path), "movie_id"), parsed)
