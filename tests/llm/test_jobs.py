@@ -1,5 +1,6 @@
 """The corpus jobs on a typical data folder."""
 
+import itertools
 import os
 import zlib
 
@@ -8,6 +9,8 @@ import pytest
 from flintmill.llm import jobs
 from flintmill.llm.__main__ import main
 from flintmill.plans import equivalent_sql
+from flintmill.session import map_concurrently
+from tests.llm.corpora import frame, odd_rows, with_clashing_columns
 from tests.llm.test_simhash import plain_groups, plain_simhash
 from tests.support import assert_same_rows, files_as_rows, run_sql, stored_rows
 
@@ -28,6 +31,25 @@ def test_against_sql(spark, job):
     assert_same_rows(result, rows)
 
 
+@pytest.mark.parametrize("texts", [[], odd_rows()], ids=["empty", "odd"])
+def test_every_job_accounts_for_every_row_of_odd_and_empty_tables(spark, tmp_path, texts):
+    kinds = itertools.cycle([("xx", "a", 1, "http://a.test/7"), (None,) * 4, ("", "", 0, "://")])
+    rows = [(doc_id, doc_id, text, *kind, kind[2]) for (doc_id, text), kind in zip(texts, kinds)]
+    schema = (
+        "doc_id long, page_id long, text string, lang string, source string, "
+        "quality int, url string, toxic int"
+    )
+    for name in ("documents", "pages", "labels"):
+        table = with_clashing_columns(frame(spark, rows, schema))
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def count_rows(job):
+        result = job(spark, str(tmp_path))
+        return len((result.where("start = 0") if job is jobs.packed_pieces else result).collect())
+
+    assert map_concurrently(spark, count_rows, jobs.JOBS) == [len(texts)] * len(jobs.JOBS)
+
+
 def test_held_out_languages_are_recognised(spark):
     truth = column_by_id("documents", "lang")
     rows = jobs.document_languages(spark, DATA_DIR).collect()
