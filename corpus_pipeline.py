@@ -3,6 +3,9 @@
 A stage is a function of a session, the documents that the stage before it kept, and the data
 folder. All but the last return the columns of `documents`. Each result is written as Parquet and
 read again, so losing an executor never repeats more than the current stage.
+
+Every stage takes nulls in any column and texts of any length, and gives no rows for no rows.
+Further columns pass through unchanged, whatever their names, until packing leaves them behind.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +30,10 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines found in ten documents or more, and bring `n_chars` up to date."""
+    """Remove lines found in ten documents or more, and bring `n_chars` up to date.
+
+    Repeated rows each count and all rows stay. A null text comes out empty.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     cleaned = drop_common_lines(rows, min_documents=10).select("text", "rest.*")
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -35,17 +41,26 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep one row, with the smallest id, of each group of near copies.
+
+    Repeated rows fall into one group, and so do all texts without words.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources meet their weights. Repeats keep their id."""
+    """Leave out or repeat documents until the sources, null included, meet their weights.
+
+    Repeats keep their id. Texts without words are left out.
+    """
     return Mixture(docs, cyclic_weights(SOURCE_WEIGHTS)).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the tokens into sequences of 2,048, and return each piece with its ids and a checksum."""
+    """Cut the tokens into sequences of 2,048, and return each piece with its ids and a checksum.
+
+    Every repeat of a document is packed anew. A null or empty text is just the end token.
+    """
     pieces = pack(docs, default_vocabulary(), sequence_length=2048, shuffle_seed=0)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -60,8 +75,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the `documents` of a data folder. Only the last result stays stored."""
+    docs, stored = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir))
+        docs = stored = store_table(stage(spark, docs, sf_dir), superseding=stored)
     return docs
