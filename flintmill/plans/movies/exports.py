@@ -27,7 +27,7 @@ def ratings_writer_export(
 
     Your own `open_writer` replaces `JsonLinesWriter`. It gets the folder and the partition's
     number, and its receipt is the path of the JSON lines that it wrote. Without `n_partitions`,
-    rows are written where they are read.
+    rows are written where they are read. Only files with a receipt from this run are read back.
     """
     folder = qualified_path(spark, job_folder(spark, "rating-export", output_dir) + "/ratings")
     ratings = read_table(spark, data_dir, "ratings")
