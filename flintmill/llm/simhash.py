@@ -171,8 +171,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Of each component of `near_duplicates`, exactly one row, which has the component's id."""
-    key = F.struct(*DOCUMENT_KEY)
-    first = F.min_by(key, F.struct(F.isnull("doc_id"), key)).alias("key")
+    # With the key in one plain column, dropping repeated rows and joining share a single shuffle.
+    key = F.concat_ws(" ", *DOCUMENT_KEY)
+    first = F.min_by(key, F.struct(F.isnull("doc_id"), *DOCUMENT_KEY)).alias("key")
     keepers = _grouped(docs, shingle_words, max_distance).groupBy("group").agg(first)
-    rows = docs.select(F.struct(*document_key()).alias("key"), F.struct("*").alias("document"))
-    return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("document.*")
+    rows = docs.select(*document_key(), F.struct("*").alias("document"))
+    distinct = rows.select(key.alias("key"), "document").dropDuplicates(["key"])
+    return distinct.join(keepers, "key", "left_semi").select("document.*")

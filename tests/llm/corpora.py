@@ -1,6 +1,8 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,13 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, te
     return spark.createDataFrame(table, schema).coalesce(3)
 
 
+def formatted_plan(df: DataFrame) -> str:
+    """The plan with each step's input columns."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.lit("own") for name in [*CLASHING_NAMES, "dotted.name"]})
 

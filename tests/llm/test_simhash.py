@@ -1,6 +1,7 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from flintmill.llm.gray_index import GrayIndex, gray_rank
 from flintmill.llm.simhash import drop_near_duplicates, hamming_links, near_duplicates
-from tests.llm.corpora import frame, odd_rows, random_words, with_clashing_columns
+from tests.llm.corpora import formatted_plan, frame, odd_rows, random_words, with_clashing_columns
 from tests.support import assert_same_rows
 
 
@@ -87,12 +88,13 @@ def test_components_equal_those_of_all_pairs(spark, corpus):
     assert_same_rows(near_duplicates(docs), expected_rows(corpus))
 
 
-def test_exactly_one_row_of_each_component_stays(spark, corpus):
+def test_exactly_one_row_of_each_component_stays_after_one_shuffle(spark, as_if_large, corpus):
     docs = with_clashing_columns(frame(spark, [row[:2] for row in corpus]))
     groups = plain_groups({code for *_, code in corpus})
     smallest = {groups[code % 2**64]: keeper for _, code, keeper, _ in expected_rows(corpus)}
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert len(re.findall(r"Exchange\nInput .*(document|first)#", formatted_plan(kept))) == 1
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in smallest.values()])
 
 
