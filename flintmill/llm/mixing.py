@@ -154,7 +154,7 @@ class Mixture:
     def plan(self) -> DataFrame:
         """For each row: `doc_id`, `size`, `source_size`, `target`, `taken`, `copies`, `source`."""
         copies = F.when(F.col("size") > 0, F.col("copies")).otherwise(0)
-        return self._with_copies(self._sizes).select(
+        return self._with_copies(self._sizes, self._winners).select(
             "doc_id",
             "size",
             "source_size",
@@ -167,11 +167,13 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The mix itself: each row, unchanged, as often as it is taken."""
         rows = self._docs.where(F.col("text").rlike(WORD))
-        counted = self._with_copies(rows.select(F.struct("*").alias("row"), "source", self._key))
+        keyed = rows.select(F.struct("*").alias("row"), "source", self._key)
+        # Winners grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
+        counted = self._with_copies(keyed, self._winners.hint("shuffle_hash"))
         return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
-    def _with_copies(self, rows: DataFrame) -> DataFrame:
-        extras = self._winners.withColumn("extra", F.lit(1))
+    def _with_copies(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
+        extras = winners.withColumn("extra", F.lit(1))
         rounded = join_null_safe(rows, extras, ["key", "source"], "left")
         placed = self._sources.join(rounded, ["source"], null_safe=True, keys_from=self._sizes)
         copies = F.floor("epochs").cast("int") + F.coalesce("extra", F.lit(0))
