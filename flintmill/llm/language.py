@@ -35,7 +35,7 @@ _LETTER_WEIGHT, _WORD_WEIGHT = 0.15, 0.6
 # The most that one word can speak against a language, unless its script rules the language out.
 _WORST_SCORE, _RULED_OUT = -6.0, -1e4
 # Bytes of text per call, times the number of languages; a call holds a score for each of both.
-_SLICE_BUDGET = 2**24
+_SLICE_BUDGET = 2**23
 _LABELS = """struct<
     lang_pred: string, score: double,
     spans: array<struct<start: bigint, end: bigint, lang: string, score: double>>>"""

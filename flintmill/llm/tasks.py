@@ -27,6 +27,8 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `slice_bytes` each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     for first, last in zip(*runs_of(ends // slice_bytes)):
+        # Workers are reused, and Arrow would hold on to what earlier slices and jobs have freed.
+        pa.default_memory_pool().release_unused()
         yield slice(first, last + 1)
 
 

@@ -12,7 +12,7 @@ ID_TYPE = np.dtype("<u4")
 
 _WORD_BREAK = "\n"
 _WORDS_PER_CALL = 200
-_MAX_REMEMBERED_WORDS = 1_000_000
+_MAX_REMEMBERED_WORDS = 700_000
 _SPACING_PROBE = " It's  one,\tand\r\n2 moré words!\n\n"
 
 
@@ -20,7 +20,7 @@ class Encoder:
     """Encodes texts as the tokenizer does with `add_special_tokens=False`.
 
     If the tokenizer drops white space, a text's ids are those of its words. Each distinct word is
-    then encoded only once, which is many times faster, and a million of them are remembered.
+    then encoded only once, which is many times faster, and the first words met are remembered.
     """
 
     def __init__(self, vocabulary_file: str):
