@@ -38,7 +38,7 @@ from flintmill.llm.fm_index import SEPARATOR, FMIndex
 from flintmill.llm.minimizers import SECTION_WINDOWS, SEGMENTS, segments
 from flintmill.llm.tasks import deal, per_slice, per_text
 from flintmill.session import HOT_KEY_MIN_ROWS, shuffle_partitions
-from flintmill.workspace import store_table
+from flintmill.workspace import discard, store_table
 
 _CROWDED = -1
 # An anchor with no more words than this many windows follows the first document that holds it.
@@ -79,7 +79,9 @@ def _routes(docs: DataFrame, window: int, shard_words: int) -> tuple[DataFrame,
 
     routed = found.join(shared.select("anchor", shard.alias("shard")), "anchor")
     note = F.sort_array(F.collect_set(F.struct("first", "last", "shard"))).alias("note")
-    return store_table(routed.groupBy(*DOCUMENT_KEY).agg(note)), largest > capacity
+    routes = store_table(routed.groupBy(*DOCUMENT_KEY).agg(note), superseding=found)
+    discard(shared)
+    return routes, largest > capacity
 
 
 def _stretches(texts: pa.Array, routes: pa.ListArray, window: int) -> pa.ListArray:
