@@ -36,6 +36,12 @@ def test_parsing_stays_inside_the_jvm(outcome):
     assert not re.search("Python|Pandas|Arrow", plan_of(outcome.result))
 
 
+@runs("tf_idf")
+def test_term_counts_meet_a_small_vocabulary_where_they_lie(outcome):
+    assert "hashpartitioning(word" not in plan_of(outcome.result)
+    assert "BroadcastHashJoin" in plan_of(outcome.result)
+
+
 @runs("customer_retention")
 def test_set_operations_share_one_scan(outcome):
     assert outcome.rows and "FileScan" not in plan_of(outcome.result)
