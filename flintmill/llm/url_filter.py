@@ -20,9 +20,14 @@ from flintmill.llm.documents import or_empty, with_fields
 from flintmill.llm.tasks import broadcast, per_text
 from flintmill.llm.urls import url_host, url_path, url_tokens
 from flintmill.operators.joins import join_lookup
-from flintmill.workspace import materialize, materialize_measured
+from flintmill.workspace import materialize, materialize_counted
 
 ALLOW, BLOCK = "allow", "block"
+# Bounds the token sets that are collected and broadcast. Mining fails rather than leave any out.
+MAX_CANDIDATES = 250_000
+
+# FP-growth lists every subset of a frequent set, so no transaction holds more tokens than this.
+_TRANSACTION_TOKENS = 9
 
 
 class ListedRule(NamedTuple):
@@ -58,30 +63,47 @@ class InvertedIndex:
         return [number for number, needed in candidates if needed <= held]
 
 
-def _transactions(examples: DataFrame, min_count: int, block_share: float, width: int) -> DataFrame:
-    """Each example's verdict and its `width` most telling frequent tokens, as `items`."""
+def _transactions(baskets: DataFrame, max_tokens: int) -> DataFrame:
+    """Short rows of `items`, in which any `max_tokens` of a basket's `tokens` meet its `verdict`.
+
+    The tokens are cut into chunks, and each choice of `max_tokens` chunks is a transaction. A short
+    basket is thus one transaction. A long one may count a set more than once, but misses none.
+    """
+    chunk_size = max(_TRANSACTION_TOKENS // max_tokens, 1)
+    n_chunks = F.greatest(F.ceil(F.size("tokens") / chunk_size), F.lit(max_tokens)).cast("int")
+    with_chunk = F.concat("items", F.slice("tokens", F.col("chunk") * chunk_size + 1, chunk_size))
+    chosen = baskets.withColumns({"items": F.array("verdict"), "chunk": F.lit(-1)})
+    for still_needed in range(max_tokens, 0, -1):
+        later_chunks = F.sequence(F.col("chunk") + 1, n_chunks - still_needed)
+        chosen = chosen.withColumn("chunk", F.explode(later_chunks)).withColumn("items", with_chunk)
+    return chosen.select("items")
+
+
+def _candidates(examples: DataFrame, min_count: int, max_tokens: int) -> list[tuple]:
+    """Token sets, among them all that go with one verdict in at least `min_count` examples."""
     uses = examples.select("example", "verdict", F.explode("tokens").alias("token"))
-    surplus = F.count_if(F.col("verdict") == BLOCK) - F.count("*") * block_share
-    tokens = uses.groupBy("token").agg(
-        F.count("*").alias("n"), (-F.abs(surplus) / F.sqrt(F.count("*"))).alias("dullness")
+    counted = uses.groupBy("token").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("example")).alias("holders")
     )
-    frequent = join_lookup(uses, tokens.where(F.col("n") >= min_count), ["token"], "inner")
-    ranked = F.sort_array(F.collect_list(F.struct("dullness", "token")))["token"]
-    items = F.array_append(F.slice(ranked, 1, width), F.col("verdict"))
-    return frequent.groupBy("example", "verdict").agg(items.alias("items")).select("items")
-
-
-def _frequent_sets(transactions: DataFrame, min_count: int, max_tokens: int) -> list[tuple]:
-    """The token sets that go with one verdict in at least `min_count` transactions."""
-    transactions = materialize(transactions)
-    n_transactions = transactions.count()
+    frequent = materialize(counted.where(F.col("n") >= min_count))
+    distinguishable = frequent.groupBy("n", "holders").agg(F.min("token").alias("token"))
+    baskets = (
+        join_lookup(uses, distinguishable.select("token"), ["token"], "inner")
+        .groupBy("example", "verdict")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    )
+    transactions, n_transactions = materialize_counted(_transactions(baskets, max_tokens))
     if n_transactions < min_count:
         return []
+
     found = FPGrowth(minSupport=(min_count - 0.5) / n_transactions).fit(transactions).freqItemsets
     tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
-    is_wanted = F.size("items").between(2, max_tokens + 1) & (F.size(tokens) < F.size("items"))
-    sets = found.where(is_wanted).select(tokens.alias("tokens")).toArrow()["tokens"]
-    return sorted(set(map(tuple, sets.to_pylist())))
+    is_wanted = F.size("items").between(3, max_tokens + 1) & (F.size(tokens) < F.size("items"))
+    combined = found.where(is_wanted).select(tokens.alias("tokens"))
+    sets = combined.union(frequent.select(F.array("token"))).limit(MAX_CANDIDATES + 1).toArrow()
+    if len(sets) > MAX_CANDIDATES:
+        raise ValueError(f"over {MAX_CANDIDATES:,} token sets are frequent; raise min_support")
+    return sorted(set(map(tuple, sets["tokens"].to_pylist())))
 
 
 def _measure(examples: DataFrame, token_sets: list[tuple]) -> list[MinedRule]:
@@ -118,17 +140,15 @@ def mine_rules(
     min_count: int = 5,
     min_confidence: float = 0.8,
     max_rule_tokens: int = 3,
-    transaction_tokens: int = 10,
 ) -> list[MinedRule]:
     """Learn rules from rows of `url` and a boolean `blocked`; rows that lack either are ignored.
 
     A rule needs `min_count` examples and a `min_support` share of all. Rules come best first: by
     confidence, then support, then fewest tokens. Without examples there are no rules.
 
-    FP-growth lists every subset of a frequent set, so a URL offers it only its
-    `transaction_tokens` most telling tokens; support and confidence are then counted on whole
-    URLs. With the defaults a URL proposes at most 175 sets, so there can be no more than
-    175 / `min_support` rules to collect and broadcast, however many examples there are.
+    All tokens of all URLs take part. Tokens that occur in exactly the same examples can't be told
+    apart, so in rules of several tokens the first of them stands for the others. More than
+    `MAX_CANDIDATES` frequent sets raise a `ValueError`.
     """
     rows = labelled.where(present("url", "blocked")).select(
         "url",
@@ -136,13 +156,11 @@ def mine_rules(
         F.when(F.col("blocked"), BLOCK).otherwise(ALLOW).alias("verdict"),
         url_tokens("url").alias("tokens"),
     )
-    is_blocked = (F.col("verdict") == BLOCK).cast("double")
-    examples, measured = materialize_measured(rows, n=F.count("*"), share=F.avg(is_blocked))
-    min_count = max(min_count, math.ceil(min_support * measured["n"]), 1)
-    transactions = _transactions(examples, min_count, measured["share"] or 0.0, transaction_tokens)
+    examples, n_examples = materialize_counted(rows)
+    min_count = max(min_count, math.ceil(min_support * n_examples), 1)
     sound = [
         rule
-        for rule in _measure(examples, _frequent_sets(transactions, min_count, max_rule_tokens))
+        for rule in _measure(examples, _candidates(examples, min_count, max_rule_tokens))
         if rule.support >= min_count and rule.confidence >= min_confidence
     ]
     return sorted(

@@ -2,9 +2,11 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
+from flintmill.llm import url_filter
 from flintmill.llm.jobs import URL_RULES
 from flintmill.llm.url_filter import InvertedIndex, ListedRule, judge_urls, mine_rules
 from tests.llm.corpora import frame, with_clashing_columns
@@ -52,6 +54,42 @@ def test_mining_finds_the_combination_and_prunes_the_rest(mined):
     assert all(rule.support >= 5 and rule.confidence >= 0.8 for rule in mined)
 
 
+def plain_rules(examples, min_count, min_confidence):
+    def subsets(tokens, most=3):
+        sizes = range(1, most + 1)
+        return [some for size in sizes for some in itertools.combinations(sorted(tokens), size)]
+
+    matches = Counter(some for tokens, _ in examples for some in subsets(tokens))
+    support = Counter((some, verdict) for tokens, verdict in examples for some in subsets(tokens))
+    confidence = {rule: n / matches[rule[0]] for rule, n in support.items() if n >= min_count}
+    return {
+        (tokens, verdict, support[tokens, verdict], share)
+        for (tokens, verdict), share in confidence.items()
+        if share >= min_confidence
+        and all(confidence[some, verdict] < share for some in subsets(tokens, len(tokens) - 1))
+    }
+
+
+def test_rules_of_long_urls_equal_counting_every_combination(spark):
+    rng = random.Random(3)
+    paths = [rng.sample("abcdefghijklmnopqrstuvwxyz", rng.randint(1, 20)) for _ in range(120)]
+    # Whether a URL is blocked depends on two tokens, of which neither says anything by itself.
+    rows = [("://" + "/".join(["", *path]), ("y" in path) == ("z" in path)) for path in paths]
+    examples = [
+        ([f"path:{word}" for word in path], "block" if blocked else "allow")
+        for path, (_, blocked) in zip(paths, rows)
+    ]
+    rules = mine_rules(frame(spark, rows, LABELLED), min_count=12)
+    assert set(rules) == plain_rules(examples, 12, 0.8)
+    assert (rules[0].tokens, rules[0].verdict) == (("path:y", "path:z"), "block")
+
+
+def test_too_many_frequent_sets_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_CANDIDATES", 2)
+    with pytest.raises(ValueError, match="raise min_support"):
+        mine_rules(frame(spark, [("http://a.test/b", True)] * 5, LABELLED))
+
+
 def test_mined_rules_judge_unseen_urls_unless_a_listed_rule_fits(spark, mined):
     expected = [
         ("http://FREE.other/x/bets", "block"),
