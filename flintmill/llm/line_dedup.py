@@ -6,9 +6,8 @@ probe the arrays; their lines are never joined, shuffled or put back in order.
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain
 from typing import Self
 
@@ -33,6 +32,7 @@ from flintmill.operators.joins import size_in_bytes
 from flintmill.workspace import materialize_counted, materialize_measured
 
 _HASHES = "array<struct<high: bigint, low: bigint>>"
+_PROBES = "array<struct<line: int, high: bigint, low: bigint>>"
 _SHARD = "shard int, level_sizes array<bigint>, bits binary, fingerprints binary, counts binary"
 _CLEANED = "struct<text: binary, n_lines: bigint, n_dropped: bigint>"
 _MAX_COUNT = 2**32 - 1
@@ -47,14 +47,22 @@ def _hash_keys(keys_by_text: list[Iterable[bytes]]) -> np.ndarray:
     return np.frombuffer(digests, "<u8").reshape(-1, 2)
 
 
-def _line_hashes(texts: pa.Array, distinct: bool) -> pa.ListArray:
-    """Per text, the hash of every line's key, or of each non-empty key once."""
+def _hash_records(keys_by_text: list[Collection[bytes]], **fields: np.ndarray) -> pa.ListArray:
+    high, low = _hash_keys(keys_by_text).view(np.int64).T
+    text = np.repeat(np.arange(len(keys_by_text)), [len(keys) for keys in keys_by_text])
+    return records_by_row(text, len(keys_by_text), {**fields, "high": high, "low": low})
+
+
+def _distinct_hashes(texts: pa.Array) -> pa.ListArray:
+    """Per text, the hash of each non-empty key once."""
+    return _hash_records([set(_line_keys(text)) - {b""} for text in texts.to_pylist()])
+
+
+def _probes(texts: pa.Array) -> pa.ListArray:
+    """Per text, the number and hash of each line that isn't blank."""
     keys = [_line_keys(text) for text in texts.to_pylist()]
-    if distinct:
-        keys = [set(each) - {b""} for each in keys]
-    high, low = _hash_keys(keys).view(np.int64).T
-    text = np.repeat(np.arange(len(keys)), [len(each) for each in keys])
-    return records_by_row(text, len(keys), {"high": high, "low": low})
+    numbers = np.array([n for each in keys for n, key in enumerate(each) if key], np.int32)
+    return _hash_records([list(filter(None, each)) for each in keys], line=numbers)
 
 
 def _shard_of(n_shards: int) -> Column:
@@ -112,7 +120,7 @@ class LineIndex:
     @classmethod
     def of(cls, docs: DataFrame, min_documents: int = 1, shard_size: int = 1_000_000) -> Self:
         """Count the lines of all documents. Each row counts as a document, repeated or not."""
-        hashes = per_slice(partial(_line_hashes, distinct=True), _HASHES)(text_bytes())
+        hashes = per_slice(_distinct_hashes, _HASHES)(text_bytes())
         counts = docs.select(F.inline(hashes)).groupBy("high", "low").count()
         lines, n_lines = materialize_counted(counts.where(F.col("count") >= min_documents))
         n_shards = max(math.ceil(n_lines / shard_size), 1)
@@ -153,9 +161,8 @@ def _probe_remotely(docs: DataFrame, index: LineIndex, min_documents: int) -> Da
         counts = _Shard(shard.to_pylist()[0]).counts(_hashes_in(asked))
         return asked.select([*DOCUMENT_KEY, "line"]).filter(counts >= min_documents)
 
-    hashes = per_slice(partial(_line_hashes, distinct=False), _HASHES)(text_bytes())
-    lines = with_key(docs, F.posexplode(hashes).alias("line", "hash"))
-    probes = lines.select(*DOCUMENT_KEY, "line", "hash.*").select("*", _shard_of(index.n_shards))
+    lines = with_key(docs, F.inline(per_slice(_probes, _PROBES)(text_bytes())))
+    probes = lines.select("*", _shard_of(index.n_shards))
     schema = probes.select(*DOCUMENT_KEY, "line").schema.toNullable()
     hits = probe_shards(index.shards, probes, common_lines, schema, n_probes=F.lit(1))
     notes = hits.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("note"))
