@@ -1,6 +1,7 @@
 """Shortest and cheapest paths. Each step expands only the vertices that have just improved."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from flintmill.operators.joins import Lookup
 from flintmill.operators.ranking import number_rows
 from flintmill.workspace import materialize, materialize_counted
 
+# Each hop stores its improvements as a layer. This many are merged, which keeps plans short.
+_MAX_LAYERS = 8
+
 
 def keep_best(state: DataFrame, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The least `best` per key among the state and the offers; `improved` marks a new one."""
@@ -32,21 +36,30 @@ def _relax(
     """Spread least values along edges until none improves, or over `max_hops` edges.
 
     `start` has `id`, `best` and any further keys. `extend` turns a source's `best` into the value
-    that an edge offers to its target.
+    that an edge offers to its target. A hop writes only the values that it improves.
     """
     other_keys = [name for name in start.columns if name not in ("id", "best")]
-    state, n_improved = materialize_counted(start.withColumn("improved", F.lit(True)))
+    keys = ["id", *other_keys]
+
+    def merged(layers: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, layers).groupBy(*keys).agg(F.min("best").alias("best"))
+
+    frontier, n_improved = materialize_counted(start)
     with adjacency(edges) as links:
-        state = links.enter(state)
+        frontier = links.enter(frontier)
+        layers = [frontier]
         for hop in count(1):
             if n_improved == 0 or (max_hops is not None and hop > max_hops):
                 break
-            offers = links.follow(state.where("improved")).select(
+            if len(layers) == _MAX_LAYERS:
+                layers = [materialize(merged(layers))]
+            offers = links.follow(frontier).select(
                 F.col("dst").alias("id"), *other_keys, extend.alias("best")
             )
-            improved = keep_best(state, offers, ["id", *other_keys])
-            state, n_improved = materialize_counted(improved, F.col("improved"))
-        return links.leave(state.drop("improved"))
+            state = keep_best(reduce(DataFrame.unionByName, layers), offers, keys)
+            frontier, n_improved = materialize_counted(state.where("improved").drop("improved"))
+            layers.append(frontier)
+        return links.leave(materialize(merged(layers)))
 
 
 def _routes(edges: DataFrame) -> DataFrame:

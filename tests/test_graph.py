@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from flintmill.graph.components import connected_components, strong_components
 from flintmill.graph.iteration import NotConvergedError, adjacency
 from flintmill.graph.pagerank import converged_pagerank, pagerank
-from flintmill.graph.paths import paths_to_nearest_goals, shortest_paths
+from flintmill.graph.paths import cheapest_paths, paths_to_nearest_goals, shortest_paths
 from flintmill.graph.structure import subgraph
 from flintmill.session import ROWS_PER_BLOCK, overridden
-from flintmill.workspace import materialize
+from flintmill.workspace import materialize, materialize_counted
 from tests import plain_graphs
 from tests.support import assert_same_rows, plan_of
 
@@ -32,6 +32,23 @@ def test_paths_from_a_salted_hub(spark, as_if_large):
     assert_same_rows(shortest_paths(as_edges(spark, STAR), spark.range(1)), expected)
 
 
+def test_a_deep_search_writes_only_what_each_hop_improves(spark, monkeypatch, at_any_size):
+    written = []
+
+    def store_and_note(df):
+        stored, n_rows = materialize_counted(df)
+        written.append(n_rows)
+        return stored, n_rows
+
+    monkeypatch.setattr("flintmill.graph.paths.materialize_counted", store_and_note)
+    # Vertex 10 is first reached by a dear shortcut, and nine hops later along a cheap chain.
+    chain, leaves = [(n, n + 1, 1) for n in range(10)], [(0, n, 1) for n in range(100, 140)]
+    edges = spark.createDataFrame([*chain, *leaves, (0, 10, 50)], "src long, dst long, cost int")
+    along_edges = [(dst, src + 1, src) for src, dst, _ in chain + leaves]
+    assert_same_rows(cheapest_paths(edges, spark.range(1), "cost"), [(0, 0, None), *along_edges])
+    assert written == [1, 42, *[1] * 9, 0]
+
+
 def test_a_goal_search_obeys_its_edge_condition_and_length_limit(spark):
     edges = as_edges(spark, [(0, 1), (1, 2), (1, 3), (2, 4), (3, 4), (1, 4), (4, 5)])
     anywhere, is_goal = F.lit(True), F.col("id") >= 4
