@@ -18,6 +18,9 @@ from flintmill.session import (
 )
 from flintmill.workspace import materialize_counted
 
+# Once every core has a task, tasks grow to this many blocks of edges before more are added.
+_BLOCKS_PER_TASK = 100
+
 
 class NotConvergedError(RuntimeError):
     """An algorithm used up its iterations. It raises this rather than return a partial result."""
@@ -53,6 +56,14 @@ class Adjacency:
         return self.edges.join(replicate(sources, self.hubs, ["src"]).hint("merge"), ["src", SALT])
 
 
+def _width(spark: SparkSession, n_edges: int) -> int:
+    """The tasks per step. Each reports its metrics after each of many steps, so they're few."""
+    n_blocks = math.ceil((n_edges + 1) / ROWS_PER_BLOCK.get(spark))
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(n_blocks / (cores * _BLOCKS_PER_TASK))
+    return min(n_blocks, waves * cores, shuffle_partitions(spark))
+
+
 @contextmanager
 def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
     """Prepare `edges` for the length of a `with` block. A hub's edges are spread over many tasks.
@@ -63,13 +74,13 @@ def adjacency(edges: DataFrame) -> Iterator[Adjacency]:
     """
     spark = edges.sparkSession
     stored, n_edges = materialize_counted(edges)
+    n_tasks = _width(spark, n_edges)
+    fixed_width = {"spark.sql.shuffle.partitions": n_tasks, "spark.sql.adaptive.enabled": False}
+    stored = moved_to(child_session(spark, fixed_width), stored)
+
     hubs = hot_keys(stored, ["src"]) if n_edges > HOT_KEY_MIN_ROWS.get(spark) else None
     keys = ["src"] if hubs is None else ["src", SALT]
     salted = stored if hubs is None else scatter(stored, hubs, ["src"])
-
-    n_tasks = min(math.ceil((n_edges + 1) / ROWS_PER_BLOCK.get(spark)), shuffle_partitions(spark))
-    fixed_width = {"spark.sql.shuffle.partitions": n_tasks, "spark.sql.adaptive.enabled": False}
-    salted = moved_to(child_session(spark, fixed_width), salted)
     placed = salted.repartition(n_tasks, *keys).sortWithinPartitions(*keys).persist()
     try:
         yield Adjacency(placed, hubs, spark)

@@ -66,6 +66,17 @@ def test_a_step_moves_neither_the_edges_nor_a_stored_state(spark):
     assert any("InMemoryRelation" in step for step in steps[shuffle - 2 : shuffle])
 
 
+def test_more_edges_make_larger_tasks_before_they_make_more(spark):
+    cores = spark.sparkContext.defaultParallelism
+    widths = []
+    with overridden(spark, {ROWS_PER_BLOCK.key: 10, "spark.sql.shuffle.partitions": 4 * cores}):
+        for per_core in (50, 500, 1_500):
+            edges = spark.range(per_core * cores).selectExpr("id AS src", "id + 1 AS dst")
+            with adjacency(edges) as links:
+                widths.append(links.edges.rdd.getNumPartitions())
+    assert widths == [cores, cores, 2 * cores]
+
+
 def test_a_loop_leaves_the_callers_session_alone(spark, as_if_large):
     settings = spark.conf.getAll
     with adjacency(as_edges(spark, STAR)) as links:
