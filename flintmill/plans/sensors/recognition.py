@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import IndexToString, StandardScaler, VectorAssembler
@@ -19,6 +18,7 @@ from flintmill.functions.vectors import all_finite, polynomial_terms, unit_vecto
 from flintmill.ml import classification
 from flintmill.ml.classification import class_index, class_name, classes_of
 from flintmill.ml.metrics import accuracy, confusion_matrix
+from flintmill.ml.neural import Network
 from flintmill.ml.training import SEED, held_out, store_examples
 from flintmill.plans import job
 from flintmill.plans.sensors.inputs import AXES, READINGS, distinct_points
@@ -136,22 +136,16 @@ def activity_neural_classifier(
 ) -> DataFrame:
     """Activities as recognised by a feed-forward neural network, with its confidence."""
     rows, classes = _examples(spark, data_dir, test_share=0.25)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores, "reading_id")
-    network = MultilayerPerceptronClassifier(
-        featuresCol="scaled",
-        layers=[len(AXES), *hidden_layers, len(classes)],
-        maxIter=max_iterations,
-        tol=tolerance,
-        seed=SEED,
-    )
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
-    model = Pipeline(stages=[scaler, network]).fit(rows.where("NOT is_test"))
-    return model.transform(rows).select(
+    rows = scaler.fit(rows.where("NOT is_test")).transform(rows)
+    rows = rows.select(*_IDENTITY, "label", vector_to_array("scaled").alias("inputs"))
+    sizes = [len(AXES), *hidden_layers, len(classes)]
+    network = Network.fit(rows.where("NOT is_test"), sizes, max_iterations, tolerance)
+    confidence = F.array_max("probabilities")
+    return rows.withColumn("probabilities", network.probabilities("inputs")).select(
         *_IDENTITY,
-        class_name(classes, "prediction").alias("predicted"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        class_name(classes, F.array_position("probabilities", confidence) - 1).alias("predicted"),
+        confidence.alias("confidence"),
     )
 
 
