@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flintmill.functions.text import lower_tokens
+from flintmill.functions.vectors import constant_vector
 from flintmill.ml import terms
+from flintmill.ml.topics import fit_topics
 from flintmill.ml.training import SEED, store_examples
 from flintmill.ml.word_embeddings import mean_word_vectors
 from flintmill.plans import job
@@ -69,19 +71,17 @@ def document_topics(
         _tokenised(spark, data_dir).withColumn("tokens", F.array_distinct("tokens")),
         fitted_on=F.size("tokens") > 0,
     )
-    vocabulary = materialize(
-        terms.vocabulary(terms.term_counts(term_sets, "doc_id"), vocabulary_size)
-    )
+    held = term_sets.select(F.explode("tokens").alias("term"), F.lit(1).alias("term_count"))
+    vocabulary = materialize(terms.vocabulary(held, vocabulary_size))
     in_order = [row["term"] for row in sorted(vocabulary.collect())]
     vectorizer = CountVectorizerModel.from_vocabulary(in_order, "tokens", "features")
 
     learner = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1, seed=SEED)
-    topics = learner.fit(vectorizer.transform(term_sets)).describeTopics(len(in_order))
+    topics = fit_topics(vectorizer.transform(term_sets), learner).tolist()
+    weights = F.array(*(constant_vector(topic)[F.col("term_index")] for topic in topics))
     by_weight = Window.partitionBy("topic").orderBy(F.desc("weight"), "term")
     ranked = (
-        topics.select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-        .toDF("topic", "term_index", "weight")
-        .join(vocabulary, "term_index")
+        vocabulary.select("term", "doc_count", F.posexplode(weights).alias("topic", "weight"))
         .select("topic", "term", "doc_count", "weight")
         .withColumn("term_rank", F.row_number().over(by_weight))
     )
