@@ -1,5 +1,6 @@
 """Recognising activities from the three sensor axes."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.functions.vectors import all_finite, polynomial_terms, unit_vector, weighted
-from flintmill.ml import classification
+from flintmill.ml import classification, trees
 from flintmill.ml.classification import class_index, class_name, classes_of
 from flintmill.ml.metrics import accuracy, confusion_matrix
 from flintmill.ml.neural import Network
@@ -26,7 +27,7 @@ from flintmill.session import map_concurrently
 from flintmill.sources.reports import write_report
 from flintmill.streaming.runs import StreamRun
 from flintmill.streaming.sources import stream_table
-from flintmill.workspace import job_folder
+from flintmill.workspace import job_folder, materialize, store_table
 
 _IDENTITY = ("reading_id", "activity", "is_test")
 
@@ -75,19 +76,32 @@ def activity_tree_classifiers(
     """
     rows, classes = _examples(spark, data_dir, test_share=0.2)
     on_stairs = F.col("activity").contains("stairs")
-    training = rows.where("NOT is_test").withColumn("stairs", on_stairs.cast("double"))
     deep = {"maxDepth": max_depth, "minWeightFractionPerNode": min_leaf_share, "seed": SEED}
-    learners = {
-        "tree": DecisionTreeClassifier(**deep),
-        "forest": RandomForestClassifier(**deep),
-        "boosted": GBTClassifier(labelCol="stairs", maxIter=n_boosted_trees, seed=SEED),
+    tree, forest = DecisionTreeClassifier(**deep), RandomForestClassifier(**deep)
+    boosted = GBTClassifier(labelCol="stairs", maxIter=n_boosted_trees, seed=SEED)
+
+    rows = rows.withColumns(trees.learn_bins(rows.where("NOT is_test"), AXES, tree.getMaxBins()))
+    rows = store_table(rows.select(*_IDENTITY, *AXES, "label"))
+    training = rows.where("NOT is_test").withColumn("stairs", on_stairs.cast("double"))
+    merged, n_merged = trees.merge_examples(
+        training, "reading_id", AXES, ["label", "stairs"], forest.getNumTrees()
+    )
+    for learner in (tree, forest, boosted):
+        # A learner looks for borders among maxBins squared rows; this way it finds every one.
+        learner.setWeightCol("count").setMaxBins(learner.getMaxBins() + math.isqrt(n_merged))
+    fits = {
+        "tree": tree.fit,
+        "boosted": boosted.fit,
+        "forest": lambda examples: trees.Forest.fit(examples, forest),
     }
-    fitted = map_concurrently(spark, lambda learner: learner.fit(training), learners.values())
-    models = dict(zip(learners, fitted))
-    for name, model in models.items():
-        model.setPredictionCol(name).setRawPredictionCol("").setProbabilityCol("")
-        rows = model.transform(rows)
-    scored = rows.select(
+    models = dict(zip(fits, map_concurrently(spark, lambda fit: fit(merged), fits.values())))
+
+    cells = rows.select(*AXES).distinct().withColumn("features", trees.as_features(AXES))
+    for name in ("tree", "boosted"):
+        models[name].setPredictionCol(name).setRawPredictionCol("").setProbabilityCol("")
+        cells = models[name].transform(cells)
+    cells = materialize(models["forest"].predict(cells, "forest").drop("features"))
+    scored = rows.join(F.broadcast(cells), list(AXES)).select(
         *_IDENTITY,
         class_name(classes, "tree").alias("tree_activity"),
         class_name(classes, "forest").alias("forest_activity"),
@@ -103,7 +117,7 @@ def activity_tree_classifiers(
         spark,
         job_folder(spark, "activity-trees", output_dir),
         test_accuracy=test.first().asDict(),
-        forest_importances=dict(zip(AXES, models["forest"].featureImportances.toArray())),
+        forest_importances=dict(zip(AXES, models["forest"].importances())),
     )
     return scored
 
