@@ -6,41 +6,106 @@ slots. Only a matrix of slots by slots is collected, so a vocabulary of any size
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import let, record
 from flintmill.functions.vectors import constant_vector
-from flintmill.ml.terms import term_counts
 from flintmill.operators.joins import join_salted
 from flintmill.workspace import store_table
 
+# Tasks count within blocks of whole documents of about this many tokens, and send on one row for
+# each term of a block rather than one for each of its uses.
+_TOKENS_PER_BLOCK = 2**20
 
-def _context_profiles(documents: DataFrame, reach: int, n_slots: int) -> DataFrame:
-    """Per `term`, the `slots` of it and the words within `reach`, and their shares' `roots`."""
 
-    def with_contexts(slots: Column) -> Column:
-        def around(term: Column, index: Column) -> Column:
-            before = F.least(index, F.lit(reach))
-            return record(term=term, slots=F.slice(slots, index - before + 1, before + 1 + reach))
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each block's rows, its distinct terms, and the term number and row number of each token."""
+    for batch in batches:
+        ends = np.cumsum(pc.list_value_length(batch["tokens"]).fill_null(0).to_numpy())
+        starts = np.flatnonzero(np.diff(ends // _TOKENS_PER_BLOCK, prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            block = batch[start:end]
+            coded = pc.dictionary_encode(block["tokens"].flatten(), null_encoding="encode")
+            rows = pc.list_parent_indices(block["tokens"]).to_numpy()
+            yield block, coded.dictionary, coded.indices.to_numpy().astype(np.int64), rows
+
+
+def _lists_by_term(codes: np.ndarray, n_terms: int, **entries: object) -> dict[str, pa.Array]:
+    """Cut columns of `entries`, which are in the order of their terms' `codes`, into lists."""
+    offsets = np.searchsorted(codes, np.arange(n_terms + 1)).astype(np.int32)
+    return {name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()}
+
+
+def _count_contexts(
+    batches: Iterator[pa.RecordBatch], reach: int, n_slots: int
+) -> Iterator[pa.RecordBatch]:
+    """Per block and `term`, each `slot` within `reach` of it and the `count` of such meetings."""
+    for block, terms, codes, rows in _blocks(batches):
+        slots, firsts = block["slots"].flatten().to_numpy(), codes * n_slots
+        meetings = [firsts + slots]
+        for gap in range(1, reach + 1):
+            together = rows[gap:] == rows[:-gap]
+            meetings.append((firsts[gap:] + slots[:-gap])[together])
+            meetings.append((firsts[:-gap] + slots[gap:])[together])
+        pairs, counts = np.unique(np.concatenate(meetings), return_counts=True)
+        entries = {"slot": (pairs % n_slots).astype(np.int32), "count": counts}
+        yield pa.record_batch(
+            {"term": terms, **_lists_by_term(pairs // n_slots, len(terms), **entries)}
+        )
+
+
+def _merge_contexts(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
+    """Add up counts of contexts that come sorted by `term`, and give each term's profile."""
+
+    def profiles(terms: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        codes, slots = np.nonzero(counts)
+        roots = np.sqrt(counts[codes, slots] / counts.sum(axis=1)[codes])
+        lists = _lists_by_term(codes, len(terms), slots=slots.astype(np.int32), roots=roots)
+        return pa.record_batch({"term": terms, **lists})
+
+    # A batch's last term is held back, since the next batch may continue it.
+    held, held_counts = pa.array([], pa.string()), np.zeros((0, n_slots))
+    for batch in batches:
+        terms = pa.concat_arrays([held.cast(batch["term"].type), batch["term"]])
+        coded = pc.dictionary_encode(terms, null_encoding="encode")
+        terms, codes = coded.dictionary, coded.indices[len(held) :].to_numpy().astype(np.int64)
+        cells = codes[pc.list_parent_indices(batch["slot"])] * n_slots + batch["slot"].flatten()
+        counts = np.bincount(cells, batch["count"].flatten(), len(terms) * n_slots)
+        counts = counts.reshape(-1, n_slots)
+        counts[: len(held)] += held_counts
+        yield profiles(terms[:-1], counts[:-1])
+        held, held_counts = terms[-1:], counts[-1:]
+    yield profiles(held, held_counts)
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per `block` and `term`, the key of each `document` that holds it and its `term_count`."""
+    for n, (block, terms, codes, rows) in enumerate(_blocks(batches)):
+        pairs, counts = np.unique(codes * len(block) + rows, return_counts=True)
+        keys = block["document"].take(pairs % len(block))
+        entries = {"document": keys, "term_count": counts.astype(np.int32)}
+        lists = _lists_by_term(pairs // len(block), len(terms), **entries)
+        number = np.full(len(terms), TaskContext.get().partitionId() << 32 | n)
+        yield pa.record_batch({"block": number, "term": terms, **lists})
 
-        return F.transform("tokens", around)
 
+def _context_profiles(documents: DataFrame, reach: int, n_slots: int) -> DataFrame:
+    """Per `term`, the `slots` of it and the words within `reach`, and their shares' `roots`."""
+    count = partial(_count_contexts, reach=reach, n_slots=n_slots)
+    merge = partial(_merge_contexts, n_slots=n_slots)
     hashed = F.transform("tokens", lambda token: F.pmod(F.hash(token), F.lit(n_slots)))
-    roots = F.transform("contexts.count", lambda n: F.sqrt(n / F.col("total")))
     return (
-        documents.select(F.inline(let(hashed, with_contexts)))
-        .select("term", F.explode("slots").alias("slot"))
-        .groupBy("term", "slot")
-        .count()
-        .groupBy("term")
-        .agg(F.collect_list(F.struct("slot", "count")), F.sum("count"))
-        .toDF("term", "contexts", "total")
-        .select("term", F.col("contexts.slot").alias("slots"), roots.alias("roots"))
+        documents.select("tokens", hashed.alias("slots"))
+        .mapInArrow(count, "term string, slot array<int>, count array<long>")
+        .repartition("term")
+        .sortWithinPartitions("term")
+        .mapInArrow(merge, "term string, slots array<int>, roots array<double>")
     )
 
 
@@ -87,7 +152,17 @@ def word_embeddings(
 def mean_word_vectors(documents: DataFrame, key: str, size: int) -> DataFrame:
     """Per document, `n_tokens` and the mean `vector` of its words; zeros if it has none."""
     embeddings = word_embeddings(documents, size)
-    uses = join_salted(store_table(term_counts(documents, key)), embeddings, ["term"])
+    key_type = documents.schema[key].dataType.simpleString()
+    by_term = documents.select(F.col(key).alias("document"), "tokens").mapInArrow(
+        _count_uses, f"block long, term string, document array<{key_type}>, term_count array<int>"
+    )
+    # Back in their blocks, the words of a document are summed before they are shuffled again.
+    uses = (
+        join_salted(store_table(by_term), embeddings, ["term"])
+        .repartition("block")
+        .select("vector", F.inline(F.arrays_zip("document", "term_count")))
+        .withColumnRenamed("document", key)
+    )
     n = F.col("term_count")
     mean = F.array(*(F.sum(F.col("vector")[axis] * n) / F.sum(n) for axis in range(size)))
     means = uses.groupBy(key).agg(F.sum(n).alias("n_tokens"), mean.alias("vector"))
