@@ -1,23 +1,90 @@
 """Preparing points for clustering, and applying fitted clusterings to them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
-from pyspark.ml.clustering import BisectingKMeansModel, GaussianMixtureModel, KMeansModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Model
+from pyspark.ml.clustering import (
+    BisectingKMeans,
+    BisectingKMeansModel,
+    GaussianMixtureModel,
+    KMeansModel,
+)
+from pyspark.ml.param.shared import HasPredictionCol
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flintmill.functions.columns import evaluated_once
 from flintmill.functions.vectors import squared_distance
 from flintmill.sources.literals import from_records
+from flintmill.workspace import job_folder
 
 # Keeps the density finite along an axis on which a component's points all agree.
 _LEAST_VARIANCE = 1e-12
 
 
+class PrunedBisection(Model, HasPredictionCol):
+    """A bisecting model without its later splits, which leaves at most `k` clusters."""
+
+    def __init__(self, model: BisectingKMeansModel, nodes: Mapping[int, Row], k: int):
+        super().__init__()
+
+        def ends(node: int, splits: Sequence[int]) -> list[int]:
+            if node not in splits:
+                return [node]
+            return [end for child in nodes[node].children for end in ends(child, splits)]
+
+        inner = [node for node in nodes if nodes[node].children]
+        [root] = nodes.keys() - {child for node in inner for child in nodes[node].children}
+        level, in_order = [root], []
+        while level := sorted((n for n in level if n in inner), key=lambda n: -nodes[n].size):
+            in_order += level
+            level = [child for node in level for child in nodes[node].children]
+        clusters = ends(root, in_order[: k - 1])
+        holders = {leaf: n for n, node in enumerate(clusters) for leaf in ends(node, inner)}
+        self._model = model
+        self._centres = [nodes[node].center.toArray() for node in clusters]
+        self._cluster_of_leaf = [holders[leaf] for leaf in sorted(holders)]
+
+    def clusterCenters(self) -> list[np.ndarray]:
+        return self._centres
+
+    def setPredictionCol(self, value: str) -> Self:
+        return self._set(predictionCol=value)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        name = self.getPredictionCol()
+        leaves = self._model.setPredictionCol(name).transform(dataset)
+        return leaves.withColumn(name, F.lit(self._cluster_of_leaf)[F.col(name)])
+
+
+def fit_bisections(
+    points: DataFrame, learner: BisectingKMeans, ks: Sequence[int]
+) -> list[PrunedBisection]:
+    """A bisecting model for each k, without fitting again the splits that they have in common.
+
+    Clusters are split level by level, and on a last level that stays incomplete the largest go
+    first. A fit thus holds those for all complete levels above, and for fewer splits on that one.
+    """
+    spark, models = points.sparkSession, {}
+    while missing := set(ks) - models.keys():
+        largest, folder = max(missing), job_folder(spark, "bisection")
+        model = learner.copy().setK(largest).fit(points)
+        # Only the stored form of a model shows its inner nodes.
+        model.write().save(folder)
+        nodes = {row["index"]: row for row in spark.read.parquet(f"{folder}/data/data").collect()}
+        for k in missing:
+            if k > 1 and (k.bit_count() == 1 or k.bit_length() == largest.bit_length()):
+                models[k] = PrunedBisection(model, nodes, k)
+    return [models[k] for k in ks]
+
+
 def assign_to_clusters(
-    points: DataFrame, models: list[KMeansModel | BisectingKMeansModel], point: str
+    points: DataFrame,
+    models: list[KMeansModel | BisectingKMeansModel | PrunedBisection],
+    point: str,
 ) -> DataFrame:
     """Each point once per model, with `model_no`, `cluster_no`, `centre` and squared `distance`.
 

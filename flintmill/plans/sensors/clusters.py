@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.ml import Model
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,19 @@ from pyspark.sql import functions as F
 
 from flintmill.functions.numbers import or_zero
 from flintmill.functions.statistics import varies
-from flintmill.ml.clustering import assign_to_clusters, components_of, with_memberships
+from flintmill.ml.clustering import (
+    assign_to_clusters,
+    components_of,
+    fit_bisections,
+    with_memberships,
+)
 from flintmill.ml.training import SEED, store_examples
 from flintmill.plans import job
 from flintmill.plans.sensors.inputs import AXES, distinct_points
 from flintmill.session import map_concurrently
 from flintmill.sources.files import write_and_reopen
 from flintmill.sources.literals import from_records
-from flintmill.workspace import job_folder
+from flintmill.workspace import job_folder, materialize
 
 # A mixture has settled once an iteration gains less log-density per point than this.
 _SETTLED_GAIN = 1e-4
@@ -42,21 +46,25 @@ def sensor_cluster_sweep(
     scaled = (F.col(axis) / each if each else F.lit(0.0) for axis, each in zip(AXES, deviations))
     points = readings.select("activity", F.array(*scaled).alias("point"))
     points = points.withColumn("features", array_to_vector("point"))
+    vectors = materialize(points.select("features"))
 
-    learners = {"kmeans": KMeans, "bisecting": BisectingKMeans}
+    # Every running fit caches its own copy of the points, so each method fits one k at a time.
+    common = {"maxIter": max_iterations, "seed": SEED}
+    sweeps = {
+        "kmeans": lambda: [KMeans(k=k, **common).fit(vectors) for k in ks],
+        "bisecting": lambda: fit_bisections(vectors, BisectingKMeans(**common), ks),
+    }
+    models = sum(map_concurrently(spark, lambda sweep: sweep(), sweeps.values()), [])
 
-    def fit(setting: tuple[str, int]) -> Model:
-        method, k = setting
-        return learners[method](k=k, maxIter=max_iterations, seed=SEED).fit(points)
-
-    settings = list(product(learners, ks))
-    method, k = (F.lit(list(values))[F.col("model_no")] for values in zip(*settings))
+    method, k = (F.lit(list(values))[F.col("model_no")] for values in zip(*product(sweeps, ks)))
+    centre = F.array(*(F.first(F.col("centre")[n]) for n in range(len(AXES))))
     cluster = ["method", "k", "cluster_no", "centre"]
     counts = write_and_reopen(
-        assign_to_clusters(points, map_concurrently(spark, fit, settings), "point")
+        assign_to_clusters(points, models, "point")
+        .groupBy("model_no", "cluster_no", "activity")
+        .agg(centre.alias("centre"), F.count("*").alias("n"), F.sum("distance").alias("distance"))
         .withColumns({"method": method, "k": k})
-        .groupBy(*cluster, "activity")
-        .agg(F.count("*").alias("n"), F.sum("distance").alias("distance")),
+        .select(*cluster, "activity", "n", "distance"),
         job_folder(spark, "sensor-clusters", output_dir) + "/cluster_activities",
     )
     labelled = F.when(F.isnotnull("activity"), F.col("n"))
