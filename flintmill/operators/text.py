@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from flintmill.functions.columns import ColumnOrName, as_column, tally
 from flintmill.functions.text import SPACE, UNICODE_WHITE_SPACE, ngrams, tokens
 from flintmill.operators.joins import with_group_totals
+from flintmill.operators.skew import portion_out
 from flintmill.workspace import store_table
 
 # Counting widens each character to eight bytes; this many still fit in a core's cache.
 _POINTS_PER_COUNT = 65_536
+# The usual five letters and a space. It only sizes tasks.
+_BYTES_PER_WORD = 6
 
 
 def _replace_line_breaks(text: ColumnOrName, replacement: str) -> Column:
@@ -35,14 +38,23 @@ def count_words(df: DataFrame, text: str, min_length: int = 1, min_count: int =
     )
 
 
+def _word(phrase: str, n: int) -> Column:
+    """The `n`th word of a phrase, from 1. This is much faster than `split_part`."""
+    return F.substring_index(F.substring_index(phrase, SPACE, n), SPACE, -1)
+
+
 def count_ngrams(df: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
     """The `occurrences` of each run of `len(names)` space-separated words within a line."""
+    texts = df.select(F.col(text).alias("text"))
     return (
-        df.select(F.explode(F.split(_replace_line_breaks(text, "\n"), "\n")).alias("line"))
+        portion_out(texts, F.octet_length("text") / _BYTES_PER_WORD)
+        .select(F.explode(F.split(_replace_line_breaks("text", "\n"), "\n")).alias("line"))
         .select(tokens("line", SPACE).alias("words"))
         .select(F.inline(ngrams("words", names)))
-        .groupBy(*names)
+        # No word holds a space, and one string takes less room than a field for each word.
+        .groupBy(F.concat_ws(SPACE, *names).alias("phrase"))
         .agg(F.count("*").alias("occurrences"))
+        .select(*(_word("phrase", n).alias(name) for n, name in enumerate(names, 1)), "occurrences")
     )
 
 

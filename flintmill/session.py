@@ -53,6 +53,8 @@ ROWS_PER_BLOCK = Setting("spark.flintmill.rowsPerBlock", 20_000)
 ROWS_PER_BATCH_TASK = Setting("spark.flintmill.rowsPerBatchTask", 2_000_000)
 # How many bytes of files per core go into one micro-batch when a table is streamed as it lies.
 BYTES_PER_BATCH_TASK = Setting("spark.flintmill.bytesPerBatchTask", 512 * 1024 * 1024)
+# About the most keys, repeats included, that one task cuts out of its texts and counts.
+KEYS_PER_TASK = Setting("spark.flintmill.keysPerTask", 3_000_000)
 
 
 def start_session(
