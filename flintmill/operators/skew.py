top_kmers: size tasks by the k-mers they count

Symptom: Ranking k-mers spills to disk, because a few megabytes of sequence expand to millions of distinct keys.
Evidence: On 7 MB of lines, 4 scan tasks put out 10.7 million partial counts and each held up to 352 MB; no stage's task count followed the k-mers.
Fix: Give the counting stage and the summing and ranking stage a task for every spark.flintmill.keysPerTask k-mers; beyond one portion the result is checkpointed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 628 -> 526 s, shuffle 1.11 -> 1.62 GB, spill 0.36 -> 0.00 GB, read 0.07 -> 0.14 GB, longest task 54 -> 5 s, peak JVM execution memory of a task 940 -> 168 MB; at 6 GB of input CPU 3586 -> 1892 s, shuffle 3.82 -> 9.75 GB, spill 3.78 -> 0.00 GB, read 0.42 -> 0.85 GB, longest task 218 -> 4 s, peak JVM execution memory of a task 1845 -> 336 MB; with hot keys, at 1 GB of input CPU 641 -> 475 s, shuffle 1.11 -> 1.62 GB, spill 0.36 -> 0.00 GB, read 0.07 -> 0.14 GB, longest task 52 -> 4 s, peak JVM execution memory of a task 940 -> 168 MB.

@@ -69,18 +69,20 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan
 
 
-def portion_out(df: DataFrame, n_keys: Column) -> DataFrame:
+def portion_out(df: DataFrame, n_keys: Column) -> tuple[DataFrame, int]:
     """Share out rows that each yield `n_keys` keys, so that a task can count its keys in memory.
 
     Spark sizes a scan's tasks by their bytes on disk, whatever the rows expand to. This measures
     the tasks in a pass of its own, and moves the rows only if one exceeds `KEYS_PER_TASK`.
+    It returns the rows, and how many portions of that size their keys fill.
     """
     limit = KEYS_PER_TASK.get(df.sparkSession)
     loads = df.groupBy(F.spark_partition_id().alias("task")).agg(F.sum(n_keys).alias("load"))
     n_tasks, total, largest = loads.agg(F.count("*"), F.sum("load"), F.max("load")).first()
-    if (largest or 0) <= limit:
-        return df
-    return df.repartition(max(n_tasks, math.ceil(total / limit)), row_salt(df))
+    n_portions = math.ceil((total or 0) / limit)
+    if (largest or 0) > limit:
+        df = df.repartition(max(n_tasks, n_portions), row_salt(df))
+    return df, n_portions
 
 
 def partition_profile(df: DataFrame, key: str) -> DataFrame:

@@ -46,9 +46,9 @@ def _word(phrase: str, n: int) -> Column:
 def count_ngrams(df: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
     """The `occurrences` of each run of `len(names)` space-separated words within a line."""
     texts = df.select(F.col(text).alias("text"))
+    texts, _ = portion_out(texts, F.octet_length("text") / _BYTES_PER_WORD)
     return (
-        portion_out(texts, F.octet_length("text") / _BYTES_PER_WORD)
-        .select(F.explode(F.split(_replace_line_breaks("text", "\n"), "\n")).alias("line"))
+        texts.select(F.explode(F.split(_replace_line_breaks("text", "\n"), "\n")).alias("line"))
         .select(tokens("line", SPACE).alias("words"))
         .select(F.inline(ngrams("words", names)))
         # No word holds a space, and one string takes less room than a field for each word.

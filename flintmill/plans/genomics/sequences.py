@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from flintmill.functions.columns import classify
 from flintmill.operators import sequences
 from flintmill.operators.ranking import top_k_per_group
-from flintmill.operators.skew import spread
+from flintmill.operators.skew import portion_out, spread
 from flintmill.plans import job
 from flintmill.sources.file_trees import file_inventory, restore_files
 from flintmill.sources.tables import read_table
-from flintmill.workspace import job_folder
+from flintmill.workspace import job_folder, materialize_wide
 
 
 def _has_format(file_format: str) -> Column:
@@ -43,8 +43,12 @@ def rank_kmers(lines: DataFrame, lengths: Sequence[int], n: int) -> DataFrame:
         ]
     )
     bases = lines.select(file_format.alias("file_format"), sequence.alias("sequence")).dropna()
+    bases, n_portions = portion_out(bases, F.octet_length("sequence").cast("long") * len(lengths))
     counts = sequences.count_kmers(bases, "sequence", lengths, by=["file_format"])
     best = top_k_per_group(counts, ["file_format", "k"], [F.desc("occurrences"), "kmer"], n)
+    if n_portions > 1:
+        # The counts far outweigh the lines, so shuffle partitions that suit the input are too few.
+        best = materialize_wide(best, n_portions)
     return best.select("file_format", "k", "place", "kmer", "occurrences")
 
 

@@ -9,7 +9,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flintmill.session import is_single_process
+from flintmill.session import is_single_process, overridden, shuffle_partitions
 from flintmill.storage import hadoop_path
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -48,6 +48,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_wide(df: DataFrame, min_tasks: int) -> DataFrame:
+    """Like `materialize`, with each shuffle that Spark plans spread over `min_tasks` or more."""
+    spark = df.sparkSession
+    fixed_width = {
+        "spark.sql.shuffle.partitions": max(min_tasks, shuffle_partitions(spark)),
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with overridden(spark, fixed_width):
+        return materialize(df)
+
+
 def store_table(df: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet: compact, and planned with its true size.
 

@@ -6,13 +6,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from flintmill import workspace
 from flintmill.operators.skew import portion_out
 from flintmill.operators.text import count_ngrams
-from flintmill.session import KEYS_PER_TASK, overridden
+from flintmill.plans.genomics.sequences import rank_kmers
+from flintmill.session import KEYS_PER_TASK, overridden, shuffle_partitions
 from tests.support import assert_same_rows, plan_of
 
 # Made up for the test: nulls, blanks, copies, stray separators and letters of several bytes.
 ODD_TEXTS = [None, "", " ", "one", "a b a b", "a b a b", " a  bc\rab c d\r\n\nA\tb é 𝔘 é ,"]
+SEQUENCE_LINES = "file_name string, line_no long, raw_line string"
 
 
 def portions(df):
@@ -24,14 +27,15 @@ def portions(df):
 def test_an_overloaded_task_is_cut_into_even_portions(spark):
     rows = spark.range(4_000, numPartitions=1)
     with overridden(spark, {KEYS_PER_TASK.key: 5_000}):
-        sizes = portion_out(rows, F.lit(10)).rdd.glom().map(len).collect()
-    assert len(sizes) == 8 and sum(sizes) == 4_000 and max(sizes) < 600
+        portioned, n_portions = portion_out(rows, F.lit(10))
+    sizes = portioned.rdd.glom().map(len).collect()
+    assert len(sizes) == n_portions == 8 and sum(sizes) == 4_000 and max(sizes) < 600
 
 
 def test_tasks_within_their_portion_are_left_alone(spark):
     rows = spark.range(4_000, numPartitions=8)
     with overridden(spark, {KEYS_PER_TASK.key: 5_000}):
-        assert portion_out(rows, F.lit(10)) is rows
+        assert portion_out(rows, F.lit(10)) == (rows, 8)
 
 
 @pytest.mark.parametrize("n_texts, expected", [(50, None), (500, 10), (1_500, 30)])
@@ -60,3 +64,43 @@ def test_runs_of_words_are_counted_exactly(spark, names, keys_per_task):
 @pytest.mark.parametrize("rows", [[], [(None,)]])
 def test_without_text_there_are_no_word_pairs(spark, rows):
     assert count_ngrams(spark.createDataFrame(rows, "body string"), "body", "xy").collect() == []
+
+
+@pytest.mark.parametrize("n_lines, n_tasks", [(100, 12), (300, 36)])
+def test_more_kmers_are_counted_and_ranked_by_more_tasks(spark, monkeypatch, n_lines, n_tasks):
+    steps, materialize, width = [], workspace.materialize, shuffle_partitions(spark)
+
+    def noting_the_step(df):
+        steps.append(df)
+        return materialize(df)
+
+    monkeypatch.setattr(workspace, "materialize", noting_the_step)
+    # Made up for the test: one read, repeated.
+    columns = "'a.fasta' AS file_name", "id AS line_no", "'ACACAG' AS raw_line"
+    with overridden(spark, {KEYS_PER_TASK.key: 100}):
+        best = rank_kmers(spark.range(n_lines, numPartitions=1).selectExpr(*columns), [2, 6], 1)
+    assert_same_rows(best, [("fasta", 2, 1, "AC", 2 * n_lines), ("fasta", 6, 1, "ACACAG", n_lines)])
+    [ranked] = (step for step in steps if step.sparkSession is spark)
+    assert portions(ranked) == n_tasks
+    assert re.search(rf"hashpartitioning\(.*kmer#\d+, {n_tasks}\)", plan_of(ranked))
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(ranked))
+    assert "coalesced" not in plan_of(ranked) and shuffle_partitions(spark) == width
+
+
+@pytest.mark.parametrize("keys_per_task", [4, KEYS_PER_TASK.default])
+def test_kmers_of_odd_lines_are_ranked_exactly(spark, keys_per_task):
+    # Made up for the test: a header, copies, nulls, short lines and quality text like bases.
+    lines = [
+        *(("a.fasta", 1, line) for line in (" >AAAA", " ACAC ", " ACAC ", "acN", "A", "", None)),
+        *(("b.fastq", line_no, "TTTG") for line_no in (2, 4, None)),
+        (None, 2, "GGGG"),
+    ]
+    with overridden(spark, {KEYS_PER_TASK.key: keys_per_task}):
+        best = rank_kmers(spark.createDataFrame(lines, SEQUENCE_LINES), [2, 4], 3)
+    fasta = [(2, 1, "AC", 4), (2, 2, "CA", 2), (2, 3, "ac", 1), (4, 1, "ACAC", 2)]
+    fastq = [(2, 1, "TT", 2), (2, 2, "TG", 1), (4, 1, "TTTG", 1)]
+    assert_same_rows(best, [("fasta", *row) for row in fasta] + [("fastq", *row) for row in fastq])
+
+
+def test_without_lines_there_are_no_kmers(spark):
+    assert rank_kmers(spark.createDataFrame([], SEQUENCE_LINES), [2], 3).collect() == []
