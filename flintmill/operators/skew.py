top_customer_products: shuffle once by customer

Symptom: The report shuffles about four times as many bytes as its tables hold.
Evidence: After the joins, most rows moved three more times: to sum by product name, to rank by month and to meet their customer; 57 MB in all at sf0.1.
Fix: One shuffle by customer now serves all three steps, while very large customers stay spread over many tasks; customer totals are taken before the product join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 563 -> 448 s, shuffle 3.75 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 836 -> 336 MB; at 6 GB of input CPU 2442 -> 2142 s, shuffle 30.32 -> 18.71 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 4.46 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 709 -> 575 MB; with hot keys, at 1 GB of input CPU 493 -> 538 s, shuffle 3.02 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 735 -> 369 MB.

@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from flintmill.functions.text import sql_name
-from flintmill.session import HOT_KEY_MIN_ROWS, KEYS_PER_TASK, shuffle_partitions
+from flintmill.session import HOT_KEY_MIN_ROWS, KEYS_PER_TASK, ROWS_PER_BLOCK, shuffle_partitions
 from flintmill.workspace import materialize_measured
 
+# A task that does the work of several stages holds more per row, so it gets half as many rows.
+_TASKS_PER_PARTITION = 2
+# A key is gathered in one task only if it adds no more than this to the task's rows.
+_LARGEST_GATHERED_SHARE = 0.25
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame | None:
     """The keys that hold more than one task's fair share of the rows, or None if no key does.
@@ -44,6 +49,27 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
+def apply_gathered(
+    df: DataFrame, keys: Sequence[str], sizes: DataFrame, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`step(df)`, with one shuffle by `keys` serving all of the step's groupings and joins.
+
+    The step must treat each key on its own. `sizes` holds the `n_rows` of each key. Keys too large
+    to gather go through the step with its usual shuffles. There are at most a few of them per
+    task, whatever the data, so their list is safe to broadcast.
+    """
+    spark = df.sparkSession
+    total, largest = (n or 0 for n in sizes.agg(F.sum("n_rows"), F.max("n_rows")).first())
+    n_blocks = total // ROWS_PER_BLOCK.get(spark) + 1
+    n_tasks = min(n_blocks, _TASKS_PER_PARTITION * shuffle_partitions(spark))
+    limit = max(HOT_KEY_MIN_ROWS.get(spark), _LARGEST_GATHERED_SHARE * total / n_tasks)
+    if largest <= limit:
+        return step(df.repartition(n_tasks, *keys))
+    hot = F.broadcast(sizes.where(F.col("n_rows") > limit).select(*keys))
+    usual = join_null_safe(df, hot, keys, "left_anti").repartition(n_tasks, *keys)
+    return step(usual).unionByName(step(join_null_safe(df, hot, keys, "left_semi")))
+
+
 def row_salt(df: DataFrame) -> Column:
     """A number that scatters rows, and scatters exact copies held by different input partitions.
 

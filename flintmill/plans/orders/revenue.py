@@ -10,6 +10,7 @@ from flintmill.functions.dates import month_label, month_start
 from flintmill.functions.numbers import money_sum, or_zero
 from flintmill.operators.joins import with_group_totals
 from flintmill.operators.ranking import top_k_per_group
+from flintmill.operators.skew import apply_gathered
 from flintmill.plans import job
 from flintmill.plans.orders.inputs import finished_orders, is_finished, order_amounts, order_lines
 from flintmill.sources.catalog import Database
@@ -72,27 +73,35 @@ def top_customer_products(
         month_start("o_orderdate").alias("order_month"),
     )
     products = read_table(spark, data_dir, "part")
-    # Lines of unknown products count towards a customer's total, but can't be among the best.
-    spent = materialize(
+    sales = materialize(
         order_lines(spark, data_dir)
         .join(orders, "o_orderkey")
-        .join(products, F.col("l_partkey") == F.col("p_partkey"), "left")
-        .groupBy("c_custkey", "order_month", "p_name", present("p_partkey").alias("is_known"))
-        .agg(money_sum("amount").alias("revenue"))
+        .select("c_custkey", "order_month", "l_partkey", "amount")
     )
-    valuable = (
-        spent.groupBy("c_custkey")
-        .agg(F.sum("revenue").alias("total"))
-        .where(F.col("total") >= min_revenue)
-        .join(read_table(spark, data_dir, "customer"), "c_custkey")
+    # An order's lines still lie together here, so this shuffles about one row per order at most.
+    totals = materialize(
+        sales.groupBy("c_custkey").agg(F.sum("amount").alias("total"), F.count("*").alias("n_rows"))
     )
-    revenue = spent.where("is_known")
-    order = [F.desc("revenue"), F.asc_nulls_last("p_name")]
-    best = top_k_per_group(revenue, ["c_custkey", "order_month"], order, ranks, "revenue_rank")
-    return best.join(valuable, "c_custkey").select(
-        "c_custkey", "order_month", "revenue_rank", "c_name", "p_name", "revenue"
+    valuable = materialize(
+        totals.where(F.col("total") >= min_revenue)
+        .join(read_table(spark, data_dir, "customer"), "c_custkey")
+        .select("c_custkey", "c_name")
     )
 
+    def best_products(lines: DataFrame) -> DataFrame:
+        month = ["c_custkey", "order_month"]
+        revenue = lines.groupBy(*month, "p_name").agg(money_sum("amount").alias("revenue"))
+        order = [F.desc("revenue"), F.asc_nulls_last("p_name")]
+        best = top_k_per_group(revenue, month, order, ranks, "revenue_rank")
+        # Each task needs only the names of its own customers, and hashing them spares a sort.
+        return best.join(valuable.hint("shuffle_hash"), "c_custkey").select(
+            "c_custkey", "order_month", "revenue_rank", "c_name", "p_name", "revenue"
+        )
+
+    # Lines of unknown products count towards a customer's total, but can't be among the best.
+    known = sales.join(products, F.col("l_partkey") == F.col("p_partkey"))
+    return apply_gathered(known, ["c_custkey"], totals, best_products)
+
 
 @job
 def customer_month_activity(
